@@ -20,6 +20,10 @@ def moves_shares() -> Column:
     return F.col("symbol").isNotNull() & F.col("transaction_code").isin(BUY, SELL)
 
 
+def buys_shares() -> Column:
+    return F.col("symbol").isNotNull() & has_code(BUY)
+
+
 def is_priced_trade() -> Column:
     """A buy or sell with a positive amount and price: the only kind that says what a share is worth."""
     return moves_shares() & (F.col("amount") > 0) & (F.col("price") > 0)

@@ -35,10 +35,10 @@ def run_etl(files: DataFrame, store: Store) -> EtlResult:
     return EtlResult(warehouse, run_script(warehouse, business_questions()))
 
 
-def log_unreadable(scan: Scan) -> None:
-    if examples := scan.unreadable_files.orderBy("file_id").take(FILES_NAMED_IN_LOG):
-        log.warning(
-            "%d files are not one JSON array of objects, starting with: %s",
-            scan.unreadable_files.count(),
-            ", ".join(str(file.file_id) for file in examples),
-        )
+def log_unreadable(scan: Scan) -> int:
+    """Warn of the files that could not be read, and return their number."""
+    count = scan.unreadable_files.count()
+    if count:
+        named = ", ".join(str(file.file_id) for file in scan.unreadable_files.orderBy("file_id").take(FILES_NAMED_IN_LOG))
+        log.warning("%d files are not one JSON array of objects, starting with: %s", count, named)
+    return count

@@ -9,8 +9,7 @@ from starmart.operators.cleaning import flatten, normalize_dates
 from starmart.operators.reshape import CELL_COLUMNS, as_cells
 from starmart.plans.accounts import limit_budget
 from starmart.plans.customers import with_attributes
-from starmart.plans.jobs import no_rows_if_aborted
-from starmart.plans.warehouse import star_tables
+from starmart.plans.warehouse import no_rows_if_aborted, star_tables
 from starmart.sources import exports
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder

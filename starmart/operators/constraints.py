@@ -1,6 +1,8 @@
 """Not-null, check, unique and foreign-key rules for tables that have no database to enforce them."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,11 +49,23 @@ def insert_or_skip(
     return outcomes
 
 
-def broken_row_rules(rows: DataFrame, table: Table) -> DataFrame:
-    """One ``rule`` per null in a required column and per empty string in a non-empty one."""
-    faults = {f"{table.name}.{name} is null": F.col(name).isNull() for name in table.required}
-    faults |= {f"{table.name}.{name} is empty": F.col(name) == "" for name in table.non_empty}
-    return rows.select(first_fault(faults).alias("rule"), F.lit(1).alias("rows")).dropna()
+def forbid(findings: DataFrame) -> None:
+    """Raise :class:`IntegrityError` if a check has found anything: some ``rows`` that break a ``rule``."""
+    if violations := dict(findings.groupBy("rule").sum("rows").collect()):
+        raise IntegrityError(violations)
+
+
+def broken_row_rules(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
+    """One finding per row with a null in a required column, or an empty string in a non-empty one."""
+
+    def findings(table: Table, rows: DataFrame) -> DataFrame:
+        faults = {f"{table.name}.{name} is null": F.col(name).isNull() for name in table.required}
+        faults |= {f"{table.name}.{name} is empty": F.col(name) == "" for name in table.non_empty}
+        # As a plain disjunction the filter reaches Parquet, whose null counts answer it without reading any rows.
+        faulty = rows.where(reduce(or_, faults.values()))
+        return faulty.select(first_fault(faults).alias("rule"), F.lit(1).alias("rows"))
+
+    return union_all(findings(table, rows) for table, rows in tables)
 
 
 def repeated_primary_keys(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:

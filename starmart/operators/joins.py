@@ -63,8 +63,11 @@ def lookup(
     if hot is None:
         return rows.join(table, keys, how)
 
+    # Equal keys only hash alike if they have the same type on both sides.
+    key_hash = F.xxhash64(*[F.col(key).cast(key_weights.schema[key].dataType.simpleString()) for key in keys])
+
     def with_salts(side: DataFrame) -> DataFrame:
-        matched = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        matched = side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
         return matched.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
     salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))

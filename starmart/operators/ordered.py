@@ -89,6 +89,9 @@ class OrderedGroups:
             rows = self._running_by_slice(aggregates)
         return replace(self, rows=rows, stored=False)
 
+    def with_columns(self, **columns: Column) -> "OrderedGroups":
+        return replace(self, rows=self.rows.withColumns(columns))
+
     def reordered(self, order: Sequence[str]) -> "OrderedGroups":
         """The same groups in another order. Groups that needed no cuts before need none now."""
         if self.cuts is None:
@@ -131,7 +134,7 @@ def ordered_groups(
     """Prepare ``rows`` for running aggregates. ``order`` should leave no ties within a group.
 
     Finding the large groups takes extra passes, so the rows are first written to scratch space unless they
-    are ``stored`` already. All of that is skipped if ``at_most``, a known bound on their number, is small.
+    are ``stored`` already. All of that is skipped if ``at_most``, a known bound on a group's rows, is small.
     """
     keys, order = tuple(keys), tuple(order)
     if at_most is not None and at_most <= settings.min_slice_rows(rows.sparkSession):

@@ -3,10 +3,6 @@
 Jobs that write take the ``location`` of a store; without one they use a new store in scratch space.
 """
 
-import logging
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +12,6 @@ from starmart.functions.trades import SOURCE_ORDER
 from starmart.operators import cleaning, constraints
 from starmart.operators.dedup import keep_first
 from starmart.operators.ordered import number_rows
-from starmart.operators.reshape import no_rows
 from starmart.plans import audit, customers, transactions, warehouse
 from starmart.plans.customers import CUSTOMER_KEY
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS, TRANSACTION_FIELDS
@@ -24,25 +19,6 @@ from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
 
-log = logging.getLogger(__name__)
-
-
-def no_rows_if_aborted(schema: str) -> Callable:
-    """For jobs that start with a load: if its inputs are refused, log why and return an empty ``schema``."""
-
-    def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-        @wraps(job)
-        def guarded(spark: SparkSession, *args, **kwargs) -> DataFrame:
-            try:
-                return job(spark, *args, **kwargs)
-            except warehouse.LoadAborted as reason:
-                log.error("%s aborted, nothing was written: %s", job.__name__, reason)
-                return no_rows(spark, schema)
-
-        return guarded
-
-    return decorate
-
 
 def flatten_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the nested buckets as one raw row per transaction, traceable to its place in the source."""
@@ -167,7 +143,7 @@ def fact_transactions(spark: SparkSession, data_dir: str, location: str | None =
         return draft.read(FACTS.name)
 
 
-@no_rows_if_aborted("table_name string, row_count bigint, min_key bigint, max_key bigint")
+@warehouse.no_rows_if_aborted("table_name string, row_count bigint, min_key bigint, max_key bigint")
 def build_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build, check and publish the star schema; report each table's rows and keys as stored."""
     return warehouse.table_summary(warehouse.build_warehouse(Store(spark, location), DataFolder(spark, data_dir)))

@@ -51,16 +51,15 @@ class Mart(ABC):
         latest = [F.max_by(name, "src_ord").alias(name) for name in ("customer_id", "limit_budget")]
         return self.accounts.groupBy("account_id").agg(*latest)
 
-    def named(self, rows: DataFrame, *spread_by: str) -> DataFrame:
-        """Replace ``customer_id`` by the customer key, as first column.
-
-        If a customer can have any number of the rows, ``spread_by`` names the columns that tell them apart.
-        """
-        if spread_by:
-            joined = lookup(rows, self.customer_keys, ["customer_id"], spread_by=spread_by)
-        else:
-            joined = rows.join(self.customer_keys, "customer_id")
-        return joined.select(CUSTOMER_KEY, *[name for name in rows.columns if name != "customer_id"])
+    @property
+    def named_accounts(self) -> DataFrame:
+        """:attr:`current_accounts` with the customer key of the owner, who may have any number of them."""
+        return lookup(self.current_accounts, self.customer_keys, ["customer_id"], spread_by=["account_id"])
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Replace ``customer_id`` by the customer key, as first column, in rows aggregated per customer."""
+        others = [name for name in rows.columns if name != "customer_id"]
+        return rows.join(self.customer_keys, "customer_id").select(CUSTOMER_KEY, *others)
 
 
 class RawMart(Mart):

@@ -14,6 +14,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.ordered import number_rows
 from starmart.plans.accounts import AccountDirectory
 from starmart.schemas import DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS, Table
+from starmart.sources.tables import use_all_cores
 
 # The transaction column whose distinct values make up each of these dimensions.
 LABEL_DIMENSIONS = {"symbol": DIM_SYMBOL, "transaction_code": DIM_TYPES}
@@ -33,6 +34,11 @@ def flatten_buckets(buckets: DataFrame, fields: Sequence[str] = ()) -> DataFrame
     return flatten(buckets, "transactions", "txn_pos", ["src_ord", "account_id"])
 
 
+def bucket_size() -> Column:
+    """The number of transactions in a bucket. Measuring one narrow field spares the scan all the others."""
+    return length_of("transactions.transaction_code")
+
+
 def coerce_measures(transactions: DataFrame) -> DataFrame:
     """Type the measures. The amount is required; a total is taken as written, never recomputed."""
     return coerce_numbers(transactions, required=["amount"], optional=["price", "total"])
@@ -48,9 +54,9 @@ def type_transactions(transactions: DataFrame) -> DataFrame:
 
 def resolve_buckets(buckets: DataFrame, directory: AccountDirectory) -> DataFrame:
     """Every transaction of ``buckets``, typed and with its account's keys as far as they are known."""
-    # Hot accounts show in the lengths of one narrow column, so looking for them parses nothing.
-    sizes = buckets.select("account_id", length_of("transactions.transaction_code").alias("weight"))
-    return directory.resolve(type_transactions(flatten_buckets(buckets)), SOURCE_ORDER, sizes)
+    sizes = buckets.select("account_id", bucket_size().alias("weight"))
+    typed = type_transactions(flatten_buckets(use_all_cores(buckets, "src_ord")))
+    return directory.resolve(typed, SOURCE_ORDER, sizes)
 
 
 def rejection_rules() -> dict[str, Column]:
@@ -72,6 +78,12 @@ def is_fact() -> Column:
     return no_fault(rejection_rules())
 
 
+def is_well_formed() -> Column:
+    """A typed transaction has a valid date and acceptable measures, whatever its account and code."""
+    rules = rejection_rules()
+    return ~rules["bad_date"] & ~rules["bad_measure"]
+
+
 def quarantine(resolved: DataFrame) -> DataFrame:
     """The resolved transactions that are no facts, as they were written, with the first reason."""
     return resolved.where(~is_fact()).select(*SOURCE_ORDER, "account_id", rejection_reason(), "as_written.*")
@@ -85,17 +97,23 @@ def dim_dates(transactions: DataFrame) -> DataFrame:
     return conform(days.withColumns(fields), DIM_DATES)
 
 
-def label_dimension(transactions: DataFrame, column: str, known: DataFrame | None = None) -> DataFrame:
+def distinct_labels(transactions: DataFrame, column: str) -> DataFrame:
+    return transactions.where(F.col(column) != "").select(column).distinct()
+
+
+def label_dimension(
+    transactions: DataFrame, column: str, known: DataFrame | None = None, at_most: int | None = None
+) -> DataFrame:
     """The distinct non-empty values of ``symbol`` or ``transaction_code``, numbered in code-point order.
 
     Given the ``known`` rows of the dimension, returns just the new values, numbered on from those.
     """
-    table: Table = LABEL_DIMENSIONS[column]
+    table = LABEL_DIMENSIONS[column]
     key, name = table.columns
-    labels = transactions.where(F.col(column) != "").select(F.col(column).alias(name)).distinct()
-    if known is None:
-        return number_rows(labels, [name], key)
-    return number_rows(labels.join(known, name, "left_anti"), [name], key, after=highest_key(known, table))
+    labels, after = distinct_labels(transactions, column).toDF(name), 0
+    if known is not None:
+        labels, after = labels.join(known, name, "left_anti"), highest_key(known, table)
+    return number_rows(labels, [name], key, after=after, at_most=at_most)
 
 
 def highest_key(rows: DataFrame, table: Table) -> int:

@@ -1,8 +1,8 @@
 """Building the star schema and publishing it only if it is sound."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from starmart.functions.trades import SOURCE_ORDER
 from starmart.operators import constraints
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import number_rows
-from starmart.operators.reshape import summary_rows, union_all
+from starmart.operators.reshape import no_rows, summary_rows, union_all
 from starmart.plans import accounts, audit, customers, transactions
 from starmart.plans.accounts import AccountDirectory
 from starmart.schemas import (
@@ -27,7 +27,7 @@ from starmart.schemas import (
     Table,
 )
 from starmart.session import run_together
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, released_afterwards
 from starmart.sources.store import Draft, Snapshot, Store
 from starmart.sources.tables import RawData
 
@@ -38,6 +38,23 @@ class LoadAborted(Exception):
     """The inputs were refused before anything was written."""
 
 
+def no_rows_if_aborted(schema: str) -> Callable:
+    """For jobs that start with a load: if its inputs are refused, log why and return an empty ``schema``."""
+
+    def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(job)
+        def guarded(spark: SparkSession, *args, **kwargs) -> DataFrame:
+            try:
+                return job(spark, *args, **kwargs)
+            except LoadAborted as reason:
+                log.error("%s aborted, nothing was written: %s", job.__name__, reason)
+                return no_rows(spark, schema)
+
+        return guarded
+
+    return decorate
+
+
 def build_warehouse(store: Store, raw: RawData) -> Snapshot:
     """Replace everything in ``store`` by a star schema built from ``raw``, in one step as readers see it.
 
@@ -45,12 +62,18 @@ def build_warehouse(store: Store, raw: RawData) -> Snapshot:
     ``IntegrityError`` for a broken rule; then, as after any other failure, the store is unchanged.
     """
     require_inputs(store.spark, raw)
-    with store.update(start_empty=True) as draft:
+    with released_afterwards(store.spark), store.update(start_empty=True) as draft:
         write_star(draft, raw)
     log.info("Published version %d of %s", draft.version, store.root)
     return draft
 
 
+def ensure_warehouse(store: Store, raw: RawData) -> Snapshot:
+    """The warehouse in ``store``, built from ``raw`` first if there is none."""
+    stored = store.snapshot()
+    return stored if FACTS.name in stored.tables else build_warehouse(store, raw)
+
+
 def require_inputs(spark: SparkSession, raw: RawData) -> None:
     """Refuse a missing or empty collection, which would otherwise replace a good warehouse by an empty one."""
 
@@ -112,23 +135,18 @@ def star_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
 def verify(tables: dict[str, DataFrame]) -> None:
     """Raise ``IntegrityError`` unless the six tables keep all their not-null, unique and foreign-key rules."""
     declared = [(table, tables[table.name]) for table in STAR]
-
-    def orphans() -> DataFrame:
-        counts = constraints.foreign_key_counts(tables, FOREIGN_KEYS).where("orphan_rows > 0")
-        return counts.select(F.concat("relation", F.lit(" has no parent")), "orphan_rows").toDF("rule", "rows")
-
-    checks = [
-        orphans,
-        lambda: union_all(constraints.broken_row_rules(rows, table) for table, rows in declared),
-        lambda: constraints.repeated_primary_keys(declared),
-        lambda: constraints.repeated_unique_values(declared),
-    ]
-    findings = run_together(
+    checks = constraints.broken_row_rules, constraints.repeated_primary_keys, constraints.repeated_unique_values
+    run_together(
         tables[FACTS.name].sparkSession,
-        [lambda check=check: check().groupBy("rule").sum("rows").collect() for check in checks],
+        [partial(verify_foreign_keys, tables), *[lambda check=check: constraints.forbid(check(declared)) for check in checks]],
     )
-    if violations := {rule: rows for found in findings for rule, rows in found}:
-        raise constraints.IntegrityError(violations)
+
+
+def verify_foreign_keys(tables: dict[str, DataFrame], of: Sequence[Table] = STAR) -> None:
+    """Raise ``IntegrityError`` if a row of one of the tables ``of`` points at a parent that does not exist."""
+    counts = constraints.foreign_key_counts(tables, [key for key in FOREIGN_KEYS if key.child in of]).collect()
+    if orphans := {f"{count.relation} has no parent": count.orphan_rows for count in counts if count.orphan_rows}:
+        raise constraints.IntegrityError(orphans)
 
 
 def table_summary(snapshot: Snapshot, tables: Sequence[Table] = STAR) -> DataFrame:

@@ -6,9 +6,8 @@ For a business question, ``data_dir`` may be a stored warehouse instead of a fol
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.reshape import CELL_COLUMNS
-from starmart.plans.jobs import no_rows_if_aborted
 from starmart.plans.mart import open_mart
-from starmart.plans.warehouse import build_warehouse
+from starmart.plans.warehouse import build_warehouse, no_rows_if_aborted
 from starmart.reports import business, profile, script
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder

@@ -69,9 +69,8 @@ def symbol_buy_sell_average(buckets: DataFrame) -> DataFrame:
     return means.dropna(how="all", subset=["buy_mean", "sell_mean"]).fillna(0.0)
 
 
-def raw_profile(raw: RawData) -> DataFrame:
-    """The findings of all nine checks, one row per cell. They form one plan, so they run side by side."""
-    checks = {
+def all_checks(raw: RawData) -> dict[str, DataFrame]:
+    return {
         "raw_tier_benefits": raw_tier_benefits(raw.customers),
         "raw_multi_account": raw_multi_account(raw.customers),
         "duplicate_usernames": duplicate_usernames(raw.customers),
@@ -82,7 +81,11 @@ def raw_profile(raw: RawData) -> DataFrame:
         "product_catalog": product_catalog(raw.accounts),
         "symbol_buy_sell_average": symbol_buy_sell_average(raw.transactions),
     }
-    return as_cells(checks, "check_name")
+
+
+def raw_profile(raw: RawData) -> DataFrame:
+    """The findings of all nine checks, one row per cell. They form one plan, so they run side by side."""
+    return as_cells(all_checks(raw), "check_name")
 
 
 def _repeated(documents: DataFrame, column: str) -> DataFrame:

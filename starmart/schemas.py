@@ -38,6 +38,10 @@ class Table:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+
     @property
     def required(self) -> list[str]:
         return [column for column in self.columns if column not in self.nullable]

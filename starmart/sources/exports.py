@@ -51,11 +51,14 @@ class Scan:
         documents = self.rows.where((F.col("collection_name") == name) & F.col("doc_pos").isNotNull())
         return documents.select(F.struct("file_id", "doc_pos").alias("src_ord"), f"{name}.*")
 
+    def collections(self) -> Collections:
+        return Collections(*map(self.collection, COLLECTIONS))
+
     def accepted(self) -> Collections:
         """The three collections over all deliveries that :func:`input_guard` accepts."""
         ready = export_status(self.files).where(F.col("status") == "ready").select("export_id")
-        scan = Scan(lookup(self.rows, materialize(ready, "ready"), ["export_id"], "semi", spread_by=["file_id"]))
-        return Collections(*map(scan.collection, COLLECTIONS))
+        rows = lookup(self.rows, materialize(ready, "ready"), ["export_id"], "semi", spread_by=["file_id", "doc_pos"])
+        return Scan(rows).collections()
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:

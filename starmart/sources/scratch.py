@@ -6,12 +6,20 @@ lets each later pass read only the columns it needs.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import FileSystem
 
-_RUN_FOLDER = f"starmart-{uuid.uuid4().hex}"
+
+def _new_space() -> str:
+    return f"starmart-{uuid.uuid4().hex}"
+
+
+_current_space = ContextVar("scratch_space", default=_new_space())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +47,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the scratch space of this process. Call it once every result has been saved or shown."""
-    folder = _scratch_space(spark)
-    FileSystem(spark, folder).remove(folder)
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, and remove that folder when the block ends.
+
+    Results must be saved or shown inside the block. Outside any such block scratch tables stay, like Spark's own
+    checkpoints, because a lazy result may still need them.
+    """
+    token = _current_space.set(_new_space())
+    try:
+        yield
+    finally:
+        folder = _scratch_space(spark)
+        _current_space.reset(token)
+        FileSystem(spark, folder).remove(folder)
 
 
 def _scratch_space(spark: SparkSession) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    return f"{shared_folder(spark).rstrip('/')}/{_current_space.get()}"

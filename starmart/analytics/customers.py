@@ -30,13 +30,14 @@ def customer_summary(mart: Mart) -> DataFrame:
         F.max("transaction_date").alias("last_trade"),
     )
     people = mart.customers.select("customer_id", CUSTOMER_KEY, "tier")
-    return people.join(holdings, "customer_id", "left").join(trading, "customer_id", "left").drop("customer_id").fillna(0)
+    joined = people.join(holdings, "customer_id", "left").join(trading, "customer_id", "left")
+    return joined.drop("customer_id").fillna(0)
 
 
 def tier_activity(mart: Mart) -> DataFrame:
     """Per tier: its size, its share of customers with several accounts, and its trading."""
     held = mart.accounts.groupBy("customer_id").agg(F.count("*").alias("accounts"))
-    traded = mart.trades.groupBy("customer_id").agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
+    traded = mart.facts().groupBy("customer_id").agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
     with_several = F.count_if(F.col("accounts") > 1)
     return (
         mart.customers.join(held, "customer_id", "left")

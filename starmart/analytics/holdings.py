@@ -6,7 +6,7 @@ account can be cut into slices and spread over the cluster like any other work.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import REPORT_DATE
@@ -68,8 +68,11 @@ def fifo_realized_gains(trades: DataFrame) -> DataFrame:
     along_line = placed.reordered(["start", "is_buy", *SOURCE_ORDER]).running(
         buy=running_max(F.when(is_buy, lot)), sale=running_max(F.when(~is_buy, lot))
     )
-    remaining = [F.zeroifnull(F.col(f"{side}.amount") - (F.col("start") - F.col(f"{side}.start"))) for side in ("buy", "sale")]
-    shares = F.greatest(F.least(*remaining), F.lit(0.0))
+
+    def remaining(open_lot: Column) -> Column:
+        return F.zeroifnull(open_lot["amount"] - (F.col("start") - open_lot["start"]))
+
+    shares = F.greatest(F.least(remaining(F.col("buy")), remaining(F.col("sale"))), F.lit(0.0))
     matches = along_line.rows.where(F.col("sale").isNotNull()).select(
         *HOLDING, "sale.*", shares.alias("shares"), F.zeroifnull("buy.price").alias("buy_price")
     )

@@ -17,7 +17,7 @@ from starmart.sources.scratch import materialize
 def dormant_accounts(mart: Mart, as_of: date = REPORT_DATE, max_idle_days: int = 365) -> DataFrame:
     """The owned accounts that had not traded for more than ``max_idle_days`` on a given day, or never."""
     day = F.to_date("transaction_date")
-    latest = mart.trades.where(day <= as_of).groupBy("account_id").agg(F.max(day).alias("last_trade_day"))
+    latest = mart.per_account(F.max(F.when(day <= as_of, day)).alias("last_trade_day"))
     idle_days = F.datediff(F.lit(as_of), "last_trade_day").alias("idle_days")
     accounts = mart.named_accounts.join(latest, "account_id", "left")
     dormant = accounts.where(idle_days.isNull() | (idle_days > max_idle_days))

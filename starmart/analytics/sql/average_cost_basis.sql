@@ -14,12 +14,14 @@ folded AS (
                lambda held, step: {
                    'shares': greatest(held.shares + step.shares, 0),
                    'cost': CASE WHEN step.shares < 0 THEN held.cost
-                                ELSE (held.shares * held.cost + step.shares * step.cost) / (held.shares + step.shares) END,
+                                ELSE (held.shares * held.cost + step.shares * step.cost)
+                                     / (held.shares + step.shares) END,
                    'uncovered': held.uncovered + greatest(-step.shares - held.shares, 0)
                }
            ) AS ending
     FROM histories
 )
-SELECT account_id, symbol, ending.shares AS held_amount, CASE WHEN ending.shares > 0 THEN ending.cost END AS average_cost,
+SELECT account_id, symbol, ending.shares AS held_amount,
+       CASE WHEN ending.shares > 0 THEN ending.cost END AS average_cost,
        ending.uncovered AS uncovered_amount
 FROM folded

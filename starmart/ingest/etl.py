@@ -39,6 +39,7 @@ def log_unreadable(scan: Scan) -> int:
     """Warn of the files that could not be read, and return their number."""
     count = scan.unreadable_files.count()
     if count:
-        named = ", ".join(str(file.file_id) for file in scan.unreadable_files.orderBy("file_id").take(FILES_NAMED_IN_LOG))
+        first_few = scan.unreadable_files.orderBy("file_id").take(FILES_NAMED_IN_LOG)
+        named = ", ".join(str(file.file_id) for file in first_few)
         log.warning("%d files are not one JSON array of objects, starting with: %s", count, named)
     return count

@@ -12,7 +12,7 @@ from starmart.plans.customers import with_attributes
 from starmart.plans.warehouse import no_rows_if_aborted, star_tables
 from starmart.sources import exports
 from starmart.sources.store import Store
-from starmart.sources.tables import DataFolder
+from starmart.sources.tables import DataFolder, use_all_cores
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def etl_run(spark: SparkSession, data_dir: str, location: str | None = None) ->
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).read("export_files")
+    return use_all_cores(DataFolder(spark, data_dir).read("export_files"), "file_id")
 
 
 def _scan(spark: SparkSession, data_dir: str, collection: str, location: str | None) -> DataFrame:

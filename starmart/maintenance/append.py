@@ -35,11 +35,11 @@ def append_messages(store: Store, messages: DataFrame) -> dict[str, int]:
         typed = transactions.type_transactions(unseen_messages(draft, MESSAGE_LOG, messages))
         columns = "message_id", "customer_id", "account_key", *transactions.TRADE_VALUES
         resolved = directory.resolve(typed, ["message_id"]).select(*columns, transactions.rejection_reason())
-        judged = materialize(resolved, "messages")
+        classified = materialize(resolved, "messages")
 
-        outcomes = dict(judged.groupBy(F.coalesce("reason", F.lit("loaded"))).count().collect())
+        outcomes = dict(classified.groupBy(F.coalesce("reason", F.lit("loaded"))).count().collect())
         if outcomes or MESSAGE_LOG not in draft.tables:
-            _append(draft, judged, outcomes)
+            _append(draft, classified, outcomes)
     log.info("Appended a batch: %s", outcomes)
     return outcomes
 
@@ -55,16 +55,16 @@ def in_batches(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
         yield feed.where(F.col("message_id").between(start, min(start + width - 1, last)))
 
 
-def _append(draft: Draft, judged: DataFrame, outcomes: dict[str, int]) -> None:
+def _append(draft: Draft, classified: DataFrame, outcomes: dict[str, int]) -> None:
     size = sum(outcomes.values())
 
     def extend_labels(column: str) -> DataFrame:
         table = transactions.LABEL_DIMENSIONS[column].name
-        draft.append(table, transactions.label_dimension(judged, column, known=draft.read(table), at_most=size))
+        draft.append(table, transactions.label_dimension(classified, column, known=draft.read(table), at_most=size))
         return draft.read(table)
 
     def extend_dates() -> None:
-        days = transactions.dim_dates(judged)
+        days = transactions.dim_dates(transactions.count_by_day(classified))
         draft.append(DIM_DATES.name, days.join(draft.read(DIM_DATES.name), DIM_DATES.key, "left_anti"))
 
     def last_fact() -> int:
@@ -76,9 +76,9 @@ def _append(draft: Draft, judged: DataFrame, outcomes: dict[str, int]) -> None:
     )
     draft.marks[_LAST_FACT] = last_id + outcomes.get("loaded", 0)
 
-    is_fact = F.col("reason").isNull()
-    numbered = number_rows(judged.where(is_fact), ["message_id"], FACTS.key, after=last_id, stored=True, at_most=size)
-    entries = numbered.unionByName(judged.where(~is_fact), allowMissingColumns=True)
+    accepted, rejected = classified.where("reason IS NULL"), classified.where("reason IS NOT NULL")
+    numbered = number_rows(accepted, ["message_id"], FACTS.key, after=last_id, stored=True, at_most=size)
+    entries = numbered.unionByName(rejected, allowMissingColumns=True)
     new_facts, _ = run_together(
         draft.spark,
         [

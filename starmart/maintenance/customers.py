@@ -41,7 +41,8 @@ def upsert_customers(store: Store, updates: DataFrame) -> DataFrame:
         after = draft.replace(DIM_CUSTOMERS.name, merged)
 
     earlier = F.col("earlier")
-    outcome = F.when(earlier.isNull(), "inserted").when(earlier == F.struct(*ATTRIBUTES), "unchanged").otherwise("updated")
+    is_same = earlier == F.struct(*ATTRIBUTES)
+    outcome = F.when(earlier.isNull(), "inserted").when(is_same, "unchanged").otherwise("updated")
     compared = after.join(before.select(CUSTOMER_KEY, F.struct(*ATTRIBUTES).alias("earlier")), CUSTOMER_KEY, "left")
     return compared.select(CUSTOMER_KEY, DIM_CUSTOMERS.key, *ATTRIBUTES, outcome.alias("merge_outcome"))
 
@@ -111,14 +112,16 @@ def _repoint(draft: Draft, table: Table, account_column: str, new_owners: DataFr
     """Rewrite a table with the ``customer_id`` of each account's new owner."""
     changes = new_owners.toDF(account_column, "new_owner")
     rows = lookup(draft.read(table.name), changes, [account_column], "left", spread_by=[table.key])
-    return draft.replace(table.name, conform(rows.withColumn("customer_id", F.coalesce("new_owner", "customer_id")), table))
+    repointed = rows.withColumn("customer_id", F.coalesce("new_owner", "customer_id"))
+    return draft.replace(table.name, conform(repointed, table))
 
 
 def _latest_versions(updates: DataFrame) -> DataFrame:
     """Per customer key its latest version, and its ``first_update``."""
     latest = F.max_by(F.struct(*VERSION, *ATTRIBUTES), F.struct(*VERSION)).alias("latest")
     versions = with_attributes(identified(updates)).groupBy(CUSTOMER_KEY)
-    return versions.agg(latest, F.min("update_id").alias("first_update")).select(CUSTOMER_KEY, "first_update", "latest.*")
+    reduced = versions.agg(latest, F.min("update_id").alias("first_update"))
+    return reduced.select(CUSTOMER_KEY, "first_update", "latest.*")
 
 
 def _accept_newer(draft: Draft, ledger: str, offered: DataFrame, key: str) -> DataFrame:

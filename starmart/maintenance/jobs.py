@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.maintenance import append, customers
-from starmart.maintenance.refresh import grown_collections
-from starmart.operators.joins import lookup
+from starmart.maintenance.refresh import refresh_warehouse
+from starmart.operators.joins import lookup_all
 from starmart.plans.customers import dim_customers, distinct_customers
-from starmart.plans.warehouse import build_warehouse, ensure_warehouse, no_rows_if_aborted, table_summary
+from starmart.plans.warehouse import ensure_warehouse, no_rows_if_aborted, table_summary
 from starmart.schemas import DIM_CUSTOMERS, DIM_SYMBOL, DIM_TYPES, FACTS
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
@@ -18,7 +18,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, location: str | None =
     """Rebuild the warehouse with the customer updates and the trade feed; report each table's size before and after."""
     raw, store = DataFolder(spark, data_dir), Store(spark, location)
     before = ensure_warehouse(store, raw)
-    after = build_warehouse(store, grown_collections(raw, raw.read("customer_updates"), raw.read("trade_feed")))
+    after = refresh_warehouse(store, raw, raw.read("customer_updates"), raw.read("trade_feed"))
     sizes = [
         table_summary(snapshot).select("table_name", F.col("row_count").alias(name))
         for name, snapshot in (("rows_before", before), ("rows_after", after))
@@ -42,10 +42,11 @@ def incremental_fact_append(
 
     stored = store.snapshot()
     facts = stored.read(append.MESSAGE_LOG).join(stored.read(FACTS.name), FACTS.key)
-    for key, table in (("symbol_id", DIM_SYMBOL), ("type_transaction_id", DIM_TYPES)):
-        names = stored.read(table.name).withColumnRenamed(table.key, key)
-        facts = lookup(facts, names, [key], "left", spread_by=[FACTS.key])
-    return facts.select(
+    names = {
+        key: stored.read(table.name).withColumnRenamed(table.key, key)
+        for key, table in (("symbol_id", DIM_SYMBOL), ("type_transaction_id", DIM_TYPES))
+    }
+    return lookup_all(facts, names, spread_by=[FACTS.key]).select(
         *["message_id", "id_transaction", "date_id", "customer_id", "account_id"],
         *["name_symbol", "name_type_transacion", "amount", "price", "total", "transaction_date"],
     )
@@ -67,7 +68,9 @@ def tier_history(spark: SparkSession, data_dir: str, location: str | None = None
     return Store(spark, location).replace("tier_history", history)
 
 
-@no_rows_if_aborted("account_id bigint, old_owner_key string, new_owner_key string, account_rows bigint, fact_rows bigint")
+@no_rows_if_aborted(
+    "account_id bigint, old_owner_key string, new_owner_key string, account_rows bigint, fact_rows bigint"
+)
 def ownership_restatement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Move accounts and their transactions to the customers whose updates list them; report the moves."""
     raw, store = DataFolder(spark, data_dir), Store(spark, location)

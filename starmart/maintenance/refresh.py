@@ -1,13 +1,22 @@
-"""The inputs of a full rebuild: the original collections followed by everything that has arrived since."""
+"""A full rebuild from the original collections followed by everything that has arrived since."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.reshape import union_all
+from starmart.plans.warehouse import build_warehouse, require_inputs
 from starmart.schemas import TRANSACTION_FIELDS
+from starmart.sources.store import Snapshot, Store
 from starmart.sources.tables import Collections, RawData
 
 
+def refresh_warehouse(store: Store, raw: RawData, updates: DataFrame, feed: DataFrame) -> Snapshot:
+    """Replace the warehouse by a build from the grown collections. Until that is complete, readers see the old one."""
+    # Later arrivals would hide that an original collection has gone missing.
+    require_inputs(store.spark, raw)
+    return build_warehouse(store, grown_collections(raw, updates, feed))
+
+
 def grown_collections(raw: RawData, updates: DataFrame, feed: DataFrame) -> Collections:
     """``raw`` with each distinct update as a further customer and each distinct message as a bucket of one."""
     customers = updates.dropDuplicates(["update_id"]).withColumnRenamed("update_id", "src_ord").drop("changed_at")

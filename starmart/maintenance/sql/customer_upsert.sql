@@ -5,7 +5,8 @@ WITH latest AS (
 )
 SELECT customer_natural_key,
        coalesce(id_customer,
-                (SELECT count(*) FROM dim_customers) + row_number() OVER (PARTITION BY id_customer ORDER BY first_update))
+                (SELECT count(*) FROM dim_customers)
+                + row_number() OVER (PARTITION BY id_customer ORDER BY first_update))
            AS id_customer,
        u.name_customer, u.username, u.birthdate, u.tier, u.benefits,
        CASE WHEN c.id_customer IS NULL THEN 'inserted'

@@ -1,5 +1,6 @@
 WITH claims AS (
-    SELECT * FROM (SELECT unnest(accounts) AS account_id, customer_natural_key, changed_at, update_id FROM valid_updates)
+    SELECT *
+    FROM (SELECT unnest(accounts) AS account_id, customer_natural_key, changed_at, update_id FROM valid_updates)
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY changed_at DESC, update_id DESC) = 1
 )
 SELECT d.account_id, d.customer_natural_key AS old_owner_key, c.customer_natural_key AS new_owner_key,

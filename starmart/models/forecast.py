@@ -30,7 +30,8 @@ def volume_forecast(trades: DataFrame, cutoff: date = date(2024, 5, 1)) -> DataF
     pooled = F.least(F.greatest(month, F.lit(oldest - 1)), F.lit(HORIZON)).alias("month")
     monthly = trades.where(F.col("symbol").isNotNull()).groupBy("symbol", pooled).count()
     histories = monthly.groupBy("symbol").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("counts"), F.min("month").alias("first_month")
+        F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("counts"),
+        F.min("month").alias("first_month"),
     )
     symbols = materialize(histories.where("first_month < 0"), "monthly-counts")
     season = _seasonal_pattern(symbols, oldest)

@@ -23,7 +23,7 @@ def inactivity_risk(mart: Mart, cutoff: date = date(2024, 5, 17), horizon_days:
     Nothing from the cutoff on is used, as an input or as a label.
     """
     earlier = cutoff - timedelta(days=horizon_days)
-    views = mart.trades.groupBy("customer_id").agg(
+    views = mart.facts().groupBy("customer_id").agg(
         _history_at(earlier, horizon_days).alias("earlier"), _history_at(cutoff, horizon_days).alias("current")
     )
     customers = materialize(mart.named(views.where(F.col("current.past_facts") > 0)), "histories")
@@ -45,7 +45,7 @@ def gold_propensity(mart: Mart, tier: str = "Gold", folds: int = 5) -> DataFrame
     holdings = mart.accounts.groupBy("customer_id").agg(
         F.avg("limit_budget").alias("mean_limit"), F.count("*").alias("accounts")
     )
-    trading = mart.trades.groupBy("customer_id").agg(
+    trading = mart.facts().groupBy("customer_id").agg(
         F.count("*").alias("facts"),
         F.avg(F.abs("amount")).alias("trade_size"),
         F.avg(has_code(BUY).cast("int")).alias("buy_share"),

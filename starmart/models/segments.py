@@ -19,13 +19,14 @@ TRAITS = ("activity", "trade_size", "buy_share")
 
 def customer_segments(mart: Mart, segments: int = 4, restarts: int = 4) -> DataFrame:
     """Every trading customer's three traits and their k-means ``segment``: the best of several ``restarts``."""
-    traits = mart.trades.groupBy("customer_id").agg(
+    traits = mart.facts().groupBy("customer_id").agg(
         F.log1p(F.count("*")).alias("activity"),
         log_size(F.avg(F.abs("amount"))).alias("trade_size"),
         (F.count_if(has_code(BUY)) / F.count("*")).alias("buy_share"),
     )
     customers = materialize(mart.named(traits), "traits")
-    count, *moments = customers.agg(F.count("*"), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
+    scales = [F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]
+    count, *moments = customers.agg(F.count("*"), *scales).first()
     if count == 0 or segments == 1:
         return customers.withColumn("segment", F.lit(0))
 
@@ -56,8 +57,8 @@ def _fill_segments(customers: DataFrame, point: list[Column], centres: list, wan
 def _nearest(point: list[Column], centres: Sequence[Sequence[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``segment``."""
 
-    def distance(centre: Sequence[float]) -> Column:
-        return sum((value - float(at)) ** 2 for value, at in zip(point, centre))
+    def option(number: int, centre: Sequence[float]) -> Column:
+        distance = sum((value - float(at)) ** 2 for value, at in zip(point, centre))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("segment"))
 
-    options = [F.struct(distance(at).alias("distance"), F.lit(number).alias("segment")) for number, at in enumerate(centres)]
-    return F.array_min(F.array(*options))
+    return F.array_min(F.array(*[option(number, centre) for number, centre in enumerate(centres)]))

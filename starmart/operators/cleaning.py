@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +67,3 @@ def first_fault(faults: Mapping[str, Column]) -> Column:
     """The name of the first condition that is true, or null. One that is null is no fault, as in SQL checks."""
     (name, condition), *others = faults.items()
     return reduce(lambda cases, fault: cases.when(fault[1], fault[0]), others, F.when(condition, name))
-
-
-def no_fault(faults: Mapping[str, Column]) -> Column:
-    """True where all conditions are false; written as a conjunction so that each can be pushed down alone."""
-    return reduce(and_, [~condition for condition in faults.values()])

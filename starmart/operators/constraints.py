@@ -1,6 +1,6 @@
 """Not-null, check, unique and foreign-key rules for tables that have no database to enforce them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -42,9 +42,9 @@ def insert_or_skip(
         winners = screened.where(F.col("outcome").isNull()).groupBy(unique).agg(F.min(order).alias(order))
         if table in draft.tables:
             winners = winners.join(draft.read(table), unique, "left_anti")
-        judged = screened.join(winners.select(order, F.lit("accepted").alias("_won")), order, "left")
+        classified = screened.join(winners.select(order, F.lit("accepted").alias("_won")), order, "left")
         outcome = F.coalesce("outcome", "_won", F.lit("duplicate_key")).alias("outcome")
-        outcomes = materialize(judged.select(*rows.columns, outcome), "outcomes")
+        outcomes = materialize(classified.select(*rows.columns, outcome), "outcomes")
         draft.append(table, outcomes.where(F.col("outcome") == "accepted").drop("outcome"))
     return outcomes
 
@@ -71,15 +71,16 @@ def broken_row_rules(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
 def repeated_primary_keys(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
     """Surplus ``rows`` per ``rule`` that a primary key is unique.
 
-    Keys are integers, so they cross the shuffle as bitmaps: one bit per fact instead of one row.
+    Keys are integers, so they cross the shuffle as bits of 64-bit words instead of as rows.
     """
     keys = union_all(
-        rows.select(F.lit(f"{table.name}.{table.key} repeats").alias("rule"), F.col(table.key).alias("key"))
-        for table, rows in tables
+        rows.select(F.lit(number).alias("table"), F.col(table.key).cast("bigint").alias("key"))
+        for number, (table, rows) in enumerate(tables)
     )
-    distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("key")))
-    buckets = keys.dropna().groupBy("rule", F.bitmap_bucket_number("key"))
-    return buckets.agg((F.count("*") - distinct).alias("rows")).where("rows > 0").select("rule", "rows")
+    distinct = F.expr("bit_count(bit_or(shiftleft(1L, CAST(key & 63 AS INT))))")
+    words = keys.dropna().groupBy("table", F.shiftright("key", 6)).agg((F.count("*") - distinct).alias("rows"))
+    rules = F.lit([f"{table.name}.{table.key} repeats" for table, _ in tables])
+    return words.where("rows > 0").select(rules[F.col("table")].alias("rule"), "rows")
 
 
 def repeated_unique_values(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
@@ -93,33 +94,35 @@ def repeated_unique_values(tables: Sequence[tuple[Table, DataFrame]]) -> DataFra
     return surplus.where("rows > 0").select("rule", "rows")
 
 
-def orphan_counts(children: Iterable[DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_counts(relations: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Per ``relation``, its non-null values (``checked_rows``) and those without a parent (``orphan_rows``).
 
-    Each column of a child is named after a relation; ``parents`` has the one-column table that it points
-    into. Values are counted before they are sought, so the join sees each value once.
+    A relation is a pair of one-column tables: the child's values and the parent's keys. Values are counted before
+    they are sought, so the join sees each value once however often it is used.
     """
-    used = union_all(child.unpivot([], child.columns, "relation", "value") for child in children)
-    known = union_all(
-        parent.toDF("value").select(F.lit(relation).alias("relation"), "value") for relation, parent in parents.items()
-    )
+    numbers = {name: F.lit(number).alias("relation") for number, name in enumerate(relations)}
+
+    def tagged(name: str, values: DataFrame) -> DataFrame:
+        return values.select(numbers[name], values[0].alias("value"))
+
+    used = union_all(tagged(name, child) for name, (child, _) in relations.items())
+    known = union_all(tagged(name, parent) for name, (_, parent) in relations.items())
     counted = used.dropna().groupBy("relation", "value").count()
     sought = counted.join(known.distinct().withColumn("found", F.lit(True)), ["relation", "value"], "left")
 
-    def line(relation: str) -> dict[str, Column | str]:
-        checked = F.when(F.col("relation") == relation, F.col("count"))
+    def line(name: str) -> dict[str, Column | str]:
+        checked = F.when(F.col("relation") == numbers[name], F.col("count"))
         orphans = F.when(F.col("found").isNull(), checked)
-        return {"relation": relation, "checked_rows": sum_or_zero(checked), "orphan_rows": sum_or_zero(orphans)}
+        return {"relation": name, "checked_rows": sum_or_zero(checked), "orphan_rows": sum_or_zero(orphans)}
 
-    return summary_rows(sought, map(line, parents))
+    return summary_rows(sought, map(line, relations))
 
 
 def foreign_key_counts(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """:func:`orphan_counts` of declared foreign keys, with one scan of each child table."""
-    columns: dict[str, list[Column]] = {}
-    for key in foreign_keys:
-        columns.setdefault(key.child.name, []).append(F.col(key.column).alias(key.name))
+    """:func:`orphan_counts` of declared foreign keys."""
     return orphan_counts(
-        [tables[child].select(selected) for child, selected in columns.items()],
-        {key.name: tables[key.parent.name].select(key.parent.key) for key in foreign_keys},
+        {
+            key.name: (tables[key.child.name].select(key.column), tables[key.parent.name].select(key.parent.key))
+            for key in foreign_keys
+        }
     )

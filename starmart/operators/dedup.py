@@ -1,7 +1,7 @@
 """Choosing one row per key by an explicit order.
 
 These are aggregates rather than windows: each task reduces its own rows first, so a key with a third of all
-rows reaches the shuffle as one row per task.
+rows reaches the shuffle as one row per task. The order must not be null, and only exact copies may tie in it.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,6 +26,7 @@ def key_map(dimension: DataFrame, natural_key: Column | str, surrogate_key: str,
 
 
 def _keep(pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    others = [column for column in rows.columns if column not in keys]
-    winners = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_winner"))
-    return winners.select(*[column if column in keys else f"_winner.{column}" for column in rows.columns])
+    # One aggregate per column, so that Spark can prune those that nobody uses.
+    rank = F.struct(*order) if len(order) > 1 else order[0]
+    picked = [pick(column, rank).alias(column) for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*picked).select(rows.columns)

@@ -9,6 +9,7 @@ or nothing is left to tell their members apart. No candidate is ever dropped, so
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.cleaning import evaluate_once
 from starmart.operators.joins import lookup, measure_bytes
 from starmart.operators.reshape import union_all
 from starmart.sources.scratch import materialize
@@ -81,10 +82,9 @@ def _split(members: DataFrame, max_distance: int) -> DataFrame:
 def _compare(members: DataFrame, max_distance: int) -> DataFrame:
     found = members.where(~F.col("probes")).select("group", "block", F.col("text").alias("a"))
     probes = members.where("probes").select("group", "block", F.col("text").alias("b"))
-    measured = found.join(probes, ["group", "block"]).select(
-        "group",
-        F.least("a", "b").alias("text_a"),
-        F.greatest("a", "b").alias("text_b"),
-        F.when(F.col("a") == F.col("b"), 0).otherwise(F.levenshtein("a", "b", max_distance)).alias("distance"),
-    )
-    return measured.where(F.col("distance") >= 0).distinct()
+    a, b = F.col("text_a"), F.col("text_b")
+    # Close texts meet in several blocks, and long ones are costly to measure, so each pair is measured once.
+    met = found.join(probes, ["group", "block"])
+    pairs = met.select("group", F.least("a", "b").alias("text_a"), F.greatest("a", "b").alias("text_b")).distinct()
+    measured = pairs.withColumn("distance", F.when(a == b, 0).otherwise(F.levenshtein(a, b, max_distance)))
+    return evaluate_once(measured, ["distance"]).where(F.col("distance") >= 0)

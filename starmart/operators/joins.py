@@ -1,12 +1,14 @@
 """Joining many rows to a table that has one row per key, however unevenly the rows use the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from starmart import settings
+from starmart.session import run_together
 
 ROW_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
@@ -75,6 +77,21 @@ def lookup(
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
+    """A star join: a left :func:`lookup` into each table on the key that it is listed under."""
+    sizes = run_together(rows.sparkSession, [partial(measure_bytes, table) for table in tables.values()])
+    joined = rows
+    for (key, table), size in zip(tables.items(), sizes):
+        weights = rows.select(key, F.lit(1).alias("weight"))
+        joined = lookup(joined, table, [key], "left", spread_by=spread_by, table_bytes=size, key_weights=weights)
+    return joined
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int) -> DataFrame:
+    """For joins that cannot have a hot key: ``table``, marked for broadcast if its known bound allows that."""
+    return F.broadcast(table) if max_bytes <= settings.broadcast_bytes(table.sparkSession) else table
+
+
 def _hot_keys(key_weights: DataFrame, keys: list[str]) -> DataFrame | None:
     """Hashes of the keys that would fill over a quarter of an average task, and the salts each needs.
 

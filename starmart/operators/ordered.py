@@ -2,7 +2,7 @@
 
 A window sends each group to a single task. Here a group that is too large for that is cut into slices at
 positions drawn from a sample. Every slice runs the window on its own, and what the other slices contribute
-is carried in from a table of one row per slice. If no group is large, the plan is the plain window.
+is carried in from a table of one row per slice. All other groups take the plain window.
 
 The cuts are fixed values in the plan, so a row's slice does not depend on which attempt of a task saw it.
 """
@@ -10,8 +10,9 @@ The cuts are fixed values in the plan, so a row's slice does not depend on which
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -58,69 +59,66 @@ def running_max(value: Column | str, span: Span = Span.THROUGH) -> Running:
     return Running(F.max, F.greatest, value, span)
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Expressions for whether a row's group is cut, and for the slice that the row falls in."""
-
-    is_cut: Column
-    slice_no: Column
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order`` within a group. Made by :func:`ordered_groups`."""
+    """Rows grouped by ``keys`` and sorted by ``order`` within a group. Made by :func:`ordered_groups`.
+
+    ``whole`` holds the groups that fit a task. ``sliced`` holds the others, each row with its ``_slice``.
+    """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: _Cuts | None
-    stored: bool
+    whole: DataFrame | None
+    sliced: DataFrame | None = None
+    sliced_is_stored: bool = True
+
+    @property
+    def rows(self) -> DataFrame:
+        if self.sliced is None:
+            return self.whole
+        sliced = self.sliced.drop("_slice")
+        return sliced if self.whole is None else self.whole.unionByName(sliced)
 
     def running(self, **aggregates: Running) -> "OrderedGroups":
         """Add one column per aggregate. Chain calls for an aggregate that needs an earlier one."""
-        if self.cuts is None:
-            rows = self.rows.withColumns(
-                {
-                    name: running.aggregate(running.value).over(_window(self.keys, self.order, running.span))
-                    for name, running in aggregates.items()
-                }
-            )
-        else:
-            rows = self._running_by_slice(aggregates)
-        return replace(self, rows=rows, stored=False)
+        whole = None if self.whole is None else self.whole.withColumns(self._within(self.keys, aggregates))
+        sliced = None if self.sliced is None else self._across_slices(aggregates)
+        return replace(self, whole=whole, sliced=sliced, sliced_is_stored=False)
 
     def with_columns(self, **columns: Column) -> "OrderedGroups":
-        return replace(self, rows=self.rows.withColumns(columns))
+        whole, sliced = (None if part is None else part.withColumns(columns) for part in (self.whole, self.sliced))
+        return replace(self, whole=whole, sliced=sliced)
 
     def reordered(self, order: Sequence[str]) -> "OrderedGroups":
-        """The same groups in another order. Groups that needed no cuts before need none now."""
-        if self.cuts is None:
+        """The same groups in another order. Only the large ones have to be cut anew."""
+        if self.sliced is None:
             return replace(self, order=tuple(order))
-        return ordered_groups(self.rows, self.keys, order, stored=self.stored)
-
-    def _running_by_slice(self, aggregates: dict[str, Running]) -> DataFrame:
-        rows = self.rows if self.stored else materialize(self.rows, "ordered")
-        rows = rows.withColumn("_slice", self.cuts.slice_no)
+        large = materialize(self.sliced.drop("_slice"), "ordered")
+        cuts = _find_cuts(large, self.keys, order)
+        return OrderedGroups(self.keys, tuple(order), self.whole, _with_slice(large, [*self.keys, *order], cuts))
+
+    def _within(self, keys: Sequence[str], aggregates: dict[str, Running]) -> dict[str, Column]:
+        return {
+            name: running.aggregate(running.value).over(_window(keys, self.order, running.span))
+            for name, running in aggregates.items()
+        }
+
+    def _across_slices(self, aggregates: dict[str, Running]) -> DataFrame:
+        rows = self.sliced if self.sliced_is_stored else materialize(self.sliced, "ordered")
         slice_keys = (*self.keys, "_slice")
 
-        subtotals, carried, results = [], [], {}
+        subtotals, carried, combined = [], [], []
         for name, running in aggregates.items():
             others = _window(self.keys, ["_slice"], Span.AFTER if running.span is Span.AFTER else Span.BEFORE)
-            own = running.aggregate(running.value).over(_window(slice_keys, self.order, running.span))
             subtotals.append(running.aggregate(running.value).alias(name))
             carried.append(running.aggregate(name).over(others).alias(f"_carry_{name}"))
-            results[name] = own
+            combined.append(running.combine(F.col(f"_carry_{name}"), F.col(name)).alias(name))
 
-        per_slice = rows.where(self.cuts.is_cut).groupBy(*slice_keys).agg(*subtotals)
-        carries = per_slice.select(F.struct(*slice_keys).alias("_carry_to"), *carried)
-        # At most two slices border on a cut, so there are at most 2 * MAX_SLICES carries.
-        joined = rows.withColumns(results).join(
-            F.broadcast(carries), F.struct(*slice_keys) == F.col("_carry_to"), "left"
-        )
-        return joined.select(
-            *self.rows.columns,
-            *[run.combine(F.col(f"_carry_{name}"), F.col(name)).alias(name) for name, run in aggregates.items()],
-        )
+        # Every slice borders on a cut, so there are at most 2 * MAX_SLICES carries.
+        carries = rows.groupBy(*slice_keys).agg(*subtotals).select(F.struct(*slice_keys).alias("_carry_to"), *carried)
+        alone = rows.withColumns(self._within(slice_keys, aggregates))
+        joined = alone.join(F.broadcast(carries), F.struct(*slice_keys) == F.col("_carry_to"), "left")
+        return joined.select(*rows.columns, *combined)
 
 
 def ordered_groups(
@@ -138,10 +136,15 @@ def ordered_groups(
     """
     keys, order = tuple(keys), tuple(order)
     if at_most is not None and at_most <= settings.min_slice_rows(rows.sparkSession):
-        return OrderedGroups(rows, keys, order, None, stored)
+        return OrderedGroups(keys, order, rows)
     if not stored:
         rows = materialize(rows, "ordered")
-    return OrderedGroups(rows, keys, order, _find_cuts(rows, keys, order), True)
+    cuts = _find_cuts(rows, keys, order)
+    if not cuts:
+        return OrderedGroups(keys, order, rows)
+    is_large = _group_hash(keys).isin({cut.group for cut in cuts})
+    whole = rows.where(~is_large) if keys else None
+    return OrderedGroups(keys, order, whole, _with_slice(rows.where(is_large), [*keys, *order], cuts))
 
 
 def number_rows(
@@ -166,40 +169,43 @@ def _window(keys: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec
     return ordered.rowsBetween(Window.unboundedPreceding, 0 if span is Span.THROUGH else -1)
 
 
-def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> _Cuts | None:
-    """Evenly spaced positions in the sorted rows, kept only for the groups that hold several of them."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Evenly spaced places in the sorted rows, kept only for the groups that hold several of them.
+
+    Each has the hash of its ``group`` and, as JSON, its ``position``: the values of the keys and the order.
+    """
     spark = rows.sparkSession
     count = rows.count()
     slices = min(4 * settings.shuffle_width(spark), MAX_SLICES, count // settings.min_slice_rows(spark))
     if slices < 2:
-        return None
+        return []
 
     positions = rows.select(*keys, *order)
     sample_size = min(count, slices * SAMPLES_PER_SLICE)
-    group = F.xxhash64(F.lit(0), *keys)
     marks = (
         positions.sample(sample_size / count, seed=0)
         .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
         .select(F.inline(F.filter("sample", lambda _, place: place % (sample_size // slices) == 0)))
-        .select(group.alias("group"), F.to_json(F.struct("*"), _EXACT_JSON).alias("position"))
+        .select(_group_hash(keys).alias("group"), F.to_json(F.struct("*"), _EXACT_JSON).alias("position"))
         .collect()
     )
-    cuts = [mark for earlier, mark in zip(marks, marks[1:]) if earlier.group == mark.group]
-    if not cuts:
-        return None
-
-    listed = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
-    cut_positions = F.from_json(listed, ArrayType(positions.schema), _EXACT_JSON)
-    is_cut = group.isin({cut.group for cut in cuts})
-    cuts_passed = _count_up_to(cut_positions, len(cuts), F.struct(*keys, *order))
-    return _Cuts(is_cut, F.when(is_cut, cuts_passed).otherwise(0))
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = [2**power for power in reversed(range(size.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
-    )
+    return [mark for earlier, mark in pairwise(marks) if earlier.group == mark.group]
+
+
+def _with_slice(rows: DataFrame, columns: list[str], cuts: list[Row]) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to the row.
+
+    This is a binary search written as one projection per step, which Spark compiles; a lambda would be interpreted.
+    """
+    node, position = F.col("_slice"), F.struct(*columns)
+    schema = ArrayType(rows.select(columns).schema)
+    rows = rows.withColumn("_slice", F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        listed = ",".join(cut.position for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivots = F.from_json(F.lit(f"[{listed}]"), schema, _EXACT_JSON)
+        rows = rows.withColumn("_slice", 2 * node + F.when(F.get(pivots, node) <= position, 1).otherwise(0))
+    return rows
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)

@@ -1,6 +1,6 @@
 """Small changes of a table's layout."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def by_position(rows: DataFrame) -> DataFrame:
+    """``rows`` with plain, distinct column names. Those of an arbitrary SQL result may be neither."""
+    return rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
+
+
 def summary_rows(rows: DataFrame, lines: Iterable[Mapping[str, Column | str]]) -> DataFrame:
     """One row per line, whose fields are fixed labels (strings) or aggregates over all ``rows`` (columns).
 
@@ -44,22 +49,24 @@ def as_cells(
     Column ``label`` names the table and ``row_no`` numbers its rows in ascending order. The value is in
     whichever of ``text_value``, ``integer_value`` and ``float_value`` suits its column's type.
     """
-    rows = union_all(
-        table.select(F.lit(name).alias(label), F.array(*map(_cell, table.schema)).alias("cells"))
-        for name, table in tables.items()
-    )
+
+    def cells_of(name: str, table: DataFrame) -> DataFrame:
+        renamed = by_position(table)
+        cells = [_cell(F.col(column), field) for column, field in zip(renamed.columns, table.schema)]
+        return renamed.select(F.lit(name).alias(label), F.array(*cells).alias("cells"))
+
+    rows = union_all(cells_of(name, table) for name, table in tables.items())
     ordered = ordered_groups(rows, [label], ["cells"], stored=stored, at_most=at_most)
     return ordered.running(row_no=running_sum(F.lit(1))).rows.select(label, "row_no", F.inline("cells"))
 
 
-def _cell(field: StructField) -> Column:
+def _cell(value: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         own_type = "bigint"
     elif isinstance(field.dataType, FractionalType):
         own_type = "double"
     else:
         own_type = "string"
-    value = F.col("`" + field.name.replace("`", "``") + "`")
     slots = {"text_value": "string", "integer_value": "bigint", "float_value": "double"}
     return F.struct(
         F.lit(field.name).alias("field"),

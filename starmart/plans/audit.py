@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.scalars import sum_or_zero
 from starmart.operators.reshape import summary_rows
 from starmart.plans.customers import customer_key
-from starmart.plans.transactions import rejection_rules
+from starmart.plans.transactions import REJECTIONS
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_DATES, FACTS, Table
 from starmart.sources.store import Draft
 
@@ -36,21 +36,17 @@ def account_outcomes(documents: DataFrame, loaded: DataFrame) -> DataFrame:
     return summary_rows(rows, lines)
 
 
-def count_by_day(transactions: DataFrame, *also_by: str) -> DataFrame:
-    """The ``count`` of typed transactions per day, which is null for those without a valid date."""
-    return transactions.groupBy(F.to_date("transaction_date").alias("transaction_date"), *also_by).count()
-
-
 def date_outcomes(counts_by_day: DataFrame) -> DataFrame:
-    return summary_rows(counts_by_day, _date_lines())
+    """From the ``count`` of transactions per ``transaction_date``, which is a day or null."""
+    day = F.col("transaction_date")
+    return summary_rows(counts_by_day, _lines(DIM_DATES, loaded=F.count(day), bad_date=_rows_where(day.isNull())))
 
 
-def transaction_outcomes(judged: DataFrame) -> DataFrame:
-    """Outcomes for the fact table and the date dimension, from typed transactions with their ``reason``."""
+def fact_outcomes(counts_by_reason: DataFrame) -> DataFrame:
+    """From rows that each ``count`` some transactions with one rejection ``reason``, or with none."""
     reason = F.col("reason")
-    rejected = {name: _rows_where(reason == name) for name in rejection_rules()}
-    fact_lines = _lines(FACTS, loaded=_rows_where(reason.isNull()), **rejected)
-    return summary_rows(count_by_day(judged, "reason"), fact_lines + _date_lines())
+    rejected = {name: _rows_where(reason == name) for name in REJECTIONS}
+    return summary_rows(counts_by_reason, _lines(FACTS, loaded=_rows_where(reason.isNull()), **rejected))
 
 
 def record(draft: Draft, outcomes: DataFrame) -> None:
@@ -59,11 +55,6 @@ def record(draft: Draft, outcomes: DataFrame) -> None:
         log.info("%s: %s %d", *line)
 
 
-def _date_lines() -> list[dict[str, Column | str]]:
-    day = F.col("transaction_date")
-    return _lines(DIM_DATES, loaded=F.count_distinct(day), bad_date=_rows_where(day.isNull()))
-
-
 def _rows_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("count")))
 

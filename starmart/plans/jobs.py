@@ -17,7 +17,7 @@ from starmart.plans.customers import CUSTOMER_KEY
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS, TRANSACTION_FIELDS
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
-from starmart.sources.tables import DataFolder
+from starmart.sources.tables import DataFolder, use_all_cores
 
 
 def flatten_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def flatten_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every transaction date and birthdate to UTC, and say in which form it was written."""
-    trades = _flat_transactions(spark, data_dir).select(F.lit("transaction").alias("origin"), *SOURCE_ORDER, "date_json")
+    flat = _transactions_to_parse(spark, data_dir, "date_json")
+    trades = flat.select(F.lit("transaction").alias("origin"), *SOURCE_ORDER, "date_json")
     births = DataFolder(spark, data_dir).customers.select(F.lit("birthdate"), "src_ord", F.lit(0), "birthdate_json")
     dates = cleaning.normalize_dates(trades.union(births), "date_json", "instant")
     return dates.select("origin", *SOURCE_ORDER, "date_form", "instant")
@@ -35,7 +36,7 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every transaction's amount, price and total, and name the field that makes it unloadable."""
-    typed = transactions.coerce_measures(_flat_transactions(spark, data_dir))
+    typed = transactions.coerce_measures(_transactions_to_parse(spark, data_dir, "amount", "price", "total"))
     return typed.select(*SOURCE_ORDER, "amount", "price", "total", "bad_field")
 
 
@@ -98,8 +99,9 @@ def constrained_load(spark: SparkSession, data_dir: str, location: str | None =
 
 def dim_dates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the date dimension, and how many transaction dates could not be read."""
-    dated = cleaning.normalize_dates(_flat_transactions(spark, data_dir), "date_json", "transaction_date")
-    days = materialize(audit.count_by_day(dated), "days")
+    flat = _transactions_to_parse(spark, data_dir, "date_json")
+    dated = cleaning.normalize_dates(flat, "date_json", "transaction_date")
+    days = materialize(transactions.count_by_day(dated), "days")
     with Store(spark, location).update() as draft:
         audit.record(draft, audit.date_outcomes(days))
         return draft.replace(DIM_DATES.name, transactions.dim_dates(days))
@@ -158,3 +160,7 @@ def wide_fact_export(spark: SparkSession, data_dir: str, location: str | None =
 
 def _flat_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.flatten_buckets(DataFolder(spark, data_dir).transactions)
+
+
+def _transactions_to_parse(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return transactions.flatten_buckets(use_all_cores(DataFolder(spark, data_dir).transactions, "src_ord"), fields)

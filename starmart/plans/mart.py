@@ -8,12 +8,12 @@ which sort like the surrogate keys, and skip both numbering and writing.
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.trades import SOURCE_ORDER
 from starmart.operators.dedup import key_map
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, lookup_all
 from starmart.plans import accounts, customers, transactions
 from starmart.plans.customers import CUSTOMER_KEY
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_SYMBOL, FACTS
@@ -41,6 +41,15 @@ class Mart(ABC):
     def trades(self) -> DataFrame:
         """One row per fact, with the ``TRADE_COLUMNS``."""
 
+    def facts(self, symbol: str | None = None) -> DataFrame:
+        """The trades, or those in one symbol, without the two columns for which a star needs a join."""
+        trades = self.trades if symbol is None else self.trades.where(F.col("symbol") == symbol)
+        return trades.drop("account_id", "symbol")
+
+    def per_account(self, *aggregates: Column) -> DataFrame:
+        """Aggregates of the :meth:`facts` per business ``account_id``."""
+        return self.trades.groupBy("account_id").agg(*aggregates)
+
     @property
     def customer_keys(self) -> DataFrame:
         return self.customers.select("customer_id", CUSTOMER_KEY)
@@ -117,15 +126,37 @@ class StoredMart(Mart):
 
     @cached_property
     def trades(self) -> DataFrame:
-        facts = self.snapshot.read(FACTS.name).withColumnsRenamed({FACTS.key: "src_ord", "account_id": "account_key"})
-        business_ids = self.accounts.select(F.col("src_ord").alias("account_key"), "account_id")
-        symbols = self.snapshot.read(DIM_SYMBOL.name).toDF("symbol_id", "symbol")
-        for dimension in (business_ids, symbols):
-            key, attribute = dimension.columns
-            # Grouping shows Spark that the key is unique, so it drops the join when the attribute is not used.
-            unique = dimension.groupBy(key).agg(F.max(attribute).alias(attribute))
-            facts = lookup(facts, unique, [key], "left", spread_by=["src_ord"])
-        return facts.withColumn("txn_pos", F.lit(0)).select(*TRADE_COLUMNS)
+        dimensions = {"account_key": self._business_ids, "symbol_id": self._symbols}
+        # Grouping shows Spark that a key is unique, so it drops the join if the joined column is not used.
+        unique = {
+            key: table.groupBy(key).agg(F.max(table[1]).alias(table.columns[1])) for key, table in dimensions.items()
+        }
+        return lookup_all(self._facts, unique, spread_by=["src_ord"]).select(*TRADE_COLUMNS)
+
+    def facts(self, symbol: str | None = None) -> DataFrame:
+        facts = self._facts
+        if symbol is not None:
+            wanted = self._symbols.where(F.col("symbol") == symbol).select("symbol_id").scalar()
+            facts = facts.where(F.col("symbol_id") == wanted)
+        return facts.select([name for name in TRADE_COLUMNS if name in facts.columns])
+
+    def per_account(self, *aggregates: Column) -> DataFrame:
+        # All facts of a business account point at one dimension row, so they can be reduced before the join.
+        reduced = self._facts.groupBy("account_key").agg(*aggregates)
+        return self._business_ids.join(reduced, "account_key").drop("account_key")
+
+    @cached_property
+    def _facts(self) -> DataFrame:
+        names = {FACTS.key: "src_ord", "account_id": "account_key"}
+        return self.snapshot.read(FACTS.name).withColumnsRenamed(names).withColumn("txn_pos", F.lit(0))
+
+    @property
+    def _business_ids(self) -> DataFrame:
+        return self.accounts.select(F.col("src_ord").alias("account_key"), "account_id")
+
+    @property
+    def _symbols(self) -> DataFrame:
+        return self.snapshot.read(DIM_SYMBOL.name).toDF("symbol_id", "symbol")
 
 
 def open_mart(spark: SparkSession, path: str) -> Mart:

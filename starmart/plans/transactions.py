@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key
 from starmart.functions.scalars import length_of, non_empty
 from starmart.functions.trades import SOURCE_ORDER
-from starmart.operators.cleaning import coerce_numbers, evaluate_once, first_fault, flatten, no_fault, normalize_dates
+from starmart.operators.cleaning import coerce_numbers, evaluate_once, first_fault, flatten, normalize_dates
 from starmart.operators.constraints import conform
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup_all
 from starmart.operators.ordered import number_rows
 from starmart.plans.accounts import AccountDirectory
 from starmart.schemas import DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS, Table
@@ -19,6 +19,8 @@ from starmart.sources.tables import use_all_cores
 # The transaction column whose distinct values make up each of these dimensions.
 LABEL_DIMENSIONS = {"symbol": DIM_SYMBOL, "transaction_code": DIM_TYPES}
 
+REJECTIONS = ("bad_date", "bad_measure", "no_owner", "no_account", "no_code")
+
 TRADE_VALUES = ("transaction_date", "transaction_code", "symbol", "amount", "price", "total")
 
 
@@ -45,43 +47,52 @@ def coerce_measures(transactions: DataFrame) -> DataFrame:
 
 
 def type_transactions(transactions: DataFrame) -> DataFrame:
-    """Parse flat raw transactions; none is dropped. The struct ``as_written`` keeps the raw values."""
-    as_written = F.struct("date_json", "amount", "price", "total", "transaction_code", "symbol")
-    kept = transactions.withColumns({"as_written": as_written, "symbol": non_empty(F.col("symbol"))})
-    typed = coerce_measures(normalize_dates(kept, "date_json", "transaction_date"))
-    return evaluate_once(typed, ["transaction_date", "amount", "price", "total", "bad_field"])
+    """Parse flat raw transactions; none is dropped.
+
+    ``defect`` is ``bad_date``, ``bad_measure`` or null, ``is_coded`` says whether there is a transaction code, and
+    the struct ``as_written`` keeps the raw values.
+    """
+    kept = transactions.withColumns(
+        {
+            "as_written": F.struct("date_json", "amount", "price", "total", "transaction_code", "symbol"),
+            "symbol": non_empty(F.col("symbol")),
+            "is_coded": F.col("transaction_code").isNotNull() & (F.col("transaction_code") != ""),
+        }
+    )
+    parsed = coerce_measures(normalize_dates(kept, "date_json", "transaction_date"))
+    defects = {"bad_date": F.col("transaction_date").isNull(), "bad_measure": F.col("bad_field").isNotNull()}
+    typed = parsed.withColumn("defect", first_fault(defects)).drop("date_json", "date_form", "quantity", "bad_field")
+    return evaluate_once(typed, ["transaction_date", "amount", "price", "total", "defect"])
+
+
+def type_buckets(buckets: DataFrame) -> DataFrame:
+    return type_transactions(flatten_buckets(use_all_cores(buckets, "src_ord")))
 
 
 def resolve_buckets(buckets: DataFrame, directory: AccountDirectory) -> DataFrame:
     """Every transaction of ``buckets``, typed and with its account's keys as far as they are known."""
     sizes = buckets.select("account_id", bucket_size().alias("weight"))
-    typed = type_transactions(flatten_buckets(use_all_cores(buckets, "src_ord")))
-    return directory.resolve(typed, SOURCE_ORDER, sizes)
+    return directory.resolve(type_buckets(buckets), SOURCE_ORDER, sizes)
 
 
-def rejection_rules() -> dict[str, Column]:
-    """Why a resolved transaction is no fact, in the order of precedence. A missing symbol is no reason."""
-    return {
-        "bad_date": F.col("transaction_date").isNull(),
-        "bad_measure": F.col("bad_field").isNotNull(),
+def rejection_reason() -> Column:
+    """The first of the ``REJECTIONS`` that applies to a resolved transaction. A missing symbol is no reason."""
+    faults = {
         "no_owner": F.col("customer_id").isNull(),
         "no_account": F.col("account_key").isNull(),
-        "no_code": non_empty(F.col("transaction_code")).isNull(),
+        "no_code": ~F.col("is_coded"),
     }
+    return F.coalesce("defect", first_fault(faults)).alias("reason")
 
 
-def rejection_reason() -> Column:
-    return first_fault(rejection_rules()).alias("reason")
+def is_well_formed() -> Column:
+    """A typed transaction has a valid date and acceptable measures, whatever its account and code."""
+    return F.col("defect").isNull()
 
 
 def is_fact() -> Column:
-    return no_fault(rejection_rules())
-
-
-def is_well_formed() -> Column:
-    """A typed transaction has a valid date and acceptable measures, whatever its account and code."""
-    rules = rejection_rules()
-    return ~rules["bad_date"] & ~rules["bad_measure"]
+    """A resolved transaction has no rejection reason. As a conjunction, most of this is tested before the join."""
+    return is_well_formed() & F.col("is_coded") & F.col("account_key").isNotNull()
 
 
 def quarantine(resolved: DataFrame) -> DataFrame:
@@ -89,10 +100,15 @@ def quarantine(resolved: DataFrame) -> DataFrame:
     return resolved.where(~is_fact()).select(*SOURCE_ORDER, "account_id", rejection_reason(), "as_written.*")
 
 
-def dim_dates(transactions: DataFrame) -> DataFrame:
+def count_by_day(transactions: DataFrame, *also_by: Column) -> DataFrame:
+    """The ``count`` of dated transactions per day, which is null for those without a valid date."""
+    return transactions.groupBy(F.to_date("transaction_date").alias("transaction_date"), *also_by).count()
+
+
+def dim_dates(counts_by_day: DataFrame) -> DataFrame:
     """The days of all valid transaction dates, whether or not the transactions are facts."""
     day = F.col("full_date")
-    days = transactions.select(F.to_date("transaction_date").alias("full_date")).dropna().distinct()
+    days = counts_by_day.select(F.col("transaction_date").alias("full_date")).dropna()
     fields = {"id_date": date_key(day), "day": F.dayofmonth(day), "month": F.month(day), "year": F.year(day)}
     return conform(days.withColumns(fields), DIM_DATES)
 
@@ -122,8 +138,7 @@ def highest_key(rows: DataFrame, table: Table) -> int:
 
 def fact_rows(numbered: DataFrame, symbols: DataFrame, types: DataFrame) -> DataFrame:
     """Resolved facts that have their ``id_transaction``, as rows of the fact table."""
-    facts = numbered
-    for column, dimension, key in (("symbol", symbols, "symbol_id"), ("transaction_code", types, "type_transaction_id")):
-        facts = lookup(facts, dimension.toDF(key, column), [column], "left", spread_by=["id_transaction"])
+    labels = [symbols.toDF("symbol_id", "symbol"), types.toDF("type_transaction_id", "transaction_code")]
+    facts = lookup_all(numbered, {table.columns[1]: table for table in labels}, spread_by=[FACTS.key])
     keys = {"account_id": F.col("account_key"), "date_id": date_key(F.col("transaction_date"))}
     return conform(facts.withColumns(keys), FACTS)

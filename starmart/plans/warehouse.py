@@ -2,17 +2,16 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial, wraps
+from functools import partial, reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.trades import SOURCE_ORDER
 from starmart.operators import constraints
-from starmart.operators.joins import lookup
-from starmart.operators.ordered import number_rows
-from starmart.operators.reshape import no_rows, summary_rows, union_all
-from starmart.plans import accounts, audit, customers, transactions
+from starmart.operators.joins import lookup_all
+from starmart.operators.reshape import no_rows, union_all
+from starmart.plans import accounts, audit, customers, pages, transactions
 from starmart.plans.accounts import AccountDirectory
 from starmart.schemas import (
     COLLECTIONS,
@@ -90,30 +89,44 @@ def require_inputs(spark: SparkSession, raw: RawData) -> None:
 
 def write_star(draft: Draft, raw: RawData) -> None:
     """Write the six tables and their audit to ``draft``, and verify them."""
-    directory = write_parties(draft, raw)
+    # The one pass over the nested text. Everything later reads a few typed columns of its result.
+    columns = *SOURCE_ORDER, "account_id", *transactions.TRADE_VALUES, "defect", "is_coded"
+    directory, typed = run_together(
+        draft.spark,
+        [
+            lambda: write_parties(draft, raw),
+            lambda: materialize(transactions.type_buckets(raw.transactions).select(*columns), "transactions"),
+        ],
+    )
 
-    # The one pass over the nested text. Everything below reads a few typed columns of its result.
-    resolved = transactions.resolve_buckets(raw.transactions, directory)
-    columns = *SOURCE_ORDER, "customer_id", "account_key", *transactions.TRADE_VALUES
-    judged = materialize(resolved.select(*columns, transactions.rejection_reason()), "transactions")
+    def classify_and_number() -> tuple[DataFrame, DataFrame]:
+        classified = pages.classify_pages(typed, directory)
+        return pages.count_by_reason(classified), pages.number_facts(typed, classified, FACTS.key)
 
-    outcomes = [
-        audit.customer_outcomes(raw.customers),
-        audit.account_outcomes(raw.accounts, draft.read(DIM_ACCOUNTS.name)),
-        audit.transaction_outcomes(judged),
-    ]
-    numbered, symbols, types, *_ = run_together(
+    (reasons, numbered), symbols, types, _ = run_together(
         draft.spark,
         [
-            lambda: number_rows(judged.where("reason IS NULL"), SOURCE_ORDER, FACTS.key, stored=True),
-            lambda: draft.replace(DIM_SYMBOL.name, transactions.label_dimension(judged, "symbol")),
-            lambda: draft.replace(DIM_TYPES.name, transactions.label_dimension(judged, "transaction_code")),
-            lambda: draft.replace(DIM_DATES.name, transactions.dim_dates(judged)),
-            lambda: audit.record(draft, union_all(outcomes)),
+            classify_and_number,
+            lambda: draft.replace(DIM_SYMBOL.name, transactions.label_dimension(typed, "symbol")),
+            lambda: draft.replace(DIM_TYPES.name, transactions.label_dimension(typed, "transaction_code")),
+            lambda: draft.replace(DIM_DATES.name, transactions.dim_dates(transactions.count_by_day(typed))),
         ],
     )
-    draft.replace(FACTS.name, transactions.fact_rows(numbered, symbols, types))
-    verify(star_tables(draft))
+
+    def write_audit() -> None:
+        outcomes = [
+            audit.customer_outcomes(raw.customers),
+            audit.account_outcomes(raw.accounts, draft.read(DIM_ACCOUNTS.name)),
+            audit.fact_outcomes(reasons),
+            audit.date_outcomes(transactions.count_by_day(typed)),
+        ]
+        audit.record(draft, union_all(outcomes))
+
+    def write_facts() -> None:
+        draft.replace(FACTS.name, transactions.fact_rows(numbered, symbols, types))
+        verify(star_tables(draft))
+
+    run_together(draft.spark, [write_facts, write_audit])
 
 
 def write_parties(draft: Draft, raw: RawData) -> AccountDirectory:
@@ -135,11 +148,13 @@ def star_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
 def verify(tables: dict[str, DataFrame]) -> None:
     """Raise ``IntegrityError`` unless the six tables keep all their not-null, unique and foreign-key rules."""
     declared = [(table, tables[table.name]) for table in STAR]
-    checks = constraints.broken_row_rules, constraints.repeated_primary_keys, constraints.repeated_unique_values
-    run_together(
-        tables[FACTS.name].sparkSession,
-        [partial(verify_foreign_keys, tables), *[lambda check=check: constraints.forbid(check(declared)) for check in checks]],
-    )
+    checks = [
+        lambda: verify_foreign_keys(tables),
+        lambda: constraints.forbid(constraints.broken_row_rules(declared)),
+        lambda: constraints.forbid(constraints.repeated_primary_keys(declared)),
+        lambda: constraints.forbid(constraints.repeated_unique_values(declared)),
+    ]
+    run_together(tables[FACTS.name].sparkSession, checks)
 
 
 def verify_foreign_keys(tables: dict[str, DataFrame], of: Sequence[Table] = STAR) -> None:
@@ -149,15 +164,16 @@ def verify_foreign_keys(tables: dict[str, DataFrame], of: Sequence[Table] = STAR
         raise constraints.IntegrityError(orphans)
 
 
-def table_summary(snapshot: Snapshot, tables: Sequence[Table] = STAR) -> DataFrame:
-    """Per stored table, its number of rows and the range of its primary key."""
-
-    def summary(table: Table) -> DataFrame:
-        key = F.col(table.key).cast("bigint")
-        line = {"table_name": table.name, "row_count": F.count("*"), "min_key": F.min(key), "max_key": F.max(key)}
-        return summary_rows(snapshot.read(table.name), [line])
-
-    return union_all(map(summary, tables))
+def table_summary(snapshot: Snapshot) -> DataFrame:
+    """Per stored table of the star, its number of rows and the range of its primary key."""
+    keys = [snapshot.read(table.name).select(F.lit(number), table.key) for number, table in enumerate(STAR)]
+    # One null key per table gives an empty table its row.
+    placeholders = snapshot.spark.range(0, len(STAR), numPartitions=1).selectExpr("int(id) AS table", "NULL AS key")
+    totals = reduce(DataFrame.union, keys, placeholders).groupBy("table").agg(
+        F.count("key").alias("row_count"), F.min("key").alias("min_key"), F.max("key").alias("max_key")
+    )
+    name = F.lit([table.name for table in STAR])[F.col("table")].alias("table_name")
+    return totals.select(name, "row_count", "min_key", "max_key")
 
 
 def wide_facts(snapshot: Snapshot) -> DataFrame:
@@ -167,11 +183,11 @@ def wide_facts(snapshot: Snapshot) -> DataFrame:
         "account_id": (DIM_ACCOUNTS, ["id_account", "limit_budget"]),
         "customer_id": (DIM_CUSTOMERS, ["customer_natural_key", "tier", "birthdate"]),
     }
-    wide = facts = snapshot.read(FACTS.name)
-    for key, (table, columns) in attributes.items():
-        dimension = snapshot.read(table.name).select(F.col(table.key).alias(key), *columns)
-        weights = facts.select(key, F.lit(1).alias("weight"))
-        wide = lookup(wide, dimension, [key], "left", spread_by=[FACTS.key], key_weights=weights)
+    dimensions = {
+        key: snapshot.read(table.name).select(F.col(table.key).alias(key), *columns)
+        for key, (table, columns) in attributes.items()
+    }
+    wide = lookup_all(snapshot.read(FACTS.name), dimensions, spread_by=[FACTS.key])
     return wide.select(
         "id_transaction",
         "transaction_date",

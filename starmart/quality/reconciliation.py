@@ -11,21 +11,23 @@ from starmart.operators.reshape import union_all
 from starmart.plans import audit
 from starmart.plans.customers import CUSTOMER_KEY, account_listings
 from starmart.plans.mart import RawMart
-from starmart.plans.transactions import bucket_size, distinct_labels, flatten_buckets, rejection_reason
+from starmart.plans.transactions import bucket_size, count_by_day, distinct_labels, flatten_buckets, rejection_reason
 from starmart.reports import business, profile
 from starmart.schemas import DIM_ACCOUNTS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FOREIGN_KEYS
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import RawData
 
 
 def load_audit(raw: RawData) -> DataFrame:
     """The audit that a load of ``raw`` would record, without running the load."""
     mart = RawMart(raw)
-    judged = mart.resolved_transactions.select("transaction_date", rejection_reason())
+    counts = materialize(count_by_day(mart.resolved_transactions, rejection_reason()), "days")
     return union_all(
         [
             audit.customer_outcomes(raw.customers),
             audit.account_outcomes(raw.accounts, mart.accounts),
-            audit.transaction_outcomes(judged),
+            audit.fact_outcomes(counts),
+            audit.date_outcomes(counts.groupBy("transaction_date").agg(F.sum("count").alias("count"))),
         ]
     )
 
@@ -84,10 +86,9 @@ def profile_vs_warehouse(raw: RawData) -> DataFrame:
 
 def account_link_faults(raw: RawData) -> DataFrame:
     """The account ids that do not have exactly one listing customer and exactly one document."""
-    listed = (
-        account_listings(raw.customers, "src_ord")
-        .groupBy("account_id")
-        .agg(F.count_distinct(CUSTOMER_KEY).alias("listing_customers"), F.max_by(CUSTOMER_KEY, "src_ord").alias("owner_key"))
+    listings = account_listings(raw.customers, "src_ord").groupBy("account_id")
+    listed = listings.agg(
+        F.count_distinct(CUSTOMER_KEY).alias("listing_customers"), F.max_by(CUSTOMER_KEY, "src_ord").alias("owner_key")
     )
     documented = raw.accounts.groupBy("account_id").agg(F.count("*").alias("account_documents"))
     traded = raw.transactions.groupBy("account_id").agg(F.count("*").alias("transaction_documents"))
@@ -100,14 +101,19 @@ def account_link_faults(raw: RawData) -> DataFrame:
 def foreign_key_report(star: dict[str, DataFrame], owned_ids: DataFrame, feed: DataFrame) -> DataFrame:
     """Orphans in the ``stored`` star, and those that the ``incoming`` feed would bring if loaded as it is."""
     messages = normalize_dates(feed.dropDuplicates(["message_id"]), "date_json", "transaction_date")
+    labels = [non_empty(F.col(name)).alias(name) for name in ("transaction_code", "symbol")]
+    day = date_key(F.col("transaction_date")).alias("date_id")
+    wanted = materialize(messages.select(day, "account_id", *labels), "incoming")
+
+    def relation(column: str, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        return wanted.select(F.col(column).cast("string")), parent.select(F.col(key).cast("string"))
+
     incoming = {
-        "fact_date": (date_key(F.col("transaction_date")), star[DIM_DATES.name].select("id_date")),
-        "fact_customer": (F.col("account_id"), owned_ids),
-        "fact_account": (F.col("account_id"), star[DIM_ACCOUNTS.name].select("id_account")),
-        "fact_type": (non_empty(F.col("transaction_code")), star[DIM_TYPES.name].select("name_type_transacion")),
-        "fact_symbol": (non_empty(F.col("symbol")), star[DIM_SYMBOL.name].select("name_symbol")),
+        "fact_date": relation("date_id", star[DIM_DATES.name], "id_date"),
+        "fact_customer": relation("account_id", owned_ids, "account_id"),
+        "fact_account": relation("account_id", star[DIM_ACCOUNTS.name], "id_account"),
+        "fact_type": relation("transaction_code", star[DIM_TYPES.name], "name_type_transacion"),
+        "fact_symbol": relation("symbol", star[DIM_SYMBOL.name], "name_symbol"),
     }
-    wanted = messages.select([value.cast("string").alias(relation) for relation, (value, _) in incoming.items()])
-    parents = {relation: known.select(known[0].cast("string")) for relation, (_, known) in incoming.items()}
-    scopes = {"stored": foreign_key_counts(star, FOREIGN_KEYS), "incoming": orphan_counts([wanted], parents)}
+    scopes = {"stored": foreign_key_counts(star, FOREIGN_KEYS), "incoming": orphan_counts(incoming)}
     return union_all(counts.select(F.lit(scope).alias("scope"), "*") for scope, counts in scopes.items())

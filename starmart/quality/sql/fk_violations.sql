@@ -1,4 +1,4 @@
-WITH messages AS (SELECT * FROM judged_transactions WHERE message_id IS NOT NULL),
+WITH messages AS (SELECT * FROM classified_transactions WHERE message_id IS NOT NULL),
 checks AS (
     SELECT 'stored' AS scope, 'account_customer' AS relation, count(customer_id) AS checked,
            count(*) FILTER (customer_id IN (SELECT id_customer FROM dim_customers)) AS found FROM dim_accounts

@@ -33,16 +33,14 @@ def multi_account_customers(mart: Mart, more_than: int = 1) -> DataFrame:
 
 def month_activity(mart: Mart, month: int = 6) -> DataFrame:
     """Mean amount and number of the transactions in one month of the year, over all years."""
-    return mart.trades.where(F.month("transaction_date") == month).agg(
+    return mart.facts().where(F.month("transaction_date") == month).agg(
         F.round(F.avg("amount"), 2).alias("promedio_monto_junio"), F.count("*").alias("numero_transacciones_junio")
     )
 
 
 def widest_range_account(mart: Mart, top: int = 1) -> DataFrame:
     """The accounts with the largest gap between their highest and lowest amount."""
-    ranges = mart.trades.groupBy(F.col("account_id").alias("id_account")).agg(
-        (F.max("amount") - F.min("amount")).alias("amount_range")
-    )
+    ranges = mart.per_account(F.max("amount") - F.min("amount")).toDF("id_account", "amount_range")
     return ranges.orderBy(F.desc("amount_range"), "id_account").limit(top)
 
 
@@ -54,7 +52,7 @@ def product_mix_accounts(mart: Mart, products: int = 3, including: str = "Commod
 
 def top_seller(mart: Mart, code: str = SELL, top: int = 1) -> DataFrame:
     """The customers with the most transactions of one code, over all their accounts."""
-    counts = mart.trades.where(has_code(code)).groupBy("customer_id").agg(F.count("*").alias("sell_count"))
+    counts = mart.facts().where(has_code(code)).groupBy("customer_id").agg(F.count("*").alias("sell_count"))
     return _leading_customers(mart, counts, "sell_count", top).select("name_customer", "sell_count")
 
 
@@ -63,7 +61,7 @@ def top_average_buyer(mart: Mart, code: str = BUY, min_buys: int = 10, max_buys:
 
     A buy without a total is valued at its amount.
     """
-    buyers = mart.trades.where(has_code(code)).groupBy("customer_id")
+    buyers = mart.facts().where(has_code(code)).groupBy("customer_id")
     means = buyers.agg(F.count("*").alias("buy_count"), F.avg(F.coalesce("total", "amount")).alias("mean_value"))
     eligible = means.where(F.col("buy_count").between(min_buys, max_buys))
     return _leading_customers(mart, eligible, "mean_value", top).select("username", "buy_count", "mean_value")
@@ -72,7 +70,7 @@ def top_average_buyer(mart: Mart, code: str = BUY, min_buys: int = 10, max_buys:
 def buy_sell_average(mart: Mart) -> DataFrame:
     """Mean amount of all buys and of all sells; null for a side without trades."""
     sides = {"promedio_compra": BUY, "promedio_venta": SELL}
-    return mart.trades.agg(
+    return mart.facts().agg(
         *[F.round(F.avg(F.when(has_code(code), F.col("amount"))), 2).alias(name) for name, code in sides.items()]
     )
 
@@ -85,7 +83,7 @@ def tier_benefits(mart: Mart, tier: str = "Gold") -> DataFrame:
 
 def buyers_by_age_band(mart: Mart, symbol: str = "amzn", code: str = BUY, as_of: date = REPORT_DATE) -> DataFrame:
     """The number of customers who ever bought a symbol, by their age band on a given day."""
-    buyers = mart.trades.where(has_code(code) & (F.col("symbol") == symbol)).select("customer_id").distinct()
+    buyers = mart.facts(symbol).where(has_code(code)).select("customer_id").distinct()
     return (
         mart.customers.join(buyers, "customer_id", "left_semi")
         .groupBy(age_band(F.col("birthdate"), as_of).alias("rango_etario"))

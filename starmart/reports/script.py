@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.reshape import CELL_COLUMNS, as_cells, no_rows
+from starmart.operators.reshape import CELL_COLUMNS, as_cells, by_position, no_rows
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Snapshot
@@ -85,7 +85,9 @@ def run_script(snapshot: Snapshot, script: str) -> ScriptResult:
 
     planned = {name: attempt(name, partial(spark.sql, text)) for name, text in split_script(script).items()}
     queries = {name: rows for name, rows in planned.items() if rows is not None and rows.columns}
-    computed = run_together(
-        spark, [partial(attempt, name, partial(materialize, rows, name)) for name, rows in queries.items()]
-    )
+    computed = run_together(spark, [partial(attempt, name, partial(_compute, rows)) for name, rows in queries.items()])
     return ScriptResult(spark, {name: rows for name, rows in zip(queries, computed) if rows is not None}, failures)
+
+
+def _compute(query: DataFrame) -> DataFrame:
+    return materialize(by_position(query), "answer").toDF(*query.columns)

@@ -7,6 +7,7 @@ was cut off is reported whole instead of being loaded in part.
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ BUCKET_SCHEMA = (
     " amount string, price string, total string, transaction_code variant, symbol variant, quantity string>>>"
 )
 
+_ARRAY_FILES = "*.{json,json.gz}"
+_LINE_FILES = "*.{jsonl,jsonl.gz}"
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -69,24 +73,23 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     collections should come as ``.jsonl``, one object per line: those split across tasks, and each line
     counts as a file.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    arrays = reader.text(folder, wholetext=True, pathGlobFilter="*.{json,json.gz}")
-    lines = reader.text(folder, wholetext=False, pathGlobFilter="*.{jsonl,jsonl.gz}")
-    path = F.col("_metadata.file_path")
-
-    def as_files(rows: DataFrame, line: Column, body: Column) -> DataFrame:
-        place = F.struct(path.alias("path"), F.col("_metadata.file_block_start").alias("block"), line.alias("line"))
-        return rows.select(
-            place.alias("file_id"),
-            F.lit(1).cast("bigint").alias("export_id"),
-            F.regexp_extract(path, f".*({'|'.join(COLLECTIONS)})", 1).alias("collection_name"),
-            body.alias("body"),
-        )
+    arrays = spark.read.text(folder, wholetext=True, pathGlobFilter=_ARRAY_FILES, recursiveFileLookup=True)
+    lines = spark.read.text(folder, pathGlobFilter=_LINE_FILES, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path").alias("path")
 
     # A task reads its block from start to end, so the generated ids rise with the line number on every attempt.
-    objects = lines.where(F.col("value").rlike(r"\S"))
-    return as_files(arrays, F.lit(0).cast("bigint"), F.col("value")).unionByName(
-        as_files(objects, F.monotonically_increasing_id(), F.concat(F.lit("["), "value", F.lit("]")))
+    objects = lines.where(F.col("value").rlike(r"\S")).select(
+        path,
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.concat(F.lit("["), "value", F.lit("]")).alias("body"),
+    )
+    files = objects.unionByName(arrays.select(path, F.col("value").alias("body")), allowMissingColumns=True)
+    return files.unionByName(_empty_files(spark, folder), allowMissingColumns=True).select(
+        F.struct("path", "block", "line").alias("file_id"),
+        F.lit(1).cast("bigint").alias("export_id"),
+        F.regexp_extract("path", f".*({'|'.join(COLLECTIONS)})", 1).alias("collection_name"),
+        "body",
     )
 
 
@@ -123,10 +126,9 @@ def scan_files(files: DataFrame) -> Scan:
 
 
 def count_documents(files: DataFrame) -> DataFrame:
-    """Each file of a known collection with its ``document_count``, which is null if the file is unreadable."""
-    known = files.where(F.col("collection_name").isin(*COLLECTIONS))
+    """Each file with its ``document_count``, which is null if the file is unreadable."""
     count = F.array_size(parse_object_array(F.col("body")))
-    return known.select("file_id", "export_id", "collection_name", count.alias("document_count"))
+    return files.select("file_id", "export_id", "collection_name", count.alias("document_count"))
 
 
 def export_status(counted_files: DataFrame) -> DataFrame:
@@ -135,7 +137,8 @@ def export_status(counted_files: DataFrame) -> DataFrame:
     Being a plain aggregation, this works on a stream of files as well.
     """
     documents = {f"{name.removesuffix('s')}_documents": _documents_of(name) for name in COLLECTIONS}
-    counts = counted_files.groupBy("export_id").agg(
+    known = counted_files.where(F.col("collection_name").isin(*COLLECTIONS))
+    counts = known.groupBy("export_id").agg(
         F.count("*").alias("file_count"),
         F.count_if(F.col("document_count").isNull()).alias("unreadable_files"),
         *[total.alias(name) for name, total in documents.items()],
@@ -145,7 +148,10 @@ def export_status(counted_files: DataFrame) -> DataFrame:
 
 
 def input_guard(counted_files: DataFrame) -> DataFrame:
-    """Three rows per delivery, one per collection; ``accepted`` if all have rows and no unreadable file."""
+    """Three rows per delivery, one per collection; ``accepted`` if all have rows and no unreadable file.
+
+    Files of other collections count for nothing, so a delivery of only such files is listed and refused.
+    """
 
     def line(name: str) -> Column:
         belongs = F.col("collection_name") == name
@@ -170,14 +176,22 @@ def field_profile(files: DataFrame) -> DataFrame:
     objects = files.select("collection_name", F.explode(parse_object_array(F.col("body"))).alias("document")).select(
         "collection_name", F.posexplode(F.array_prepend(nested, read_as(document, members))).alias("place", "members")
     )
-    prefix = F.when(F.col("place") > 0, "transactions.").otherwise("")
+    field = F.concat(F.when(F.col("place") > 0, "transactions.").otherwise(""), "key")
     return (
         objects.select("collection_name", "place", F.explode("members"))
-        .groupBy("collection_name", F.concat(prefix, "key").alias("field"), json_type(F.col("value")).alias("json_type"))
+        .groupBy("collection_name", field.alias("field"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("occurrences"))
     )
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each array file without a single byte. Spark lists these, but silently leaves them unread."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_ARRAY_FILES, recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    read = files.select("_metadata.file_path")
+    return listed.select(F.regexp_replace("path", ":///", ":/").alias("path")).subtract(read)
+
+
 def _documents_of(collection: str) -> Column:
     return sum_or_zero(F.when(F.col("collection_name") == collection, F.col("document_count")))
 

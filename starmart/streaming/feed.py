@@ -11,7 +11,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import floor_to
 from starmart.functions.scalars import sum_or_zero
@@ -24,7 +23,7 @@ from starmart.plans.transactions import TRADE_VALUES, is_well_formed, type_trans
 from starmart.session import run_together
 from starmart.sources.feed import unseen_messages
 from starmart.sources.store import Draft, Store
-from starmart.streaming.sink import merge, partitions_of, start_stream, upsert, week_of
+from starmart.streaming.sink import LiveTable, merge, partitions_of, upsert, week_of
 
 HOURLY_VOLUME = "hourly_volume"
 MISTIMED = "mistimed_messages"
@@ -34,9 +33,7 @@ ALERTS = "limit_alerts"
 PURCHASES = "live_purchases"
 
 
-def start_hourly_volume(
-    feed: DataFrame, store: Store, tolerance_hours: float = 24, every: str | None = None
-) -> StreamingQuery:
+def live_hourly_volume(feed: DataFrame, store: Store, tolerance_hours: float = 24) -> LiveTable:
     """Keep buy and sell volume per symbol and hour of trade time.
 
     A message whose trade time is further than ``tolerance_hours`` from its arrival goes to a side table instead.
@@ -56,12 +53,10 @@ def start_hourly_volume(
         merge(draft, HOURLY_VOLUME, hours, week_of("hour_start"), add_up)
         draft.append(MISTIMED, trades.where(~_is_timely(tolerance_hours)))
 
-    return _start_on_new_messages(feed, store, HOURLY_VOLUME, count, every)
+    return _on_new_messages(feed, store, HOURLY_VOLUME, count)
 
 
-def start_positions(
-    feed: DataFrame, mart: Mart, store: Store, partitions: int = 8, every: str | None = None
-) -> StreamingQuery:
+def live_positions(feed: DataFrame, mart: Mart, store: Store, partitions: int = 8) -> LiveTable:
     """Keep the holdings that the feed touches: the position in ``mart`` at the first start, plus the live trades."""
     keys = ["account_id", "symbol"]
     fixed = _store_once(
@@ -100,12 +95,12 @@ def start_positions(
         in_use = draft.marks.setdefault(f"{POSITIONS}_partitions", partitions)
         merge(draft, POSITIONS, changes, F.pmod(F.xxhash64(*keys), F.lit(in_use)), add_up)
 
-    return _start_on_new_messages(feed, store, POSITIONS, move, every)
+    return _on_new_messages(feed, store, POSITIONS, move)
 
 
-def start_trading_sessions(
-    feed: DataFrame, store: Store, gap_minutes: int = 30, tolerance_hours: float = 24, every: str | None = None
-) -> StreamingQuery:
+def live_trading_sessions(
+    feed: DataFrame, store: Store, gap_minutes: int = 30, tolerance_hours: float = 24
+) -> LiveTable:
     """Keep each account's bursts of messages, split wherever it pauses for more than ``gap_minutes``.
 
     Messages within one period of that length always share a session, so each period is first reduced to a single
@@ -132,17 +127,17 @@ def start_trading_sessions(
         sessions = _unite(paused, F.count_if("follows_pause").over(in_time))
         draft.replace_partitions(SESSIONS, sessions, week_of("session_end"), within_reach)
 
-    return _start_on_new_messages(feed, store, SESSIONS, extend, every)
+    return _on_new_messages(feed, store, SESSIONS, extend)
 
 
-def start_limit_alerts(feed: DataFrame, mart: Mart, store: Store, every: str | None = None) -> StreamingQuery:
+def live_limit_alerts(feed: DataFrame, mart: Mart, store: Store) -> LiveTable:
     """Keep one alert per account and day, at the purchase that takes the day's spending over the limit.
 
     Every day that a batch touches is added up again in trade order, so a late purchase corrects its alert.
     """
     keys, order = ["account_id", "trade_day"], ["crossed_at", "message_id"]
     week = week_of("trade_day")
-    fixed = _store_once(store, account_limits=lambda: mart.current_accounts.select("account_id", "limit_budget").dropna())
+    fixed = _store_once(store, account_limits=lambda: mart.current_accounts.select("account_id", "limit_budget"))
 
     def alert(draft: Draft, messages: DataFrame) -> None:
         spending = messages.where(is_well_formed() & spends_money()).withColumns(
@@ -157,21 +152,19 @@ def start_limit_alerts(feed: DataFrame, mart: Mart, store: Store, every: str | N
         crossings = keep_first(running.where(F.col("spent") > F.col("limit_budget")), keys, order)
         upsert(draft, ALERTS, crossings.select(*keys, "message_id", "crossed_at", "spent", "limit_budget"), week, keys)
 
-    return _start_on_new_messages(feed, store, ALERTS, alert, every)
+    return _on_new_messages(feed, store, ALERTS, alert)
 
 
-def _start_on_new_messages(
-    feed: DataFrame, store: Store, name: str, apply: Callable[[Draft, DataFrame], None], every: str | None
-) -> StreamingQuery:
-    """Start a stream that logs the first delivery of each message, typed, and hands those to ``apply``."""
+def _on_new_messages(feed: DataFrame, store: Store, name: str, apply: Callable[[Draft, DataFrame], None]) -> LiveTable:
+    """A live table whose stream logs the first delivery of each message, typed, and hands those to ``apply``."""
     message_log = f"{name}_messages"
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         typed = type_transactions(unseen_messages(draft, message_log, batch))
-        entries = typed.select("message_id", "received_at", "account_id", *TRADE_VALUES, "bad_field")
+        entries = typed.select("message_id", "received_at", "account_id", *TRADE_VALUES, "defect")
         apply(draft, draft.append(message_log, entries))
 
-    return start_stream(feed, store, name, apply_batch, every)
+    return LiveTable(feed, store, name, apply_batch)
 
 
 def _store_once(store: Store, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:

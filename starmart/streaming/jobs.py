@@ -4,7 +4,6 @@ Pass ``every="1 minute"`` to keep a job running instead. Give each stream a loca
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.mart import RawMart
 from starmart.sources.store import Store
@@ -12,51 +11,50 @@ from starmart.sources.tables import DataFolder
 from starmart.streaming import feed, loads
 
 
-def stream_fact_load(spark: SparkSession, data_dir: str, location: str | None = None, **options) -> DataFrame:
+def stream_fact_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load arriving transaction buckets into a fact table, and quarantine the bad transactions."""
-    raw, store = DataFolder(spark, data_dir), Store(spark, location)
-    query = loads.start_fact_load(raw.stream("transaction_docs"), raw, store, **options)
-    return _when_done(query, store, loads.LIVE_FACTS)
+    raw = DataFolder(spark, data_dir)
+    return loads.live_facts(raw.stream("transaction_docs"), raw, Store(spark, location)).run(every)
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str, location: str | None = None, **options) -> DataFrame:
+def stream_export_ingest(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track which deliveries are complete enough to load as their files arrive."""
-    raw, store = DataFolder(spark, data_dir), Store(spark, location)
-    query = loads.start_export_watch(raw.stream("export_files"), store, **options)
-    return _when_done(query, store, loads.EXPORT_STATUS)
+    raw = DataFolder(spark, data_dir)
+    return loads.live_export_status(raw.stream("export_files"), Store(spark, location)).run(every)
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str, location: str | None = None, **options) -> DataFrame:
+def stream_hourly_volume(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None, **options
+) -> DataFrame:
     """Keep the hourly buy and sell volume of every symbol."""
-    raw, store = DataFolder(spark, data_dir), Store(spark, location)
-    query = feed.start_hourly_volume(raw.stream("trade_feed"), store, **options)
-    return _when_done(query, store, feed.HOURLY_VOLUME)
+    raw = DataFolder(spark, data_dir)
+    return feed.live_hourly_volume(raw.stream("trade_feed"), Store(spark, location), **options).run(every)
 
 
-def stream_positions(spark: SparkSession, data_dir: str, location: str | None = None, **options) -> DataFrame:
+def stream_positions(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None, **options
+) -> DataFrame:
     """Keep holdings current: the warehouse position plus the live trades."""
-    raw, store = DataFolder(spark, data_dir), Store(spark, location)
-    query = feed.start_positions(raw.stream("trade_feed"), RawMart(raw), store, **options)
-    return _when_done(query, store, feed.POSITIONS).drop("feed_amount")
+    raw = DataFolder(spark, data_dir)
+    positions = feed.live_positions(raw.stream("trade_feed"), RawMart(raw), Store(spark, location), **options)
+    return positions.run(every).drop("feed_amount")
 
 
-def stream_trading_sessions(spark: SparkSession, data_dir: str, location: str | None = None, **options) -> DataFrame:
+def stream_trading_sessions(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None, **options
+) -> DataFrame:
     """Group each account's live trades into bursts of activity."""
-    raw, store = DataFolder(spark, data_dir), Store(spark, location)
-    query = feed.start_trading_sessions(raw.stream("trade_feed"), store, **options)
-    return _when_done(query, store, feed.SESSIONS)
+    raw = DataFolder(spark, data_dir)
+    return feed.live_trading_sessions(raw.stream("trade_feed"), Store(spark, location), **options).run(every)
 
 
-def stream_limit_alerts(spark: SparkSession, data_dir: str, location: str | None = None, **options) -> DataFrame:
+def stream_limit_alerts(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise an alert at the purchase that takes an account over its daily limit."""
-    raw, store = DataFolder(spark, data_dir), Store(spark, location)
-    query = feed.start_limit_alerts(raw.stream("trade_feed"), RawMart(raw), store, **options)
-    return _when_done(query, store, feed.ALERTS)
-
-
-def _when_done(query: StreamingQuery, store: Store, table: str) -> DataFrame:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return store.read(table)
+    raw = DataFolder(spark, data_dir)
+    return feed.live_limit_alerts(raw.stream("trade_feed"), RawMart(raw), Store(spark, location)).run(every)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import date_key
 from starmart.functions.trades import SOURCE_ORDER
@@ -10,11 +9,10 @@ from starmart.operators.joins import measure_bytes
 from starmart.plans.accounts import AccountDirectory
 from starmart.plans.transactions import is_fact, quarantine, resolve_buckets
 from starmart.plans.warehouse import write_parties
-from starmart.session import run_together
 from starmart.sources.exports import count_documents, export_status
 from starmart.sources.store import Draft, Store
 from starmart.sources.tables import RawData
-from starmart.streaming.sink import start_stream, upsert
+from starmart.streaming.sink import LiveTable, upsert
 
 LIVE_FACTS = "live_transactions"
 QUARANTINE = "rejected_transactions"
@@ -25,7 +23,7 @@ EXPORTS_PER_PARTITION = 1_000_000
 EXPORT_PARTITIONS = 256
 
 
-def start_fact_load(buckets: DataFrame, parties: RawData, store: Store, every: str | None = None) -> StreamingQuery:
+def live_facts(buckets: DataFrame, parties: RawData, store: Store) -> LiveTable:
     """Load a stream of buckets into a fact table and a quarantine.
 
     The customers and accounts of ``parties`` are stored at the first start, so keys stay the same over restarts.
@@ -37,7 +35,9 @@ def start_fact_load(buckets: DataFrame, parties: RawData, store: Store, every: s
     directory = AccountDirectory(accounts, measure_bytes(accounts))
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        resolved = resolve_buckets(batch, directory)
+        # Both tables come from one parse, and only the rejected rows keep their raw text in the cache.
+        raw_if_rejected = F.when(~is_fact(), F.col("as_written"))
+        resolved = resolve_buckets(batch, directory).withColumn("as_written", raw_if_rejected).persist()
         facts = resolved.where(is_fact()).select(
             *SOURCE_ORDER,
             date_key(F.col("transaction_date")).alias("date_id"),
@@ -45,15 +45,16 @@ def start_fact_load(buckets: DataFrame, parties: RawData, store: Store, every: s
             F.col("account_key").alias("account_id"),
             *["symbol", "amount", "price", "total", "transaction_code", "transaction_date"],
         )
-        run_together(
-            draft.spark,
-            [lambda: draft.append(LIVE_FACTS, facts), lambda: draft.append(QUARANTINE, quarantine(resolved))],
-        )
+        try:
+            draft.append(LIVE_FACTS, facts)
+            draft.append(QUARANTINE, quarantine(resolved))
+        finally:
+            resolved.unpersist()
 
-    return start_stream(buckets, store, LIVE_FACTS, load, every)
+    return LiveTable(buckets, store, LIVE_FACTS, load)
 
 
-def start_export_watch(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def live_export_status(files: DataFrame, store: Store) -> LiveTable:
     """Keep the status of every delivery current as its files arrive.
 
     No file is too late, so there is no watermark; the state is a handful of counters per delivery.
@@ -64,4 +65,4 @@ def start_export_watch(files: DataFrame, store: Store, every: str | None = None)
     def note(draft: Draft, changed: DataFrame) -> None:
         upsert(draft, EXPORT_STATUS, changed, partition, ["export_id"])
 
-    return start_stream(export_status(count_documents(files)), store, EXPORT_STATUS, note, every)
+    return LiveTable(export_status(count_documents(files)), store, EXPORT_STATUS, note)

@@ -5,39 +5,56 @@ replays the batch after a stop, that number shows that it is already in.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.operators.reshape import no_rows
 from starmart.sources import scratch
 from starmart.sources.store import Draft, Store
 
 
-def start_stream(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply_batch: Callable[[Draft, DataFrame], None],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start ``stream``, or resume it from the checkpoint that ``store`` keeps under ``name``.
-
-    It runs at the interval ``every``, such as ``"1 minute"``; without one it ends when it has caught up.
-    """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if store.snapshot().marks.get(name, -1) >= batch_id:
+@dataclass(frozen=True)
+class LiveTable:
+    """The table ``name`` of ``store``, which ``apply_batch`` brings up to date with each micro-batch of ``stream``."""
+
+    stream: DataFrame
+    store: Store
+    name: str
+    apply_batch: Callable[[Draft, DataFrame], None]
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint in the store.
+
+        It runs at the interval ``every``, such as ``"1 minute"``; without one it ends when it has caught up.
+        """
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._publish)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{self.store.root}/_streams/{self.name}").start()
+
+    def run(self, every: str | None = None) -> DataFrame:
+        """:meth:`start` the stream, wait until it ends and return the table."""
+        query = self.start(every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if self.name not in self.store.snapshot().tables:
+            # Not one file has arrived yet. A batch without rows creates the tables.
+            with self.store.update() as draft:
+                self.apply_batch(draft, no_rows(self.store.spark, self.stream.schema.toDDL()))
+        return self.store.read(self.name)
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.snapshot().marks.get(self.name, -1) >= batch_id:
             # Nothing is left to write, but Spark saves the state of a batch only if all of it is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch.released_afterwards(store.spark), store.update() as draft:
-            apply_batch(draft, batch)
-            draft.marks[name] = batch_id
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(publish)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+        with scratch.released_afterwards(self.store.spark), self.store.update() as draft:
+            self.apply_batch(draft, batch)
+            draft.marks[self.name] = batch_id
 
 
 def merge(

@@ -1,8 +1,9 @@
 WITH spending AS (
     SELECT account_id, transaction_date::DATE AS trade_day, message_id, transaction_date AS crossed_at,
-           sum(total) OVER (PARTITION BY account_id, transaction_date::DATE ORDER BY transaction_date, message_id) AS spent,
+           sum(total) OVER (PARTITION BY account_id, transaction_date::DATE ORDER BY transaction_date, message_id)
+               AS spent,
            limit_budget
-    FROM judged_transactions
+    FROM classified_transactions
     WHERE message_id IS NOT NULL AND reason IS NULL AND transaction_code = 'buy' AND total > 0
 )
 SELECT * FROM spending

@@ -1,7 +1,7 @@
 WITH live AS (
     SELECT account_id, symbol, count(*) AS feed_trades, max(transaction_date) AS last_trade,
            sum(if(transaction_code = 'buy', amount, -amount)) AS moved
-    FROM judged_transactions
+    FROM classified_transactions
     WHERE message_id IS NOT NULL AND reason IS NULL AND symbol IS NOT NULL AND transaction_code IN ('buy', 'sell')
     GROUP BY ALL
 ),

@@ -1,6 +1,8 @@
 """Comparing results regardless of row order and of the order in which floating-point numbers were added."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def expected(name: str, data_dir) -> pa.Table:
     """The result of a cross-check statement over a folder of raw tables."""
     with duckdb.connect() as database:

@@ -26,16 +26,26 @@ def spark():
 
 
 @pytest.fixture
-def cluster_plans(spark):
-    """Make small data take the paths of huge data: nothing is broadcast by choice, and groups are sliced early."""
-    forced = {"spark.sql.autoBroadcastJoinThreshold": "-1", settings.MIN_SLICE_ROWS: "5"}
-    for key, value in forced.items():
+def session_conf(spark):
+    """A function that changes a setting until the end of the test."""
+    changed = set()
+
+    def change(key: str, value: str) -> None:
+        changed.add(key)
         spark.conf.set(key, value)
-    yield
-    for key in forced:
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def cluster_plans(session_conf):
+    """Make small data take the paths of huge data: nothing is broadcast by choice, and groups are sliced early."""
+    session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_conf(settings.MIN_SLICE_ROWS, "5")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -177,7 +177,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         return made
 
     def some_day() -> datetime:
-        return datetime(dice.randrange(2019, 2026), dice.choice([1, 5, 6]), dice.choice([1, 16, 17]), dice.choice([0, 9]))
+        return datetime(*map(dice.choice, (range(2019, 2026), [1, 5, 6], [1, 16, 17], [0, 9])))
 
     tickers = ["amzn", "amzn", "AMZN", "kiwi", "plum", "lime", "pear", "fig", "", None]
     traded_ids = [*known_ids[:40], 404, 555]
@@ -236,7 +236,7 @@ def awkward_exports() -> list[dict]:
         "k": {"tier": "Slate", "active": "true", "benefits": ["unseen"]},
     }
     customers = [
-        {"username": "kim", "name": "Kim Ö", "birthdate": day, "accounts": [1, None, 1, 2], "tier_and_details": details},
+        {"username": "kim", "name": "Kö", "birthdate": day, "accounts": [1, None, 1, 2], "tier_and_details": details},
         {"username": 5, "name": None, "birthdate": json.dumps(day), "accounts": "[3]", "tier_and_details": '{"a": {}}'},
         {"name": "Lee", "username": "lee", "accounts": [3, "4", 5.0], "tier_and_details": [], "memo": '},{ "x": ['},
         {"accounts": [], "tier_and_details": {}},
@@ -270,7 +270,8 @@ def awkward_exports() -> list[dict]:
         {"account_id": 2, "transactions": sound},
         {"account_id": 2, "transactions": []},
     ]
-    damaged = [None, "", "[{}", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]", "[{}, null]", '["{}"]', "[[{}]]", "{}", "null"]
+    damaged = [None, "", "[{}", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]"]
+    damaged += ["[{}, null]", '["{}"]', "[[{}]]", "{}", "null"]
     return [
         export_file(1, "customers", json.dumps(customers, indent=2)),
         export_file(1, "accounts", accounts),

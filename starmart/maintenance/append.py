@@ -40,6 +40,7 @@ def append_messages(store: Store, messages: DataFrame) -> dict[str, int]:
         outcomes = dict(classified.groupBy(F.coalesce("reason", F.lit("loaded"))).count().collect())
         if outcomes or MESSAGE_LOG not in draft.tables:
             _append(draft, classified, outcomes)
+            draft.merge_small_folders()
     log.info("Appended a batch: %s", outcomes)
     return outcomes
 

@@ -51,13 +51,16 @@ def account_traits(trades: DataFrame) -> DataFrame:
     """
     narrow = trades.select("account_id", "transaction_date", "symbol", F.log1p(F.abs("amount")).alias("size"))
     narrow = materialize(narrow.fillna("", "symbol"), "trades")
+    # A trade dated exactly midnight was recorded without its time of day.
+    time = F.col("transaction_date")
+    hour = F.when(time > F.to_date(time).cast("timestamp_ntz"), F.hour(time))
     overall = narrow.groupBy("account_id").agg(
         F.count("*").alias("fact_count"),
         F.stddev_pop("size").alias("size_spread"),
         (F.max("size") - F.avg("size")).alias("size_spike"),
-        F.stddev_pop(F.hour("transaction_date")).alias("hour_spread"),
+        F.zeroifnull(F.stddev_pop(hour)).alias("hour_spread"),
     )
-    days = narrow.groupBy("account_id", F.to_date("transaction_date")).count()
+    days = narrow.groupBy("account_id", F.to_date(time)).count()
     timing = days.groupBy("account_id").agg(F.log(F.max("count")).alias("busiest_day"))
 
     count, total = F.col("count"), F.sum("count")

@@ -37,7 +37,7 @@ def symbol_recommendations(mart: Mart, cutoff: date = date(2023, 1, 1), top: int
     portfolios = materialize(mart.named(portfolios), "portfolios")
 
     count = portfolios.count()
-    tastes = min(MAX_TASTES, max(1, math.isqrt(count) // 2))
+    tastes = min(MAX_TASTES, max(1, math.isqrt(count)))
     customers = materialize(_with_taste(portfolios, count, tastes), "tastes")
     rankings = materialize(_rankings(customers, count, tastes), "rankings")
 

@@ -17,7 +17,7 @@ from starmart.plans.customers import CUSTOMER_KEY
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS, TRANSACTION_FIELDS
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
-from starmart.sources.tables import DataFolder, use_all_cores
+from starmart.sources.tables import DataFolder
 
 
 def flatten_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,4 +163,4 @@ def _flat_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transactions_to_parse(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return transactions.flatten_buckets(use_all_cores(DataFolder(spark, data_dir).transactions, "src_ord"), fields)
+    return transactions.flatten_for_parsing(DataFolder(spark, data_dir).transactions, fields)

@@ -36,6 +36,11 @@ def flatten_buckets(buckets: DataFrame, fields: Sequence[str] = ()) -> DataFrame
     return flatten(buckets, "transactions", "txn_pos", ["src_ord", "account_id"])
 
 
+def flatten_for_parsing(buckets: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """:func:`flatten_buckets` on all cores, even if a few small files or one huge bucket hold most transactions."""
+    return use_all_cores(flatten_buckets(buckets, fields), "src_ord", F.expr("txn_pos DIV 1024"))
+
+
 def bucket_size() -> Column:
     """The number of transactions in a bucket. Measuring one narrow field spares the scan all the others."""
     return length_of("transactions.transaction_code")
@@ -66,7 +71,7 @@ def type_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def type_buckets(buckets: DataFrame) -> DataFrame:
-    return type_transactions(flatten_buckets(use_all_cores(buckets, "src_ord")))
+    return type_transactions(flatten_for_parsing(buckets))
 
 
 def resolve_buckets(buckets: DataFrame, directory: AccountDirectory) -> DataFrame:

@@ -61,7 +61,7 @@ def build_warehouse(store: Store, raw: RawData) -> Snapshot:
     ``IntegrityError`` for a broken rule; then, as after any other failure, the store is unchanged.
     """
     require_inputs(store.spark, raw)
-    with released_afterwards(store.spark), store.update(start_empty=True) as draft:
+    with store.update(start_empty=True) as draft:
         write_star(draft, raw)
     log.info("Published version %d of %s", draft.version, store.root)
     return draft
@@ -89,6 +89,12 @@ def require_inputs(spark: SparkSession, raw: RawData) -> None:
 
 def write_star(draft: Draft, raw: RawData) -> None:
     """Write the six tables and their audit to ``draft``, and verify them."""
+    with released_afterwards(draft.spark):
+        _write_tables(draft, raw)
+    verify(star_tables(draft))
+
+
+def _write_tables(draft: Draft, raw: RawData) -> None:
     # The one pass over the nested text. Everything later reads a few typed columns of its result.
     columns = *SOURCE_ORDER, "account_id", *transactions.TRADE_VALUES, "defect", "is_coded"
     directory, typed = run_together(
@@ -124,7 +130,6 @@ def write_star(draft: Draft, raw: RawData) -> None:
 
     def write_facts() -> None:
         draft.replace(FACTS.name, transactions.fact_rows(numbered, symbols, types))
-        verify(star_tables(draft))
 
     run_together(draft.spark, [write_facts, write_audit])
 

@@ -11,9 +11,12 @@ One job at a time may write to a store.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,15 @@ from starmart.sources.files import FileSystem
 
 _PARTITION = "part"
 
+FOLDERS_PER_MERGE = 24
+
+
+class _Folder(NamedTuple):
+    """A folder's partition, and how often its rows have been merged; ``None`` if it was written as a whole table."""
+
+    partition: int = 0
+    merges: int | None = 0
+
 
 class Snapshot:
     """The tables of a store as one version has them. Later writes never change what it returns."""
@@ -41,23 +53,27 @@ class Snapshot:
 
     def partitions(self, table: str) -> set[int]:
         """The partitions that hold rows of ``table``."""
-        return set(self._folders(table).values())
+        return {folder.partition for folder in self._folders(table).values()}
 
     def paths(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
         """The Parquet folders of a table, or of some of its partitions."""
         wanted = self.partitions(table) if partitions is None else set(partitions)
-        return [f"{self._root}/{folder}" for folder, part in self._folders(table).items() if part in wanted]
+        return [f"{self._root}/{path}" for path, folder in self._folders(table).items() if folder.partition in wanted]
 
     def read(self, table: str, partitions: Iterable[int] | None = None) -> DataFrame:
         if table not in self._tables:
             raise LookupError(f"There is no table {table} in {self._root}.")
+        return self._read_paths(table, self.paths(table, partitions))
+
+    def _read_paths(self, table: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
-        if paths := self.paths(table, partitions):
+        if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
-    def _folders(self, table: str) -> dict[str, int]:
-        return self._tables[table]["folders"] if table in self._tables else {}
+    def _folders(self, table: str) -> dict[str, _Folder]:
+        listed = self._tables[table]["folders"] if table in self._tables else {}
+        return {path: _Folder(*fields) for path, fields in listed.items()}
 
 
 class Draft(Snapshot):
@@ -73,42 +89,51 @@ class Draft(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._add(table, rows, kept={})
+        return self._add(table, rows, _Folder(merges=None), kept={})
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just these rows as stored."""
-        return self._add(table, rows, kept=self._folders(table))
+        return self._add(table, rows, _Folder(), kept=self._folders(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: Column, replaced: Iterable[int]) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> None:
         """Drop the ``replaced`` partitions and add ``rows`` under their integer ``partition``."""
-        folder = self._new_folder(table)
+        parent, prefix = self._new_path(table), f"{_PARTITION}="
         arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        arranged.write.partitionBy(_PARTITION).parquet(f"{self._root}/{folder}")
-        prefix = f"{_PARTITION}="
+        arranged.write.partitionBy(_PARTITION).parquet(f"{self._root}/{parent}")
         added = {
-            f"{folder}/{name}": int(name.removeprefix(prefix))
-            for name in self._files.names_in(f"{self._root}/{folder}")
+            f"{parent}/{name}": _Folder(int(name.removeprefix(prefix)))
+            for name in self._files.names_in(f"{self._root}/{parent}")
             if name.startswith(prefix)
         }
-        replaced = set(replaced)
-        kept = {path: part for path, part in self._folders(table).items() if part not in replaced}
+        kept = {path: folder for path, folder in self._folders(table).items() if folder.partition not in replaced}
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept | added}
 
+    def merge_small_folders(self) -> None:
+        """Keep frequent appends from piling up: whenever enough like folders have gathered, rewrite them as one."""
+        for table in self.tables:
+            for kind, count in Counter(self._folders(table).values()).items():
+                if count >= FOLDERS_PER_MERGE:
+                    folders = self._folders(table)
+                    alike = [f"{self._root}/{path}" for path, folder in folders.items() if folder == kind]
+                    others = {path: folder for path, folder in folders.items() if folder != kind}
+                    rows = self._read_paths(table, alike).hint("rebalance")
+                    self._add(table, rows, kind._replace(merges=kind.merges + 1), kept=others)
+
     def discard(self) -> None:
         """Remove the folders that this draft has written."""
-        for folder in self._written:
-            self._files.remove(f"{self._root}/{folder}")
+        for path in self._written:
+            self._files.remove(f"{self._root}/{path}")
 
-    def _add(self, table: str, rows: DataFrame, kept: dict[str, int]) -> DataFrame:
-        folder = self._new_folder(table)
-        rows.write.parquet(f"{self._root}/{folder}")
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept | {folder: 0}}
-        return self.spark.read.schema(rows.schema).parquet(f"{self._root}/{folder}")
+    def _add(self, table: str, rows: DataFrame, folder: _Folder, kept: dict[str, _Folder]) -> DataFrame:
+        path = self._new_path(table)
+        rows.write.parquet(f"{self._root}/{path}")
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept | {path: folder}}
+        return self._read_paths(table, [f"{self._root}/{path}"])
 
-    def _new_folder(self, table: str) -> str:
-        folder = f"{table}/{uuid.uuid4().hex}"
-        self._written.append(folder)
-        return folder
+    def _new_path(self, table: str) -> str:
+        path = f"{table}/{uuid.uuid4().hex}"
+        self._written.append(path)
+        return path
 
 
 class Store:
@@ -145,6 +170,22 @@ class Store:
             raise
         self.files.create_text(self._manifest_path(draft.version), json.dumps(manifest))
 
+    def obsolete_paths(self) -> list[str]:
+        """The table folders that the newest version does not use.
+
+        The store never removes them, because a reader may still be on an older version. Once no such reader and no
+        writer is running, they can go.
+        """
+        newest = self.snapshot()
+        in_use = {path.split(f"/{_PARTITION}=")[0] for table in newest.tables for path in newest._folders(table)}
+        present = [
+            f"{table}/{name}"
+            for table in self.files.names_in(self.root)
+            for name in self.files.names_in(f"{self.root}/{table}")
+            if re.fullmatch("[0-9a-f]{32}", name)
+        ]
+        return [f"{self.root}/{path}" for path in present if path not in in_use]
+
     def _newest(self) -> tuple[int, dict]:
         names = [name for name in self.files.names_in(f"{self.root}/_versions") if name.endswith(".json")]
         if not names:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.schemas import RAW_TABLES
 from starmart.sources.files import FileSystem
@@ -66,7 +66,7 @@ class DataFolder:
 RawData = Collections | DataFolder
 
 
-def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal out rows that are costly to parse if their files are too few and too small to split across the cluster.
 
     Large inputs split well on their own and are returned as they are, without a shuffle.
@@ -77,4 +77,4 @@ def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
     if not 0 < len(files) <= cores // 2:
         return rows
     splits = sum(1 + FileSystem(spark, path).size(path) // SMALLEST_SPLIT_BYTES for path in map(unquote, files))
-    return rows.repartition(cores, by) if splits <= cores // 2 else rows
+    return rows.repartition(cores, *by) if splits <= cores // 2 else rows

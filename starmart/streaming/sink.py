@@ -54,6 +54,7 @@ class LiveTable:
             return
         with scratch.released_afterwards(self.store.spark), self.store.update() as draft:
             self.apply_batch(draft, batch)
+            draft.merge_small_folders()
             draft.marks[self.name] = batch_id
 
 

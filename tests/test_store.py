@@ -54,6 +54,21 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     assert store.snapshot().read("numbers", [2]).count() == 0
 
 
+def test_appended_folders_are_merged_and_then_listed_as_obsolete(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.sources.store.FOLDERS_PER_MERGE", 3)
+    store = Store(spark, tmp_path)
+    store.replace("numbers", spark.range(10))
+    [base] = store.snapshot().paths("numbers")
+    for number in range(10, 17):
+        with store.update() as draft:
+            draft.append("numbers", spark.range(number, number + 1))
+            draft.merge_small_folders()
+    in_use = store.snapshot().paths("numbers")
+    assert sorted(rows_of(store.read("numbers"))) == [(number,) for number in range(17)]
+    assert len(in_use) == 4 and base in in_use
+    assert len(store.obsolete_paths()) == 6 and not set(store.obsolete_paths()) & set(in_use)
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     kept = scratch.materialize(spark.range(3), "kept")
     with scratch.released_afterwards(spark):

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.totals import count_of, sum_of
 from starmart.functions.trades import TIME_ORDER, is_priced_trade, moves_shares
 from starmart.plans.customers import CUSTOMER_KEY
 from starmart.plans.mart import Mart
 from starmart.plans.transactions import bucket_size
 
 
-def monthly_activity(trades: DataFrame) -> DataFrame:
+def monthly_activity(mart: Mart) -> DataFrame:
     """Each month of the year, over all years: its trades, customers, mean amount and share of all trades."""
-    months = trades.groupBy(F.month("transaction_date").alias("month")).agg(
-        F.count("*").alias("fact_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.avg("amount").alias("mean_amount"),
+    per_customer = mart.totals("month", "customer_id", facts=count_of(), amount=sum_of("amount"))
+    months = per_customer.groupBy("month").agg(
+        F.sum("facts").alias("fact_count"),
+        F.count("*").alias("customer_count"),
+        (F.sum("amount") / F.sum("facts")).alias("mean_amount"),
     )
     year = months.agg(F.collect_list(F.struct("*")).alias("twelve_months"), F.sum("fact_count").alias("all_facts"))
     shared = year.select(F.inline("twelve_months"), "all_facts")

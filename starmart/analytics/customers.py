@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import REPORT_DATE, age_band
 from starmart.functions.scalars import sum_or_zero
+from starmart.functions.totals import count_of, sum_of
 from starmart.functions.trades import BUY, SELL, buys_shares, has_code
 from starmart.operators.joins import lookup
 from starmart.operators.nearest_sets import nearest_sets
@@ -37,7 +38,7 @@ def customer_summary(mart: Mart) -> DataFrame:
 def tier_activity(mart: Mart) -> DataFrame:
     """Per tier: its size, its share of customers with several accounts, and its trading."""
     held = mart.accounts.groupBy("customer_id").agg(F.count("*").alias("accounts"))
-    traded = mart.facts().groupBy("customer_id").agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
+    traded = mart.totals("customer_id", facts=count_of(), amount=sum_of("amount"))
     with_several = F.count_if(F.col("accounts") > 1)
     return (
         mart.customers.join(held, "customer_id", "left")
@@ -64,9 +65,10 @@ def buyers_by_symbol_and_age(mart: Mart, as_of: date = REPORT_DATE) -> DataFrame
     return counted.join(F.broadcast(nine_sizes), "age_band").select(*counted.columns, "band_customers", reach)
 
 
-def cohort_retention(trades: DataFrame) -> DataFrame:
+def cohort_retention(mart: Mart) -> DataFrame:
     """Of the customers who first traded in a year, how many trade in each later year."""
-    careers = trades.groupBy("customer_id").agg(F.collect_set(F.year("transaction_date")).alias("years"))
+    years = mart.totals("customer_id", "year", facts=count_of())
+    careers = years.groupBy("customer_id").agg(F.collect_list("year").alias("years"))
     active = careers.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
     counted = active.groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since")).agg(
         F.count("*").alias("active_customers")

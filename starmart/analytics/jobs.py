@@ -12,7 +12,7 @@ from starmart.sources.tables import DataFolder
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the twelve months by trades, customers and mean amount."""
-    return activity.monthly_activity(open_mart(spark, data_dir).facts())
+    return activity.monthly_activity(open_mart(spark, data_dir))
 
 
 def trading_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def buyers_by_symbol_and_age(spark: SparkSession, data_dir: str, **options) -> D
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many customers keep trading in the years after their first trade."""
-    return customers.cohort_retention(open_mart(spark, data_dir).facts())
+    return customers.cohort_retention(open_mart(spark, data_dir))
 
 
 def similar_portfolios(spark: SparkSession, data_dir: str, **options) -> DataFrame:

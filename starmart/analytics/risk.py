@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import REPORT_DATE
+from starmart.functions.totals import max_of
 from starmart.functions.trades import SOURCE_ORDER, spends_money
 from starmart.operators.joins import lookup, row_bytes
 from starmart.operators.ordered import Span, ordered_groups, running_sum
@@ -17,7 +18,7 @@ from starmart.sources.scratch import materialize
 def dormant_accounts(mart: Mart, as_of: date = REPORT_DATE, max_idle_days: int = 365) -> DataFrame:
     """The owned accounts that had not traded for more than ``max_idle_days`` on a given day, or never."""
     day = F.to_date("transaction_date")
-    latest = mart.per_account(F.max(F.when(day <= as_of, day)).alias("last_trade_day"))
+    latest = mart.totals("account_id", where=day <= as_of, last_trade_day=max_of(day))
     idle_days = F.datediff(F.lit(as_of), "last_trade_day").alias("idle_days")
     accounts = mart.named_accounts.join(latest, "account_id", "left")
     dormant = accounts.where(idle_days.isNull() | (idle_days > max_idle_days))

@@ -1,6 +1,7 @@
 """The command line. It exits with 0 on success, and with 1 if inputs are refused or a rule or statement fails."""
 
 import argparse
+import inspect
 import json
 import logging
 import re
@@ -66,7 +67,9 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """run one job over a folder of raw tables or a warehouse"""
-    _deliver({args.job: catalog.all_jobs()[args.job](spark, args.data_dir, **dict(args.options))}, args)
+    # Unwrapped, a job raises when its load is aborted instead of returning no rows.
+    job = inspect.unwrap(catalog.all_jobs()[args.job])
+    _deliver({args.job: job(spark, args.data_dir, **dict(args.options))}, args)
     return 0
 
 

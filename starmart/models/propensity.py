@@ -3,11 +3,12 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.trades import BUY, has_code
+from starmart.functions.totals import Total, count_of, max_of, min_of
 from starmart.models.fitting import fit_probability, percentile_ranks, training_set
+from starmart.models.segments import trading_habits
 from starmart.plans.customers import CUSTOMER_KEY
 from starmart.plans.mart import Mart
 from starmart.session import run_together
@@ -22,18 +23,22 @@ def inactivity_risk(mart: Mart, cutoff: date = date(2024, 5, 17), horizon_days:
     The model learns from the same question asked one horizon earlier, whose answers are all known by the cutoff.
     Nothing from the cutoff on is used, as an input or as a label.
     """
-    earlier = cutoff - timedelta(days=horizon_days)
-    views = mart.facts().groupBy("customer_id").agg(
-        _history_at(earlier, horizon_days).alias("earlier"), _history_at(cutoff, horizon_days).alias("current")
-    )
-    customers = materialize(mart.named(views.where(F.col("current.past_facts") > 0)), "histories")
+    days = {"earlier": cutoff - timedelta(days=horizon_days), "current": cutoff}
+    totals = {
+        f"{view}_{name}": total for view, day in days.items() for name, total in _history_at(day, horizon_days).items()
+    }
+    customers = materialize(mart.named(mart.totals("customer_id", **totals)), "histories")
+
+    def known_at(view: str) -> DataFrame:
+        columns = [F.col(f"{view}_{name}").alias(name) for name in (*HISTORY, "later_facts")]
+        known = customers.select(CUSTOMER_KEY, *columns).where(F.col("past_facts") > 0)
+        return known.withColumn("went_inactive", F.col("later_facts") == 0)
 
     inputs = [F.log1p(name) for name in HISTORY]
-    answered = customers.select(CUSTOMER_KEY, "earlier.*").where(F.col("past_facts") > 0)
-    with training_set(answered, [CUSTOMER_KEY], customers.count()) as examples:
+    answered = known_at("earlier")
+    with training_set(answered, [CUSTOMER_KEY], answered.count()) as examples:
         risk = fit_probability(examples, inputs, F.col("went_inactive"))
-    current = customers.select(CUSTOMER_KEY, "current.*")
-    return current.select(CUSTOMER_KEY, "past_facts", "idle_days", "went_inactive", risk.alias("risk"))
+    return known_at("current").select(CUSTOMER_KEY, "past_facts", "idle_days", "went_inactive", risk.alias("risk"))
 
 
 def gold_propensity(mart: Mart, tier: str = "Gold", folds: int = 5) -> DataFrame:
@@ -45,11 +50,6 @@ def gold_propensity(mart: Mart, tier: str = "Gold", folds: int = 5) -> DataFrame
     holdings = mart.accounts.groupBy("customer_id").agg(
         F.avg("limit_budget").alias("mean_limit"), F.count("*").alias("accounts")
     )
-    trading = mart.facts().groupBy("customer_id").agg(
-        F.count("*").alias("facts"),
-        F.avg(F.abs("amount")).alias("trade_size"),
-        F.avg(has_code(BUY).cast("int")).alias("buy_share"),
-    )
     people = mart.customers.select(
         "customer_id",
         CUSTOMER_KEY,
@@ -57,10 +57,10 @@ def gold_propensity(mart: Mart, tier: str = "Gold", folds: int = 5) -> DataFrame
         F.unix_date("birthdate").alias("born"),
         F.pmod(F.hash(CUSTOMER_KEY), F.lit(folds)).alias("fold"),
     )
-    joined = people.join(holdings, "customer_id", "left").join(trading, "customer_id", "left")
+    joined = people.join(holdings, "customer_id", "left").join(trading_habits(mart), "customer_id", "left")
     customers = materialize(joined.fillna(0, ["mean_limit", "accounts", "facts"]), "profiles")
 
-    ranks = percentile_ranks(customers, ["mean_limit", "accounts", "facts", "trade_size", "buy_share", "born"])
+    ranks = percentile_ranks(customers, ["mean_limit", "accounts", "facts", "mean_size", "buy_share", "born"])
     ranked = customers.withColumns({f"{name}_rank": rank for name, rank in ranks.items()})
     inputs = [F.col(f"{name}_rank") for name in ranks]
     with training_set(ranked.dropna(subset="is_gold"), [CUSTOMER_KEY], customers.count()) as examples:
@@ -71,15 +71,15 @@ def gold_propensity(mart: Mart, tier: str = "Gold", folds: int = 5) -> DataFrame
     return ranked.select(CUSTOMER_KEY, "is_gold", "mean_limit", F.array(*models)[F.col("fold")].alias("propensity"))
 
 
-def _history_at(day: date, horizon_days: int) -> Column:
-    """Aggregate: the ``HISTORY`` that was known at the start of ``day``, and whether silence followed."""
+def _history_at(day: date, horizon_days: int) -> dict[str, Total]:
+    """The ``HISTORY`` that was known at the start of ``day``, and the number of trades in the horizon after it."""
     days_ago = F.datediff(F.lit(day), F.to_date("transaction_date"))
     past = F.when(days_ago > 0, days_ago)
-    return F.struct(
-        F.min(past).alias("idle_days"),
-        F.count(past).alias("past_facts"),
-        F.max(past).alias("tenure_days"),
-        F.count_if(past <= 90).alias("last_quarter"),
-        F.count_if(past <= 365).alias("last_year"),
-        (F.count_if(days_ago.between(1 - horizon_days, 0)) == 0).alias("went_inactive"),
-    )
+    return {
+        "idle_days": min_of(past),
+        "past_facts": count_of(days_ago > 0),
+        "tenure_days": max_of(past),
+        "last_quarter": count_of(past <= 90),
+        "last_year": count_of(past <= 365),
+        "later_facts": count_of(days_ago.between(1 - horizon_days, 0)),
+    }

@@ -7,6 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.totals import count_of, sum_of
 from starmart.functions.trades import BUY, has_code
 from starmart.models.fitting import features, log_size, training_set
 from starmart.plans.customers import CUSTOMER_KEY
@@ -19,10 +20,8 @@ TRAITS = ("activity", "trade_size", "buy_share")
 
 def customer_segments(mart: Mart, segments: int = 4, restarts: int = 4) -> DataFrame:
     """Every trading customer's three traits and their k-means ``segment``: the best of several ``restarts``."""
-    traits = mart.facts().groupBy("customer_id").agg(
-        F.log1p(F.count("*")).alias("activity"),
-        log_size(F.avg(F.abs("amount"))).alias("trade_size"),
-        (F.count_if(has_code(BUY)) / F.count("*")).alias("buy_share"),
+    traits = trading_habits(mart).select(
+        "customer_id", F.log1p("facts").alias("activity"), log_size(F.col("mean_size")).alias("trade_size"), "buy_share"
     )
     customers = materialize(mart.named(traits), "traits")
     scales = [F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]
@@ -38,6 +37,12 @@ def customer_segments(mart: Mart, segments: int = 4, restarts: int = 4) -> DataF
     return customers.withColumn("segment", _nearest(point, centres)["segment"])
 
 
+def trading_habits(mart: Mart) -> DataFrame:
+    """Each trading customer's number of ``facts``, their ``mean_size`` and their ``buy_share``."""
+    totals = mart.totals("customer_id", facts=count_of(), size=sum_of(F.abs("amount")), buys=count_of(has_code(BUY)))
+    return totals.selectExpr("customer_id", "facts", "size / facts AS mean_size", "buys / facts AS buy_share")
+
+
 def _fill_segments(customers: DataFrame, point: list[Column], centres: list, wanted: int) -> list:
     """Drop centres that nobody is nearest to, and start new ones at the worst-served customers.
 

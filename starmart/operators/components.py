@@ -1,8 +1,9 @@
 """Connected components of a graph that is too large for one machine.
 
-Every node joins the node with the lowest hash in its neighbourhood, the graph is collapsed onto these leaders,
-and the same happens again with new hashes. The graph shrinks by a constant factor each time, so even a long chain
-takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Every node picks the node with the lowest hash in its neighbourhood and follows that node's own pick. The graph is
+collapsed onto these leaders, and the same happens again with new hashes. The graph shrinks by a constant factor
+each time, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020).
 """
 
 from itertools import count
@@ -21,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[tuple[DataFrame, int]] = []
     for step in count():
         # A graph has at most two nodes per edge, which bounds the table of their leaders.
-        leaders = materialize(_leaders(edges, step), "leaders")
+        chosen = materialize(_leaders(edges, step), "leaders")
+        leaders = _follow(chosen, chosen, 2 * size)
         steps.append((leaders, 2 * size))
         edges = materialize(_collapse(edges, leaders, 2 * size), "edges")
         size = measure_bytes(edges)
@@ -30,12 +32,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components, size = steps.pop()
     for leaders, leaders_size in reversed(steps):
-        later = components.toDF("leader", "final")
-        followed = lookup(leaders, later, ["leader"], "left", spread_by=["node"], table_bytes=size)
-        components, size = followed.select("node", F.coalesce("final", "leader")), leaders_size
+        components, size = _follow(leaders, components, size), leaders_size
     return components.toDF("node", "component")
 
 
+def _follow(leaders: DataFrame, onward: DataFrame, onward_size: int) -> DataFrame:
+    """Each node with the leader that ``onward`` names for its leader, or else with its own."""
+    next_hop = onward.toDF("leader", "next")
+    followed = lookup(leaders, next_hop, ["leader"], "left", spread_by=["node"], table_bytes=onward_size)
+    return followed.select("node", F.coalesce("next", "leader").alias("leader"))
+
+
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     lower = F.when(F.xxhash64(F.lit(step), a) < F.xxhash64(F.lit(step), b), a).otherwise(b)

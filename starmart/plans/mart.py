@@ -6,21 +6,32 @@ which sort like the surrogate keys, and skip both numbering and writing.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.totals import Total
 from starmart.functions.trades import SOURCE_ORDER
-from starmart.operators.dedup import key_map
+from starmart.operators.dedup import keep_last, key_map
 from starmart.operators.joins import lookup, lookup_all
-from starmart.plans import accounts, customers, transactions
-from starmart.plans.customers import CUSTOMER_KEY
+from starmart.plans.accounts import AccountDirectory, owned_accounts
+from starmart.plans.customers import (
+    CUSTOMER_KEY,
+    CustomerSizes,
+    distinct_customers,
+    first_appearances,
+    measure_customers,
+    owner_ids,
+)
+from starmart.plans.transactions import TRADE_VALUES, is_fact, is_loadable, resolve_buckets, type_buckets
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_SYMBOL, FACTS
+from starmart.settings import broadcast_bytes
 from starmart.sources.store import Snapshot, Store
 from starmart.sources.tables import DataFolder, RawData
 
-TRADE_COLUMNS = (*SOURCE_ORDER, "account_id", "customer_id", *transactions.TRADE_VALUES)
+TRADE_COLUMNS = (*SOURCE_ORDER, "account_id", "customer_id", *TRADE_VALUES)
 
 
 class Mart(ABC):
@@ -41,14 +52,13 @@ class Mart(ABC):
     def trades(self) -> DataFrame:
         """One row per fact, with the ``TRADE_COLUMNS``."""
 
-    def facts(self, symbol: str | None = None) -> DataFrame:
-        """The trades, or those in one symbol, without the two columns for which a star needs a join."""
-        trades = self.trades if symbol is None else self.trades.where(F.col("symbol") == symbol)
-        return trades.drop("account_id", "symbol")
+    def totals(self, *by: str, where: Column | None = None, symbol: str | None = None, **totals: Total) -> DataFrame:
+        """Named ``totals`` of the trades by any of ``customer_id``, ``account_id``, ``year`` and ``month``.
 
-    def per_account(self, *aggregates: Column) -> DataFrame:
-        """Aggregates of the :meth:`facts` per business ``account_id``."""
-        return self.trades.groupBy("account_id").agg(*aggregates)
+        Prefer this to grouping :attr:`trades`, because it lets a mart aggregate before it joins. For that reason
+        ``where`` and the totals see only a trade's time, code and measures; ``symbol`` selects one symbol.
+        """
+        return self._totals(by, F.lit(True) if where is None else where, symbol, totals)
 
     @property
     def customer_keys(self) -> DataFrame:
@@ -57,8 +67,7 @@ class Mart(ABC):
     @property
     def current_accounts(self) -> DataFrame:
         """One row per business account id, with its owner and the limit of its last document."""
-        latest = [F.max_by(name, "src_ord").alias(name) for name in ("customer_id", "limit_budget")]
-        return self.accounts.groupBy("account_id").agg(*latest)
+        return keep_last(self.accounts, ["account_id"], ["src_ord"]).select("account_id", "customer_id", "limit_budget")
 
     @property
     def named_accounts(self) -> DataFrame:
@@ -70,6 +79,9 @@ class Mart(ABC):
         others = [name for name in rows.columns if name != "customer_id"]
         return rows.join(self.customer_keys, "customer_id").select(CUSTOMER_KEY, *others)
 
+    def _totals(self, by: Sequence[str], where: Column, symbol: str | None, totals: Mapping[str, Total]) -> DataFrame:
+        return _aggregate(self.trades.where(where & _is_symbol(symbol)), by, totals)
+
 
 class RawMart(Mart):
     """What a load of ``raw`` would store, computed on demand."""
@@ -79,34 +91,47 @@ class RawMart(Mart):
 
     @cached_property
     def customers(self) -> DataFrame:
-        return customers.distinct_customers(self.raw.customers).withColumnRenamed("src_ord", "customer_id")
+        return distinct_customers(self.raw.customers).withColumnRenamed("src_ord", "customer_id")
 
     @cached_property
     def customer_keys(self) -> DataFrame:
-        return customers.first_appearances(self.raw.customers)
+        return first_appearances(self.raw.customers)
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return accounts.owned_accounts(self.raw.accounts, self._owners, self._sizes)
+        return owned_accounts(self.raw.accounts, self._owners, self._sizes)
 
     @cached_property
     def resolved_transactions(self) -> DataFrame:
         """Every transaction, fact or not, typed and matched to its account."""
-        keys = key_map(self.raw.accounts, "account_id", "src_ord", "account_key")
-        directory = accounts.AccountDirectory.of_owners(self._owners, keys, self._sizes)
-        return transactions.resolve_buckets(self.raw.transactions, directory)
+        return resolve_buckets(self.raw.transactions, self._directory)
 
     @cached_property
     def trades(self) -> DataFrame:
-        return self.resolved_transactions.where(transactions.is_fact()).select(*TRADE_COLUMNS)
+        return self.resolved_transactions.where(is_fact()).select(*TRADE_COLUMNS)
+
+    def _totals(self, by: Sequence[str], where: Column, symbol: str | None, totals: Mapping[str, Total]) -> DataFrame:
+        if self._directory.max_bytes <= broadcast_bytes(self.raw.transactions.sparkSession):
+            return super()._totals(by, where, symbol, totals)
+        # The join needs a shuffle, so send subtotals per account through it. That also levels any hot account.
+        candidates = type_buckets(self.raw.transactions).where(is_loadable() & where & _is_symbol(symbol))
+        periods = [name for name in by if name not in ("account_id", "customer_id")]
+        subtotals = _aggregate(candidates, ["account_id", *periods], totals)
+        of_facts = subtotals.join(self._directory.rows.dropna(subset="account_key"), "account_id")
+        return _group(of_facts, by, {name: total._replace(value=name) for name, total in totals.items()})
 
     @cached_property
-    def _sizes(self) -> "customers.CustomerSizes":
-        return customers.measure_customers(self.raw.customers)
+    def _sizes(self) -> CustomerSizes:
+        return measure_customers(self.raw.customers)
 
     @cached_property
     def _owners(self) -> DataFrame:
-        return customers.owner_ids(self.raw.customers, self.customer_keys, self._sizes)
+        return owner_ids(self.raw.customers, self.customer_keys, self._sizes)
+
+    @cached_property
+    def _directory(self) -> AccountDirectory:
+        keys = key_map(self.raw.accounts, "account_id", "src_ord", "account_key")
+        return AccountDirectory.of_owners(self._owners, keys, self._sizes)
 
 
 class StoredMart(Mart):
@@ -126,29 +151,28 @@ class StoredMart(Mart):
 
     @cached_property
     def trades(self) -> DataFrame:
-        dimensions = {"account_key": self._business_ids, "symbol_id": self._symbols}
         # Grouping shows Spark that a key is unique, so it drops the join if the joined column is not used.
-        unique = {
-            key: table.groupBy(key).agg(F.max(table[1]).alias(table.columns[1])) for key, table in dimensions.items()
+        dimensions = {
+            "account_key": self._business_ids.groupBy("account_key").agg(F.max("account_id").alias("account_id")),
+            "symbol_id": self._symbols.groupBy("symbol_id").agg(F.max("symbol").alias("symbol")),
         }
-        return lookup_all(self._facts, unique, spread_by=["src_ord"]).select(*TRADE_COLUMNS)
+        joined = lookup_all(self._facts, dimensions, spread_by=[FACTS.key])
+        return joined.withColumns({"src_ord": F.col(FACTS.key), "txn_pos": F.lit(0)}).select(*TRADE_COLUMNS)
 
-    def facts(self, symbol: str | None = None) -> DataFrame:
-        facts = self._facts
+    def _totals(self, by: Sequence[str], where: Column, symbol: str | None, totals: Mapping[str, Total]) -> DataFrame:
+        facts = self._facts.where(where)
         if symbol is not None:
-            wanted = self._symbols.where(F.col("symbol") == symbol).select("symbol_id").scalar()
-            facts = facts.where(F.col("symbol_id") == wanted)
-        return facts.select([name for name in TRADE_COLUMNS if name in facts.columns])
-
-    def per_account(self, *aggregates: Column) -> DataFrame:
-        # All facts of a business account point at one dimension row, so they can be reduced before the join.
-        reduced = self._facts.groupBy("account_key").agg(*aggregates)
-        return self._business_ids.join(reduced, "account_key").drop("account_key")
+            symbol_id = self._symbols.where(_is_symbol(symbol)).select("symbol_id").scalar()
+            facts = facts.where(F.col("symbol_id") == symbol_id)
+        if "account_id" not in by:
+            return _aggregate(facts, by, totals)
+        # All facts of a business account point at one dimension row, so the surrogate key groups them alike.
+        reduced = _aggregate(facts, ["account_key" if name == "account_id" else name for name in by], totals)
+        return reduced.join(self._business_ids, "account_key").select(*by, *totals)
 
     @cached_property
     def _facts(self) -> DataFrame:
-        names = {FACTS.key: "src_ord", "account_id": "account_key"}
-        return self.snapshot.read(FACTS.name).withColumnsRenamed(names).withColumn("txn_pos", F.lit(0))
+        return self.snapshot.read(FACTS.name).withColumnRenamed("account_id", "account_key")
 
     @property
     def _business_ids(self) -> DataFrame:
@@ -163,3 +187,17 @@ def open_mart(spark: SparkSession, path: str) -> Mart:
     """The mart at ``path``, which is either a stored warehouse or a folder of raw tables."""
     snapshot = Store(spark, path).snapshot()
     return StoredMart(snapshot) if snapshot.tables else RawMart(DataFolder(spark, path))
+
+
+def _is_symbol(symbol: str | None) -> Column:
+    return F.lit(True) if symbol is None else F.col("symbol") == symbol
+
+
+def _aggregate(trades: DataFrame, by: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    periods = {"year": F.year, "month": F.month}
+    keys = [periods[name]("transaction_date").alias(name) if name in periods else name for name in by]
+    return _group(trades, keys, totals)
+
+
+def _group(rows: DataFrame, by: Sequence[Column | str], totals: Mapping[str, Total]) -> DataFrame:
+    return rows.groupBy(*by).agg(*[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()])

@@ -1,4 +1,4 @@
-"""Giving transactions their account keys and their gapless ids without sorting them.
+"""Giving transactions their account keys and their gapless ids without a global sort.
 
 Transactions are handled in pages of up to 64 neighbours in a bucket, with one bit for each. Finding the account,
 which may be hot, and adding up the facts in source order both happen on the much smaller table of pages. The
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import broadcast_if_small, measure_bytes
 from starmart.operators.ordered import Span, ordered_groups, running_sum
 from starmart.plans.accounts import AccountDirectory
-from starmart.plans.transactions import is_well_formed, rejection_reason
+from starmart.plans.transactions import is_loadable, rejection_reason
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def number_facts(typed: DataFrame, pages: DataFrame, name: str) -> DataFrame:
     )
     counted = in_order.running(earlier_facts=running_sum(F.bit_count("members"), Span.BEFORE)).rows
 
-    candidates = typed.where(is_well_formed() & F.col("is_coded")).select("*", _page())
+    candidates = typed.where(is_loadable()).select("*", _page())
     # Shifting a fact's own bit to the top pushes out those of its successors.
     place_in_page = F.expr("bit_count(shiftleft(members, 63 - txn_pos % 64))")
     facts = candidates.join(broadcast_if_small(counted, size), PAGE_KEY)

@@ -95,9 +95,14 @@ def is_well_formed() -> Column:
     return F.col("defect").isNull()
 
 
+def is_loadable() -> Column:
+    """A typed transaction is a fact, provided that its account is known."""
+    return is_well_formed() & F.col("is_coded")
+
+
 def is_fact() -> Column:
     """A resolved transaction has no rejection reason. As a conjunction, most of this is tested before the join."""
-    return is_well_formed() & F.col("is_coded") & F.col("account_key").isNotNull()
+    return is_loadable() & F.col("account_key").isNotNull()
 
 
 def quarantine(resolved: DataFrame) -> DataFrame:

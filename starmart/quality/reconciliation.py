@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.functions.scalars import non_empty, sum_or_zero
+from starmart.functions.totals import count_of
 from starmart.operators.cleaning import normalize_dates
 from starmart.operators.constraints import foreign_key_counts, orphan_counts
 from starmart.operators.reshape import union_all
@@ -40,13 +41,13 @@ def control_totals(raw: RawData) -> DataFrame:
         F.sum(bucket_size()).alias("delivered"),
         F.count_if(~F.col("transaction_count").eqNullSafe(bucket_size())).alias("miscounted_documents"),
     )
-    loaded = RawMart(raw).trades.groupBy("account_id").count()
+    loaded = RawMart(raw).totals("account_id", facts=count_of())
     return sent.join(loaded, "account_id", "left").select(
         "account_id",
         "document_count",
         "declared",
         "delivered",
-        F.zeroifnull("count").alias("loaded"),
+        F.zeroifnull("facts").alias("loaded"),
         "miscounted_documents",
     )
 
@@ -58,8 +59,9 @@ def profile_vs_warehouse(raw: RawData) -> DataFrame:
     def rows_of(table: DataFrame) -> DataFrame:
         return table.agg(F.count("*"))
 
+    facts = mart.totals(facts=count_of()).select(F.zeroifnull("facts"))
     figures = {
-        "transactions": (profile.declared_transactions(raw.transactions), rows_of(mart.trades)),
+        "transactions": (profile.declared_transactions(raw.transactions), facts),
         "accounts": (profile.distinct_accounts(raw.accounts), rows_of(mart.accounts)),
         "multi_account_customers": (profile.raw_multi_account(raw.customers), business.multi_account_customers(mart)),
         "gold_benefits": (profile.raw_tier_benefits(raw.customers), rows_of(business.tier_benefits(mart))),

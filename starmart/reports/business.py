@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import REPORT_DATE, age_band
+from starmart.functions.totals import count_of, max_of, min_of, sum_of
 from starmart.functions.trades import BUY, SELL, has_code
 from starmart.plans.mart import Mart
 
@@ -33,14 +34,17 @@ def multi_account_customers(mart: Mart, more_than: int = 1) -> DataFrame:
 
 def month_activity(mart: Mart, month: int = 6) -> DataFrame:
     """Mean amount and number of the transactions in one month of the year, over all years."""
-    return mart.facts().where(F.month("transaction_date") == month).agg(
-        F.round(F.avg("amount"), 2).alias("promedio_monto_junio"), F.count("*").alias("numero_transacciones_junio")
+    totals = mart.totals(where=F.month("transaction_date") == month, amount=sum_of("amount"), trades=count_of())
+    return totals.select(
+        F.round(F.col("amount") / F.col("trades"), 2).alias("promedio_monto_junio"),
+        F.zeroifnull("trades").alias("numero_transacciones_junio"),
     )
 
 
 def widest_range_account(mart: Mart, top: int = 1) -> DataFrame:
     """The accounts with the largest gap between their highest and lowest amount."""
-    ranges = mart.per_account(F.max("amount") - F.min("amount")).toDF("id_account", "amount_range")
+    extremes = mart.totals("account_id", highest=max_of("amount"), lowest=min_of("amount"))
+    ranges = extremes.select("account_id", F.col("highest") - F.col("lowest")).toDF("id_account", "amount_range")
     return ranges.orderBy(F.desc("amount_range"), "id_account").limit(top)
 
 
@@ -52,7 +56,7 @@ def product_mix_accounts(mart: Mart, products: int = 3, including: str = "Commod
 
 def top_seller(mart: Mart, code: str = SELL, top: int = 1) -> DataFrame:
     """The customers with the most transactions of one code, over all their accounts."""
-    counts = mart.facts().where(has_code(code)).groupBy("customer_id").agg(F.count("*").alias("sell_count"))
+    counts = mart.totals("customer_id", where=has_code(code), sell_count=count_of())
     return _leading_customers(mart, counts, "sell_count", top).select("name_customer", "sell_count")
 
 
@@ -61,17 +65,25 @@ def top_average_buyer(mart: Mart, code: str = BUY, min_buys: int = 10, max_buys:
 
     A buy without a total is valued at its amount.
     """
-    buyers = mart.facts().where(has_code(code)).groupBy("customer_id")
-    means = buyers.agg(F.count("*").alias("buy_count"), F.avg(F.coalesce("total", "amount")).alias("mean_value"))
+    value = F.coalesce("total", "amount")
+    buyers = mart.totals("customer_id", where=has_code(code), buy_count=count_of(), invested=sum_of(value))
+    means = buyers.withColumn("mean_value", F.col("invested") / F.col("buy_count"))
     eligible = means.where(F.col("buy_count").between(min_buys, max_buys))
     return _leading_customers(mart, eligible, "mean_value", top).select("username", "buy_count", "mean_value")
 
 
 def buy_sell_average(mart: Mart) -> DataFrame:
     """Mean amount of all buys and of all sells; null for a side without trades."""
-    sides = {"promedio_compra": BUY, "promedio_venta": SELL}
-    return mart.facts().agg(
-        *[F.round(F.avg(F.when(has_code(code), F.col("amount"))), 2).alias(name) for name, code in sides.items()]
+    totals = mart.totals(
+        where=F.col("transaction_code").isin(BUY, SELL),
+        buys=count_of(has_code(BUY)),
+        bought=sum_of(F.when(has_code(BUY), F.col("amount"))),
+        sells=count_of(has_code(SELL)),
+        sold=sum_of(F.when(has_code(SELL), F.col("amount"))),
+    )
+    return totals.select(
+        F.round(F.try_divide("bought", "buys"), 2).alias("promedio_compra"),
+        F.round(F.try_divide("sold", "sells"), 2).alias("promedio_venta"),
     )
 
 
@@ -83,7 +95,7 @@ def tier_benefits(mart: Mart, tier: str = "Gold") -> DataFrame:
 
 def buyers_by_age_band(mart: Mart, symbol: str = "amzn", code: str = BUY, as_of: date = REPORT_DATE) -> DataFrame:
     """The number of customers who ever bought a symbol, by their age band on a given day."""
-    buyers = mart.facts(symbol).where(has_code(code)).select("customer_id").distinct()
+    buyers = mart.totals("customer_id", where=has_code(code), symbol=symbol, buys=count_of())
     return (
         mart.customers.join(buyers, "customer_id", "left_semi")
         .groupBy(age_band(F.col("birthdate"), as_of).alias("rango_etario"))

@@ -15,6 +15,7 @@ from starmart.functions.json_values import as_boolean, as_integer, as_string, js
 from starmart.functions.scalars import sum_or_zero
 from starmart.operators.joins import lookup
 from starmart.schemas import COLLECTIONS
+from starmart.sources.files import FileSystem
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Collections
 
@@ -68,11 +69,14 @@ class Scan:
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON files under ``folder`` as a table of files that form one delivery, in order of their paths.
 
-    A file belongs to the collection named last in its path, as in ``bank.accounts.json`` or
+    A file belongs to the collection named last in its path below ``folder``, as in ``bank.accounts.json`` or
     ``transactions/part-7.jsonl.gz``. A ``.json`` file holds one array and is read by one task. Large
     collections should come as ``.jsonl``, one object per line: those split across tasks, and each line
     counts as a file.
     """
+    file_system = FileSystem(spark, folder)
+    if not file_system.exists(folder):
+        raise FileNotFoundError(folder)
     arrays = spark.read.text(folder, wholetext=True, pathGlobFilter=_ARRAY_FILES, recursiveFileLookup=True)
     lines = spark.read.text(folder, pathGlobFilter=_LINE_FILES, recursiveFileLookup=True)
     path = F.col("_metadata.file_path").alias("path")
@@ -85,7 +89,8 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
         F.concat(F.lit("["), "value", F.lit("]")).alias("body"),
     )
     files = objects.unionByName(arrays.select(path, F.col("value").alias("body")), allowMissingColumns=True)
-    return files.unionByName(_empty_files(spark, folder), allowMissingColumns=True).select(
+    files = files.unionByName(_empty_files(spark, folder), allowMissingColumns=True)
+    return files.withColumn("path", F.substr("path", F.lit(len(file_system.url(folder)) + 2))).select(
         F.struct("path", "block", "line").alias("file_id"),
         F.lit(1).cast("bigint").alias("export_id"),
         F.regexp_extract("path", f".*({'|'.join(COLLECTIONS)})", 1).alias("collection_name"),

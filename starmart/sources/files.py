@@ -6,11 +6,15 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``root``: local, HDFS or an object store."""
+    """The Hadoop file system that holds ``root``: local, HDFS or an object store.
+
+    It can remove only the paths whose names it has made up itself.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_paths: list[str] = []
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -18,6 +22,10 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
+    def url(self, path: str) -> str:
+        """``path`` in full, as Spark's ``_metadata.file_path`` spells it."""
+        return self._fs.makeQualified(self._path(path)).toUri().toString().replace(":///", ":/")
+
     def names_in(self, folder: str) -> list[str]:
         """Sorted names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):
@@ -33,16 +41,22 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear with all of its content at once; never replaces an existing file."""
-        unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-        stream = self._fs.create(self._path(unfinished), False)
+        unfinished = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
+        stream = self._fs.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(self._path(unfinished), self._path(path)):
-            self.remove(unfinished)
+        if self.exists(path) or not self._fs.rename(unfinished, self._path(path)):
+            self._fs.delete(unfinished, False)
             raise FileExistsError(path)
 
-    def remove(self, path: str) -> None:
-        """Remove a file or folder. Only for paths that this process has generated and written itself."""
-        self._fs.delete(self._path(path), True)
+    def own_path(self, prefix: str) -> str:
+        """``prefix`` followed by a random name that nothing has used before."""
+        path = f"{prefix}{uuid.uuid4().hex}"
+        self._own_paths.append(path)
+        return path
+
+    def remove_own_paths(self) -> None:
+        while self._own_paths:
+            self._fs.delete(self._path(self._own_paths.pop()), True)

@@ -14,12 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import FileSystem
 
-
-def _new_space() -> str:
-    return f"starmart-{uuid.uuid4().hex}"
-
-
-_current_space = ContextVar("scratch_space", default=_new_space())
+# The scratch folder of the enclosing ``released_afterwards`` block, if there is one.
+_block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
@@ -35,8 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in this process's scratch space that nothing has used yet."""
-    return f"{_scratch_space(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in scratch space that nothing has used yet."""
+    parent = _block_folder.get() or f"{shared_folder(spark)}/starmart"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -54,14 +51,11 @@ def released_afterwards(spark: SparkSession) -> Iterator[None]:
     Results must be saved or shown inside the block. Outside any such block scratch tables stay, like Spark's own
     checkpoints, because a lazy result may still need them.
     """
-    token = _current_space.set(_new_space())
+    shared = shared_folder(spark)
+    files = FileSystem(spark, shared)
+    token = _block_folder.set(files.own_path(f"{shared}/starmart-"))
     try:
         yield
     finally:
-        folder = _scratch_space(spark)
-        _current_space.reset(token)
-        FileSystem(spark, folder).remove(folder)
-
-
-def _scratch_space(spark: SparkSession) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/{_current_space.get()}"
+        _block_folder.reset(token)
+        files.remove_own_paths()

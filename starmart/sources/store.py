@@ -7,15 +7,16 @@ a star schema is never seen half replaced, and running queries keep the files th
     <root>/_versions/0000000007.json
     <root>/fact_transactions/<id>/part-*.parquet
 
-One job at a time may write to a store.
+One job at a time may write to a store, and its manifests must all be kept.
 """
 
 import json
 import re
-import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,8 +85,7 @@ class Draft(Snapshot):
 
     def __init__(self, store: "Store", version: int, manifest: dict):
         super().__init__(store, version, manifest)
-        self._files = store.files
-        self._written: list[str] = []
+        self._files = FileSystem(store.spark, store.root)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -111,8 +111,8 @@ class Draft(Snapshot):
     def merge_small_folders(self) -> None:
         """Keep frequent appends from piling up: whenever enough like folders have gathered, rewrite them as one."""
         for table in self.tables:
-            for kind, count in Counter(self._folders(table).values()).items():
-                if count >= FOLDERS_PER_MERGE:
+            for kind, gathered in Counter(self._folders(table).values()).items():
+                if gathered >= FOLDERS_PER_MERGE:
                     folders = self._folders(table)
                     alike = [f"{self._root}/{path}" for path, folder in folders.items() if folder == kind]
                     others = {path: folder for path, folder in folders.items() if folder != kind}
@@ -121,8 +121,7 @@ class Draft(Snapshot):
 
     def discard(self) -> None:
         """Remove the folders that this draft has written."""
-        for path in self._written:
-            self._files.remove(f"{self._root}/{path}")
+        self._files.remove_own_paths()
 
     def _add(self, table: str, rows: DataFrame, folder: _Folder, kept: dict[str, _Folder]) -> DataFrame:
         path = self._new_path(table)
@@ -131,9 +130,7 @@ class Draft(Snapshot):
         return self._read_paths(table, [f"{self._root}/{path}"])
 
     def _new_path(self, table: str) -> str:
-        path = f"{table}/{uuid.uuid4().hex}"
-        self._written.append(path)
-        return path
+        return self._files.own_path(f"{self._root}/{table}/").removeprefix(f"{self._root}/")
 
 
 class Store:
@@ -187,11 +184,13 @@ class Store:
         return [f"{self.root}/{path}" for path in present if path not in in_use]
 
     def _newest(self) -> tuple[int, dict]:
-        names = [name for name in self.files.names_in(f"{self.root}/_versions") if name.endswith(".json")]
-        if not names:
-            return 0, _empty_manifest()
-        version = int(names[-1].removesuffix(".json"))
-        return version, json.loads(self.files.read_text(self._manifest_path(version)))
+        # Versions have no gaps, so a binary search finds the last without listing what may be millions of them.
+        def is_unused(version: int) -> bool:
+            return not self.files.exists(self._manifest_path(version))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        version = bisect_left(range(1, beyond), True, key=is_unused)
+        return version, json.loads(self.files.read_text(self._manifest_path(version))) if version else _empty_manifest()
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"

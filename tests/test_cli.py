@@ -24,6 +24,7 @@ def delivery(tmp_path):
     lines = [json.dumps({"account_id": 1, "transactions": [trade | {"amount": n}]}) for n in range(1, 301)]
     (folder / "transactions" / "part-1.jsonl").write_text("\n".join(lines[:200]) + "\n\n")
     (folder / "transactions" / "part-2.jsonl").write_text("\n".join(lines[200:]))
+    (folder / "manifest.json").write_text("belongs to no collection")
     return folder
 
 
@@ -56,6 +57,11 @@ def test_a_cut_off_file_aborts_the_load_before_any_write(spark, delivery, tmp_pa
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_missing_inputs_fail_the_command(spark, tmp_path):
+    assert main(["etl", str(tmp_path / "nowhere"), str(tmp_path / "warehouse")]) == 1
+    assert main(["run", "build_warehouse", str(tmp_path / "nowhere")]) == 1
+
+
 def test_every_job_is_listed(capsys):
     assert main(["jobs"]) == 0
     listing = capsys.readouterr().out

@@ -25,6 +25,7 @@ from starmart.plans.mart import Mart
 from starmart.sources.scratch import materialize
 
 HOLDING = ("account_id", "symbol")
+DUST = 1e-14
 
 
 def running_positions(trades: DataFrame) -> DataFrame:
@@ -99,7 +100,9 @@ def average_cost_basis(trades: DataFrame) -> DataFrame:
     own_share = F.when(change > 0, change / F.greatest(held, change)).otherwise(0.0)
     history = history.running(dilution=running_product(1 - own_share, Span.AFTER))
 
-    finally_held = F.max(F.when(F.col("dilution").isNull(), held))
+    last_held = F.max(F.when(F.col("dilution").isNull(), held))
+    # Selling all of 0.1 + 0.2 shares leaves floating-point dust, which is no holding.
+    finally_held = F.when(last_held > DUST * F.max(F.abs(net)), last_held).otherwise(0.0)
     average = F.sum(F.col("price") * own_share * F.coalesce("dilution", F.lit(1.0)))
     return history.rows.groupBy(*HOLDING).agg(
         finally_held.alias("held_amount"),

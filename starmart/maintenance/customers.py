@@ -70,6 +70,20 @@ def tier_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def tier_at_trade(history: DataFrame, trades: DataFrame) -> DataFrame:
+    """The tier that each trade's customer had at its ``transaction_date``, by :func:`tier_history`.
+
+    A range join would compare every trade of a customer with every period. Instead both go into one timeline per
+    customer, changes before trades of the same instant, and each trade takes the last change before it.
+    """
+    changes = history.select(CUSTOMER_KEY, F.col("valid_from").alias("transaction_date"), "period_no", "tier")
+    moments = trades.select(CUSTOMER_KEY, "transaction_date", "message_id")
+    events = changes.unionByName(moments, allowMissingColumns=True)
+    timeline = ordered_groups(events, [CUSTOMER_KEY], ["transaction_date", "message_id"])
+    in_force = timeline.running(period=running_max(F.struct("period_no", "tier"))).rows
+    return in_force.dropna(subset="message_id").select("message_id", CUSTOMER_KEY, "transaction_date", "period.tier")
+
+
 def restate_ownership(store: Store, updates: DataFrame) -> DataFrame:
     """Move stored accounts and their facts to the customers whose updates list them last; returns the moves.
 

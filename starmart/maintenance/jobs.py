@@ -1,14 +1,17 @@
-"""Jobs that change the warehouse at ``location``. If there is none yet, they first build it from ``data_dir``."""
+"""Jobs for what arrives after a load. If one needs a warehouse and ``location`` has none, it builds it first."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.maintenance import append, customers
 from starmart.maintenance.refresh import refresh_warehouse
-from starmart.operators.joins import lookup_all
-from starmart.plans.customers import dim_customers, distinct_customers
+from starmart.operators.joins import lookup, lookup_all
+from starmart.plans.customers import CUSTOMER_KEY, dim_customers, distinct_customers
+from starmart.plans.mart import RawMart
+from starmart.plans.transactions import is_loadable, type_transactions
 from starmart.plans.warehouse import ensure_warehouse, no_rows_if_aborted, table_summary
 from starmart.schemas import DIM_CUSTOMERS, DIM_SYMBOL, DIM_TYPES, FACTS
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
 
@@ -68,6 +71,16 @@ def tier_history(spark: SparkSession, data_dir: str, location: str | None = None
     return Store(spark, location).replace("tier_history", history)
 
 
+def tier_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each loadable feed trade the tier that its customer had at that moment, not the one they have now."""
+    raw = DataFolder(spark, data_dir)
+    mart = RawMart(raw)
+    messages = type_transactions(raw.read("trade_feed").dropDuplicates(["message_id"])).where(is_loadable())
+    owners = materialize(mart.named_accounts.select("account_id", CUSTOMER_KEY), "owners")
+    trades = lookup(messages, owners, ["account_id"], spread_by=["message_id"])
+    return customers.tier_at_trade(customers.tier_history(mart.customers, raw.read("customer_updates")), trades)
+
+
 @no_rows_if_aborted(
     "account_id bigint, old_owner_key string, new_owner_key string, account_rows bigint, fact_rows bigint"
 )

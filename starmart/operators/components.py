@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[tuple[DataFrame, int]] = []
     for step in count():
         # A graph has at most two nodes per edge, which bounds the table of their leaders.
-        chosen = materialize(_leaders(edges, step), "leaders")
-        leaders = _follow(chosen, chosen, 2 * size)
+        picks = _picks(edges, step)
+        leaders = materialize(_follow(picks, picks, 2 * size), "leaders")
         steps.append((leaders, 2 * size))
         edges = materialize(_collapse(edges, leaders, 2 * size), "edges")
         size = measure_bytes(edges)
@@ -43,7 +43,7 @@ def _follow(leaders: DataFrame, onward: DataFrame, onward_size: int) -> DataFram
     return followed.select("node", F.coalesce("next", "leader").alias("leader"))
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
+def _picks(edges: DataFrame, step: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     lower = F.when(F.xxhash64(F.lit(step), a) < F.xxhash64(F.lit(step), b), a).otherwise(b)
     offers = edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("leader"))

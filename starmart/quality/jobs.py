@@ -9,7 +9,7 @@ from starmart.plans.customers import account_listings
 from starmart.plans.mart import RawMart, open_mart
 from starmart.plans.transactions import quarantine
 from starmart.plans.warehouse import LoadAborted, ensure_warehouse, star_tables
-from starmart.quality import identity, reconciliation, trades
+from starmart.quality import deliveries, identity, reconciliation, trades
 from starmart.schemas import STAR
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
@@ -81,3 +81,18 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_mismatches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find transactions whose total is not their amount times their price."""
     return trades.total_mismatches(open_mart(spark, data_dir).trades, **options)
+
+
+def repeated_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find whole buckets that were delivered more than once."""
+    return deliveries.repeated_buckets(DataFolder(spark, data_dir).transactions)
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stray spellings of symbols, codes, products and tiers, which reports do not match."""
+    return deliveries.label_variants(DataFolder(spark, data_dir))
+
+
+def feed_timeliness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Count each day's redelivered, undated, late and early feed messages."""
+    return deliveries.feed_timeliness(DataFolder(spark, data_dir).read("trade_feed"), **options)

@@ -35,6 +35,9 @@ def live_facts(buckets: DataFrame, parties: RawData, store: Store) -> LiveTable:
     directory = AccountDirectory(accounts, measure_bytes(accounts))
 
     def load(draft: Draft, batch: DataFrame) -> None:
+        cores = store.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() <= cores // 2:
+            batch = batch.repartition(cores, "src_ord")
         # Both tables come from one parse, and only the rejected rows keep their raw text in the cache.
         raw_if_rejected = F.when(~is_fact(), F.col("as_written"))
         resolved = resolve_buckets(batch, directory).withColumn("as_written", raw_if_rejected).persist()

@@ -23,12 +23,16 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
-def expected(name: str, data_dir) -> pa.Table:
-    """The result of a cross-check statement over a folder of raw tables."""
+def expected(name: str, data_dir, edits: dict[str, str] | None = None) -> pa.Table:
+    """The result of a cross-check statement over a folder of raw tables, optionally with some text replaced."""
+    sql = duckdb_sql(name)
+    for old, new in (edits or {}).items():
+        assert old in sql
+        sql = sql.replace(old, new)
     with duckdb.connect() as database:
         for table in RAW_TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.sql(duckdb_sql(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:

@@ -1,10 +1,12 @@
 """Every job that SQL can state is compared with that statement, in values and in types."""
 
+import re
+
 import pytest
 
 from starmart.catalog import all_jobs
 from starmart.crosscheck import statements
-from tests.compare import assert_same_table, expected
+from tests.compare import assert_same_table, expected, plan_of
 
 JOBS = {name: job for name, job in all_jobs().items() if name in statements()}
 
@@ -17,4 +19,6 @@ def test_on_sample_data(spark, data_root, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_awkward_rows_with_salted_joins_and_sliced_groups(spark, cluster_plans, awkward_dir, name):
-    assert_same_table(JOBS[name](spark, awkward_dir), expected(name, awkward_dir))
+    result = JOBS[name](spark, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result, "simple"))
+    assert_same_table(result, expected(name, awkward_dir))

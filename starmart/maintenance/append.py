@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators.ordered import number_rows
 from starmart.plans import transactions
 from starmart.plans.accounts import AccountDirectory
-from starmart.plans.warehouse import star_tables, verify_foreign_keys
+from starmart.plans.warehouse import verify_new_facts
 from starmart.schemas import DIM_ACCOUNTS, DIM_DATES, FACTS
 from starmart.session import run_together
 from starmart.sources.feed import unseen_messages
@@ -87,4 +87,4 @@ def _append(draft: Draft, classified: DataFrame, outcomes: dict[str, int]) -> No
             lambda: draft.append(MESSAGE_LOG, entries.select("message_id", FACTS.key, "reason")),
         ],
     )
-    verify_foreign_keys(star_tables(draft) | {FACTS.name: new_facts}, of=[FACTS])
+    verify_new_facts(draft, new_facts)

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalars import sum_or_zero
 from starmart.operators.cleaning import first_fault
+from starmart.operators.joins import lookup
 from starmart.operators.reshape import summary_rows, union_all
 from starmart.schemas import ForeignKey, Table
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
 
+# Named pairs of one-column tables: the values of a child, and the keys of its parent.
+Relations = Mapping[str, tuple[DataFrame, DataFrame]]
+
 
 class IntegrityError(Exception):
     """Tables break their declared rules. ``violations`` holds the number of offending rows per rule."""
@@ -94,35 +98,43 @@ def repeated_unique_values(tables: Sequence[tuple[Table, DataFrame]]) -> DataFra
     return surplus.where("rows > 0").select("rule", "rows")
 
 
-def orphan_counts(relations: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Per ``relation``, its non-null values (``checked_rows``) and those without a parent (``orphan_rows``).
+def declared_relations(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> Relations:
+    return {
+        key.name: (tables[key.child.name].select(key.column), tables[key.parent.name].select(key.parent.key))
+        for key in foreign_keys
+    }
+
+
+def missing_parents(relations: Relations, few_children: bool = False) -> DataFrame:
+    """Orphaned ``rows`` per ``rule`` that a relation's values have a parent.
 
-    A relation is a pair of one-column tables: the child's values and the parent's keys. Values are counted before
-    they are sought, so the join sees each value once however often it is used.
+    With ``few_children``, a second pass over the children spares large parents the shuffle.
     """
-    numbers = {name: F.lit(number).alias("relation") for number, name in enumerate(relations)}
+    used, known = _used_and_known(relations)
+    on = ["relation", "value"]
+    orphans = lookup(used, known, on, "anti", spread_by=on) if few_children else used.join(known, on, "anti")
+    rules = F.lit([f"{name} has no parent" for name in relations])
+    return orphans.select(rules[F.col("relation")].alias("rule"), F.col("count").alias("rows"))
 
-    def tagged(name: str, values: DataFrame) -> DataFrame:
-        return values.select(numbers[name], values[0].alias("value"))
 
-    used = union_all(tagged(name, child) for name, (child, _) in relations.items())
-    known = union_all(tagged(name, parent) for name, (_, parent) in relations.items())
-    counted = used.dropna().groupBy("relation", "value").count()
-    sought = counted.join(known.distinct().withColumn("found", F.lit(True)), ["relation", "value"], "left")
+def orphan_counts(relations: Relations) -> DataFrame:
+    """Per ``relation``, its non-null values (``checked_rows``) and those without a parent (``orphan_rows``)."""
+    used, known = _used_and_known(relations)
+    sought = used.join(known.distinct().withColumn("found", F.lit(True)), ["relation", "value"], "left")
 
-    def line(name: str) -> dict[str, Column | str]:
-        checked = F.when(F.col("relation") == numbers[name], F.col("count"))
+    def line(number: int, name: str) -> dict[str, Column | str]:
+        checked = F.when(F.col("relation") == number, F.col("count"))
         orphans = F.when(F.col("found").isNull(), checked)
         return {"relation": name, "checked_rows": sum_or_zero(checked), "orphan_rows": sum_or_zero(orphans)}
 
-    return summary_rows(sought, map(line, relations))
+    return summary_rows(sought, [line(number, name) for number, name in enumerate(relations)])
 
 
-def foreign_key_counts(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """:func:`orphan_counts` of declared foreign keys."""
-    return orphan_counts(
-        {
-            key.name: (tables[key.child.name].select(key.column), tables[key.parent.name].select(key.parent.key))
-            for key in foreign_keys
-        }
-    )
+def _used_and_known(relations: Relations) -> tuple[DataFrame, DataFrame]:
+    """The children's values, counted so that a join sees each once, and the parents' keys, by relation number."""
+
+    def stacked(tables: Sequence[DataFrame]) -> DataFrame:
+        return union_all(rows.toDF("value").withColumn("relation", F.lit(number)) for number, rows in enumerate(tables))
+
+    children, parents = zip(*relations.values())
+    return stacked(children).dropna().groupBy("relation", "value").count(), stacked(parents)

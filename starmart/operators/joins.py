@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from starmart import settings
 from starmart.session import run_together
+from starmart.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
@@ -44,14 +45,15 @@ def lookup(
 
     A small table is broadcast. Otherwise the rows of each hot key are dealt out over as many tasks as
     their share calls for, and only that key's table row is repeated. Adaptive skew handling cannot be
-    relied on here: it gives up when a side is already partitioned, as an aggregated table is.
+    relied on here: it gives up when a side is already partitioned, as an aggregated table is. And if
+    the rows use few keys, as a micro-batch does, the table is narrowed to these before it is shuffled.
 
     ``spread_by`` names columns that tell the rows of one key apart. Their hash is the salt, so a retried
     task sends each row where the lost task sent it.
 
     Two extra passes can be saved when the inputs are costly to compute: ``table_bytes`` is a known upper
-    bound on the table's size, and ``key_weights`` (the keys and a ``weight``) stands in for ``rows`` when
-    looking for hot keys.
+    bound on the table's size, and ``key_weights`` (every key that the rows use, with a ``weight``) stands in
+    for ``rows`` when counting keys.
     """
     keys = list(keys)
     if table_bytes is None:
@@ -61,20 +63,7 @@ def lookup(
 
     if key_weights is None:
         key_weights = rows.select(*keys, F.lit(1).alias("weight"))
-    hot = _hot_keys(key_weights, keys)
-    if hot is None:
-        return rows.join(table, keys, how)
-
-    # Equal keys only hash alike if they have the same type on both sides.
-    key_hash = F.xxhash64(*[F.col(key).cast(key_weights.schema[key].dataType.simpleString()) for key in keys])
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        matched = side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
-        return matched.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
-
-    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
-    repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return _shuffle_join(rows, table, keys, how, spread_by, key_weights)
 
 
 def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
@@ -92,15 +81,29 @@ def broadcast_if_small(table: DataFrame, max_bytes: int) -> DataFrame:
     return F.broadcast(table) if max_bytes <= settings.broadcast_bytes(table.sparkSession) else table
 
 
-def _hot_keys(key_weights: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Hashes of the keys that would fill over a quarter of an average task, and the salts each needs.
+def _shuffle_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], key_weights: DataFrame
+) -> DataFrame:
+    spark = rows.sparkSession
+    # Going by hash lets the null key be hot like any other. Equal keys only hash alike if they have the same type.
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys])
+    same_key = key_hash == F.col("_key_hash")
+    used = materialize(key_weights.groupBy(key_hash.alias("_key_hash")).agg(F.sum("weight").alias("weight")), "keys")
+    key_count, total, heaviest = used.agg(F.count("*"), F.sum("weight"), F.max("weight")).first()
+
+    if key_count * row_bytes(1) <= settings.broadcast_bytes(spark):
+        table = table.join(F.broadcast(used.select("_key_hash")), same_key, "semi")
+
+    # A key is hot if it would fill over a quarter of an average task. So there are fewer than four per task.
+    salt_weight = max(1, (total or 0) / (4 * settings.shuffle_width(spark)))
+    if (heaviest or 0) <= salt_weight:
+        return rows.join(table, keys, how)
+    hot = used.select("_key_hash", F.ceil(F.col("weight") / salt_weight).alias("_salts")).where("_salts > 1")
 
-    By that definition there are fewer than four such keys per task, so they are safe to broadcast. Going by
-    hash lets the null key be hot like any other.
-    """
-    spark = key_weights.sparkSession
-    shares = 4 * settings.shuffle_width(spark)
-    weights = key_weights.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.sum("weight").alias("weight"))
-    share = F.try_divide("weight", weights.agg(F.sum("weight")).scalar())
-    hot = weights.select("_key_hash", F.ceil(share * shares).alias("_salts")).where("_salts > 1").toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    def with_salts(side: DataFrame) -> DataFrame:
+        matched = side.join(F.broadcast(hot), same_key, "left")
+        return matched.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
+
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
+    repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ from starmart.operators.ordered import number_rows
 from starmart.plans import audit, customers, transactions, warehouse
 from starmart.plans.customers import CUSTOMER_KEY
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS, TRANSACTION_FIELDS
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, released_afterwards
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
 
@@ -76,7 +76,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_lookup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Resolve each bucket's business account id to the surrogate keys of its owner and its account."""
     raw = DataFolder(spark, data_dir)
-    with Store(spark, location).update() as draft:
+    with _step_store(spark, location).update() as draft:
         directory = warehouse.write_parties(draft, raw)
     resolved = directory.resolve(raw.transactions.select("src_ord", "account_id"), ["src_ord"])
     return resolved.select("src_ord", "account_id", "customer_id", "account_key")
@@ -102,7 +102,7 @@ def dim_dates(spark: SparkSession, data_dir: str, location: str | None = None) -
     flat = _transactions_to_parse(spark, data_dir, "date_json")
     dated = cleaning.normalize_dates(flat, "date_json", "transaction_date")
     days = materialize(transactions.count_by_day(dated), "days")
-    with Store(spark, location).update() as draft:
+    with _step_store(spark, location).update() as draft:
         audit.record(draft, audit.date_outcomes(days))
         return draft.replace(DIM_DATES.name, transactions.dim_dates(days))
 
@@ -110,19 +110,19 @@ def dim_dates(spark: SparkSession, data_dir: str, location: str | None = None) -
 def dim_symbol(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the ticker dimension."""
     symbols = transactions.label_dimension(_flat_transactions(spark, data_dir), "symbol")
-    return Store(spark, location).replace(DIM_SYMBOL.name, symbols)
+    return _step_store(spark, location).replace(DIM_SYMBOL.name, symbols)
 
 
 def dim_type_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the dimension of transaction codes."""
     types = transactions.label_dimension(_flat_transactions(spark, data_dir), "transaction_code")
-    return Store(spark, location).replace(DIM_TYPES.name, types)
+    return _step_store(spark, location).replace(DIM_TYPES.name, types)
 
 
 def dim_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the customer dimension, and how many documents were invalid or repeated."""
     documents = DataFolder(spark, data_dir).customers
-    with Store(spark, location).update() as draft:
+    with _step_store(spark, location).update() as draft:
         stored = draft.replace(DIM_CUSTOMERS.name, customers.dim_customers(documents, documents.count()))
         audit.record(draft, audit.customer_outcomes(documents))
     return stored.withColumn("benefits", F.to_json("benefits"))
@@ -131,7 +131,7 @@ def dim_customers(spark: SparkSession, data_dir: str, location: str | None = Non
 def dim_accounts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the account dimension with its customers, and how many accounts had no owner."""
     raw = DataFolder(spark, data_dir)
-    with Store(spark, location).update() as draft:
+    with _step_store(spark, location).update() as draft:
         warehouse.write_parties(draft, raw)
         stored = draft.read(DIM_ACCOUNTS.name)
         audit.record(draft, audit.account_outcomes(raw.accounts, stored))
@@ -140,7 +140,7 @@ def dim_accounts(spark: SparkSession, data_dir: str, location: str | None = None
 
 def fact_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the fact table with the dimensions that it points into, and return the facts."""
-    with Store(spark, location).update() as draft:
+    with _step_store(spark, location).update() as draft:
         warehouse.write_star(draft, DataFolder(spark, data_dir))
         return draft.read(FACTS.name)
 
@@ -152,10 +152,21 @@ def build_warehouse(spark: SparkSession, data_dir: str, location: str | None = N
 
 
 def wide_fact_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Publish the star, and beside it one flat table of transactions with all their attributes."""
-    with Store(spark, location).update() as draft:
-        warehouse.write_star(draft, DataFolder(spark, data_dir))
-        return draft.replace("wide_transactions", warehouse.wide_facts(draft))
+    """Publish a stored warehouse, or the star of raw tables, as one flat table that replaces an earlier export."""
+    export, star = Store(spark, location), Store(spark, data_dir).snapshot()
+    with released_afterwards(spark):
+        if not star.tables:
+            with Store(spark).update() as star:
+                warehouse.write_star(star, DataFolder(spark, data_dir))
+        return export.replace("wide_transactions", warehouse.wide_facts(star))
+
+
+def _step_store(spark: SparkSession, location: str | None) -> Store:
+    """The store for a single step of the load. Replacing part of a warehouse would break its keys."""
+    store = Store(spark, location)
+    if FACTS.name in store.snapshot().tables:
+        raise warehouse.LoadAborted(f"{store.root} holds a warehouse, which only a full build may replace")
+    return store
 
 
 def _flat_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building the star schema and publishing it only if it is sound."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.trades import SOURCE_ORDER
 from starmart.operators import constraints
-from starmart.operators.joins import lookup_all
+from starmart.operators.joins import lookup, lookup_all
 from starmart.operators.reshape import no_rows, union_all
 from starmart.plans import accounts, audit, customers, pages, transactions
 from starmart.plans.accounts import AccountDirectory
+from starmart.plans.customers import CUSTOMER_KEY
 from starmart.schemas import (
     COLLECTIONS,
     DIM_ACCOUNTS,
@@ -23,7 +24,6 @@ from starmart.schemas import (
     FACTS,
     FOREIGN_KEYS,
     STAR,
-    Table,
 )
 from starmart.session import run_together
 from starmart.sources.scratch import materialize, released_afterwards
@@ -162,11 +162,16 @@ def verify(tables: dict[str, DataFrame]) -> None:
     run_together(tables[FACTS.name].sparkSession, checks)
 
 
-def verify_foreign_keys(tables: dict[str, DataFrame], of: Sequence[Table] = STAR) -> None:
-    """Raise ``IntegrityError`` if a row of one of the tables ``of`` points at a parent that does not exist."""
-    counts = constraints.foreign_key_counts(tables, [key for key in FOREIGN_KEYS if key.child in of]).collect()
-    if orphans := {f"{count.relation} has no parent": count.orphan_rows for count in counts if count.orphan_rows}:
-        raise constraints.IntegrityError(orphans)
+def verify_foreign_keys(tables: dict[str, DataFrame]) -> None:
+    """Raise ``IntegrityError`` if any row points at a parent that does not exist."""
+    constraints.forbid(constraints.missing_parents(constraints.declared_relations(tables, FOREIGN_KEYS)))
+
+
+def verify_new_facts(snapshot: Snapshot, facts: DataFrame) -> None:
+    """:func:`verify_foreign_keys` for a batch of facts alone."""
+    foreign_keys = [key for key in FOREIGN_KEYS if key.child is FACTS]
+    relations = constraints.declared_relations(star_tables(snapshot) | {FACTS.name: facts}, foreign_keys)
+    constraints.forbid(constraints.missing_parents(relations, few_children=True))
 
 
 def table_summary(snapshot: Snapshot) -> DataFrame:
@@ -183,16 +188,16 @@ def table_summary(snapshot: Snapshot) -> DataFrame:
 
 def wide_facts(snapshot: Snapshot) -> DataFrame:
     """The star as one flat table, for tools that cannot join: each fact with its ticker, account and owner."""
-    attributes = {
-        "symbol_id": (DIM_SYMBOL, ["name_symbol"]),
-        "account_id": (DIM_ACCOUNTS, ["id_account", "limit_budget"]),
-        "customer_id": (DIM_CUSTOMERS, ["customer_natural_key", "tier", "birthdate"]),
-    }
+    star = star_tables(snapshot)
+    owners = star[DIM_CUSTOMERS.name].selectExpr("id_customer AS customer_id", CUSTOMER_KEY, "tier", "birthdate")
+    held = star[DIM_ACCOUNTS.name].withColumnRenamed(DIM_ACCOUNTS.key, "account_id").drop("products")
+    # A fact's customer is its account's owner, so joining those two first spares the facts one of two shuffles.
+    parties = lookup(held, owners, ["customer_id"], spread_by=["account_id"]).drop("customer_id")
     dimensions = {
-        key: snapshot.read(table.name).select(F.col(table.key).alias(key), *columns)
-        for key, (table, columns) in attributes.items()
+        "account_id": materialize(parties, "parties"),
+        "symbol_id": star[DIM_SYMBOL.name].withColumnRenamed(DIM_SYMBOL.key, "symbol_id"),
     }
-    wide = lookup_all(snapshot.read(FACTS.name), dimensions, spread_by=[FACTS.key])
+    wide = lookup_all(star[FACTS.name], dimensions, spread_by=[FACTS.key])
     return wide.select(
         "id_transaction",
         "transaction_date",

@@ -7,7 +7,7 @@ from starmart.functions.dates import date_key
 from starmart.functions.scalars import non_empty, sum_or_zero
 from starmart.functions.totals import count_of
 from starmart.operators.cleaning import normalize_dates
-from starmart.operators.constraints import foreign_key_counts, orphan_counts
+from starmart.operators.constraints import declared_relations, orphan_counts
 from starmart.operators.reshape import union_all
 from starmart.plans import audit
 from starmart.plans.customers import CUSTOMER_KEY, account_listings
@@ -117,5 +117,5 @@ def foreign_key_report(star: dict[str, DataFrame], owned_ids: DataFrame, feed: D
         "fact_type": relation("transaction_code", star[DIM_TYPES.name], "name_type_transacion"),
         "fact_symbol": relation("symbol", star[DIM_SYMBOL.name], "name_symbol"),
     }
-    scopes = {"stored": foreign_key_counts(star, FOREIGN_KEYS), "incoming": orphan_counts(incoming)}
-    return union_all(counts.select(F.lit(scope).alias("scope"), "*") for scope, counts in scopes.items())
+    scopes = {"stored": declared_relations(star, FOREIGN_KEYS), "incoming": incoming}
+    return union_all(orphan_counts(scopes[scope]).select(F.lit(scope).alias("scope"), "*") for scope in scopes)

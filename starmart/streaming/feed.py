@@ -16,7 +16,7 @@ from starmart.functions.dates import floor_to
 from starmart.functions.scalars import sum_or_zero
 from starmart.functions.trades import BUY, SELL, has_code, moves_shares, signed_amount, spends_money
 from starmart.operators.dedup import keep_first
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, measure_bytes
 from starmart.operators.ordered import ordered_groups, running_sum
 from starmart.plans.mart import Mart
 from starmart.plans.transactions import TRADE_VALUES, is_well_formed, type_transactions
@@ -59,7 +59,7 @@ def live_hourly_volume(feed: DataFrame, store: Store, tolerance_hours: float = 2
 def live_positions(feed: DataFrame, mart: Mart, store: Store, partitions: int = 8) -> LiveTable:
     """Keep the holdings that the feed touches: the position in ``mart`` at the first start, plus the live trades."""
     keys = ["account_id", "symbol"]
-    fixed = _store_once(
+    join_owned, join_opening = _static_joins(
         store,
         owned_accounts=lambda: mart.accounts.select("account_id").distinct(),
         opening_positions=lambda: (
@@ -83,9 +83,9 @@ def live_positions(feed: DataFrame, mart: Mart, store: Store, partitions: int =
             F.max("transaction_date").alias("last_trade"),
             F.sum(signed_amount()).alias("feed_amount"),
         )
-        owned = moves.join(fixed["owned_accounts"], "account_id", "left_semi")
+        owned = join_owned(moves, keys=["account_id"], spread_by=["symbol"])
         opening = F.zeroifnull("opening_position")
-        changes = owned.join(fixed["opening_positions"], keys, "left").select(
+        changes = join_opening(owned, keys=keys, how="left", spread_by=keys).select(
             *keys,
             opening.alias("opening_position"),
             *["feed_trades", "last_trade", "feed_amount"],
@@ -137,13 +137,13 @@ def live_limit_alerts(feed: DataFrame, mart: Mart, store: Store) -> LiveTable:
     """
     keys, order = ["account_id", "trade_day"], ["crossed_at", "message_id"]
     week = week_of("trade_day")
-    fixed = _store_once(store, account_limits=lambda: mart.current_accounts.select("account_id", "limit_budget"))
+    [join_limits] = _static_joins(store, account_limits=lambda: mart.current_accounts.drop("customer_id"))
 
     def alert(draft: Draft, messages: DataFrame) -> None:
         spending = messages.where(is_well_formed() & spends_money()).withColumns(
             {"trade_day": F.to_date("transaction_date"), "crossed_at": F.col("transaction_date")}
         )
-        new = lookup(spending, fixed["account_limits"], ["account_id"], spread_by=["message_id"])
+        new = join_limits(spending, keys=["account_id"], spread_by=["message_id"])
         draft.replace_partitions(PURCHASES, new.select(*keys, *order, "total", "limit_budget"), week, replaced=[])
 
         same_weeks = draft.read(PURCHASES, partitions_of(spending, week))
@@ -167,12 +167,12 @@ def _on_new_messages(feed: DataFrame, store: Store, name: str, apply: Callable[[
     return LiveTable(feed, store, name, apply_batch)
 
 
-def _store_once(store: Store, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """The static sides of a stream, computed at its first start and the same after every restart."""
+def _static_joins(store: Store, **tables: Callable[[], DataFrame]) -> list[Callable[..., DataFrame]]:
+    """A :func:`lookup` into each table. They are stored at the first start, and so the same after every restart."""
     if missing := [name for name in tables if name not in store.snapshot().tables]:
         with store.update() as draft:
             run_together(store.spark, [partial(draft.replace, name, tables[name]()) for name in missing])
-    return {name: store.read(name) for name in tables}
+    return [partial(lookup, table=rows, table_bytes=measure_bytes(rows)) for rows in map(store.read, tables)]
 
 
 def _is_timely(tolerance_hours: float) -> Column:

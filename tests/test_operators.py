@@ -50,6 +50,16 @@ def test_a_table_is_broadcast_only_up_to_the_measured_limit(spark, session_conf)
         assert ("strategy=broadcast" in plan_of(joined, "extended")) == is_hinted
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch(spark, session_conf, how):
+    session_conf(settings.BROADCAST_BYTES, "1000")
+    batch = spark.createDataFrame([(5, 1), (5, 2), (None, 3), (-1, 4)], "key bigint, n int")
+    table = spark.range(10_000).toDF("key")
+    joined = lookup(batch, table, ["key"], how, spread_by=["n"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert rows_of(joined) == rows_of(batch.join(table, "key", how))
+
+
 def test_sliced_running_aggregates_equal_a_loop(spark, cluster_plans):
     dice = random.Random(2)
     start = datetime(2021, 3, 14, 2)

@@ -109,6 +109,23 @@ def test_verification_names_the_broken_rule(store, table, column, value, violati
     assert failure.value.violations == violation
 
 
+def test_a_single_step_never_replaces_part_of_a_warehouse(spark, store, awkward_dir):
+    with pytest.raises(LoadAborted, match="holds a warehouse"):
+        jobs.dim_customers(spark, awkward_dir, store.root)
+
+
+def test_exporting_a_stored_warehouse_replaces_the_earlier_export(spark, store, tmp_path):
+    for _ in range(2):
+        jobs.wide_fact_export(spark, store.root, tmp_path)
+    exported = Store(spark, tmp_path).read("wide_transactions")
+    assert rows_of(exported.select("id_transaction", "name_symbol", "limit_budget", "tier")) == [
+        (1, "amzn", 7.0, "Silver"),
+        (2, "amzn", 7.0, "Silver"),
+        (3, None, 7.0, "Silver"),
+        (4, "amzn", None, None),
+    ]
+
+
 def test_offering_the_same_rows_again_stores_nothing_more(spark, awkward_dir, tmp_path):
     first_load = jobs.constrained_load(spark, awkward_dir, tmp_path)
     accepted = rows_of(first_load.where("outcome = 'accepted'").select("src_ord"))

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 import re
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -24,6 +25,8 @@ from starmart.sources.store import Store
 
 log = logging.getLogger("starmart")
 
+LOCAL_SETTINGS = {"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": str(os.cpu_count())}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -33,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(args.master)
+    # spark-submit sets this variable and brings its own sizing.
+    spark = build_session(args.master, None if "PYSPARK_GATEWAY_PORT" in os.environ else LOCAL_SETTINGS)
     try:
         with scratch.released_afterwards(spark):
             return args.command(spark, args)
@@ -53,7 +57,7 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> int:
     """run the nine raw checks over a folder of JSON files"""
     scan = scan_files(read_delivery(spark, args.input))
     unreadable = log_unreadable(scan)
-    _deliver(all_checks(scan.collections()), args)
+    _deliver({name: found.orderBy(1) for name, found in all_checks(scan.collections()).items()}, args)
     return 1 if unreadable else 0
 
 

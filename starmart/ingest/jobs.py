@@ -71,7 +71,7 @@ def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @no_rows_if_aborted(f"report string, {CELL_COLUMNS}")
 def etl_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load all complete deliveries into the warehouse; return the business answers and table sizes as cells."""
-    warehouse, reports = run_etl(_files(spark, data_dir), Store(spark, location))
+    warehouse, reports = run_etl(DataFolder(spark, data_dir).read("export_files"), Store(spark, location))
     reports.raise_failures()
     sizes = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in star_tables(warehouse).items()}
     return reports.cells().unionByName(as_cells(sizes, "report", at_most=len(sizes)))
@@ -82,6 +82,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_dir: str, collection: str, location: str | None) -> DataFrame:
-    scan = exports.scan_files(_files(spark, data_dir).where(F.col("collection_name") == collection))
+    files = DataFolder(spark, data_dir).read("export_files")
+    scan = exports.scan_files(files.where(F.col("collection_name") == collection))
     Store(spark, location).replace(f"unreadable_{collection}", scan.unreadable_files)
     return scan.collection(collection)

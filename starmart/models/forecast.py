@@ -2,7 +2,8 @@
 
 Most symbols trade too rarely to show a season or a trend of their own, so one Poisson regression is shared by all.
 It starts from the symbol's recent level times the market's seasonal pattern, and learns from earlier years how
-growth and the symbol's longer history correct that.
+growth and the symbol's longer history correct that. Freak months, such as a flood of resent trades, are damped
+before anything is learned from them.
 """
 
 from datetime import date
@@ -33,8 +34,8 @@ def volume_forecast(trades: DataFrame, cutoff: date = date(2024, 5, 1)) -> DataF
         F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("counts"),
         F.min("month").alias("first_month"),
     )
-    symbols = materialize(histories.where("first_month < 0"), "monthly-counts")
-    season = _seasonal_pattern(symbols, oldest)
+    symbols = materialize(histories.where("first_month < 0").withColumn("usual", _damped(oldest)), "monthly-counts")
+    season = _seasonal_pattern(symbols)
 
     past = _months_ahead(symbols, [-HORIZON * year for year in range(1, TRAINING_YEARS + 1)], season)
     # A year in which a symbol only began to trade would teach the model a growth that is not there.
@@ -42,15 +43,22 @@ def volume_forecast(trades: DataFrame, cutoff: date = date(2024, 5, 1)) -> DataF
     return _months_ahead(symbols, [0], season).select(
         "symbol",
         F.add_months(F.lit(start), "month").alias("month_start"),
-        "actual_count",
-        _count_in(F.col("month") - 12).alias("last_year_count"),
+        _in_month("counts", F.col("month")).alias("actual_count"),
+        _in_month("counts", F.col("month") - 12).alias("last_year_count"),
         _poisson_median(rate).alias("forecast_count"),
     )
 
 
-def _seasonal_pattern(symbols: DataFrame, oldest: int) -> list[float]:
+def _damped(oldest: int) -> Column:
+    """A symbol's counts in the studied years before the cutoff, none far above its own 90th percentile."""
+    known = F.map_filter("counts", lambda month, _: month.between(oldest, -1))
+    high = F.get(F.sort_array(F.map_values(known)), F.floor(0.9 * (F.size(known) - 1)).cast("int"))
+    return F.transform_values(known, lambda _, count: F.least(count, 2 * high + 3))
+
+
+def _seasonal_pattern(symbols: DataFrame) -> list[float]:
     """How busy the market was in each of the twelve months, counted from the cutoff, relative to an average one."""
-    past = symbols.select(F.explode("counts").alias("month", "count")).where(F.col("month").between(oldest, -1))
+    past = symbols.select(F.explode("usual").alias("month", "count"))
     market = dict(past.groupBy("month").sum("count").collect())
     whole_years = -min(market, default=0) // 12
     totals = [1 + sum(market.get(ahead - 12 * year, 0) for year in range(1, whole_years + 1)) for ahead in range(12)]
@@ -62,7 +70,7 @@ def _months_ahead(symbols: DataFrame, origins: list[int], season: list[float]) -
     origin, month = F.col("origin"), F.col("month")
 
     def log_level(months: int) -> Column:
-        recent = F.map_values(F.map_filter("counts", lambda at, _: at.between(origin - months, origin - 1)))
+        recent = F.map_values(F.map_filter("usual", lambda at, _: at.between(origin - months, origin - 1)))
         observed = F.least(F.lit(months), F.greatest(origin - F.col("first_month"), F.lit(1)))
         return F.log(F.aggregate(recent, F.lit(PRIOR_TRADES), lambda total, count: total + count) / observed)
 
@@ -70,27 +78,27 @@ def _months_ahead(symbols: DataFrame, origins: list[int], season: list[float]) -
         {"level": log_level(HORIZON), "longer_view": log_level(LONG_HISTORY) - log_level(HORIZON)}
     )
     return known.withColumn("month", F.explode(F.sequence(origin, origin + HORIZON - 1))).withColumns(
-        {"baseline": F.col("level") + F.log(F.lit(season)[month - origin]), "actual_count": _count_in(month)}
+        {"baseline": F.col("level") + F.log(F.lit(season)[month - origin]), "outcome": _in_month("usual", month)}
     )
 
 
 def _fit_correction(past: DataFrame) -> Column:
     """What to add to the logarithm of the baseline; nothing if the history is too short to learn from."""
     inputs = [F.col("longer_view")]
-    count, traded = past.agg(F.count("*"), F.sum("actual_count")).first()
+    count, traded = past.agg(F.count("*"), F.sum("outcome")).first()
     if not traded:
         return F.lit(0.0)
-    rows = past.select("symbol", "month", "baseline", "actual_count", features(inputs))
+    rows = past.select("symbol", "month", "baseline", "outcome", features(inputs))
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="actual_count", offsetCol="baseline", regParam=1e-3, tol=1e-3
+        family="poisson", labelCol="outcome", offsetCol="baseline", regParam=1e-3, tol=1e-3
     )
     with training_set(rows, ["symbol", "month"], count) as examples:
         model = regression.fit(examples)
     return linear(model.coefficients.toArray(), inputs, model.intercept)
 
 
-def _count_in(month: Column) -> Column:
-    return F.zeroifnull(F.try_element_at("counts", month))
+def _in_month(counts: str, month: Column) -> Column:
+    return F.zeroifnull(F.try_element_at(counts, month))
 
 
 def _poisson_median(rate: Column) -> Column:

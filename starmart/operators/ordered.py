@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from enum import Enum
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -81,7 +81,7 @@ class OrderedGroups:
 
     def running(self, **aggregates: Running) -> "OrderedGroups":
         """Add one column per aggregate. Chain calls for an aggregate that needs an earlier one."""
-        whole = None if self.whole is None else self.whole.withColumns(self._within(self.keys, aggregates))
+        whole = None if self.whole is None else _windowed(self.whole, self.keys, self.order, aggregates)
         sliced = None if self.sliced is None else self._across_slices(aggregates)
         return replace(self, whole=whole, sliced=sliced, sliced_is_stored=False)
 
@@ -97,26 +97,21 @@ class OrderedGroups:
         cuts = _find_cuts(large, self.keys, order)
         return OrderedGroups(self.keys, tuple(order), self.whole, _with_slice(large, [*self.keys, *order], cuts))
 
-    def _within(self, keys: Sequence[str], aggregates: dict[str, Running]) -> dict[str, Column]:
-        return {
-            name: running.aggregate(running.value).over(_window(keys, self.order, running.span))
-            for name, running in aggregates.items()
-        }
-
     def _across_slices(self, aggregates: dict[str, Running]) -> DataFrame:
         rows = self.sliced if self.sliced_is_stored else materialize(self.sliced, "ordered")
         slice_keys = (*self.keys, "_slice")
 
-        subtotals, carried, combined = [], [], []
+        subtotals, carried, combined = [], {}, []
         for name, running in aggregates.items():
-            others = _window(self.keys, ["_slice"], Span.AFTER if running.span is Span.AFTER else Span.BEFORE)
+            other_slices = Span.AFTER if running.span is Span.AFTER else Span.BEFORE
             subtotals.append(running.aggregate(running.value).alias(name))
-            carried.append(running.aggregate(name).over(others).alias(f"_carry_{name}"))
+            carried[f"_carry_{name}"] = replace(running, value=name, span=other_slices)
             combined.append(running.combine(F.col(f"_carry_{name}"), F.col(name)).alias(name))
 
-        # Every slice borders on a cut, so there are at most 2 * MAX_SLICES carries.
-        carries = rows.groupBy(*slice_keys).agg(*subtotals).select(F.struct(*slice_keys).alias("_carry_to"), *carried)
-        alone = rows.withColumns(self._within(slice_keys, aggregates))
+        # Every slice borders on a cut, so there are at most 2 * MAX_SLICES carries to broadcast.
+        per_slice = _windowed(rows.groupBy(*slice_keys).agg(*subtotals), self.keys, ["_slice"], carried)
+        carries = per_slice.select(F.struct(*slice_keys).alias("_carry_to"), *carried)
+        alone = _windowed(rows, slice_keys, self.order, aggregates)
         joined = alone.join(F.broadcast(carries), F.struct(*slice_keys) == F.col("_carry_to"), "left")
         return joined.select(*rows.columns, *combined)
 
@@ -162,11 +157,21 @@ def number_rows(
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
-def _window(keys: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
-    # Spark re-evaluates a frame with a moving start for every row, so later rows are reached by sorting back.
-    direction = F.desc if span is Span.AFTER else F.asc
-    ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return ordered.rowsBetween(Window.unboundedPreceding, 0 if span is Span.THROUGH else -1)
+def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
+    """The aggregates as plain window functions, for groups that are known to fit a task."""
+    if not keys:
+        # These rows do all go to one task, but they have been counted and are few. Spark warns of a window without
+        # keys whatever its size, so they get a constant key.
+        return _windowed(rows.withColumn("_all", F.explode(F.lit([0]))), ["_all"], order, aggregates).drop("_all")
+
+    def over_span(running: Running) -> Column:
+        # Spark re-evaluates a frame with a moving start for every row, so later rows are reached by sorting back.
+        direction = F.desc if running.span is Span.AFTER else F.asc
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        last_row = 0 if running.span is Span.THROUGH else -1
+        return running.aggregate(running.value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+
+    return rows.withColumns({name: over_span(running) for name, running in aggregates.items()})
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:

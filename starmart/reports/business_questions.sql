@@ -69,7 +69,8 @@ FROM fact_transactions;
 -- name: tier_benefits
 SELECT DISTINCT explode(benefits) AS beneficios_gold
 FROM dim_customers
-WHERE tier = 'Gold';
+WHERE tier = 'Gold'
+ORDER BY ALL;
 
 -- name: buyers_by_age_band
 WITH buyers AS (
@@ -88,4 +89,5 @@ SELECT CASE WHEN decade >= 8 THEN '[80+]'
             ELSE 'UNKNOWN' END AS rango_etario,
        count(*) AS cantidad_clientes
 FROM ages
-GROUP BY ALL;
+GROUP BY ALL
+ORDER BY ALL;

@@ -17,7 +17,7 @@ from starmart.operators.joins import lookup
 from starmart.schemas import COLLECTIONS
 from starmart.sources.files import FileSystem
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import Collections
+from starmart.sources.tables import Collections, use_all_cores
 
 # The declared schemas. Leaves are variants, so that a wrongly typed field is null rather than fatal and an
 # absent field can be told from an explicit null.
@@ -114,10 +114,11 @@ def scan_files(files: DataFrame) -> Scan:
         "collection_name",
         F.array_size("document").alias("document_count"),
         F.arrays_zip("document", F.coalesce("tier_keys", F.array()).alias("tier_keys")).alias("documents"),
-    ).select("*", F.posexplode_outer("documents").alias("doc_pos", "entry"))
+    )
+    entries = documents.select("*", F.posexplode_outer("documents").alias("doc_pos", "entry")).drop("documents")
 
     schemas = dict(zip(COLLECTIONS, (CUSTOMER_SCHEMA, ACCOUNT_SCHEMA, BUCKET_SCHEMA)))
-    declared = documents.withColumns(
+    declared = use_all_cores(entries, "file_id", "doc_pos").withColumns(
         {name: F.when(collection == name, read_as(F.col("entry.document"), schemas[name])) for name in COLLECTIONS}
     )
     typed = declared.withColumns(
@@ -127,7 +128,7 @@ def scan_files(files: DataFrame) -> Scan:
             "transactions": _bucket(F.col("transactions")),
         }
     )
-    return Scan(materialize(typed.drop("documents", "entry"), "documents"))
+    return Scan(materialize(typed.drop("entry"), "documents"))
 
 
 def count_documents(files: DataFrame) -> DataFrame:

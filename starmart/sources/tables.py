@@ -67,7 +67,7 @@ RawData = Collections | DataFolder
 
 
 def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal out rows that are costly to parse if their files are too few and too small to split across the cluster.
+    """Deal out rows that are costly to parse if their files cannot be split into enough tasks to fill the cluster.
 
     Large inputs split well on their own and are returned as they are, without a shuffle.
     """
@@ -76,5 +76,6 @@ def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
     files = rows.inputFiles()
     if not 0 < len(files) <= cores // 2:
         return rows
-    splits = sum(1 + FileSystem(spark, path).size(path) // SMALLEST_SPLIT_BYTES for path in map(unquote, files))
+    splittable = [unquote(path) for path in files if not path.endswith((".json", ".gz"))]
+    splits = len(files) + sum(FileSystem(spark, path).size(path) // SMALLEST_SPLIT_BYTES for path in splittable)
     return rows.repartition(cores, *by) if splits <= cores // 2 else rows

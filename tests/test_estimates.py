@@ -196,6 +196,22 @@ def test_forecast_beats_last_year_without_seeing_the_future(mart, trades):
     np.testing.assert_allclose(blind.forecast_count, result.forecast_count)
 
 
+@pytest.mark.parametrize("flooded_day", ["2022-09-05", "2024-01-05"])
+def test_forecast_still_beats_last_year_when_one_trade_is_resent_in_a_flood(mart, flooded_day):
+    one_trade = {"symbol": F.lit("amzn"), "transaction_date": F.lit(flooded_day).cast("timestamp_ntz")}
+    flood = mart.trades.sparkSession.range(15_000).withColumns(one_trade)
+    result = frame(forecast.volume_forecast(mart.trades.unionByName(flood, allowMissingColumns=True)))
+    errors = result[["forecast_count", "last_year_count"]].sub(result.actual_count, axis=0).abs().sum()
+    assert errors.forecast_count < 0.9 * errors.last_year_count
+
+
+@pytest.mark.parametrize("months", [5, 24, 60])
+def test_a_steady_symbol_is_forecast_to_stay_steady(spark, months):
+    month = F.add_months(F.lit(date(2024, 4, 1)), -(F.col("id") % months).cast("int")).cast("timestamp_ntz")
+    steady = spark.range(20 * months).select(F.lit("kiwi").alias("symbol"), month.alias("transaction_date"))
+    assert rows_of(forecast.volume_forecast(steady).select("forecast_count")) == [(20.0,)] * 12
+
+
 def test_planted_odd_accounts_rank_first_for_the_right_reason(spark, tmp_path):
     dice = np.random.default_rng(6)
 

@@ -47,7 +47,7 @@ def trading_rollup(trades: DataFrame) -> DataFrame:
 def top_traders_per_symbol(mart: Mart, top: int = 5) -> DataFrame:
     """The customers who buy, and who sell, each symbol most often."""
     side = ["symbol", "transaction_code"]
-    traders = mart.trades.where(moves_shares()).groupBy(*side, "customer_id")
+    traders = mart.customer_trades.where(moves_shares()).groupBy(*side, "customer_id")
     counted = traders.agg(F.count("*").alias("fact_count"), F.sum("amount").alias("amount_sum"))
     # Spark applies the limit on the row number before the shuffle too, so a popular symbol sends few rows.
     place = F.row_number().over(Window.partitionBy(*side).orderBy(F.desc("fact_count"), "customer_id"))

@@ -22,7 +22,7 @@ def customer_summary(mart: Mart) -> DataFrame:
     holdings = mart.current_accounts.groupBy("customer_id").agg(
         F.count("*").alias("account_count"), F.sum("limit_budget").alias("limit_sum")
     )
-    trading = mart.trades.groupBy("customer_id").agg(
+    trading = mart.customer_trades.groupBy("customer_id").agg(
         F.count("*").alias("fact_count"),
         *[F.count_if(has_code(code)).alias(f"{code}_count") for code in (BUY, SELL)],
         *[F.sum(F.when(has_code(code), F.col("total"))).alias(f"{code}_total") for code in (BUY, SELL)],
@@ -59,7 +59,7 @@ def buyers_by_symbol_and_age(mart: Mart, as_of: date = REPORT_DATE) -> DataFrame
     """The buyers of every symbol by age band, and the share of the band that they make up."""
     bands = mart.customers.select("customer_id", age_band(F.col("birthdate"), as_of).alias("age_band"))
     nine_sizes = bands.groupBy("age_band").agg(F.count("*").alias("band_customers"))
-    buyers = mart.trades.where(buys_shares()).select("symbol", "customer_id").distinct()
+    buyers = mart.customer_trades.where(buys_shares()).select("symbol", "customer_id").distinct()
     counted = buyers.join(bands, "customer_id").groupBy("symbol", "age_band").agg(F.count("*").alias("buyer_count"))
     reach = (F.col("buyer_count") / F.col("band_customers")).alias("reach")
     return counted.join(F.broadcast(nine_sizes), "age_band").select(*counted.columns, "band_customers", reach)
@@ -80,7 +80,8 @@ def cohort_retention(mart: Mart) -> DataFrame:
 
 def similar_portfolios(mart: Mart, min_symbols: int = 5, min_similarity: float = 0.3) -> DataFrame:
     """For each customer, a peer whose set of bought symbols is about the closest to their own."""
-    bought = mart.trades.where(buys_shares()).groupBy("customer_id").agg(F.collect_set("symbol").alias("symbols"))
+    buys = mart.customer_trades.where(buys_shares())
+    bought = buys.groupBy("customer_id").agg(F.collect_set("symbol").alias("symbols"))
     portfolios = mart.named(bought.where(F.array_size("symbols") >= min_symbols))
     peers = nearest_sets(portfolios, CUSTOMER_KEY, "symbols", min_similarity)
     return peers.withColumnsRenamed({"peer": "peer_key", "shared": "shared_symbols"})

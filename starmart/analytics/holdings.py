@@ -38,7 +38,7 @@ def running_positions(trades: DataFrame) -> DataFrame:
 
 def portfolio_value(mart: Mart, as_of: date = REPORT_DATE) -> DataFrame:
     """Each customer's net holding per symbol at the end of a day, valued at the symbol's last traded price."""
-    counted = mart.trades.where(moves_shares() & (F.to_date("transaction_date") <= as_of))
+    counted = mart.customer_trades.where(moves_shares() & (F.to_date("transaction_date") <= as_of))
     quote = F.when(F.col("price") > 0, F.struct(*TIME_ORDER, "price"))
     totals = F.sum(signed_amount()).alias("net_amount"), F.max(quote).alias("quote")
     holdings = materialize(counted.groupBy("customer_id", "symbol").agg(*totals), "holdings")

@@ -17,7 +17,7 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the trading by symbol, code and year, with subtotals and a grand total."""
-    return activity.trading_rollup(open_mart(spark, data_dir).trades)
+    return activity.trading_rollup(open_mart(spark, data_dir).customer_trades)
 
 
 def top_traders_per_symbol(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -27,17 +27,17 @@ def top_traders_per_symbol(spark: SparkSession, data_dir: str, **options) -> Dat
 
 def daily_symbol_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive daily price bars of every symbol from its trades."""
-    return activity.daily_symbol_prices(open_mart(spark, data_dir).trades)
+    return activity.daily_symbol_prices(open_mart(spark, data_dir).customer_trades)
 
 
 def approx_distinct_traders(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate how many customers traded each symbol in each year, and until then."""
-    return activity.approx_distinct_traders(open_mart(spark, data_dir).trades, **options)
+    return activity.approx_distinct_traders(open_mart(spark, data_dir).customer_trades, **options)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate the median and upper tail of trade sizes per symbol and side."""
-    return activity.approx_amount_quantiles(open_mart(spark, data_dir).trades, **options)
+    return activity.approx_amount_quantiles(open_mart(spark, data_dir).customer_trades, **options)
 
 
 def heavy_accounts(spark: SparkSession, data_dir: str, **options) -> DataFrame:

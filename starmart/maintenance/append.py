@@ -6,15 +6,16 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup_all
 from starmart.operators.ordered import number_rows
 from starmart.plans import transactions
 from starmart.plans.accounts import AccountDirectory
 from starmart.plans.warehouse import verify_new_facts
-from starmart.schemas import DIM_ACCOUNTS, DIM_DATES, FACTS
+from starmart.schemas import DIM_ACCOUNTS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS
 from starmart.session import run_together
 from starmart.sources.feed import unseen_messages
 from starmart.sources.scratch import materialize, released_afterwards
-from starmart.sources.store import Draft, Store
+from starmart.sources.store import Draft, Snapshot, Store
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,21 @@ def append_messages(store: Store, messages: DataFrame) -> dict[str, int]:
     return outcomes
 
 
+def appended_facts(snapshot: Snapshot) -> DataFrame:
+    """The stored facts that came from the feed, with their ``message_id`` and the names of their symbol and code."""
+    log_entries = snapshot.read(MESSAGE_LOG)
+    # Appended ids lie above all original ones, so Parquet skips the original facts without reading them.
+    first_id = log_entries.agg(F.min(FACTS.key)).first()[0]
+    facts = snapshot.read(FACTS.name).where(F.col(FACTS.key) >= F.lit(first_id)).join(log_entries, FACTS.key)
+    names = {
+        key: snapshot.read(table.name).withColumnRenamed(table.key, key)
+        for key, table in (("symbol_id", DIM_SYMBOL), ("type_transaction_id", DIM_TYPES))
+    }
+    keys = "message_id", "id_transaction", "date_id", "customer_id", "account_id"
+    named = lookup_all(facts, names, spread_by=[FACTS.key])
+    return named.select(*keys, "name_symbol", "name_type_transacion", "amount", "price", "total", "transaction_date")
+
+
 def in_batches(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
     """A backlog of messages as consecutive ranges of ``message_id``, each of which is a checkpoint of a long load."""
     first, last = feed.agg(F.min("message_id"), F.max("message_id")).first()

@@ -124,6 +124,8 @@ def restate_ownership(store: Store, updates: DataFrame) -> DataFrame:
 
 def _repoint(draft: Draft, table: Table, account_column: str, new_owners: DataFrame) -> DataFrame:
     """Rewrite a table with the ``customer_id`` of each account's new owner."""
+    if new_owners.isEmpty():
+        return draft.read(table.name)
     changes = new_owners.toDF(account_column, "new_owner")
     rows = lookup(draft.read(table.name), changes, [account_column], "left", spread_by=[table.key])
     repointed = rows.withColumn("customer_id", F.coalesce("new_owner", "customer_id"))

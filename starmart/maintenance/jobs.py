@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from starmart.maintenance import append, customers
 from starmart.maintenance.refresh import refresh_warehouse
-from starmart.operators.joins import lookup, lookup_all
+from starmart.operators.joins import lookup
 from starmart.plans.customers import CUSTOMER_KEY, dim_customers, distinct_customers
 from starmart.plans.mart import RawMart
 from starmart.plans.transactions import is_loadable, type_transactions
 from starmart.plans.warehouse import ensure_warehouse, no_rows_if_aborted, table_summary
-from starmart.schemas import DIM_CUSTOMERS, DIM_SYMBOL, DIM_TYPES, FACTS
+from starmart.schemas import DIM_CUSTOMERS
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
@@ -42,17 +42,7 @@ def incremental_fact_append(
     ensure_warehouse(store, raw)
     for batch in append.in_batches(raw.read("trade_feed"), batches):
         append.append_messages(store, batch)
-
-    stored = store.snapshot()
-    facts = stored.read(append.MESSAGE_LOG).join(stored.read(FACTS.name), FACTS.key)
-    names = {
-        key: stored.read(table.name).withColumnRenamed(table.key, key)
-        for key, table in (("symbol_id", DIM_SYMBOL), ("type_transaction_id", DIM_TYPES))
-    }
-    return lookup_all(facts, names, spread_by=[FACTS.key]).select(
-        *["message_id", "id_transaction", "date_id", "customer_id", "account_id"],
-        *["name_symbol", "name_type_transacion", "amount", "price", "total", "transaction_date"],
-    )
+    return append.appended_facts(store.snapshot())
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -19,10 +19,12 @@ LARGEST_DOUBLE = 1.7e308
 
 
 def features(values: Sequence[Column | str]) -> Column:
+    """The values as the vector column that MLlib expects."""
     return array_to_vector(F.array(*values).cast("array<double>")).alias("features")
 
 
 def linear(weights: Sequence[float], values: Sequence[Column], intercept: float = 0.0) -> Column:
+    """A weighted sum of columns."""
     return sum((float(weight) * value for weight, value in zip(weights, values)), F.lit(float(intercept)))
 
 

@@ -28,7 +28,7 @@ def gold_propensity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def volume_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Forecast every symbol's monthly trades a year ahead, beside what really happened."""
-    return forecast.volume_forecast(open_mart(spark, data_dir).trades, **options)
+    return forecast.volume_forecast(open_mart(spark, data_dir).customer_trades, **options)
 
 
 def account_behaviour_anomalies(spark: SparkSession, data_dir: str, **options) -> DataFrame:

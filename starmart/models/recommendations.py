@@ -29,7 +29,7 @@ PRIOR_CUSTOMERS = 5
 
 def symbol_recommendations(mart: Mart, cutoff: date = date(2023, 1, 1), top: int = 5) -> DataFrame:
     """For everyone who bought before ``cutoff``, the ``top`` symbols new to them, learned from those buys alone."""
-    buys = mart.trades.where(buys_shares() & (F.to_date("transaction_date") < cutoff))
+    buys = mart.customer_trades.where(buys_shares() & (F.to_date("transaction_date") < cutoff))
     # A symbol is listed once more each time its buys double, so that favourites weigh more but not overwhelmingly.
     mentions = F.array_repeat("symbol", (F.log2("count") + 1).cast("int"))
     baskets = buys.groupBy("customer_id", "symbol").count().groupBy("customer_id")

@@ -99,6 +99,7 @@ def repeated_unique_values(tables: Sequence[tuple[Table, DataFrame]]) -> DataFra
 
 
 def declared_relations(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> Relations:
+    """The child and parent column of each foreign key."""
     return {
         key.name: (tables[key.child.name].select(key.column), tables[key.parent.name].select(key.parent.key))
         for key in foreign_keys

@@ -18,6 +18,7 @@ AUDIT_TABLE = "load_audit"
 
 
 def customer_outcomes(documents: DataFrame) -> DataFrame:
+    """How many customer documents lack an identity, repeat an earlier one, or are loaded."""
     key = F.col("key")
     per_key = documents.groupBy(customer_key().alias("key")).count()
     lines = _lines(
@@ -30,6 +31,7 @@ def customer_outcomes(documents: DataFrame) -> DataFrame:
 
 
 def account_outcomes(documents: DataFrame, loaded: DataFrame) -> DataFrame:
+    """How many account documents were ``loaded``; the others had no owner."""
     kept = F.col("kept")
     rows = documents.select(F.lit(False).alias("kept")).union(loaded.select(F.lit(True)))
     lines = _lines(DIM_ACCOUNTS, no_owner=F.count_if(~kept) - F.count_if(kept), loaded=F.count_if(kept))

@@ -52,6 +52,11 @@ class Mart(ABC):
     def trades(self) -> DataFrame:
         """One row per fact, with the ``TRADE_COLUMNS``."""
 
+    @property
+    def customer_trades(self) -> DataFrame:
+        """:attr:`trades` without ``account_id``, which costs a stored star its only large join."""
+        return self.trades.drop("account_id")
+
     def totals(self, *by: str, where: Column | None = None, symbol: str | None = None, **totals: Total) -> DataFrame:
         """Named ``totals`` of the trades by any of ``customer_id``, ``account_id``, ``year`` and ``month``.
 
@@ -151,13 +156,16 @@ class StoredMart(Mart):
 
     @cached_property
     def trades(self) -> DataFrame:
-        # Grouping shows Spark that a key is unique, so it drops the join if the joined column is not used.
-        dimensions = {
-            "account_key": self._business_ids.groupBy("account_key").agg(F.max("account_id").alias("account_id")),
-            "symbol_id": self._symbols.groupBy("symbol_id").agg(F.max("symbol").alias("symbol")),
-        }
-        joined = lookup_all(self._facts, dimensions, spread_by=[FACTS.key])
-        return joined.withColumns({"src_ord": F.col(FACTS.key), "txn_pos": F.lit(0)}).select(*TRADE_COLUMNS)
+        return self._joined(account_key=self._business_ids, symbol_id=self._symbols)
+
+    @cached_property
+    def customer_trades(self) -> DataFrame:
+        return self._joined(symbol_id=self._symbols)
+
+    def _joined(self, **dimensions: DataFrame) -> DataFrame:
+        located = self._facts.withColumns({"src_ord": F.col(FACTS.key), "txn_pos": F.lit(0)})
+        joined = lookup_all(located, dimensions, spread_by=["src_ord"])
+        return joined.select([name for name in TRADE_COLUMNS if name in joined.columns])
 
     def _totals(self, by: Sequence[str], where: Column, symbol: str | None, totals: Mapping[str, Total]) -> DataFrame:
         facts = self._facts.where(where)

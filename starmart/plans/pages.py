@@ -28,6 +28,7 @@ def classify_pages(typed: DataFrame, directory: AccountDirectory) -> DataFrame:
 
 
 def count_by_reason(pages: DataFrame) -> DataFrame:
+    """The ``count`` of transactions that each classified page adds to its ``reason``."""
     return pages.select("reason", F.bit_count("members").alias("count"))
 
 

@@ -71,6 +71,7 @@ def type_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def type_buckets(buckets: DataFrame) -> DataFrame:
+    """Every transaction of ``buckets``, flat and typed."""
     return type_transactions(flatten_for_parsing(buckets))
 
 
@@ -143,6 +144,7 @@ def label_dimension(
 
 
 def highest_key(rows: DataFrame, table: Table) -> int:
+    """The largest primary key in use, or 0 for an empty table."""
     return rows.agg(F.max(table.key)).first()[0] or 0
 
 

@@ -203,6 +203,14 @@ def wide_facts(snapshot: Snapshot) -> DataFrame:
         "transaction_date",
         F.year("transaction_date").alias("year"),
         F.month("transaction_date").alias("month"),
-        *["transaction_code", "name_symbol", "amount", "price", "total"],
-        *["id_account", "limit_budget", "customer_natural_key", "tier", "birthdate"],
+        "transaction_code",
+        "name_symbol",
+        "amount",
+        "price",
+        "total",
+        "id_account",
+        "limit_budget",
+        "customer_natural_key",
+        "tier",
+        "birthdate",
     )

@@ -23,10 +23,12 @@ def raw_multi_account(customers: DataFrame) -> DataFrame:
 
 
 def duplicate_usernames(customers: DataFrame) -> DataFrame:
+    """The non-empty usernames on more than one document, which is why they cannot be the customer key."""
     return _repeated(customers.where(F.col("username") != ""), "username")
 
 
 def distinct_accounts(accounts: DataFrame) -> DataFrame:
+    """The number of distinct account ids."""
     return accounts.agg(F.count_distinct("account_id").alias("account_count"))
 
 
@@ -70,6 +72,7 @@ def symbol_buy_sell_average(buckets: DataFrame) -> DataFrame:
 
 
 def all_checks(raw: RawData) -> dict[str, DataFrame]:
+    """The findings of the nine checks by name."""
     return {
         "raw_tier_benefits": raw_tier_benefits(raw.customers),
         "raw_multi_account": raw_multi_account(raw.customers),

@@ -88,7 +88,9 @@ def live_positions(feed: DataFrame, mart: Mart, store: Store, partitions: int =
         changes = join_opening(owned, keys=keys, how="left", spread_by=keys).select(
             *keys,
             opening.alias("opening_position"),
-            *["feed_trades", "last_trade", "feed_amount"],
+            "feed_trades",
+            "last_trade",
+            "feed_amount",
             (opening + F.col("feed_amount")).alias("current_position"),
         )
         # The number in use is stored, because changing it would send a holding to a second partition.

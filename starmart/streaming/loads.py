@@ -46,7 +46,12 @@ def live_facts(buckets: DataFrame, parties: RawData, store: Store) -> LiveTable:
             date_key(F.col("transaction_date")).alias("date_id"),
             "customer_id",
             F.col("account_key").alias("account_id"),
-            *["symbol", "amount", "price", "total", "transaction_code", "transaction_date"],
+            "symbol",
+            "amount",
+            "price",
+            "total",
+            "transaction_code",
+            "transaction_date",
         )
         try:
             draft.append(LIVE_FACTS, facts)

@@ -83,6 +83,7 @@ def upsert(draft: Draft, table: str, changes: DataFrame, partition: Column, keys
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
+    """The partitions that ``rows`` fall in. There are few, since they are weeks or a fixed number of buckets."""
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 

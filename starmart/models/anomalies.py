@@ -20,10 +20,10 @@ ORDINARY_SQUARED_DISTANCE = 22.46
 def account_behaviour_anomalies(mart: Mart, min_trades: int = 10) -> DataFrame:
     """The accounts with at least ``min_trades`` trades, ranked by how far they are from normal behaviour.
 
-    Normal is a multivariate Gaussian of the ``TRAITS``, given how much an account trades, so that being busy is not
-    suspicious in itself. It is fitted twice, the second time without the outliers of the first, which would
-    otherwise hide each other. ``anomaly_score`` is the Mahalanobis distance, ``main_reason`` the trait that strays
-    most, and ``investigate`` marks distances that a normal account reaches once in a thousand.
+    Normal is a multivariate Gaussian of the ``TRAITS``, allowing for the length of an account's history. It is fitted
+    twice, the second time without the outliers of the first, which would otherwise hide each other.
+    ``anomaly_score`` is the Mahalanobis distance, ``main_reason`` the trait that strays most, and ``investigate``
+    marks the distances that the fitted Gaussian exceeds once in a thousand.
     """
     accounts = materialize(account_traits(mart.trades).where(F.col("fact_count") >= min_trades), "account-traits")
     distance, _ = _fit_normal(accounts)
@@ -75,7 +75,8 @@ def account_traits(trades: DataFrame) -> DataFrame:
 
 def _fit_normal(accounts: DataFrame) -> tuple[Column, Column]:
     """Expressions for an account's squared distance from these ``accounts``, and for its most unusual trait."""
-    values = [F.log("fact_count"), *map(F.col, TRAITS)]
+    # A short history biases every trait, and that bias fades like this as the history grows.
+    values = [1 / F.sqrt("fact_count"), *map(F.col, TRAITS)]
     means, covariance = mean_and_covariance(accounts, values)
 
     # Conditioning on the first value leaves each trait's deviation from what that much trading would predict.

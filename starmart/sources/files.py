@@ -1,9 +1,12 @@
 """The few file operations that go through Hadoop directly, on whatever file system a path names."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``: local, HDFS or an object store.
@@ -12,15 +15,26 @@ class FileSystem:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_paths: list[str] = []
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
+    def max_splits(self, path: str) -> int:
+        """How many tasks can share the reading of a file. A Parquet row group is never split."""
+        if path.endswith((".json", ".gz")):
+            return 1
+        status = self._fs.getFileStatus(self._path(path))
+        by_size = 1 + status.getLen() // SMALLEST_SPLIT_BYTES
+        if by_size == 1 or not path.endswith(".parquet"):
+            return by_size
+        parquet = self._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(status, self._fs.getConf()))
+        with closing(reader):
+            return min(by_size, reader.getRowGroups().size())
 
     def url(self, path: str) -> str:
         """``path`` in full, as Spark's ``_metadata.file_path`` spells it."""
@@ -33,20 +47,14 @@ class FileSystem:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear with all of its content at once; never replaces an existing file."""
         unfinished = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
-        stream = self._fs.create(unfinished, False)
-        try:
+        with closing(self._fs.create(unfinished, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists(path) or not self._fs.rename(unfinished, self._path(path)):
             self._fs.delete(unfinished, False)
             raise FileExistsError(path)

@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starmart.schemas import RAW_TABLES
 from starmart.sources.files import FileSystem
 
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 class Collections(NamedTuple):
     """The three inputs of a load, in the shapes of the raw tables.
@@ -76,6 +74,5 @@ def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
     files = rows.inputFiles()
     if not 0 < len(files) <= cores // 2:
         return rows
-    splittable = [unquote(path) for path in files if not path.endswith((".json", ".gz"))]
-    splits = len(files) + sum(FileSystem(spark, path).size(path) // SMALLEST_SPLIT_BYTES for path in splittable)
+    splits = sum(FileSystem(spark, path).max_splits(path) for path in map(unquote, files))
     return rows.repartition(cores, *by) if splits <= cores // 2 else rows

@@ -1,6 +1,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from starmart.session import run_together
 from starmart.sources import scratch
 from starmart.sources.files import FileSystem
 from starmart.sources.store import Store
+from starmart.sources.tables import use_all_cores
 from tests.compare import rows_of
 
 
@@ -79,6 +82,15 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     assert kept.count() == 3
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_dealt_out"), [(10_000, True), (20, False)])
+def test_a_file_is_dealt_out_only_if_it_cannot_be_split(spark, tmp_path, monkeypatch, rows_per_group, is_dealt_out):
+    monkeypatch.setattr("starmart.sources.files.SMALLEST_SPLIT_BYTES", 100)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    pq.write_table(pa.table({"id": range(10_000)}), tmp_path / "ids.parquet", row_group_size=rows_per_group)
+    rows = spark.read.parquet(str(tmp_path / "ids.parquet"))
+    assert (use_all_cores(rows, "id") is not rows) == is_dealt_out
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,23 +24,33 @@ def monthly_activity(mart: Mart) -> DataFrame:
 
 
 def trading_rollup(trades: DataFrame) -> DataFrame:
-    """Volume and value by symbol, code and year, with subtotals. ``depth`` says how many of the three a row uses."""
+    """Volume and value by symbol, code and year, with subtotals. ``depth`` says how many of the three a row uses.
+
+    A distinct count inside a rollup would shuffle every row once per level. Instead each customer is counted at
+    their first row within a subtotal, which makes the exact number of customers a plain sum.
+    """
     levels = ["symbol", "transaction_code", "year"]
-    # A rollup copies its input once per level, so the trades are first reduced to the finest level.
-    per_customer = (
-        trades.withColumn("year", F.year("transaction_date"))
-        .groupBy(*levels, "customer_id")
-        .agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"), F.sum("total").alias("total"))
-    )
+    sums = [F.sum(name).alias(name) for name in ("facts", "amount", "total")]
+    dated = trades.withColumns({"year": F.year("transaction_date"), "facts": F.lit(1)})
+    per_customer = dated.groupBy(*levels, "customer_id").agg(*sums)
+
+    previous = F.lag(F.struct(*levels)).over(Window.partitionBy("customer_id").orderBy(*levels))
+    is_first = [F.col("previous").isNull()]
+    for level in levels:
+        is_first.append(is_first[-1] | ~F.col(f"previous.{level}").eqNullSafe(F.col(level)))
+    firsts = {f"first_at_depth_{depth}": F.count_if(condition) for depth, condition in enumerate(is_first)}
+    finest = per_customer.withColumn("previous", previous).groupBy(*levels)
+    cells = finest.agg(*sums, *[count.alias(name) for name, count in firsts.items()])
+
+    depth = len(levels) - F.bit_count(F.grouping_id())
     totals = {
         "fact_count": F.sum("facts"),
-        "customer_count": F.count_distinct("customer_id"),
+        "customer_count": F.array(*map(F.sum, firsts))[depth],
         "amount_sum": F.sum("amount"),
         "mean_amount": F.sum("amount") / F.sum("facts"),
         "total_sum": F.sum("total"),
     }
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    rolled_up = per_customer.rollup(*levels).agg(depth, *[total.alias(name) for name, total in totals.items()])
+    rolled_up = cells.rollup(*levels).agg(depth.alias("depth"), *[total.alias(name) for name, total in totals.items()])
     return rolled_up.select("depth", *levels, *totals)
 
 

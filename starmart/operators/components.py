@@ -1,9 +1,9 @@
 """Connected components of a graph that is too large for one machine.
 
-Every node picks the node with the lowest hash in its neighbourhood and follows that node's own pick. The graph is
-collapsed onto these leaders, and the same happens again with new hashes. The graph shrinks by a constant factor
-each time, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+Every node takes as its leader the node with the lowest hash within two edges. The graph is collapsed onto these
+leaders, and the same happens again with new hashes. A hub of any size vanishes in one step and a chain shrinks to a
+third, so the number of steps is logarithmic (after Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020).
 """
 
 from itertools import count
@@ -22,8 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[tuple[DataFrame, int]] = []
     for step in count():
         # A graph has at most two nodes per edge, which bounds the table of their leaders.
-        picks = _picks(edges, step)
-        leaders = materialize(_follow(picks, picks, 2 * size), "leaders")
+        leaders = materialize(_leaders(edges, step, 2 * size), "leaders")
         steps.append((leaders, 2 * size))
         edges = materialize(_collapse(edges, leaders, 2 * size), "edges")
         size = measure_bytes(edges)
@@ -43,11 +42,12 @@ def _follow(leaders: DataFrame, onward: DataFrame, onward_size: int) -> DataFram
     return followed.select("node", F.coalesce("next", "leader").alias("leader"))
 
 
-def _picks(edges: DataFrame, step: int) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    lower = F.when(F.xxhash64(F.lit(step), a) < F.xxhash64(F.lit(step), b), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader"))
+def _leaders(edges: DataFrame, step: int, leaders_size: int) -> DataFrame:
+    lowest = F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader")
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    within_one = arcs.select("neighbour", F.explode(F.array("node", "neighbour")).alias("leader"))
+    offers = within_one.groupBy("neighbour").agg(lowest)
+    return lookup(arcs, offers, ["neighbour"], spread_by=["node"], table_bytes=leaders_size).groupBy("node").agg(lowest)
 
 
 def _collapse(edges: DataFrame, leaders: DataFrame, leaders_size: int) -> DataFrame:

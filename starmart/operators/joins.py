@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -81,29 +81,41 @@ def broadcast_if_small(table: DataFrame, max_bytes: int) -> DataFrame:
     return F.broadcast(table) if max_bytes <= settings.broadcast_bytes(table.sparkSession) else table
 
 
-def _shuffle_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], key_weights: DataFrame
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str], used: DataFrame
 ) -> DataFrame:
-    spark = rows.sparkSession
-    # Going by hash lets the null key be hot like any other. Equal keys only hash alike if they have the same type.
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys])
-    same_key = key_hash == F.col("_key_hash")
-    used = materialize(key_weights.groupBy(key_hash.alias("_key_hash")).agg(F.sum("weight").alias("weight")), "keys")
-    key_count, total, heaviest = used.agg(F.count("*"), F.sum("weight"), F.max("weight")).first()
-
-    if key_count * row_bytes(1) <= settings.broadcast_bytes(spark):
-        table = table.join(F.broadcast(used.select("_key_hash")), same_key, "semi")
-
+    """The shuffling form of :func:`lookup`. ``used`` is a stored table with the ``weight`` in rows of each key."""
+    keys = list(keys)
+    total, heaviest = used.agg(F.sum("weight"), F.max("weight")).first()
     # A key is hot if it would fill over a quarter of an average task. So there are fewer than four per task.
-    salt_weight = max(1, (total or 0) / (4 * settings.shuffle_width(spark)))
+    salt_weight = max(1, (total or 0) / (4 * settings.shuffle_width(rows.sparkSession)))
     if (heaviest or 0) <= salt_weight:
         return rows.join(table, keys, how)
-    hot = used.select("_key_hash", F.ceil(F.col("weight") / salt_weight).alias("_salts")).where("_salts > 1")
+    key_hash = _key_hash(rows, keys)
+    salts = F.ceil(F.col("weight") / salt_weight)
+    hot = used.where(salts > 1).select(key_hash.alias("_key_hash"), salts.alias("_salts"))
+    hot = hot.groupBy("_key_hash").agg(F.max("_salts").alias("_salts"))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        matched = side.join(F.broadcast(hot), same_key, "left")
+        matched = side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
         return matched.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
     salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
     repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _shuffle_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], key_weights: DataFrame
+) -> DataFrame:
+    used = materialize(key_weights.groupBy(*keys).agg(F.sum("weight").alias("weight")), "keys")
+    if used.count() * row_bytes(1) <= settings.broadcast_bytes(rows.sparkSession):
+        key_hash = _key_hash(rows, keys)
+        wanted = used.select(key_hash.alias("_key_hash"))
+        table = table.join(F.broadcast(wanted), key_hash == F.col("_key_hash"), "semi")
+    return salted_join(rows, table, keys, how, spread_by=spread_by, used=used)
+
+
+def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
+    """Going by hash lets the null key be hot like any other. Equal keys only hash alike if they have the same type."""
+    return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys])

@@ -36,6 +36,10 @@ class FileSystem:
         with closing(reader):
             return min(by_size, reader.getRowGroups().size())
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def url(self, path: str) -> str:
         """``path`` in full, as Spark's ``_metadata.file_path`` spells it."""
         return self._fs.makeQualified(self._path(path)).toUri().toString().replace(":///", ":/")
@@ -51,10 +55,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Make a new file appear with all of its content at once; never replaces an existing file."""
         unfinished = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
         with closing(self._fs.create(unfinished, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists(path) or not self._fs.rename(unfinished, self._path(path)):
             self._fs.delete(unfinished, False)
             raise FileExistsError(path)

@@ -36,13 +36,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into scratch space, and return the written table."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     # Building dictionaries for ids, times and measures takes a fifth of the write, and they are seldom of use.
     for_text = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    rows.write.option("parquet.enable.dictionary", False).options(**for_text).parquet(folder)
+    rows.write.option("parquet.enable.dictionary", False).options(**for_text).parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -158,11 +158,10 @@ def number_rows(
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
-    """The aggregates as plain window functions, for groups that are known to fit a task."""
-    if not keys:
-        # These rows do all go to one task, but they have been counted and are few. Spark warns of a window without
-        # keys whatever its size, so they get a constant key.
-        return _windowed(rows.withColumn("_all", F.explode(F.lit([0]))), ["_all"], order, aggregates).drop("_all")
+    """The aggregates as plain window functions, for groups that are known to fit a task.
+
+    Without keys all rows go to one task. That happens only to rows that have been counted and are few.
+    """
 
     def over_span(running: Running) -> Column:
         # Spark re-evaluates a frame with a moving start for every row, so later rows are reached by sorting back.

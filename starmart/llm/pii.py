@@ -1,12 +1,12 @@
 """Finding and masking personal data by weak supervision, with built-in Spark functions only.
 
 Patterns propose spans, and regex, gazetteer and context labelers vote on each. One pass counts the vote patterns of the
-whole corpus. From these counts expectation-maximisation estimates how reliable each labeler is, and the probabilities that
-it gives the spans train a logistic span classifier. That classifier is a column expression, so finding and masking happen
-row by row, without a shuffle and without Python on the executors.
+whole corpus. From these counts expectation-maximisation estimates how reliable each labeler is, and the probabilities
+that it gives the spans train a logistic span classifier. That classifier is a column expression, so finding and masking
+happen row by row, without a shuffle and without Python on the executors.
 
-Valid email addresses, IPv4 addresses, card numbers and international phone numbers always count; the classifier only adds
-to them. Positions are code points from 0, and ends are exclusive.
+Valid email addresses, IPv4 addresses, card numbers and international phone numbers always count; the classifier only
+adds to them. Positions are code points from 0, and ends are exclusive.
 """
 
 from dataclasses import dataclass
@@ -38,34 +38,17 @@ class SpanClassifier:
     weights: tuple[float, ...]
     threshold: float = 0.6
 
-    def spans(self, text: Column) -> Column:
-        """The personal spans of a text, by kind and start: ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
-
-        Spans of one kind never overlap. An added span needs a vote in its favour, and is left out if it starts inside
-        another span. A null text has no spans.
-        """
-        kind_weights, other_weights = (F.lit(list(part)) for part in (self.weights[: len(KINDS)], self.weights[len(KINDS) :]))
+    def accept(self, voted: Column) -> Column:
+        """The personal ones among :func:`voted_spans`, by start; of those that start together, the surest is first."""
+        kind_weights, weights = F.lit(list(self.weights[: len(KINDS)])), F.lit(list(self.weights[len(KINDS) :]))
 
         def scored(span: Column) -> Column:
-            terms = F.zip_with(F.concat(span["votes"], span["traits"]), other_weights, lambda value, weight: value * weight)
+            terms = F.zip_with(F.concat(span["votes"], span["traits"]), weights, lambda value, weight: value * weight)
             log_odds = F.aggregate(terms, kind_weights[span["kind"]], lambda total, term: total + term)
-            chance = F.when(span["certain"], 1.0).when(F.array_max(span["votes"]) > 0, 1 / (1 + F.exp(-log_odds)))
-            # In this order of fields, a sort puts the surest of the spans that start together first.
-            return _struct(start=span["start"], added=~span["certain"], doubt=1 - chance, end=span["end"], kind=span["kind"])
-
-        def outermost(spans: Column) -> Column:
-            reached = running_before(spans["end"], lambda a, b: F.greatest(a, b))
-            kept = F.zip_with(spans, reached, lambda span, end: F.when(~span["added"] | (span["start"] >= end), span))
-            return F.filter(kept, F.isnotnull)
-
-        def reported(span: Column) -> Column:
-            fields = {name: span[name] for name in ("kind", "start", "end")}
-            return _struct(**fields, certain=~span["added"], probability=1 - span["doubt"])
+            doubt = F.when(span["certain"], 0.0).when(F.array_max(span["votes"]) > 0, 1 / (1 + F.exp(log_odds)))
+            return _struct(start=span["start"], added=~span["certain"], doubt=doubt, end=span["end"], kind=span["kind"])
 
-        accepted = F.filter(F.transform(voted_spans(text), scored), lambda span: span["doubt"] <= 1 - self.threshold)
-        in_order = F.sort_array(F.transform(bind(F.sort_array(accepted), outermost), reported))
-        names = F.lit([kind.name for kind in KINDS])
-        return F.transform(in_order, lambda span: span.withField("kind", names[span["kind"]]))
+        return F.sort_array(F.filter(F.transform(voted, scored), lambda span: span["doubt"] <= 1 - self.threshold))
 
 
 def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
@@ -92,22 +75,52 @@ def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
 
 
 def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
-    """For each row: ``doc_id`` and the ``spans`` of :meth:`SpanClassifier.spans`."""
-    return documents.select("doc_id", classifier.spans(F.col("text")).alias("spans"))
+    """For each row: ``doc_id`` and ``spans``, each with ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
+
+    Spans are in the order of ``KINDS`` and then by start, and those of one kind never overlap. An added span needs a
+    vote in its favour, and is left out if it starts inside another span. A null text has no spans.
+    """
+    return _with_spans(documents.select("doc_id", "text"), classifier).drop("text")
 
 
-def mask_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
+def mask_personal_data(documents: DataFrame, classifier: SpanClassifier, length_column: str | None = None) -> DataFrame:
     """The same rows, with each span of ``text`` replaced by its kind, as in ``<EMAIL>``.
 
-    Overlapping spans are replaced together, by the kind of the first. A text without spans, or null, is unchanged.
+    Overlapping spans are replaced together, by the kind of the first. If a ``length_column`` is named, it gets the new
+    length of each masked text. A row whose text is null or has no spans is unchanged.
     """
-    text = F.col("text")
-    masked = bind(classifier.spans(text), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)))
-    return documents.withColumn("text", F.coalesce(masked, text))
+    text, spans = F.col("text"), F.col("spans")
+    rows = _with_spans(documents.select("text", F.struct("*").alias("row")), classifier)
+    rows = rows.withColumn("masked", F.when(F.size(spans) > 0, _masked(text, spans)))
+    changes = {"text": F.col("masked"), length_column: F.length("masked")}
+    originals = {name: F.col("row")[name] for name in documents.columns}
+    updated = {name: F.coalesce(changes[name], value) for name, value in originals.items() if name in changes}
+    return rows.select([value.alias(name) for name, value in (originals | updated).items()])
+
+
+def _with_spans(rows: DataFrame, classifier: SpanClassifier) -> DataFrame:
+    names = F.lit([kind.name for kind in KINDS])
+
+    def outermost(spans: Column) -> Column:
+        reached = running_before(spans["end"], lambda a, b: F.greatest(a, b))
+        kept = F.zip_with(spans, reached, lambda span, end: F.when(~span["added"] | (span["start"] >= end), span))
+        return F.filter(kept, F.isnotnull)
+
+    def reported(span: Column) -> Column:
+        fields = {name: span[name] for name in ("kind", "start", "end")}
+        return _struct(**fields, certain=~span["added"], probability=1 - span["doubt"])
+
+    # Spark resolves nested lambdas one level at a time and gives up on a deep nest, so each step is its own projection.
+    return (
+        rows.withColumn("spans", voted_spans(F.col("text")))
+        .withColumn("spans", classifier.accept(F.col("spans")))
+        .withColumn("spans", F.sort_array(F.transform(bind(F.col("spans"), outermost), reported)))
+        .withColumn("spans", F.transform("spans", lambda span: span.withField("kind", names[span["kind"]])))
+    )
 
 
 def voted_spans(text: Column) -> Column:
-    """Every proposed span: ``kind`` as a place in ``KINDS``, ``start``, ``end``, ``certain``, ``votes`` and ``traits``."""
+    """All proposals: ``kind`` (a place in ``KINDS``), ``start``, ``end``, ``certain``, ``votes`` and ``traits``."""
     is_certain = F.lit([kind.certain for kind in KINDS])
 
     def checked(span: Column) -> Column:
@@ -122,7 +135,9 @@ def voted_spans(text: Column) -> Column:
         )
 
     spans = F.transform(F.flatten(F.transform(_matches(text), _located)), checked)
-    return F.transform(F.filter(spans, lambda span: ~(is_certain[span["kind"]] & span["passes"].eqNullSafe(False))), voted)
+    return F.transform(
+        F.filter(spans, lambda span: ~(is_certain[span["kind"]] & span["passes"].eqNullSafe(False))), voted
+    )
 
 
 def _matches(text: Column) -> Column:
@@ -132,7 +147,9 @@ def _matches(text: Column) -> Column:
         pattern = KINDS[place].pattern
         return bind(
             F.regexp_extract_all(text, F.lit(pattern), 0),
-            lambda values: F.when(F.size(values) > 0, _struct(kind=F.lit(place), values=values, gaps=F.split(text, pattern))),
+            lambda values: F.when(
+                F.size(values) > 0, _struct(kind=F.lit(place), values=values, gaps=F.split(text, pattern))
+            ),
         )
 
     def hint_of(place: int) -> str:
@@ -149,8 +166,12 @@ def _located(match: Column) -> Column:
 
     def span(value: Column, place: Column, passed: Column) -> Column:
         start = passed + F.length(gaps[place])
-        before, after = F.substring(gaps[place], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS), F.substring(gaps[place + 1], 1, 2)
-        return _struct(kind=match["kind"], start=start, end=start + F.length(value), value=value, before=before, after=after)
+        before, after = F.substring(
+            gaps[place], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS
+        ), F.substring(gaps[place + 1], 1, 2)
+        return _struct(
+            kind=match["kind"], start=start, end=start + F.length(value), value=value, before=before, after=after
+        )
 
     steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
     return bind(
@@ -178,7 +199,9 @@ def _masked(text: Column, spans: Column) -> Column:
         excerpt = F.substring(text, origin + 1, F.element_at(block, -1)["start"] - origin)
         return bind(excerpt, lambda excerpt: F.array_join(F.transform(block, lambda edit: edited(excerpt, edit)), ""))
 
-    by_start = F.sort_array(F.transform(spans, lambda span: _struct(start=span["start"], end=span["end"], kind=span["kind"])))
+    by_start = F.sort_array(
+        F.transform(spans, lambda span: _struct(start=span["start"], end=span["end"], kind=span["kind"]))
+    )
     blocks = bind(bind(by_start, with_resumption), in_blocks)
     return F.concat(F.array_join(F.transform(blocks, applied), ""), F.substr(text, F.array_max(spans["end"]) + 1))
 

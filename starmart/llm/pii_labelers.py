@@ -1,7 +1,7 @@
 """The kinds of personal data, the patterns that propose spans of each, and the labelers that vote on those spans.
 
-Patterns run on whole texts. They use possessive repeats and start only where a run starts, so that they take linear time
-and constant stack even on a megabyte of digits.
+Patterns run on whole texts. They use possessive repeats and start only where a run starts, so that they take linear
+time and constant stack even on a megabyte of digits.
 """
 
 from collections.abc import Callable
@@ -17,8 +17,8 @@ GIVEN_NAMES = """
     Alice Andreas Anna Antonio Barbara Camille Carlos Carmen Catherine Charles Claire Daniel David Elena Elizabeth Emily
     Emma Francisco Hans Isabel Jacques James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen
     Klaus Laura Linda Louis Lucía Lukas Manuel Margaret Maria María Marie Mary Matthew Michael Miguel Monika Nathalie
-    Nicolas Olivia Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sofía Sophie Stefan Susan Thomas
-    Ursula William Wolfgang
+    Nicolas Olivia Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sofía Sophie Stefan Susan
+    Thomas Ursula William Wolfgang
 """.split()
 SURNAMES = """
     Anderson Becker Bernard Brown Clark Davis Doe Dubois Dupont Durand Fernández Fischer García Garcia Gómez González
@@ -26,20 +26,24 @@ SURNAMES = """
     Müller Pérez Petit Rodríguez Sánchez Schmidt Schneider Schulz Smith Taylor Thompson Wagner Weber Williams Wilson
 """.split()
 INSTITUTION_WORDS = """
-    Airport Avenue Award Bank Center Centre City College Company Corporation County Foundation Hospital Hotel Inc Institute
-    Island Library Ltd Museum Park Press Prize River Road School Station Street University
+    Airport Avenue Award Bank Center Centre City College Company Corporation County Foundation Hospital Hotel Inc
+    Institute Island Library Ltd Museum Park Press Prize River Road School Station Street University
 """.split()
 ROLE_MAILBOXES = "abuse admin info noreply no-reply postmaster sales support webmaster".split()
 STREET_WORDS = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Street Way".split()
 
 # Words that announce a number which describes a thing and not a person.
-IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn order part release serial sha sku tracking version".split()
+IMPERSONAL_CUES = """
+    build checksum commit digest hash invoice isbn order part release serial sha sku tracking version
+""".split()
 
 CONTEXT_CHARACTERS = 40
 
 _LOCAL_PART = "A-Za-z0-9._%+-"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _AT, _DOT = r" ?[\[({]at[\])}] ?", r"(?: ?[\[({]dot[\])}] ?|\.)"
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
+_TITLE = "(?:Dear|Dr|Frau|Herr|Mme|Mrs?|Ms|Sra?)"
 _MAIL_ENDING = r"(?i)\b(?:com|org|net|edu|gov|io|de|es|fr|uk)$"
 _MAIL_CUES = ("contact", "correo", "courriel", "e-mail", "email", "mail", "reach", "write")
 _PHONE_CUES = ("call", "cell", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "telephone", "téléphone")
@@ -197,15 +201,15 @@ KINDS = (
     Kind(
         "address",
         hint="[0-9]",
-        pattern=r"(?<![0-9.,-])[0-9]{1,5}+(?: \p{Lu}\p{Ll}++){2,4}+",
+        pattern=rf"(?<![0-9.,-])[0-9]{{1,5}}+(?: {_CAPITALISED}){{2,4}}+",
         listed=rf" {one_of(STREET_WORDS)}\b",
         cues=("address", "deliver to", "lives at", "moved to", "resides at", "ship to"),
     ),
     Kind(
         "name",
         hint="",
-        pattern=r"(?=\p{Lu})(?<!\p{L})(?!(?:Dear|Dr|Frau|Herr|Mme|Mrs?|Ms|Sra?) )(\p{Lu}\p{Ll}++) (?!\1)\p{Lu}\p{Ll}++(?! \p{Lu}\p{Ll})",
-        listed=rf"^{one_of(GIVEN_NAMES)} | {one_of(SURNAMES)}$",
+        pattern=rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_TITLE} )({_CAPITALISED}) (?!\1){_CAPITALISED}(?! {_CAPITALISED})",
+        listed=rf"^{one_of(GIVEN_NAMES)} (?!{one_of(INSTITUTION_WORDS)}$)| {one_of(SURNAMES)}$",
         cues=("dear", "dr", "frau", "herr", "mme", "monsieur", "mr", "mrs", "ms", "name", "patient", "señor", "signed"),
     ),
 )
@@ -234,7 +238,9 @@ def _passes_check(span: Column) -> Column:
 
 
 def _stands_alone(span: Column) -> Column:
-    return F.when(span["before"].rlike(r"[\p{L}0-9]\z|[0-9][.-]\z") | span["after"].rlike(r"^(?:\p{L}|[.-]?[0-9])"), False)
+    return F.when(
+        span["before"].rlike(r"[\p{L}0-9]\z|[0-9][.-]\z") | span["after"].rlike(r"^(?:\p{L}|[.-]?[0-9])"), False
+    )
 
 
 def _is_listed(span: Column) -> Column:
@@ -243,7 +249,9 @@ def _is_listed(span: Column) -> Column:
 
 def _is_no_institution(span: Column) -> Column:
     patterns = {"name": rf"\b{one_of(INSTITUTION_WORDS)}\b", "mailbox": rf"(?i)^{one_of(ROLE_MAILBOXES)}\b"}
-    return F.when(by_kind(span, lambda kind: patterns.get(kind.name) and span["value"].rlike(patterns[kind.name])), False)
+    return F.when(
+        by_kind(span, lambda kind: patterns.get(kind.name) and span["value"].rlike(patterns[kind.name])), False
+    )
 
 
 def _follows_cue(span: Column) -> Column:
@@ -254,8 +262,8 @@ def _follows_no_impersonal_cue(span: Column) -> Column:
     return F.when(_follows(span, IMPERSONAL_CUES), False)
 
 
-# A labeler sees a span's ``kind``, ``value``, whether it ``passes`` its check, and the text ``before`` and ``after`` it.
-# It votes true for personal data, votes false, or abstains with null.
+# A labeler sees a span's ``kind``, ``value``, whether it ``passes`` its check, and the text ``before`` and ``after``
+# it. It votes true for personal data, votes false, or abstains with null.
 LABELERS: dict[str, Callable[[Column], Column]] = {
     "regex_layout": _has_layout,
     "regex_check": _passes_check,

@@ -32,13 +32,8 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. If there is a column ``n_chars``, it follows the change in length."""
-    classifier = pii.fit_span_classifier(documents)
-    masked = pii.mask_personal_data(documents.select("text", F.struct("*").alias("row")), classifier)
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in documents.columns:
-        row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars")))
-    return masked.select(row.alias("row")).select("row.*")
+    """Replace personal data by placeholders. The column ``n_chars`` follows the change in length."""
+    return pii.mask_personal_data(documents, pii.fit_span_classifier(documents), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

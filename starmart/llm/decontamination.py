@@ -85,7 +85,9 @@ class PositionalIndex:
             _covered_words(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        rows = self.segments.select("segment", F.posexplode(F.arrays_zip("doc_ids", "word_counts")).alias("place", "row"))
+        rows = self.segments.select(
+            "segment", F.posexplode(F.arrays_zip("doc_ids", "word_counts")).alias("place", "row")
+        )
         return rows.join(hits, ["segment", "place"], "left").select(
             F.col("row.doc_ids").alias("doc_id"),
             F.col("row.word_counts").alias("n_words"),

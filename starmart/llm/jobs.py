@@ -1,8 +1,8 @@
 """Each operator applied to a folder of Parquet tables, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``benchmark``, ``labels``, ``embeddings`` and ``pages``, each as ``<name>.parquet``; a job
-needs only those that it reads. The jobs report counts and digests that are cheap to store and to compare between runs.
-For the cleaned texts, spans and token ids themselves, call the operators or the functions of ``stages``.
+The folder holds ``documents``, ``benchmark``, ``labels``, ``embeddings`` and ``pages``, each as ``<name>.parquet``; a
+job needs only those that it reads. The jobs report counts and digests that are cheap to store and to compare between
+runs. For the cleaned texts, spans and token ids themselves, call the operators or the functions of ``stages``.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from starmart.llm.corpus import read_table
 from starmart.llm.pii_labelers import KINDS
 from starmart.llm.token_files import read_token_files, write_token_files
 from starmart.llm.tokens import id_count, share_tokenizer
+from starmart.llm.workers import or_empty
 from starmart.sources.scratch import new_folder
 
 URL_RULES = (
@@ -96,12 +97,16 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3,
 def repeated_passages(spark: SparkSession, data_dir: str, window_words: int = 20) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the other words, singly spaced."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"), window_words)
-    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept = F.trim(F.regexp_replace(or_empty("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def token_file_listing(
-    spark: SparkSession, data_dir: str, location: str | None = None, tokenizer: str = "word_bpe_49k.json", end_id: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    tokenizer: str = "word_bpe_49k.json",
+    end_id: int = 2,
 ) -> DataFrame:
     """Write all documents as binary token files, and list what reading them back gives for each document."""
     location = location or new_folder(spark, "tokens")
@@ -110,7 +115,9 @@ def token_file_listing(
     return stored.select("doc_id", "start", id_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", end_id: int = 0) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", end_id: int = 0
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.pack_examples(read_table(spark, data_dir, "documents"), share_tokenizer(spark, tokenizer), end_id)
     checksum = F.crc32("ids").alias("ids_crc32")

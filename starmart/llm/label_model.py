@@ -1,7 +1,7 @@
 """Learning from labelers that disagree, without any true labels.
 
-Everything here works on counts of vote patterns, of which there are few however large the corpus. A vote is 1 or -1, or 0
-if the labeler abstains.
+Everything here works on counts of vote patterns, of which there are few however large the corpus. A vote is 1 or -1, or
+0 if the labeler abstains.
 """
 
 from dataclasses import dataclass
@@ -59,7 +59,12 @@ def estimate_reliabilities(
 
 
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray, penalty: float, max_steps: int = 100
+    features: np.ndarray,
+    targets: np.ndarray,
+    counts: np.ndarray,
+    start: np.ndarray,
+    penalty: float,
+    max_steps: int = 100,
 ) -> np.ndarray:
     """Logistic regression on targets between 0 and 1, drawn towards the weights ``start``, by damped Newton steps."""
     weights = start

@@ -1,14 +1,14 @@
 """Nearest neighbours by cosine, with multiprobe p-stable hashing.
 
-On vectors scaled to length 1, the largest cosine is the smallest Euclidean distance. A hash function projects a vector on
-a Gaussian direction and cuts that line into slots; a table's bucket is the slots of several such functions (Datar et al.,
-2004). A query also visits the buckets next to its own, those first whose borders it is closest to, since a neighbour is
-likeliest to have fallen there (Lv et al., "Multi-probe LSH", 2007). The candidates of all tables are merged, and ranked
-by their exact cosine.
-
-The slot width and the number of probes are fitted to a recall target. The index is sharded by id and the queries are cut
-into blocks, and a task searches one shard for one block. So a crowded bucket is shared among all shards, and no list of
-candidates ever leaves a task.
+On vectors scaled to length 1, the largest cosine is the smallest Euclidean distance. A hash function projects a vector
+on a Gaussian direction and cuts that line into slots; a table's bucket is the slots of several such functions (Datar et
+al., 2004). A query also visits the buckets next to its own, those first whose borders it is closest to, since a
+neighbour is likeliest to have fallen there (Lv et al., "Multi-probe LSH", 2007). The candidates of all tables are
+merged, and ranked by their exact cosine.
+
+The slot width and the number of probes are fitted to a recall target. The index is sharded by id and the queries are
+cut into blocks, and a task searches one shard for one block. So a crowded bucket is shared among all shards, and no
+list of candidates ever leaves a task.
 """
 
 from collections.abc import Callable
@@ -112,7 +112,9 @@ class NeighbourIndex:
         usual = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
         dimension = usual.length if usual else 1
         usable = _stored(usable, dimension)
-        hashes, reached = _fit(StableHashes.draw(dimension, tables, functions, 1.0, seed), usable, k, recall, sample_size)
+        hashes, reached = _fit(
+            StableHashes.draw(dimension, tables, functions, 1.0, seed), usable, k, recall, sample_size
+        )
 
         def buckets(batch: pa.Array) -> pa.Array:
             parts = np.array_split(matrix_of(batch), ceil(len(batch) / 1024))
@@ -122,10 +124,10 @@ class NeighbourIndex:
         return cls(materialize(rows, "index"), hashes, reached)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
-        """The ``k`` nearest rows found for each usable query: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
+        """Each usable query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
-        Ties go to the smaller id, and a query never finds its own id. Rows that share an id count as one, with their best
-        score. A query whose probes meet fewer than ``k`` rows is compared with all rows instead.
+        Ties go to the smaller id, and a query never finds its own id. Rows that share an id count as one, with their
+        best score. A query whose probes meet fewer than ``k`` rows is compared with all rows instead.
         """
         queries = _stored(_usable(queries), self.dimension)
         found = materialize(_nearest(self.rows, queries, k, partial(_probed_rows, self.hashes)), "neighbours")
@@ -150,7 +152,9 @@ def _stored(usable: DataFrame, dimension: int) -> DataFrame:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     return rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda component: component != 0))
 

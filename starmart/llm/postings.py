@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from starmart.llm.words import ALPHANUMERIC, Words
 from starmart.llm.workers import bounded_slices, offsets_of, ranges
 
-# ``frequencies`` holds the length of each term's list, and ``gaps`` the steps from one position to the next in all lists.
+# ``frequencies`` holds the length of each term's list, and ``gaps`` the steps from one position to the next in all
+# lists.
 SEGMENT = "doc_ids array<long>, word_counts array<long>, terms array<binary>, frequencies binary, gaps binary"
 
 _STORED = np.dtype("<i4")
@@ -80,7 +81,7 @@ class Segment:
         self._postings = np.concatenate([[-_TERM_STRIDE], postings, [len(self._terms) * _TERM_STRIDE]])
 
     def search(self, phrases: Phrases, slop: int) -> np.ndarray:
-        """Three rows: the item, the first position and the end of each match. Overlapping ones of an item are joined."""
+        """Three rows: the item, the first position and the end of each match. An item's overlaps are joined."""
         local = np.full(len(phrases.vocabulary), _NO_TERM)
         places = pc.index_in(self._terms, phrases.vocabulary).fill_null(_NO_TERM).to_numpy()
         local[places[places != _NO_TERM]] = np.flatnonzero(places != _NO_TERM)

@@ -1,8 +1,8 @@
 """A quality score from document statistics: kernel ridge regression on random Fourier features, then calibration.
 
-Random cosines of the statistics approximate a Gaussian kernel (Rahimi and Recht, "Random features for large-scale kernel
-machines", 2007). Ridge regression on them needs only two sums over the labelled documents, which partitions compute on
-their own and Spark adds up. So all labels are used, and what is solved at the end has a fixed size.
+Random cosines of the statistics approximate a Gaussian kernel (Rahimi and Recht, "Random features for large-scale
+kernel machines", 2007). Ridge regression on them needs only two sums over the labelled documents, which partitions
+compute on their own and Spark adds up. So all labels are used, and what is solved at the end has a fixed size.
 
 The sums are kept per fold. That gives each labelled document a score from a model that has not seen it, and isotonic
 regression on these scores turns them into probabilities.
@@ -33,7 +33,9 @@ SCORE_RANGE = (-1.0, 2.0)
 SCORE_STEP = 0.001
 
 # Lower case or non-ASCII, upper case, digits, spaces, line breaks, plain punctuation, emphasis, and other symbols.
-_BYTE_CLASSES = (rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]", rb"[ \t]", rb"\n", rb"[.,;:'\"()-]", rb"[!?]", rb"[#-&*+/<=>@\[-`{-~]")
+_BYTE_CLASSES = (
+    rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]", rb"[ \t]", rb"\n", rb"[.,;:'\"()-]", rb"[!?]", rb"[#-&*+/<=>@\[-`{-~]"
+)
 _CLASS_MEMBERS = np.array([list(byte_class(pattern)) for pattern in _BYTE_CLASSES], float)
 
 
@@ -77,7 +79,9 @@ class FourierFeatures:
         random = np.random.default_rng(seed)
         # A statistic that hardly varies among the labelled documents must not outweigh the others elsewhere.
         scales = bandwidth * np.maximum(spreads, 0.05)
-        return cls(means, random.normal(size=(len(means), count)) / scales[:, None], random.uniform(0, 2 * np.pi, count))
+        return cls(
+            means, random.normal(size=(len(means), count)) / scales[:, None], random.uniform(0, 2 * np.pi, count)
+        )
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
         """The cosines, followed by a constant 1."""
@@ -105,7 +109,12 @@ class QualityModel:
 
 
 def fit_quality(
-    statistics: DataFrame, labels: DataFrame, features: int = 256, bandwidth: float = 5.0, ridge: float = 0.05, seed: int = 0
+    statistics: DataFrame,
+    labels: DataFrame,
+    features: int = 256,
+    bandwidth: float = 5.0,
+    ridge: float = 0.05,
+    seed: int = 0,
 ) -> QualityModel:
     """Fit on every row of :func:`document_statistics` that has a ``quality`` of 0 or 1 in ``labels``.
 

@@ -1,8 +1,8 @@
 """Near-duplicate detection by SimHash, with an exact search for close fingerprints.
 
-Distinct fingerprints are gathered into tiles, and two tiles are compared by one exclusive-or and one bit count in numpy.
-Fingerprints within the radius have population counts within the radius, so all fingerprints of a tile have the same
-count, and a pair of tiles whose counts differ by more is never formed.
+Distinct fingerprints are gathered into tiles, and two tiles are compared by one exclusive-or and one bit count in
+numpy. Fingerprints within the radius have population counts within the radius, so all fingerprints of a tile have the
+same count, and a pair of tiles whose counts differ by more is never formed.
 
 One count per fingerprint rules out only two thirds of all pairs. But the same bound holds for the summed differences of
 the counts of disjoint bit fields, and each further field rules out most of the rest. So a larger corpus gets more
@@ -60,7 +60,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Exactly one row of each group, unchanged: that with the smallest id, and one without an id only if all lack it."""
+    """Exactly one row of each group, unchanged: that with the smallest id. A null id counts as the largest."""
     rows = keyed(documents)
     groups = near_duplicate_groups(texts_by_key(rows), shingle_words, radius)
     return without_keys(rows, groups.where("doc_id != component_id").select("doc_id"))
@@ -97,7 +97,9 @@ def close_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = 1024)
     tiles = materialize(sized.groupBy("counts", part).agg(F.collect_list("fingerprint").alias("tile")), "tiles")
 
     # Each tile visits those whose counts lie a permitted step above its own, so that each pair is formed once.
-    visits = tiles.toDF("from_counts", "from_part", "visitor").withColumn("step", F.explode(F.lit(_steps(borders, radius))))
+    visits = tiles.toDF("from_counts", "from_part", "visitor").withColumn(
+        "step", F.explode(F.lit(_steps(borders, radius)))
+    )
     visits = visits.withColumn("counts", F.col("from_counts") + F.col("step"))
     visits = lookup(visits, sizes, ["counts"], spread_by=["from_counts", "from_part"], table_bytes=size)
     first_part = F.when(F.col("step") == 0, F.col("from_part")).otherwise(0)
@@ -108,11 +110,13 @@ def close_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = 1024)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    return pa.array([fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()], pa.int64())
+    return pa.array(
+        [fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()], pa.int64()
+    )
 
 
 def _field_borders(count: int, radius: int, tile_rows: int) -> list[int]:
-    """The finest even split of the 64 bits at which a random fingerprint still shares its counts with a quarter tile."""
+    """The finest even split of the 64 bits at which a random fingerprint shares its counts with a quarter tile."""
     for fields in range(MAX_FIELDS, 1, -1):
         borders = [64 * field // fields for field in range(fields + 1)]
         same_counts = prod(comb(2 * width, width) / 4**width for width in np.diff(borders).tolist())

@@ -51,7 +51,7 @@ def remove_repeats(
     shard_words: int = 40_000,
     broadcast_shards: int = 8,
 ) -> DataFrame:
-    """For each row: ``doc_id``, its ``text`` without repeats, ``n_words``, ``n_removed`` and the ``removed`` word spans.
+    """For each row: ``doc_id``, its ``text`` without repeats, ``n_words``, ``n_removed`` and the ``removed`` spans.
 
     A word goes if it lies in ``window_words`` consecutive words that also start earlier in the input: in a document
     with a smaller id, or earlier in the same one. Words lie between ASCII white space and compare exactly. A removed
@@ -154,7 +154,9 @@ def _find_anchors(window: int, anchor: int, seed: int, batches: Iterator[pa.Reco
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"], NOT_SPACE)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        grams = gram_hashes(np.array([xxh64_intdigest(word, seed) for word in vocabulary], np.uint64)[words.ids], anchor)
+        grams = gram_hashes(
+            np.array([xxh64_intdigest(word, seed) for word in vocabulary], np.uint64)[words.ids], anchor
+        )
         per_text = np.maximum(words.counts - window + 1, 0)
         starts = ranges(words.borders[:-1], per_text)
         chosen = _lowest_in_each(grams, window - anchor + 1)[starts]

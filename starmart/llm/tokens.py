@@ -57,7 +57,9 @@ def share_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -
 
 def token_ids(spark: SparkSession, text: Column, tokenizer: Broadcast, end_id: int | None = None) -> Column:
     """The ids of a text, followed by ``end_id`` if one is given. A null text is empty."""
-    return map_texts(spark, lambda texts: encoder_of(tokenizer.value).encode(texts, end_id), text, "binary", CHUNK_BYTES)
+    return map_texts(
+        spark, lambda texts: encoder_of(tokenizer.value).encode(texts, end_id), text, "binary", CHUNK_BYTES
+    )
 
 
 def id_count(ids: Column | str) -> Column:
@@ -135,7 +137,9 @@ def _keeps_borders(rules: dict) -> bool:
     def is_byte_level(step: dict, use_regex: bool) -> bool:
         return step["type"] == "ByteLevel" and not step["add_prefix_space"] and step.get("use_regex", True) == use_regex
 
-    if any(token[flag] for token in rules["added_tokens"] for flag in ("lstrip", "rstrip", "single_word", "normalized")):
+    if any(
+        token[flag] for token in rules["added_tokens"] for flag in ("lstrip", "rstrip", "single_word", "normalized")
+    ):
         return False
     normalizers = steps(rules["normalizer"], "normalizers")
     match steps(rules["pre_tokenizer"], "pretokenizers"):

@@ -1,7 +1,7 @@
 """Allowing or blocking URLs: by rule where one fits, and by gradient-boosted trees on lexical features elsewhere.
 
-A URL's host runs from its first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case, and its path from there
-to ``?`` or ``#``. Nothing else is normalised. A URL that is null or has no ``://`` has an empty host and path.
+A URL's host runs from its first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case, and its path from
+there to ``?`` or ``#``. Nothing else is normalised. A URL that is null or has no ``://`` has an empty host and path.
 """
 
 from collections.abc import Sequence
@@ -24,9 +24,9 @@ SMOOTHING = 5.0
 EXAMPLES_PER_TASK = 25_000
 
 # Words of host names that mark gambling, pharmacy spam, pornography and ad tracking.
-SPAM_WORDS = tuple(
-    "ads adserver adult bet bets betting casino escort jackpot lottery pills poker porn slots tracker viagra xxx".split()
-)
+SPAM_WORDS = """
+    ads adserver adult bet bets betting casino escort jackpot lottery pills poker porn slots tracker viagra xxx
+""".split()
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
         outcome = F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict"))
         decision = decision.when(on_host & F.col("path").startswith(rule.path), outcome)
-    parts = pages.select("page_id", *_url_parts())
+    _, host, path = _url_parts()
+    parts = pages.select("page_id", "url", host, path)
     return parts.withColumn("decision", decision).select(*parts.columns, "decision.*")
 
 
@@ -80,7 +81,9 @@ class UrlModel:
         """A URL sees only the counts of other folds than its own, so its own label never leaks into its features."""
         keys = _suffix_keys()
         tables = {
-            name: self.suffixes.where(F.col("kind") == name).select("key", "seen", "blocked").toDF(name, f"{name}_seen", f"{name}_blocked")
+            name: self.suffixes.where(F.col("kind") == name).select("key", "seen", "blocked").toDF(
+                name, f"{name}_seen", f"{name}_blocked"
+            )
             for name in keys
         }
         counted = lookup_all(urls.withColumns(keys | {"fold": _fold()}), tables, spread_by=urls.columns)
@@ -139,7 +142,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Dat
     """
     guess = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     verdict = F.coalesce("verdict", guess).alias("verdict")
-    return model.score(apply_rules(pages, rules)).select("page_id", "host", "path", "rule", verdict, "block_probability")
+    return model.score(apply_rules(pages, rules)).select(
+        "page_id", "host", "path", "rule", verdict, "block_probability"
+    )
 
 
 def lexical_features() -> dict[str, Column]:

@@ -57,7 +57,11 @@ def words_near(words: list[str], phrase: list[str], slop: int) -> set[int]:
         return all(word in remaining for word in phrase)
 
     spans = [(start, start + len(phrase) + extra) for start in range(len(words)) for extra in range(slop + 1)]
-    tightest = [(start, end) for start, end in spans if holds(start, end) and not (holds(start + 1, end) or holds(start, end - 1))]
+    tightest = [
+        (start, end)
+        for start, end in spans
+        if holds(start, end) and not (holds(start + 1, end) or holds(start, end - 1))
+    ]
     return {place for start, end in tightest for place in range(start, end)}
 
 
@@ -71,14 +75,18 @@ def certain_spans(text: str | None) -> list[tuple[str, int, int]]:
             return 13 <= len(digits) <= 19 and luhn % 10 == 0
         return kind == "email" or 9 <= len(digits) <= 15
 
-    matches = [(kind, match) for kind, pattern in _CERTAIN_PATTERNS.items() for match in re.finditer(pattern, text or "")]
+    matches = [
+        (kind, match) for kind, pattern in _CERTAIN_PATTERNS.items() for match in re.finditer(pattern, text or "")
+    ]
     return [(kind, *match.span()) for kind, match in matches if valid(kind, match[0])]
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     words = spaced_words(ascii_lower(text))
     starts = range(max(len(words) - shingle_words + 1, bool(words)))
-    hashes = [xxhash.xxh64(" ".join(words[start : start + shingle_words]).encode(), seed=42).intdigest() for start in starts]
+    hashes = [
+        xxhash.xxh64(" ".join(words[start : start + shingle_words]).encode(), seed=42).intdigest() for start in starts
+    ]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -100,7 +108,9 @@ def without_repeats(documents: list[tuple], window: int = 20) -> list[tuple]:
             if (passage := " ".join(words[start : start + window])) in seen:
                 removed |= set(range(start, start + window))
             seen.add(passage)
-        rows.append((doc_id, len(words), len(removed), [word for place, word in enumerate(words) if place not in removed]))
+        rows.append(
+            (doc_id, len(words), len(removed), [word for place, word in enumerate(words) if place not in removed])
+        )
     return rows
 
 

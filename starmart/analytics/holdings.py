@@ -1,7 +1,8 @@
 """Positions, their value and their cost.
 
 These look like trade-by-trade simulations, but each is stated as running aggregates. So the history of a pooled
-account can be cut into slices and spread over the cluster like any other work.
+account can be cut into slices and spread over the cluster like any other work. Share counts are
+added up exactly, because a holding is a difference of lifetime totals.
 """
 
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import REPORT_DATE
+from starmart.functions.exact import ExactAmounts
 from starmart.functions.trades import (
     BUY,
     SOURCE_ORDER,
@@ -20,12 +22,19 @@ from starmart.functions.trades import (
     signed_amount,
 )
 from starmart.operators.joins import lookup
-from starmart.operators.ordered import Span, ordered_groups, running_max, running_min, running_product, running_sum
+from starmart.operators.ordered import (
+    OrderedGroups,
+    Span,
+    ordered_groups,
+    running_max,
+    running_min,
+    running_product,
+    running_sum,
+)
 from starmart.plans.mart import Mart
 from starmart.sources.scratch import materialize
 
 HOLDING = ("account_id", "symbol")
-DUST = 1e-14
 
 
 def running_positions(trades: DataFrame) -> DataFrame:
@@ -58,29 +67,31 @@ def fifo_realized_gains(trades: DataFrame) -> DataFrame:
     each lot that begins overlaps exactly the lot of the other side that began last. This finds every matching
     pair once, with one row per trade and without joining buys to sells.
     """
-    is_buy, amount = F.col("is_buy"), F.col("amount")
-    lots = trades.where(is_priced_trade()).select(*HOLDING, *TIME_ORDER, amount, "price", has_code(BUY).alias("is_buy"))
-    in_time = ordered_groups(lots, HOLDING, TIME_ORDER).running(
-        bought=running_sum(F.when(is_buy, amount), Span.BEFORE), sold=running_sum(F.when(~is_buy, amount), Span.BEFORE)
-    )
-    placed = in_time.with_columns(start=F.zeroifnull(F.when(is_buy, F.col("bought")).otherwise(F.col("sold"))))
-
-    lot = F.struct("start", *SOURCE_ORDER, amount, "price")
-    along_line = placed.reordered(["start", "is_buy", *SOURCE_ORDER]).running(
+    is_buy, size, start = F.col("is_buy"), F.col("size"), F.col("start")
+    lots, exact = _lots(trades)
+    lots = _running_totals(lots, exact, bought=F.when(is_buy, 1), sold=F.when(~is_buy, 1))
+    placed = lots.with_columns(end=F.when(is_buy, F.col("bought")).otherwise(F.col("sold")))
+    placed = placed.with_columns(start=exact.minus(F.col("end"), size))
+
+    lot = F.struct("start", "end", *SOURCE_ORDER, "amount", "price")
+    along_line = placed.reordered(["start", "is_buy"]).running(
         buy=running_max(F.when(is_buy, lot)), sale=running_max(F.when(~is_buy, lot))
     )
 
-    def remaining(open_lot: Column) -> Column:
-        return F.zeroifnull(open_lot["amount"] - (F.col("start") - open_lot["start"]))
+    def shares_from(first_share: Column) -> Column:
+        both_end = F.least(F.coalesce("buy.end", exact.zero), "sale.end")
+        return F.when(both_end > start, exact.to_double(exact.minus(both_end, first_share))).otherwise(0.0)
 
-    shares = F.greatest(F.least(remaining(F.col("buy")), remaining(F.col("sale"))), F.lit(0.0))
     matches = along_line.rows.where(F.col("sale").isNotNull()).select(
-        *HOLDING, "sale.*", shares.alias("shares"), F.zeroifnull("buy.price").alias("buy_price")
+        *HOLDING,
+        "sale.*",
+        shares_from(F.col("sale.start")).alias("matched_so_far"),
+        (shares_from(start) * F.zeroifnull("buy.price")).alias("cost"),
     )
-    return matches.groupBy(*SOURCE_ORDER, *HOLDING, amount.alias("sold_amount")).agg(
-        F.sum("shares").alias("matched_amount"),
-        (F.sum("shares") * F.max("price")).alias("proceeds"),
-        F.sum(F.col("shares") * F.col("buy_price")).alias("cost"),
+    return matches.groupBy(*SOURCE_ORDER, *HOLDING, F.col("amount").alias("sold_amount")).agg(
+        F.max("matched_so_far").alias("matched_amount"),
+        (F.max("matched_so_far") * F.max("price")).alias("proceeds"),
+        F.sum("cost").alias("cost"),
     )
 
 
@@ -91,21 +102,40 @@ def average_cost_basis(trades: DataFrame) -> DataFrame:
     uncovered. A buy makes up some share of the holding that results from it and dilutes all earlier buys by the
     rest, so the final average weighs each price by its own share times all later dilutions.
     """
-    change, net = F.col("change"), F.col("net")
-    moves = trades.where(is_priced_trade()).select(*HOLDING, *TIME_ORDER, "price", signed_amount().alias("change"))
-    history = ordered_groups(moves, HOLDING, TIME_ORDER).running(net=running_sum(change))
-    history = history.running(dip=running_min(F.least(net, F.lit(0.0))))
-
-    held = net - F.col("dip")
-    own_share = F.when(change > 0, change / F.greatest(held, change)).otherwise(0.0)
-    history = history.running(dilution=running_product(1 - own_share, Span.AFTER))
-
-    last_held = F.max(F.when(F.col("dilution").isNull(), held))
-    # Selling all of 0.1 + 0.2 shares leaves floating-point dust, which is no holding.
-    finally_held = F.when(last_held > DUST * F.max(F.abs(net)), last_held).otherwise(0.0)
-    average = F.sum(F.col("price") * own_share * F.coalesce("dilution", F.lit(1.0)))
+    is_buy, held = F.col("is_buy"), F.col("held")
+    history, exact = _lots(trades)
+    history = _running_totals(history, exact, net=F.when(is_buy, 1).otherwise(-1))
+    history = history.running(dip=running_min(F.least("net", exact.zero)))
+    history = history.with_columns(shares=exact.minus(F.col("net"), F.col("dip")))
+    history = history.with_columns(held=exact.to_double(F.col("shares")))
+
+    earlier_share = F.when(is_buy, exact.to_double(exact.minus(F.col("shares"), F.col("size"))) / held).otherwise(1.0)
+    history = history.running(dilution=running_product(earlier_share, Span.AFTER))
+
+    finally_held = F.max(F.when(F.col("dilution").isNull(), held))
+    average = F.sum(F.when(is_buy, F.col("amount") / held * F.coalesce("dilution", F.lit(1.0)) * F.col("price")))
     return history.rows.groupBy(*HOLDING).agg(
         finally_held.alias("held_amount"),
         F.when(finally_held > 0, average).alias("average_cost"),
-        F.abs(F.min("dip")).alias("uncovered_amount"),
+        exact.to_double(exact.minus(exact.zero, F.min("dip"))).alias("uncovered_amount"),
+    )
+
+
+def _lots(trades: DataFrame) -> tuple[OrderedGroups, ExactAmounts]:
+    """Each holding's priced trades in order of time, with their amount as an exact ``size``, and its format."""
+    lots = trades.where(is_priced_trade()).select(
+        *HOLDING, *TIME_ORDER, "amount", "price", has_code(BUY).alias("is_buy")
     )
+    lots = materialize(lots, "lots")
+    exact = ExactAmounts.fitting(lots, "amount")
+    return ordered_groups(lots, HOLDING, TIME_ORDER, stored=True).with_columns(size=exact.of(F.col("amount"))), exact
+
+
+def _running_totals(lots: OrderedGroups, exact: ExactAmounts, **signs: Column) -> OrderedGroups:
+    """Add, under each name, the exact running total of the sizes times that sign; a null sign leaves a size out."""
+    parts = {name: [f"{name}_{limb}" for limb in range(exact.limbs)] for name in signs}
+    sums = {
+        part: running_sum(F.col("size")[limb] * signs[name]) for name in signs for limb, part in enumerate(parts[name])
+    }
+    totals = {name: exact.carried([F.zeroifnull(part) for part in parts[name]]) for name in signs}
+    return lots.running(**sums).with_columns(**totals)

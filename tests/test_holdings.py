@@ -1,6 +1,13 @@
 """Cost accounting on histories short enough to work out by hand. The trades are made up for the test."""
 
-from starmart.analytics import jobs
+import random
+from fractions import Fraction
+from itertools import accumulate
+
+import pytest
+
+from starmart import settings
+from starmart.analytics import holdings, jobs
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import account, bucket, customer, trade, write_tables
 
@@ -25,3 +32,48 @@ def test_selling_out_forgets_the_earlier_average(spark, tmp_path):
 def test_fractions_that_cancel_leave_nothing_held(spark, tmp_path):
     data_dir = history(tmp_path, ("buy", 0.1, 5), ("buy", 0.2, 5), ("sell", 0.3, 5))
     assert rows_of(jobs.average_cost_basis(spark, data_dir)) == [(1, "amzn", 0.0, None, 0.0)]
+
+
+def trade_by_trade(changes: list[float]) -> tuple[tuple, list[tuple]]:
+    """The final holding and the matches of each sale, in exact fractions. A trade's price is its place plus one."""
+    steps = [(Fraction(repr(change)), place + 1) for place, change in enumerate(changes)]
+    held = average = uncovered = Fraction(0)
+    for change, price in steps:
+        if change > 0:
+            average = (held * average + change * price) / (held + change)
+        uncovered, held = uncovered + max(-change - held, 0), max(held + change, 0)
+
+    def laid_out(sign: int) -> list[tuple]:
+        lots = [(abs(change), price) for change, price in steps if sign * change > 0]
+        return [(end - size, end, price) for (size, price), end in zip(lots, accumulate(size for size, _ in lots))]
+
+    sales = []
+    for start, end, price in laid_out(-1):
+        overlaps = [(max(min(end, until) - max(start, since), 0), paid) for since, until, paid in laid_out(1)]
+        sales.append(
+            (price - 1, float(sum(size for size, _ in overlaps)), float(sum(size * paid for size, paid in overlaps)))
+        )
+    return (float(held), float(average) if held else None, float(uncovered)), sales
+
+
+@pytest.mark.parametrize("slice_rows", ["5", "50000"])
+def test_small_trades_beside_huge_ones_agree_with_an_exact_loop(spark, session_conf, slice_rows):
+    session_conf(settings.MIN_SLICE_ROWS, slice_rows)
+    dice, sizes = random.Random(3), [1e40, 1e18, 1e15, 5.0, 0.1, 0.2, 0.3, 1e-20]
+    histories = [[1e15, -1e15, 5.0], [-1e12, 0.001], [1e18, -1e18, 10.0, -5.0, -5.0], [1e40, 1e-20, -1e40]]
+    histories.append([dice.choice([1, -1]) * dice.choice(sizes) for _ in range(120)])
+    rows = [
+        (number, "kiwi", 0, number, place, "buy" if change > 0 else "sell", abs(change), place + 1.0)
+        for number, changes in enumerate(histories)
+        for place, change in enumerate(changes)
+    ]
+    columns = ["account_id", "symbol", "transaction_date", "src_ord", "txn_pos", "transaction_code", "amount", "price"]
+    trades, wanted = spark.createDataFrame(rows, columns), list(map(trade_by_trade, histories))
+
+    def exactly(row: tuple) -> tuple:
+        return tuple(value and pytest.approx(value, rel=1e-12, abs=0) for value in row)
+
+    held = holdings.average_cost_basis(trades).drop("symbol").collect()
+    assert sorted(map(tuple, held)) == [exactly((number, *final)) for number, (final, _) in enumerate(wanted)]
+    sold = holdings.fifo_realized_gains(trades).select("account_id", "txn_pos", "matched_amount", "cost").collect()
+    assert sorted(map(tuple, sold)) == [exactly((n, *sale)) for n, (_, sales) in enumerate(wanted) for sale in sales]

@@ -78,12 +78,17 @@ def cohort_retention(mart: Mart) -> DataFrame:
     return sized.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
 
 
-def similar_portfolios(mart: Mart, min_symbols: int = 5, min_similarity: float = 0.3) -> DataFrame:
-    """For each customer, a peer whose set of bought symbols is about the closest to their own."""
+def similar_portfolios(
+    mart: Mart, min_symbols: int = 5, min_similarity: float = 0.3, trees: int | None = None
+) -> DataFrame:
+    """For each customer, a peer whose set of bought symbols is about the closest to their own.
+
+    More ``trees`` find better peers; see :func:`nearest_sets` for the default.
+    """
     buys = mart.customer_trades.where(buys_shares())
     bought = buys.groupBy("customer_id").agg(F.collect_set("symbol").alias("symbols"))
     portfolios = mart.named(bought.where(F.array_size("symbols") >= min_symbols))
-    peers = nearest_sets(portfolios, CUSTOMER_KEY, "symbols", min_similarity)
+    peers = nearest_sets(portfolios, CUSTOMER_KEY, "symbols", min_similarity, trees)
     return peers.withColumnsRenamed({"peer": "peer_key", "shared": "shared_symbols"})
 
 

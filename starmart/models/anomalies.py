@@ -17,15 +17,15 @@ TRAITS = ("size_spread", "size_spike", "busiest_day", "hour_spread", "symbol_var
 ORDINARY_SQUARED_DISTANCE = 22.46
 
 
-def account_behaviour_anomalies(mart: Mart, min_trades: int = 10) -> DataFrame:
-    """The accounts with at least ``min_trades`` trades, ranked by how far they are from normal behaviour.
+def account_behaviour_anomalies(mart: Mart) -> DataFrame:
+    """Every account that has traded, ranked by how far it is from normal behaviour.
 
     Normal is a multivariate Gaussian of the ``TRAITS``, allowing for the length of an account's history. It is fitted
     twice, the second time without the outliers of the first, which would otherwise hide each other.
     ``anomaly_score`` is the Mahalanobis distance, ``main_reason`` the trait that strays most, and ``investigate``
     marks the distances that the fitted Gaussian exceeds once in a thousand.
     """
-    accounts = materialize(account_traits(mart.trades).where(F.col("fact_count") >= min_trades), "account-traits")
+    accounts = materialize(account_traits(mart.trades), "account-traits")
     distance, _ = _fit_normal(accounts)
     distance, reason = _fit_normal(accounts.where(distance <= ORDINARY_SQUARED_DISTANCE))
 

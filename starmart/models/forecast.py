@@ -2,8 +2,7 @@
 
 Most symbols trade too rarely to show a season or a trend of their own, so one Poisson regression is shared by all.
 It starts from the symbol's recent level times the market's seasonal pattern, and learns from earlier years how
-growth and the symbol's longer history correct that. Freak months, such as a flood of resent trades, are damped
-before anything is learned from them.
+growth and the symbol's longer history correct that. All years count, the older ones less.
 """
 
 from datetime import date
@@ -16,31 +15,36 @@ from starmart.models.fitting import features, linear, training_set
 from starmart.sources.scratch import materialize
 
 HORIZON = 12
-LONG_HISTORY = 36
-TRAINING_YEARS = 3
 # Added to a sum of counts, so that a silent year has a finite logarithm.
 PRIOR_TRADES = 0.5
 
 
-def volume_forecast(trades: DataFrame, cutoff: date = date(2024, 5, 1)) -> DataFrame:
-    """Per symbol traded before the month of ``cutoff``, twelve months of actual, last year's and forecast counts."""
+def volume_forecast(
+    trades: DataFrame, cutoff: date = date(2024, 5, 1), yearly_decay: float = 0.6, freak_factor: float | None = 2.0
+) -> DataFrame:
+    """Per symbol traded before the month of ``cutoff``, twelve months of actual, last year's and forecast counts.
+
+    Each year weighs ``yearly_decay`` times as much as the one after it. A freak month, such as a flood of resent
+    trades, is learned from as if it had ``freak_factor`` times the symbol's 90th percentile, plus 3. ``None`` takes it
+    as it is.
+    """
     start = cutoff.replace(day=1)
-    oldest = -(LONG_HISTORY + HORIZON * TRAINING_YEARS)
-    # Months count from the cutoff. Those outside the studied years are pooled at either end.
-    month = (F.year("transaction_date") - start.year) * 12 + F.month("transaction_date") - start.month
-    pooled = F.least(F.greatest(month, F.lit(oldest - 1)), F.lit(HORIZON)).alias("month")
-    monthly = trades.where(F.col("symbol").isNotNull()).groupBy("symbol", pooled).count()
+    # Months count from the cutoff. The calendar has 120,000 of them, which bounds the history of a symbol.
+    month = ((F.year("transaction_date") - start.year) * 12 + F.month("transaction_date") - start.month).alias("month")
+    monthly = trades.where(F.col("symbol").isNotNull()).groupBy("symbol", month).count()
     histories = monthly.groupBy("symbol").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("counts"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("month", "count")))).alias("counts"),
         F.min("month").alias("first_month"),
     )
-    symbols = materialize(histories.where("first_month < 0").withColumn("usual", _damped(oldest)), "monthly-counts")
-    season = _seasonal_pattern(symbols)
-
-    past = _months_ahead(symbols, [-HORIZON * year for year in range(1, TRAINING_YEARS + 1)], season)
-    # A year in which a symbol only began to trade would teach the model a growth that is not there.
-    rate = F.exp(F.col("baseline") + _fit_correction(past.where(F.col("first_month") <= F.col("origin") - HORIZON)))
-    return _months_ahead(symbols, [0], season).select(
+    symbols = materialize(histories.where("first_month < 0").withColumn("usual", _damped(freak_factor)), "months")
+    season = _seasonal_pattern(symbols, yearly_decay)
+
+    # A year in which a symbol only began to trade would teach the model a growth that is not there. So a forecast is
+    # rehearsed from each anniversary of the cutoff that follows a trade by one to two years.
+    anniversaries = F.transform(F.map_keys("usual"), lambda at: (F.ceil(at / 12) * 12 + 12).cast("int"))
+    origins = symbols.withColumn("origin", F.explode(F.array_distinct(anniversaries))).where("origin < 0")
+    rate = F.exp(F.col("baseline") + _fit_correction(_months_ahead(origins, season, yearly_decay), yearly_decay))
+    return _months_ahead(symbols.withColumn("origin", F.lit(0)), season, yearly_decay).select(
         "symbol",
         F.add_months(F.lit(start), "month").alias("month_start"),
         _in_month("counts", F.col("month")).alias("actual_count"),
@@ -49,48 +53,57 @@ def volume_forecast(trades: DataFrame, cutoff: date = date(2024, 5, 1)) -> DataF
     )
 
 
-def _damped(oldest: int) -> Column:
-    """A symbol's counts in the studied years before the cutoff, none far above its own 90th percentile."""
-    known = F.map_filter("counts", lambda month, _: month.between(oldest, -1))
+def _damped(freak_factor: float | None) -> Column:
+    """A symbol's counts before the cutoff, none far above its own 90th percentile."""
+    known = F.map_filter("counts", lambda month, _: month < 0)
+    if freak_factor is None:
+        return known
     high = F.get(F.sort_array(F.map_values(known)), F.floor(0.9 * (F.size(known) - 1)).cast("int"))
-    return F.transform_values(known, lambda _, count: F.least(count, 2 * high + 3))
+    return F.transform_values(known, lambda _, count: F.least(count, freak_factor * high + 3))
 
 
-def _seasonal_pattern(symbols: DataFrame) -> list[float]:
+def _seasonal_pattern(symbols: DataFrame, yearly_decay: float) -> list[float]:
     """How busy the market was in each of the twelve months, counted from the cutoff, relative to an average one."""
     past = symbols.select(F.explode("usual").alias("month", "count"))
     market = dict(past.groupBy("month").sum("count").collect())
-    whole_years = -min(market, default=0) // 12
-    totals = [1 + sum(market.get(ahead - 12 * year, 0) for year in range(1, whole_years + 1)) for ahead in range(12)]
+    whole_years = range(-min(market, default=0) // 12)
+    totals = [
+        1 + sum(yearly_decay**back * market.get(ahead - 12 * (back + 1), 0) for back in whole_years)
+        for ahead in range(12)
+    ]
     return [12 * total / sum(totals) for total in totals]
 
 
-def _months_ahead(symbols: DataFrame, origins: list[int], season: list[float]) -> DataFrame:
-    """For each origin, the months that follow it with what was known at the origin."""
+def _months_ahead(origins: DataFrame, season: list[float], yearly_decay: float) -> DataFrame:
+    """For each symbol's ``origin``, the months that follow it with what was known at the origin."""
     origin, month = F.col("origin"), F.col("month")
+    observed = F.greatest(origin - F.col("first_month"), F.lit(1))
 
-    def log_level(months: int) -> Column:
-        recent = F.map_values(F.map_filter("usual", lambda at, _: at.between(origin - months, origin - 1)))
-        observed = F.least(F.lit(months), F.greatest(origin - F.col("first_month"), F.lit(1)))
-        return F.log(F.aggregate(recent, F.lit(PRIOR_TRADES), lambda total, count: total + count) / observed)
+    def log_level(months: Column, decay: float) -> Column:
+        def weighted(total: Column, entry: Column) -> Column:
+            return total + entry["value"] * F.pow(decay, origin - 1 - entry["key"])
 
-    known = symbols.withColumn("origin", F.explode(F.lit(origins))).withColumns(
-        {"level": log_level(HORIZON), "longer_view": log_level(LONG_HISTORY) - log_level(HORIZON)}
-    )
+        recent = F.map_entries(F.map_filter("usual", lambda at, _: at.between(origin - months, origin - 1)))
+        weights = months if decay == 1 else (1 - F.pow(decay, months)) / (1 - decay)
+        return F.log(F.aggregate(recent, F.lit(PRIOR_TRADES), weighted) / weights)
+
+    level, lifetime = log_level(F.least(observed, F.lit(HORIZON)), 1.0), log_level(observed, yearly_decay ** (1 / 12))
+    known = origins.withColumns({"level": level, "longer_view": lifetime - level})
     return known.withColumn("month", F.explode(F.sequence(origin, origin + HORIZON - 1))).withColumns(
         {"baseline": F.col("level") + F.log(F.lit(season)[month - origin]), "outcome": _in_month("usual", month)}
     )
 
 
-def _fit_correction(past: DataFrame) -> Column:
+def _fit_correction(past: DataFrame, yearly_decay: float) -> Column:
     """What to add to the logarithm of the baseline; nothing if the history is too short to learn from."""
     inputs = [F.col("longer_view")]
     count, traded = past.agg(F.count("*"), F.sum("outcome")).first()
     if not traded:
         return F.lit(0.0)
-    rows = past.select("symbol", "month", "baseline", "outcome", features(inputs))
+    weight = F.pow(yearly_decay, -F.col("origin") / 12 - 1).alias("weight")
+    rows = past.select("symbol", "month", "baseline", "outcome", weight, features(inputs))
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="outcome", offsetCol="baseline", regParam=1e-3, tol=1e-3
+        family="poisson", labelCol="outcome", offsetCol="baseline", weightCol="weight", regParam=1e-3, tol=1e-3
     )
     with training_set(rows, ["symbol", "month"], count) as examples:
         model = regression.fit(examples)

@@ -5,11 +5,10 @@ customers who bought them. Someone who owns n symbols finds their next k among t
 ranking, so nobody is ever scored against the whole catalogue.
 """
 
-import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +20,17 @@ from starmart.plans.customers import CUSTOMER_KEY
 from starmart.plans.mart import Mart
 from starmart.sources.scratch import materialize
 
-HASHED_SYMBOLS = 4096
-MAX_TASTES = 32
 # A taste's shares start from the overall ones, as if it had this many average customers.
 PRIOR_CUSTOMERS = 5
 
 
-def symbol_recommendations(mart: Mart, cutoff: date = date(2023, 1, 1), top: int = 5) -> DataFrame:
-    """For everyone who bought before ``cutoff``, the ``top`` symbols new to them, learned from those buys alone."""
+def symbol_recommendations(
+    mart: Mart, cutoff: date = date(2023, 1, 1), top: int = 5, tastes: int = 24, max_iterations: int = 20
+) -> DataFrame:
+    """For everyone who bought before ``cutoff``, the ``top`` symbols new to them, learned from those buys alone.
+
+    K-means looks for so many ``tastes``, at least 2, and stops when they settle or after ``max_iterations``.
+    """
     buys = mart.customer_trades.where(buys_shares() & (F.to_date("transaction_date") < cutoff))
     # A symbol is listed once more each time its buys double, so that favourites weigh more but not overwhelmingly.
     mentions = F.array_repeat("symbol", (F.log2("count") + 1).cast("int"))
@@ -37,8 +39,7 @@ def symbol_recommendations(mart: Mart, cutoff: date = date(2023, 1, 1), top: int
     portfolios = materialize(mart.named(portfolios), "portfolios")
 
     count = portfolios.count()
-    tastes = min(MAX_TASTES, max(1, math.isqrt(count)))
-    customers = materialize(_with_taste(portfolios, count, tastes), "tastes")
+    customers = materialize(_with_taste(portfolios, count, tastes, max_iterations), "tastes")
     rankings = materialize(_rankings(customers, count, tastes), "rankings")
 
     ranks = F.sequence(F.lit(1), F.array_size("owned") + top)
@@ -49,16 +50,18 @@ def symbol_recommendations(mart: Mart, cutoff: date = date(2023, 1, 1), top: int
     return new_to_them.select(CUSTOMER_KEY, place.alias("place"), "symbol", "score").where(F.col("place") <= top)
 
 
-def _with_taste(portfolios: DataFrame, count: int, tastes: int) -> DataFrame:
+def _with_taste(portfolios: DataFrame, count: int, tastes: int, max_iterations: int) -> DataFrame:
     """Each customer's ``owned`` symbols and ``taste``: a cluster of their TF-IDF vector on the unit sphere."""
     columns = CUSTOMER_KEY, F.array_distinct("mentions").alias("owned"), "taste"
-    if tastes == 1:
+    if count == 0:
         return portfolios.withColumn("taste", F.lit(0)).select(*columns)
-    counted = HashingTF(inputCol="mentions", outputCol="counts", numFeatures=HASHED_SYMBOLS).transform(portfolios)
+    # The model has a weight per taste and symbol, so listing the symbols adds little to its size.
+    symbols = sorted(symbol for (symbol,) in portfolios.select(F.explode("mentions")).distinct().collect())
+    counted = CountVectorizerModel.from_vocabulary(symbols, "mentions", "counts").transform(portfolios)
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     with training_set(vectors.select(CUSTOMER_KEY, "features"), [CUSTOMER_KEY], count) as points:
-        model = KMeans(k=tastes, seed=0, maxIter=10, tol=0.01, predictionCol="taste").fit(points)
+        model = KMeans(k=tastes, seed=0, maxIter=max_iterations, tol=0.01, predictionCol="taste").fit(points)
     return model.transform(vectors).select(*columns)
 
 

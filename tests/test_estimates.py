@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.analytics import activity, customers
-from starmart.models import forecast, jobs, propensity, recommendations, segments
+from starmart.models import anomalies, forecast, jobs, propensity, recommendations, segments
 from starmart.plans.mart import Mart, StoredMart
 from starmart.plans.warehouse import build_warehouse
 from starmart.sources.store import Store
@@ -212,6 +212,21 @@ def test_a_steady_symbol_is_forecast_to_stay_steady(spark, months):
     assert rows_of(forecast.volume_forecast(steady).select("forecast_count")) == [(20.0,)] * 12
 
 
+def test_the_oldest_year_still_moves_the_forecast(spark):
+    month = F.add_months(F.lit(date(2024, 4, 1)), -(F.col("id") % 108).cast("int"))
+    months = F.when(F.col("id") < 2160, month).otherwise(F.lit(date(2015, 6, 1))).cast("timestamp_ntz")
+    trades = spark.range(5000).select(F.lit("kiwi").alias("symbol"), months.alias("transaction_date"))
+    forecasts = dict(
+        forecast.volume_forecast(trades, freak_factor=None).select("month_start", "forecast_count").collect()
+    )
+    assert forecasts[date(2024, 6, 1)] > 1.5 * forecasts[date(2024, 7, 1)]
+
+
+def test_every_trading_account_is_ranked(mart, trades):
+    ranked = frame(anomalies.account_behaviour_anomalies(mart))
+    assert sorted(ranked.account_id) == sorted(trades.account_id.unique()) and ranked.investigate.mean() < 0.1
+
+
 def test_planted_odd_accounts_rank_first_for_the_right_reason(spark, tmp_path):
     dice = np.random.default_rng(6)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import evaluate_once
-from starmart.operators.joins import lookup, measure_bytes
+from starmart.operators.joins import join_many, lookup, measure_bytes
 from starmart.operators.reshape import union_all
 from starmart.sources.scratch import materialize
 
@@ -84,7 +84,7 @@ def _compare(members: DataFrame, max_distance: int) -> DataFrame:
     probes = members.where("probes").select("group", "block", F.col("text").alias("b"))
     a, b = F.col("text_a"), F.col("text_b")
     # Close texts meet in several blocks, and long ones are costly to measure, so each pair is measured once.
-    met = found.join(probes, ["group", "block"])
+    met = join_many(found, probes, ["group", "block"])
     pairs = met.select("group", F.least("a", "b").alias("text_a"), F.greatest("a", "b").alias("text_b")).distinct()
     measured = pairs.withColumn("distance", F.when(a == b, 0).otherwise(F.levenshtein(a, b, max_distance)))
     return evaluate_once(measured, ["distance"]).where(F.col("distance") >= 0)

@@ -1,4 +1,4 @@
-"""Joining many rows to a table that has one row per key, however unevenly the rows use the keys."""
+"""Joins that share out their work, however unevenly the rows use the keys."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -13,6 +13,8 @@ from starmart.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
+# A key that gives fewer rows than this in a join is never worth splitting.
+MIN_TILE_ROWS = 10_000
 
 
 def row_bytes(fields: int) -> int:
@@ -76,6 +78,39 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequ
     return joined
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may repeat a key many times. Both are read twice.
+
+    A key that would give over a quarter of an average task's rows is cut into a grid of tiles. Each left row takes one
+    row of the grid and each right row one column, so every pair meets in exactly one tile.
+    """
+    keys, width = list(keys), settings.shuffle_width(left.sparkSession)
+    key_hash = _key_hash(left, keys)
+    sides = left.select(key_hash, F.lit(1.0), F.lit(0.0)).union(right.select(key_hash, F.lit(0.0), F.lit(1.0)))
+    counted = sides.toDF("_key_hash", "lefts", "rights").groupBy("_key_hash").sum("lefts", "rights")
+    lefts, rights = F.col("lefts"), F.col("rights")
+    counts = materialize(counted.toDF("_key_hash", "lefts", "rights").where(lefts * rights > 0), "keys")
+    total, largest = counts.agg(F.sum(lefts * rights), F.max(lefts * rights)).first()
+    tile_rows = max(MIN_TILE_ROWS, (total or 0) / (4 * width))
+    if (largest or 0) <= tile_rows:
+        return left.join(right, keys)
+
+    # Fewer than four keys per task can be this large.
+    tiles = F.ceil(lefts * rights / tile_rows)
+    down = F.least(lefts, tiles, F.ceil(F.sqrt(tiles * lefts / rights)))
+    shape = {"_down": down.cast("int"), "_across": F.least(rights, F.ceil(tiles / down)).cast("int")}
+    grids = counts.where(tiles > 1).withColumns(shape).select("_key_hash", *shape)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(F.broadcast(grids), key_hash == F.col("_key_hash"), "left").fillna(1, list(shape))
+        one = F.pmod(F.xxhash64(*side.columns), F.col(own)).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        # The tiles hold few bytes but give many rows, so Spark is not left to merge their partitions.
+        return sized.select(*side.columns, one, every).repartition(width, *keys, *shape)
+
+    return dealt(left, "_down", "_across").join(dealt(right, "_across", "_down"), [*keys, *shape]).drop(*shape)
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int) -> DataFrame:
     """For joins that cannot have a hot key: ``table``, marked for broadcast if its known bound allows that."""
     return F.broadcast(table) if max_bytes <= settings.broadcast_bytes(table.sparkSession) else table

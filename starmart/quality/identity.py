@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
 from starmart.operators.edit_distance import pairs_within_distance
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_many, lookup
 from starmart.plans.customers import CUSTOMER_KEY, account_listings, identified
 from starmart.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def similar_customers(customers: DataFrame, max_distance: int = 2) -> DataFrame:
     pairs = pairs_within_distance(people, "birthdate", "name", max_distance)
     for side in "ab":
         bearers = people.toDF("birthdate", f"text_{side}", f"key_{side}", f"username_{side}")
-        pairs = pairs.join(bearers, ["birthdate", f"text_{side}"])
+        pairs = join_many(materialize(pairs, "pairs"), bearers, ["birthdate", f"text_{side}"])
     return pairs.where((F.col("distance") > 0) | (F.col("key_a") < F.col("key_b"))).select(
         F.least("key_a", "key_b").alias("key_a"),
         F.greatest("key_a", "key_b").alias("key_b"),

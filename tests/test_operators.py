@@ -14,6 +14,7 @@ from starmart.operators.edit_distance import pairs_within_distance
 from starmart.operators.joins import lookup, measure_bytes
 from starmart.operators.nearest_sets import nearest_sets
 from starmart.operators.ordered import Span, number_rows, ordered_groups, running_max, running_min, running_sum
+from starmart.quality.identity import similar_customers
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 
@@ -140,6 +141,25 @@ def test_close_pairs_equal_comparing_all_pairs(spark, max_distance):
     assert_same_rows(rows_of(pairs_within_distance(rows, "day", "name", max_distance, small_block=4)), wanted)
 
 
+def test_the_pairs_of_a_crowd_of_namesakes_are_spread_over_the_tasks(spark, cluster_plans):
+    crowd = spark.range(3000).selectExpr(
+        "date '1900-01-01' AS birthdate",
+        "'N N' AS name_customer",
+        "string(id) AS customer_natural_key",
+        "'' AS username",
+    )
+    per_task = [size for _, size in similar_customers(crowd).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999 // 2
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
+def test_a_crowd_of_very_short_texts_gives_every_pair_once_from_many_tiles(spark, cluster_plans):
+    texts = [(1, chr(0x4E00 + n // 20) + chr(0x4E00 + n % 20)) for n in range(400)]
+    pairs = pairs_within_distance(spark.createDataFrame(texts, "day int, name string"), "day", "name", 2)
+    assert "_across" in plan_of(pairs)
+    assert tuple(pairs.agg(F.count("*"), F.count_distinct("text_a", "text_b")).first()) == (400 * 401 // 2,) * 2
+
+
 def test_nearest_sets_are_nearly_as_close_as_the_best(spark, cluster_plans):
     dice = random.Random(4)
     sets = [frozenset(dice.sample(range(5 * (n % 9), 5 * (n % 9) + 25), dice.randrange(5, 16))) for n in range(400)]

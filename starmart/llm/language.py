@@ -13,6 +13,7 @@ import sys
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -155,17 +156,19 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the text and the hash of every n-gram. Words are lower-case letters between single spaces."""
+    """In several parts, the text and the hash of every n-gram. Words are lower-case letters between single spaces."""
     padded = [f" {text.decode(errors='replace')} " for text in texts.cast(pa.large_binary()).to_pylist()]
     borders = offsets_of([len(text) for text in padded])
     letters = _folded_letters().take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
     kept = letters != _SPACE
     kept[1:] |= letters[:-1] != _SPACE
     kept[borders[:-1]] = True
-    owners = np.repeat(np.arange(len(texts)), np.add.reduceat(kept, borders[:-1]))
-    letters = letters[kept].astype(np.uint64)
-    for length in GRAM_LENGTHS:
-        hashes = gram_hashes(letters, length)
+    borders, letters = offsets_of(np.add.reduceat(kept, borders[:-1])), letters[kept]
+    # Hashing takes far more memory than the text, so a very long one goes in overlapping steps.
+    for start, length in product(range(0, len(letters), 2 * _CHUNK_BYTES), GRAM_LENGTHS):
+        stop = start + 2 * _CHUNK_BYTES + length - 1
+        owners = np.repeat(np.arange(len(texts)), np.diff(borders.clip(start, stop)))
+        hashes = gram_hashes(letters[start:stop].astype(np.uint64), length)
         in_one_text = owners[: len(hashes)] == owners[length - 1 :]
         yield owners[: len(hashes)][in_one_text], hashes[in_one_text]
 

@@ -59,7 +59,7 @@ def remove_repeats(
     of rows with the same id and text all but one are repeats.
 
     The other parameters affect only the work. An automaton covers about ``shard_words`` words and needs some 500 bytes
-    for each in a task and 70 in a broadcast. At most ``broadcast_shards`` are broadcast.
+    for each in a task and 70 in a broadcast. At most ``broadcast_shards`` are broadcast, none of over twice that size.
     """
     ship_library(documents.sparkSession)
     rows = keyed(documents.select("doc_id", "text")).select("key", "row.*")
@@ -120,9 +120,11 @@ def _match(routed: DataFrame, window: int, shard_words: int, broadcast_shards: i
     sharded = routed.withColumn("shard", F.pmod("home", F.lit(shards)))
     reference = sharded.where("is_reference").select("shard", "text")
     streamed = sharded.where("NOT is_reference").select("shard", "key", "start", "stop", "text")
-    loads = materialize(streamed.groupBy("shard").agg(F.sum(words).alias("weight")), "loads")
+    size, weight = (F.sum(F.when(side, words)) for side in (F.col("is_reference"), ~F.col("is_reference")))
+    loads = materialize(sharded.groupBy("shard").agg(size.alias("size"), weight.alias("weight")), "loads")
 
-    busiest = [row.shard for row in loads.orderBy(F.desc("weight"), "shard").limit(broadcast_shards).collect()]
+    small_enough = loads.where(F.col("size") <= 2 * shard_words)
+    busiest = [row.shard for row in small_enough.orderBy(F.desc("weight"), "shard").limit(broadcast_shards).collect()]
     is_broadcast = F.col("shard").isin(busiest)
     built = spread_groups(reference.where(is_broadcast), len(busiest), "shard")
     automata = spark.sparkContext.broadcast(dict(built.applyInArrow(_build, "shard long, automaton binary").collect()))
@@ -154,9 +156,8 @@ def _find_anchors(window: int, anchor: int, seed: int, batches: Iterator[pa.Reco
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"], NOT_SPACE)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        grams = gram_hashes(
-            np.array([xxh64_intdigest(word, seed) for word in vocabulary], np.uint64)[words.ids], anchor
-        )
+        word_hashes = np.array([xxh64_intdigest(word, seed) for word in vocabulary], np.uint64)
+        grams = gram_hashes(word_hashes[words.ids], anchor)
         per_text = np.maximum(words.counts - window + 1, 0)
         starts = ranges(words.borders[:-1], per_text)
         chosen = _lowest_in_each(grams, window - anchor + 1)[starts]

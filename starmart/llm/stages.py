@@ -1,6 +1,7 @@
 """Operators as the stages of a pipeline: functions of ``(spark, documents, data_dir)``.
 
 A stage that filters or rewrites documents returns all the columns that it was given, whatever their names.
+Every stage reads whole texts of any length, accepts nulls in any column, and gives no rows for no rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,27 +18,43 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from the column ``lang``, and drop the texts that have no letter or are in none of them."""
+    """Learn the languages from the column ``lang``, and drop the texts that have no letter or are in none of them.
+
+    Null and empty texts have no letter. A row without a label is judged like any other, and so is each repeated row.
+    """
     return language.keep_languages(documents, language.fit_filters(documents))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose fingerprints of 3-word shingles are linked within 2 bits."""
+    """Keep the first of each group of documents whose fingerprints of 3-word shingles are linked within 2 bits.
+
+    The first has the smallest id, and null is the largest. Of repeated rows one stays. Texts without words are a group.
+    """
     return simhash.drop_near_duplicates(documents, shingle_words=3, radius=2)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold 10 consecutive words of an item of the table ``benchmark``, or a shorter item."""
+    """Drop the documents that hold 10 consecutive words of an item of the table ``benchmark``, or a shorter item.
+
+    Each row is judged by its own text, even if its id is null or repeated. A text without words stays.
+    """
     return decontamination.drop_contaminated(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. The column ``n_chars`` follows the change in length."""
+    """Replace personal data by placeholders. The column ``n_chars`` follows the change in length.
+
+    Every row stays, repeated ones too. One whose text is null, empty or clean is unchanged.
+    """
     return pii.mask_personal_data(documents, pii.fit_span_classifier(documents), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of a document: its place in a sequence of 1,024 tokens, its ``ids`` and their checksum."""
+    """One row per piece of a document: its place in a sequence of 1,024 tokens, its ``ids`` and their checksum.
+
+    A null or empty text is the end id alone. Repeated rows are each packed, and of equal pieces the smaller id is
+    first.
+    """
     pieces = packing.pack_examples(documents, share_tokenizer(spark, "byte_bpe_50k.json"), end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

@@ -102,3 +102,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     pieces = corpus_pipeline.STAGES[-1][1](spark, documents, data_dir).collect()
     assert sorted(piece.doc_id for piece in pieces) == [*range(12), 16]
     assert unordered(corpus_pipeline.run(spark, data_dir)) == unordered(pieces)
+
+
+def test_every_stage_copes_with_odd_rows_of_its_own(spark, odd_dir):
+    long_text = prose(random.Random(2), 50_000)
+    twice, blank = (5, long_text[:400], "aa"), [(1, None), (2, "")]
+    rows = [*blank, twice, twice, (None, long_text, "aa")]
+    wanted = [rows[2:], [blank[0], *rows[3:]], rows, rows]
+    for (name, stage), kept in zip(corpus_pipeline.STAGES, wanted):
+        result = stage(spark, frame(spark, "documents", rows), odd_dir)
+        assert unordered(result) == unordered(frame(spark, "documents", kept)), name
+    pieces = corpus_pipeline.STAGES[-1][1](spark, frame(spark, "documents", rows), odd_dir)
+    assert unordered(pieces.where("start = 0").select("doc_id")) == unordered(row[:1] for row in rows)

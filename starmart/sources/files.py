@@ -7,11 +7,14 @@ from pyspark.sql import SparkSession
 
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# The random names that this run of the program has made up, and not yet removed.
+_names_of_this_run: set[str] = set()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``: local, HDFS or an object store.
 
-    It can remove only the paths whose names it has made up itself.
+    It can remove only paths whose names this run of the program has made up.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -66,12 +69,28 @@ class FileSystem:
             self._fs.delete(unfinished, False)
             raise FileExistsError(path)
 
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is still free."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}.")
+
     def own_path(self, prefix: str) -> str:
         """``prefix`` followed by a random name that nothing has used before."""
         path = f"{prefix}{uuid.uuid4().hex}"
         self._own_paths.append(path)
+        _names_of_this_run.add(path)
         return path
 
     def remove_own_paths(self) -> None:
+        """Remove the paths that this object has made up."""
         while self._own_paths:
-            self._fs.delete(self._path(self._own_paths.pop()), True)
+            self.remove_if_own(self._own_paths.pop())
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove ``path`` if this run made it up, and say whether it did."""
+        if path not in _names_of_this_run:
+            return False
+        self._fs.delete(self._path(path), True)
+        _names_of_this_run.discard(path)
+        return True

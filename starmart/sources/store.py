@@ -11,10 +11,9 @@ One job at a time may write to a store, and its manifests must all be kept.
 """
 
 import json
-import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
@@ -27,15 +26,20 @@ from starmart.sources import scratch
 from starmart.sources.files import FileSystem
 
 _PARTITION = "part"
+_FILE_NAME = "_metadata.file_name"
 
 FOLDERS_PER_MERGE = 24
 
 
 class _Folder(NamedTuple):
-    """A folder's partition, and how often its rows have been merged; ``None`` if it was written as a whole table."""
+    """A folder's partition, how often its rows have been merged, and its files that have been rewritten elsewhere.
+
+    ``merges`` is ``None`` for a folder that was written as a whole table.
+    """
 
     partition: int = 0
     merges: int | None = 0
+    retired: tuple[str, ...] = ()
 
 
 class Snapshot:
@@ -57,7 +61,7 @@ class Snapshot:
         return {folder.partition for folder in self._folders(table).values()}
 
     def paths(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
-        """The Parquet folders of a table, or of some of its partitions."""
+        """The Parquet folders of a table, or of some of its partitions. :meth:`read` skips their retired files."""
         wanted = self.partitions(table) if partitions is None else set(partitions)
         return [f"{self._root}/{path}" for path, folder in self._folders(table).items() if folder.partition in wanted]
 
@@ -68,13 +72,19 @@ class Snapshot:
 
     def _read_paths(self, table: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        if not paths:
+            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        retired = [name for folder in self._folders(table).values() for name in folder.retired]
+        return rows.where(~F.col(_FILE_NAME).isin(retired)) if retired else rows
 
     def _folders(self, table: str) -> dict[str, _Folder]:
         listed = self._tables[table]["folders"] if table in self._tables else {}
-        return {path: _Folder(*fields) for path, fields in listed.items()}
+        return {path: _Folder(*fields[:2], *map(tuple, fields[2:])) for path, fields in listed.items()}
+
+    def _folders_in_use(self) -> set[str]:
+        """The folders, each from one write, of which this version uses anything."""
+        return {path.split(f"/{_PARTITION}=")[0] for table in self.tables for path in self._folders(table)}
 
 
 class Draft(Snapshot):
@@ -86,6 +96,7 @@ class Draft(Snapshot):
     def __init__(self, store: "Store", version: int, manifest: dict):
         super().__init__(store, version, manifest)
         self._files = FileSystem(store.spark, store.root)
+        self._written = manifest["written"] = []
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -95,8 +106,14 @@ class Draft(Snapshot):
         """Add ``rows`` to the table, and return just these rows as stored."""
         return self._add(table, rows, _Folder(), kept=self._folders(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> None:
-        """Drop the ``replaced`` partitions and add ``rows`` under their integer ``partition``."""
+    def append_partitions(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
+        """Add ``rows`` under their integer ``partition``, and return just these rows as stored."""
+        return self.replace_partitions(table, rows, partition, replaced=[])
+
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition: Column, replaced: Collection[int]
+    ) -> DataFrame:
+        """Drop the ``replaced`` partitions, then :meth:`append_partitions`."""
         parent, prefix = self._new_path(table), f"{_PARTITION}="
         arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
         arranged.write.partitionBy(_PARTITION).parquet(f"{self._root}/{parent}")
@@ -107,16 +124,41 @@ class Draft(Snapshot):
         }
         kept = {path: folder for path, folder in self._folders(table).items() if folder.partition not in replaced}
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept | added}
+        return self._read_paths(table, [f"{self._root}/{path}" for path in added])
+
+    def rewrite_files(
+        self, table: str, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Rewrite, as ``change`` of their rows, only the files that hold a row which ``affected`` lets through.
 
-    def merge_small_folders(self) -> None:
-        """Keep frequent appends from piling up: whenever enough like folders have gathered, rewrite them as one."""
+        Returns the rewritten rows. The names of those files are collected; Spark lists all files there anyway.
+        """
+        rows, folders = self.read(table), self._folders(table)
+        holders = affected(rows.withColumn("_file", F.col(_FILE_NAME))).select("_file").distinct()
+        names = {name for (name,) in holders.collect()}
+        if not names:
+            return rows.limit(0)
+        kept = {}
+        for path, folder in folders.items():
+            files = {name for name in self._files.names_in(f"{self._root}/{path}") if name.endswith(".parquet")}
+            retired = files & (names | set(folder.retired))
+            if retired != files:
+                kept[path] = folder._replace(retired=tuple(sorted(retired)))
+        return self._add(table, change(rows.where(F.col(_FILE_NAME).isin(names))), _Folder(), kept)
+
+    def merge_small_folders(self, folds: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+        """Keep frequent appends from piling up: whenever enough like folders have gathered, rewrite them as one.
+
+        The rows of a table that is listed in ``folds`` are reduced by its function on the way.
+        """
         for table in self.tables:
+            fold = (folds or {}).get(table, lambda rows: rows)
             for kind, gathered in Counter(self._folders(table).values()).items():
                 if gathered >= FOLDERS_PER_MERGE:
                     folders = self._folders(table)
                     alike = [f"{self._root}/{path}" for path, folder in folders.items() if folder == kind]
                     others = {path: folder for path, folder in folders.items() if folder != kind}
-                    rows = self._read_paths(table, alike).hint("rebalance")
+                    rows = fold(self._read_paths(table, alike)).hint("rebalance")
                     self._add(table, rows, kind._replace(merges=kind.merges + 1), kept=others)
 
     def discard(self) -> None:
@@ -130,7 +172,9 @@ class Draft(Snapshot):
         return self._read_paths(table, [f"{self._root}/{path}"])
 
     def _new_path(self, table: str) -> str:
-        return self._files.own_path(f"{self._root}/{table}/").removeprefix(f"{self._root}/")
+        path = self._files.own_path(f"{self._root}/{table}/").removeprefix(f"{self._root}/")
+        self._written.append(path)
+        return path
 
 
 class Store:
@@ -168,20 +212,27 @@ class Store:
         self.files.create_text(self._manifest_path(draft.version), json.dumps(manifest))
 
     def obsolete_paths(self) -> list[str]:
-        """The table folders that the newest version does not use.
+        """The folders that a manifest names, that the newest does not use, and that still exist.
+
+        They can go once no reader is on an earlier version. Nothing else under the root is ever listed.
+        """
+        return [path for path in self._superseded(1, self.snapshot().version) if self.files.exists(path)]
 
-        The store never removes them, because a reader may still be on an older version. Once no such reader and no
-        writer is running, they can go.
+    def reclaim(self, first: int = 1, before: int | None = None) -> None:
+        """Remove the folders of the versions from ``first`` that version ``before``, or the newest, does not use.
+
+        Only folders that this run of the program wrote are removed. For the others, see :meth:`obsolete_paths`.
         """
-        newest = self.snapshot()
-        in_use = {path.split(f"/{_PARTITION}=")[0] for table in newest.tables for path in newest._folders(table)}
-        present = [
-            f"{table}/{name}"
-            for table in self.files.names_in(self.root)
-            for name in self.files.names_in(f"{self.root}/{table}")
-            if re.fullmatch("[0-9a-f]{32}", name)
-        ]
-        return [f"{self.root}/{path}" for path in present if path not in in_use]
+        for path in self._superseded(first, self.snapshot().version if before is None else before):
+            self.files.remove_if_own(path)
+
+    def _superseded(self, first: int, before: int) -> list[str]:
+        named, in_use = set(), set()
+        for version in range(first, before + 1):
+            manifest = self._manifest(version)
+            in_use = Snapshot(self, version, manifest)._folders_in_use()
+            named |= in_use | set(manifest.get("written", []))
+        return sorted(f"{self.root}/{path}" for path in named - in_use)
 
     def _newest(self) -> tuple[int, dict]:
         # Versions have no gaps, so a binary search finds the last without listing what may be millions of them.
@@ -190,7 +241,10 @@ class Store:
 
         beyond = next(2**power for power in count() if is_unused(2**power))
         version = bisect_left(range(1, beyond), True, key=is_unused)
-        return version, json.loads(self.files.read_text(self._manifest_path(version))) if version else _empty_manifest()
+        return version, self._manifest(version)
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(self.files.read_text(self._manifest_path(version))) if version > 0 else _empty_manifest()
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"

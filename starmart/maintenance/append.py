@@ -13,7 +13,7 @@ from starmart.plans.accounts import AccountDirectory
 from starmart.plans.warehouse import verify_new_facts
 from starmart.schemas import DIM_ACCOUNTS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS
 from starmart.session import run_together
-from starmart.sources.feed import unseen_messages
+from starmart.sources.feed import log_messages, unseen_messages
 from starmart.sources.scratch import materialize, released_afterwards
 from starmart.sources.store import Draft, Snapshot, Store
 
@@ -72,6 +72,13 @@ def in_batches(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
         yield feed.where(F.col("message_id").between(start, min(start + width - 1, last)))
 
 
+def reserve_fact_ids(draft: Draft, count: int) -> int:
+    """Set aside the next ``count`` fact ids, and return the one before them."""
+    last_id = draft.marks.get(_LAST_FACT) or transactions.highest_key(draft.read(FACTS.name), FACTS)
+    draft.marks[_LAST_FACT] = last_id + count
+    return last_id
+
+
 def _append(draft: Draft, classified: DataFrame, outcomes: dict[str, int]) -> None:
     size = sum(outcomes.values())
 
@@ -84,14 +91,15 @@ def _append(draft: Draft, classified: DataFrame, outcomes: dict[str, int]) -> No
         days = transactions.dim_dates(transactions.count_by_day(classified))
         draft.append(DIM_DATES.name, days.join(draft.read(DIM_DATES.name), DIM_DATES.key, "left_anti"))
 
-    def last_fact() -> int:
-        return draft.marks.get(_LAST_FACT) or transactions.highest_key(draft.read(FACTS.name), FACTS)
-
     last_id, symbols, types, _ = run_together(
         draft.spark,
-        [last_fact, lambda: extend_labels("symbol"), lambda: extend_labels("transaction_code"), extend_dates],
+        [
+            lambda: reserve_fact_ids(draft, outcomes.get("loaded", 0)),
+            lambda: extend_labels("symbol"),
+            lambda: extend_labels("transaction_code"),
+            extend_dates,
+        ],
     )
-    draft.marks[_LAST_FACT] = last_id + outcomes.get("loaded", 0)
 
     accepted, rejected = classified.where("reason IS NULL"), classified.where("reason IS NOT NULL")
     numbered = number_rows(accepted, ["message_id"], FACTS.key, after=last_id, stored=True, at_most=size)
@@ -100,7 +108,7 @@ def _append(draft: Draft, classified: DataFrame, outcomes: dict[str, int]) -> No
         draft.spark,
         [
             lambda: draft.append(FACTS.name, transactions.fact_rows(numbered, symbols, types)),
-            lambda: draft.append(MESSAGE_LOG, entries.select("message_id", FACTS.key, "reason")),
+            lambda: log_messages(draft, MESSAGE_LOG, entries.select("message_id", FACTS.key, "reason")),
         ],
     )
     verify_new_facts(draft, new_facts)

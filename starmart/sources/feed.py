@@ -1,20 +1,44 @@
-"""The trade feed delivers at least once. This makes every message count exactly once."""
+"""The trade feed delivers at least once. A log of the messages seen makes every message count exactly once.
 
-from pyspark.sql import DataFrame
+Unlike state behind a watermark, the log recognises a copy however late it comes. It is partitioned by ranges of ids.
+Ids rise with arrival, so a batch reads the newest partition, and one more for each very old redelivery.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.store import Snapshot
+from starmart.operators.joins import lookup
+from starmart.sources.store import Draft, Snapshot
 
+IDS_PER_PARTITION = 1_000_000
+# Partitions are used in a cycle, so that scattered ids cannot make a folder each.
+LOG_PARTITIONS = 256
 
-def unseen_messages(snapshot: Snapshot, message_log: str, messages: DataFrame) -> DataFrame:
-    """One copy of each message whose ``message_id`` the stored table ``message_log`` does not have.
 
-    Ids rise with arrival, so limiting the log to the batch's range lets Parquet skip nearly all of it. Unlike state
-    behind a watermark, the log recognises a copy however late it comes.
-    """
+def unseen_messages(snapshot: Snapshot, message_log: str, messages: DataFrame) -> DataFrame:
+    """One copy of each message whose ``message_id`` the stored table ``message_log`` does not have."""
     distinct = messages.dropDuplicates(["message_id"])
     if message_log not in snapshot.tables:
         return distinct
-    first, last = messages.agg(F.min("message_id"), F.max("message_id")).first()
-    seen = snapshot.read(message_log).where(F.col("message_id").between(F.lit(first), F.lit(last)))
-    return distinct.join(seen, "message_id", "left_anti")
+    return lookup(
+        distinct, nearby_ids(snapshot, message_log, messages), ["message_id"], "anti", spread_by=["message_id"]
+    )
+
+
+def nearby_ids(snapshot: Snapshot, message_log: str, messages: DataFrame) -> DataFrame:
+    """The logged ids that lie between the lowest and the highest of ``messages`` in the same partition."""
+    spans = messages.groupBy(_partition()).agg(F.min("message_id"), F.max("message_id")).collect()
+    within = reduce(or_, (F.col("message_id").between(first, last) for _, first, last in spans), F.lit(False))
+    return snapshot.read(message_log, [partition for partition, _, _ in spans]).where(within).select("message_id")
+
+
+def log_messages(draft: Draft, message_log: str, entries: DataFrame) -> DataFrame:
+    """Add rows that have a ``message_id`` to the log, and return them as stored."""
+    return draft.append_partitions(message_log, entries, _partition())
+
+
+def _partition() -> Column:
+    return F.pmod(F.expr(f"message_id DIV {IDS_PER_PARTITION}"), F.lit(LOG_PARTITIONS))

@@ -2,7 +2,7 @@
 
 Trades arrive days late and copies arrive at any time, and neither may change a result. A watermark would have to
 drop the one or forget the other. So these streams keep their state in the stored tables themselves: each batch is
-checked against the log of earlier messages, reduced, and merged into just the partitions that it touches.
+checked against the log of earlier messages, reduced, and appended as changes. No batch rewrites an earlier row.
 """
 
 from collections.abc import Callable
@@ -15,89 +15,90 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import floor_to
 from starmart.functions.scalars import sum_or_zero
 from starmart.functions.trades import BUY, SELL, has_code, moves_shares, signed_amount, spends_money
-from starmart.operators.dedup import keep_first
+from starmart.operators.dedup import keep_first, keep_last
 from starmart.operators.joins import lookup, measure_bytes
 from starmart.operators.ordered import ordered_groups, running_sum
 from starmart.plans.mart import Mart
 from starmart.plans.transactions import TRADE_VALUES, is_well_formed, type_transactions
 from starmart.session import run_together
-from starmart.sources.feed import unseen_messages
-from starmart.sources.store import Draft, Store
-from starmart.streaming.sink import LiveTable, merge, partitions_of, upsert, week_of
+from starmart.sources.feed import log_messages, unseen_messages
+from starmart.sources.store import Draft, Snapshot, Store
+from starmart.streaming.sink import LiveTable, partitions_of
 
-HOURLY_VOLUME = "hourly_volume"
+HOURLY_VOLUME = "hourly_volume_changes"
 MISTIMED = "mistimed_messages"
-POSITIONS = "positions"
-SESSIONS = "trading_sessions"
-ALERTS = "limit_alerts"
+POSITIONS = "position_changes"
+OWNED_ACCOUNTS = "owned_accounts"
+OPENING_POSITIONS = "opening_positions"
+SESSIONS = "trading_session_changes"
+ALERTS = "limit_alert_changes"
+LIMITS = "account_limits"
 PURCHASES = "live_purchases"
 
+# Purchases are partitioned by day, in a cycle, so that stray dates cannot make a folder each.
+DAYS_IN_CYCLE = 366
+
+_HOLDING = ["account_id", "symbol"]
+
 
 def live_hourly_volume(feed: DataFrame, store: Store, tolerance_hours: float = 24) -> LiveTable:
     """Keep buy and sell volume per symbol and hour of trade time.
 
     A message whose trade time is further than ``tolerance_hours`` from its arrival goes to a side table instead.
     """
-    keys, figures = ["symbol", "hour_start"], ["trade_count", "buy_amount", "sell_amount"]
+    figures = ["trade_count", "buy_amount", "sell_amount"]
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])
+    def add_up(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("symbol", "hour_start").agg(*[F.sum(name).alias(name) for name in figures])
 
-    def count(draft: Draft, messages: DataFrame) -> None:
+    def count(draft: Draft, messages: DataFrame) -> DataFrame:
         trades = messages.where(is_well_formed() & moves_shares())
+        draft.append(MISTIMED, trades.where(~_is_timely(tolerance_hours)))
         timely = trades.where(_is_timely(tolerance_hours))
-        hours = timely.groupBy("symbol", floor_to(F.col("transaction_date"), 3600).alias("hour_start")).agg(
+        return timely.groupBy("symbol", floor_to(F.col("transaction_date"), 3600).alias("hour_start")).agg(
             F.count("*").alias("trade_count"),
             *[sum_or_zero(F.when(has_code(code), F.col("amount"))).alias(f"{code}_amount") for code in (BUY, SELL)],
         )
-        merge(draft, HOURLY_VOLUME, hours, week_of("hour_start"), add_up)
-        draft.append(MISTIMED, trades.where(~_is_timely(tolerance_hours)))
 
-    return _on_new_messages(feed, store, HOURLY_VOLUME, count)
+    return _on_new_messages(feed, store, HOURLY_VOLUME, count, add_up)
 
 
-def live_positions(feed: DataFrame, mart: Mart, store: Store, partitions: int = 8) -> LiveTable:
-    """Keep the holdings that the feed touches: the position in ``mart`` at the first start, plus the live trades."""
-    keys = ["account_id", "symbol"]
-    join_owned, join_opening = _static_joins(
+def live_positions(feed: DataFrame, mart: Mart, store: Store) -> LiveTable:
+    """Keep how the feed has moved each holding. :func:`current_positions` adds what ``mart`` held at the outset."""
+    opening = F.sum(signed_amount()).alias("opening_position")
+    _store_once(
         store,
-        owned_accounts=lambda: mart.accounts.select("account_id").distinct(),
-        opening_positions=lambda: (
-            mart.trades.where(moves_shares()).groupBy(*keys).agg(F.sum(signed_amount()).alias("opening_position"))
-        ),
+        {
+            OWNED_ACCOUNTS: lambda: mart.accounts.select("account_id").distinct(),
+            OPENING_POSITIONS: lambda: mart.trades.where(moves_shares()).groupBy(_HOLDING).agg(opening),
+        },
     )
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        opening = F.max("opening_position")
-        return stored.unionByName(new).groupBy(*keys).agg(
-            opening.alias("opening_position"),
+    def add_up(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(_HOLDING).agg(
             F.sum("feed_trades").alias("feed_trades"),
             F.max("last_trade").alias("last_trade"),
             F.sum("feed_amount").alias("feed_amount"),
-            (opening + F.sum("feed_amount")).alias("current_position"),
         )
 
-    def move(draft: Draft, messages: DataFrame) -> None:
-        moves = messages.where(is_well_formed() & moves_shares()).groupBy(*keys).agg(
-            F.count("*").alias("feed_trades"),
-            F.max("transaction_date").alias("last_trade"),
-            F.sum(signed_amount()).alias("feed_amount"),
-        )
-        owned = join_owned(moves, keys=["account_id"], spread_by=["symbol"])
-        opening = F.zeroifnull("opening_position")
-        changes = join_opening(owned, keys=keys, how="left", spread_by=keys).select(
-            *keys,
-            opening.alias("opening_position"),
-            "feed_trades",
-            "last_trade",
-            "feed_amount",
-            (opening + F.col("feed_amount")).alias("current_position"),
-        )
-        # The number in use is stored, because changing it would send a holding to a second partition.
-        in_use = draft.marks.setdefault(f"{POSITIONS}_partitions", partitions)
-        merge(draft, POSITIONS, changes, F.pmod(F.xxhash64(*keys), F.lit(in_use)), add_up)
+    def move(_: Draft, messages: DataFrame) -> DataFrame:
+        change = {"feed_trades": F.lit(1), "last_trade": F.col("transaction_date"), "feed_amount": signed_amount()}
+        return add_up(messages.where(is_well_formed() & moves_shares()).withColumns(change))
 
-    return _on_new_messages(feed, store, POSITIONS, move)
+    return _on_new_messages(feed, store, POSITIONS, move, add_up)
+
+
+def current_positions(moves: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The holdings of known accounts among the ``moves`` of :func:`live_positions`, before and after them."""
+    owned = lookup(moves, snapshot.read(OWNED_ACCOUNTS), ["account_id"], spread_by=["symbol"])
+    opening = F.zeroifnull("opening_position")
+    return owned.join(snapshot.read(OPENING_POSITIONS), _HOLDING, "left").select(
+        *_HOLDING,
+        opening.alias("opening_position"),
+        "feed_trades",
+        "last_trade",
+        (opening + F.col("feed_amount")).alias("current_position"),
+    )
 
 
 def live_trading_sessions(
@@ -105,76 +106,77 @@ def live_trading_sessions(
 ) -> LiveTable:
     """Keep each account's bursts of messages, split wherever it pauses for more than ``gap_minutes``.
 
-    Messages within one period of that length always share a session, so each period is first reduced to a single
-    span. However busy an account is, the window below sees at most one row per period.
+    A batch stores the sessions of its own messages, and sessions that lie close together fold into one.
     """
-    gap = F.lit(timedelta(minutes=gap_minutes))
-    time = F.col("transaction_date")
-
-    def extend(draft: Draft, messages: DataFrame) -> None:
-        timely = messages.where(F.col("account_id").isNotNull() & _is_timely(tolerance_hours))
-        moments = timely.select(
-            "account_id", time.alias("session_start"), time.alias("session_end"), F.lit(1).alias("trade_count")
-        )
-        spans = _unite(moments, floor_to(F.col("session_start"), gap_minutes * 60))
-        within_reach = []
-        if SESSIONS in draft.tables:
-            earliest = timely.agg(week_of(F.min(time) - gap)).first()[0]
-            within_reach = [week for week in draft.partitions(SESSIONS) if earliest is not None and week >= earliest]
-            spans = spans.unionByName(draft.read(SESSIONS, within_reach))
 
+    def sessions(spans: DataFrame) -> DataFrame:
+        # Spans that start within one period of the gap's length always share a session, so they are united first.
+        # However busy an account is, the window then sees at most one row per period.
+        spans = _unite(spans, floor_to(F.col("session_start"), gap_minutes * 60))
         in_time = Window.partitionBy("account_id").orderBy("session_start")
         reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        paused = spans.withColumn("follows_pause", F.col("session_start") - reached > gap)
-        sessions = _unite(paused, F.count_if("follows_pause").over(in_time))
-        draft.replace_partitions(SESSIONS, sessions, week_of("session_end"), within_reach)
+        follows_pause = F.col("session_start") - reached > F.lit(timedelta(minutes=gap_minutes))
+        return _unite(spans.withColumn("follows_pause", follows_pause), F.count_if("follows_pause").over(in_time))
 
-    return _on_new_messages(feed, store, SESSIONS, extend)
+    def extend(_: Draft, messages: DataFrame) -> DataFrame:
+        timely = messages.where(F.col("account_id").isNotNull() & _is_timely(tolerance_hours))
+        time = F.col("transaction_date")
+        return sessions(timely.withColumns({"session_start": time, "session_end": time, "trade_count": F.lit(1)}))
+
+    return _on_new_messages(feed, store, SESSIONS, extend, sessions)
 
 
 def live_limit_alerts(feed: DataFrame, mart: Mart, store: Store) -> LiveTable:
     """Keep one alert per account and day, at the purchase that takes the day's spending over the limit.
 
-    Every day that a batch touches is added up again in trade order, so a late purchase corrects its alert.
+    The days of the accounts that a batch touches are added up again in trade order. So a late purchase corrects its
+    alert, by a change with a higher ``revision``. Spending only grows, so no alert is ever withdrawn.
     """
     keys, order = ["account_id", "trade_day"], ["crossed_at", "message_id"]
-    week = week_of("trade_day")
-    [join_limits] = _static_joins(store, account_limits=lambda: mart.current_accounts.drop("customer_id"))
+    day = F.pmod(F.unix_date("trade_day"), F.lit(DAYS_IN_CYCLE))
+    _store_once(store, {LIMITS: lambda: mart.current_accounts.drop("customer_id")})
+    limits_size = measure_bytes(store.read(LIMITS))
 
-    def alert(draft: Draft, messages: DataFrame) -> None:
+    def alert(draft: Draft, messages: DataFrame) -> DataFrame:
         spending = messages.where(is_well_formed() & spends_money()).withColumns(
             {"trade_day": F.to_date("transaction_date"), "crossed_at": F.col("transaction_date")}
         )
-        new = join_limits(spending, keys=["account_id"], spread_by=["message_id"])
-        draft.replace_partitions(PURCHASES, new.select(*keys, *order, "total", "limit_budget"), week, replaced=[])
+        new = lookup(spending, draft.read(LIMITS), ["account_id"], spread_by=["message_id"], table_bytes=limits_size)
+        draft.append_partitions(PURCHASES, new.select(*keys, *order, "total", "limit_budget"), day)
 
-        same_weeks = draft.read(PURCHASES, partitions_of(spending, week))
-        same_days = lookup(same_weeks, spending.select(*keys).distinct(), keys, "semi", spread_by=["message_id"])
-        running = ordered_groups(same_days, keys, order, stored=True).running(spent=running_sum("total")).rows
+        same_days = draft.read(PURCHASES, partitions_of(spending, day))
+        touched = lookup(same_days, spending.select(*keys).distinct(), keys, "semi", spread_by=["message_id"])
+        running = ordered_groups(touched, keys, order, stored=True).running(spent=running_sum("total")).rows
         crossings = keep_first(running.where(F.col("spent") > F.col("limit_budget")), keys, order)
-        upsert(draft, ALERTS, crossings.select(*keys, "message_id", "crossed_at", "spent", "limit_budget"), week, keys)
+        revision = F.lit(draft.version).cast("bigint").alias("revision")
+        return crossings.select(*keys, "message_id", "crossed_at", "spent", "limit_budget", revision)
 
-    return _on_new_messages(feed, store, ALERTS, alert)
+    return _on_new_messages(feed, store, ALERTS, alert, lambda changes: keep_last(changes, keys, ["revision"]))
 
 
-def _on_new_messages(feed: DataFrame, store: Store, name: str, apply: Callable[[Draft, DataFrame], None]) -> LiveTable:
-    """A live table whose stream logs the first delivery of each message, typed, and hands those to ``apply``."""
-    message_log = f"{name}_messages"
+def _on_new_messages(
+    feed: DataFrame,
+    store: Store,
+    name: str,
+    changes: Callable[[Draft, DataFrame], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
+) -> LiveTable:
+    """A live table that logs the first delivery of each message, typed, and appends the ``changes`` that those make."""
+    message_log = f"{name.removesuffix('_changes')}_messages"
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         typed = type_transactions(unseen_messages(draft, message_log, batch))
         entries = typed.select("message_id", "received_at", "account_id", *TRADE_VALUES, "defect")
-        apply(draft, draft.append(message_log, entries))
+        draft.append(name, changes(draft, log_messages(draft, message_log, entries)))
 
-    return LiveTable(feed, store, name, apply_batch)
+    return LiveTable(feed, store, name, apply_batch, fold)
 
 
-def _static_joins(store: Store, **tables: Callable[[], DataFrame]) -> list[Callable[..., DataFrame]]:
-    """A :func:`lookup` into each table. They are stored at the first start, and so the same after every restart."""
+def _store_once(store: Store, tables: dict[str, Callable[[], DataFrame]]) -> None:
+    """Store tables at a stream's first start, so that they are the same after every restart."""
     if missing := [name for name in tables if name not in store.snapshot().tables]:
         with store.update() as draft:
             run_together(store.spark, [partial(draft.replace, name, tables[name]()) for name in missing])
-    return [partial(lookup, table=rows, table_bytes=measure_bytes(rows)) for rows in map(store.read, tables)]
 
 
 def _is_timely(tolerance_hours: float) -> Column:

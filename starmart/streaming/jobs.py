@@ -36,12 +36,12 @@ def stream_hourly_volume(
 
 
 def stream_positions(
-    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None, **options
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep holdings current: the warehouse position plus the live trades."""
-    raw = DataFolder(spark, data_dir)
-    positions = feed.live_positions(raw.stream("trade_feed"), RawMart(raw), Store(spark, location), **options)
-    return positions.run(every).drop("feed_amount")
+    raw, store = DataFolder(spark, data_dir), Store(spark, location)
+    moves = feed.live_positions(raw.stream("trade_feed"), RawMart(raw), store).run(every)
+    return feed.current_positions(moves, store.snapshot())
 
 
 def stream_trading_sessions(
@@ -57,4 +57,5 @@ def stream_limit_alerts(
 ) -> DataFrame:
     """Raise an alert at the purchase that takes an account over its daily limit."""
     raw = DataFolder(spark, data_dir)
-    return feed.live_limit_alerts(raw.stream("trade_feed"), RawMart(raw), Store(spark, location)).run(every)
+    alerts = feed.live_limit_alerts(raw.stream("trade_feed"), RawMart(raw), Store(spark, location))
+    return alerts.run(every).drop("revision")

@@ -7,7 +7,7 @@ from starmart.functions.dates import date_key
 from starmart.functions.trades import SOURCE_ORDER
 from starmart.operators.joins import measure_bytes
 from starmart.plans.accounts import AccountDirectory
-from starmart.plans.transactions import is_fact, quarantine, resolve_buckets
+from starmart.plans.transactions import QUARANTINE, is_fact, quarantine, resolve_buckets
 from starmart.plans.warehouse import write_parties
 from starmart.sources.exports import count_documents, export_status
 from starmart.sources.store import Draft, Store
@@ -15,7 +15,6 @@ from starmart.sources.tables import RawData
 from starmart.streaming.sink import LiveTable, upsert
 
 LIVE_FACTS = "live_transactions"
-QUARANTINE = "rejected_transactions"
 DIRECTORY = "account_directory"
 EXPORT_STATUS = "export_status"
 

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.reshape import no_rows
@@ -16,14 +15,28 @@ from starmart.sources import scratch
 from starmart.sources.store import Draft, Store
 
 
+# What a stream has superseded stays for so many further batches, for the readers that are still on it.
+VERSIONS_KEPT = 100
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """The table ``name`` of ``store``, which ``apply_batch`` brings up to date with each micro-batch of ``stream``."""
+    """The table ``name`` of ``store``, which ``apply_batch`` brings up to date with each micro-batch of ``stream``.
+
+    If there is a ``fold``, the table holds changes, and ``fold`` reduces any number of them to one per key. Then a
+    batch only appends, and costs what it holds however large the table is. Changes are folded when they are read, and
+    for good whenever small folders are merged.
+    """
 
     stream: DataFrame
     store: Store
     name: str
     apply_batch: Callable[[Draft, DataFrame], None]
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def read(self) -> DataFrame:
+        """The table as of the last batch. The stream need not be running."""
+        return self.fold(self.store.read(self.name))
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint in the store.
@@ -45,7 +58,7 @@ class LiveTable:
             # Not one file has arrived yet. A batch without rows creates the tables.
             with self.store.update() as draft:
                 self.apply_batch(draft, no_rows(self.store.spark, self.stream.schema.toDDL()))
-        return self.store.read(self.name)
+        return self.read()
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.snapshot().marks.get(self.name, -1) >= batch_id:
@@ -54,39 +67,25 @@ class LiveTable:
             return
         with scratch.released_afterwards(self.store.spark), self.store.update() as draft:
             self.apply_batch(draft, batch)
-            draft.merge_small_folders()
+            draft.merge_small_folders({self.name: self.fold})
             draft.marks[self.name] = batch_id
+        self.store.reclaim(draft.version - VERSIONS_KEPT - 1, before=draft.version - VERSIONS_KEPT)
 
 
-def merge(
-    draft: Draft,
-    table: str,
-    changes: DataFrame,
-    partition: Column,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Rewrite just the partitions that ``changes`` fall in, as ``combine(their stored rows, changes)``."""
+def upsert(draft: Draft, table: str, changes: DataFrame, partition: Column, keys: list[str]) -> None:
+    """Rewrite just the partitions that ``changes`` fall in; a change replaces the stored row with the same ``keys``."""
     if table not in draft.tables:
-        draft.replace_partitions(table, changes, partition, replaced=[])
+        draft.append_partitions(table, changes, partition)
         return
     changes.persist()
     try:
         touched = partitions_of(changes, partition)
-        draft.replace_partitions(table, combine(draft.read(table, touched), changes), partition, touched)
+        unchanged = draft.read(table, touched).join(changes, keys, "left_anti")
+        draft.replace_partitions(table, changes.unionByName(unchanged), partition, touched)
     finally:
         changes.unpersist()
 
 
-def upsert(draft: Draft, table: str, changes: DataFrame, partition: Column, keys: list[str]) -> None:
-    """:func:`merge` in which a change replaces the stored row with the same ``keys``."""
-    merge(draft, table, changes, partition, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")))
-
-
 def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
-    """The partitions that ``rows`` fall in. There are few, since they are weeks or a fixed number of buckets."""
+    """The partitions that ``rows`` fall in. Every partitioning here has a fixed number of them."""
     return [row[0] for row in rows.select(partition).distinct().collect()]
-
-
-def week_of(instant: Column | str) -> Column:
-    """Weeks since 1970, as a partition: a live batch touches the current one, and a late message one more."""
-    return F.floor(F.unix_date(F.to_date(instant)) / 7)

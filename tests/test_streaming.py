@@ -4,9 +4,11 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.sources.feed import nearby_ids
 from starmart.sources.files import FileSystem
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
@@ -61,6 +63,38 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, tmp_path, name):
         assert_same_table(quarantine, expected("rejected_transactions", data_dir))
 
 
+@pytest.mark.parametrize("name", [name for name, table in STREAMED_TABLE.items() if table == "trade_feed"])
+def test_a_small_batch_costs_little_however_large_the_state(spark, tmp_path, name):
+    history = [message(2000 * n, n % 500, f"2025-05-{20 + n // 500}T10:00", symbol=f"s{n}") for n in range(3000)]
+    parties = {
+        "customer_docs": [customer("kit", "Kit", range(500))], "account_docs": [account(n, "5") for n in range(500)]
+    }
+    data_dir, location = write_tables(tmp_path / "raw", trade_feed=history, **parties), tmp_path / "live"
+    assert getattr(jobs, name)(spark, data_dir, location).count() == 3000
+
+    arriving = [history[1], *(message(6_000_000 + n, n, "2025-05-25T10:10") for n in range(3))]
+    snapshot, files = Store(spark, location).snapshot(), set(location.rglob("*.parquet"))
+    [message_log] = [table for table in snapshot.tables if table.endswith("_messages") and "mistimed" not in table]
+    batch = DataFolder(spark, write_tables(tmp_path / "batch", trade_feed=arriving)).read("trade_feed")
+    compared = nearby_ids(snapshot, message_log, batch)
+    assert compared.count() == 1 and sum(pq.read_metadata(path).num_rows for path in compared.inputFiles()) == 500
+
+    add_rows(data_dir, "trade_feed", arriving)
+    assert_same_table(getattr(jobs, name)(spark, data_dir, location), expected(name, data_dir))
+    assert sum(pq.read_metadata(path).num_rows for path in set(location.rglob("*.parquet")) - files) <= 9
+
+
+def test_a_long_running_stream_folds_its_changes_and_removes_what_it_superseded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.sources.store.FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr("starmart.streaming.sink.VERSIONS_KEPT", 1)
+    data_dir, store = write_tables(tmp_path / "raw"), Store(spark, tmp_path / "live")
+    for number, has_obsolete in enumerate([False, True, False]):
+        add_rows(data_dir, "trade_feed", [message(number, 7, "2025-05-20T10:00")])
+        hours = jobs.stream_hourly_volume(spark, data_dir, store.root)
+        assert bool(store.obsolete_paths()) == has_obsolete
+    assert rows_of(hours.select("trade_count")) == [(3,)] and store.read("hourly_volume_changes").count() == 2
+
+
 def test_a_late_message_unites_two_sessions_across_partitions(spark, tmp_path):
     times = ["2025-05-21T23:40", "2025-05-22T00:40", "2025-05-22T01:10:00.001"]
     first = [message(number, 7, time) for number, time in enumerate(times)]

@@ -13,14 +13,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import catalog
-from starmart.ingest.etl import log_unreadable, run_etl
+from starmart.ingest.etl import log_unread, run_etl
 from starmart.operators.constraints import IntegrityError
 from starmart.plans.warehouse import LoadAborted
 from starmart.reports.profile import all_checks
 from starmart.reports.script import business_questions, run_script
 from starmart.session import build_session
 from starmart.sources import scratch
-from starmart.sources.exports import read_delivery, scan_files
+from starmart.sources.delivery import read_delivery
+from starmart.sources.exports import scan_files
 from starmart.sources.store import Store
 
 log = logging.getLogger("starmart")
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch.released_afterwards(spark):
             return args.command(spark, args)
-    except (LoadAborted, IntegrityError, FileNotFoundError) as error:
+    except (LoadAborted, IntegrityError, FileNotFoundError, FileExistsError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
 
@@ -56,7 +57,7 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> int:
 def _profile(spark: SparkSession, args: argparse.Namespace) -> int:
     """run the nine raw checks over a folder of JSON files"""
     scan = scan_files(read_delivery(spark, args.input))
-    unreadable = log_unreadable(scan)
+    unreadable = log_unread(scan)
     _deliver({name: found.orderBy(1) for name, found in all_checks(scan.collections()).items()}, args)
     return 1 if unreadable else 0
 
@@ -69,6 +70,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if result.failures else 0
 
 
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> int:
+    """list the folders of a warehouse that only its earlier versions use"""
+    for path in Store(spark, args.warehouse).obsolete_paths():
+        print(path)
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """run one job over a folder of raw tables or a warehouse"""
     # Unwrapped, a job raises when its load is aborted instead of returning no rows.
@@ -124,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql)
     sql.add_argument("warehouse")
     sql.add_argument("--script", type=Path)
+    add("obsolete", _obsolete).add_argument("warehouse")
     run = add("run", _run)
     run.add_argument("job", choices=sorted(catalog.all_jobs()), metavar="job")
     run.add_argument("data_dir")

@@ -5,12 +5,25 @@ content, the text is parsed as the first element of an array whose second elemen
 the hash is only found in that place if the text was exactly one value.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.scalars import to_number
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON, without the parser's limits on the length of numbers and strings. Spark builds a variant by recursion,
+# so nesting keeps a limit that its stack can bear. The limit of 50,000 characters on a member name cannot be lifted.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": "2000",
+}
+
+
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the last of an object's equally named members count. Spark offers this only as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_value(text: Column) -> Column:
@@ -30,7 +43,7 @@ def parse_object_array(text: Column) -> Column:
         return F.when(is_whole & F.forall(F.get(pair, 0), is_object), F.get(pair, 0))
 
     # Mapping over a one-element array names the parsed value, so that the text is parsed only once.
-    return F.transform(F.array(F.from_json(sealed, "array<array<variant>>", _STANDARD_JSON)), objects)[0]
+    return F.transform(F.array(F.from_json(sealed, "array<array<variant>>", JSON_OPTIONS)), objects)[0]
 
 
 def read_as(value: Column, schema: str) -> Column:

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 
 from starmart.plans.warehouse import LoadAborted, build_warehouse
 from starmart.reports.script import ScriptResult, business_questions, run_script
-from starmart.sources.exports import Scan, scan_files
+from starmart.session import run_together
+from starmart.sources.exports import Scan, input_guard, scan_files
 from starmart.sources.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
 
-FILES_NAMED_IN_LOG = 20
-
 
 class EtlResult(NamedTuple):
     warehouse: Snapshot
@@ -23,23 +22,37 @@ class EtlResult(NamedTuple):
 def run_etl(files: DataFrame, store: Store) -> EtlResult:
     """Rebuild ``store`` from the complete deliveries among ``files``, then answer the business questions.
 
-    A delivery with a missing, empty or unreadable collection is left out as a whole. If that leaves none,
-    ``LoadAborted`` is raised and the store is not touched.
+    A delivery with a missing, empty or unreadable collection is left out as a whole. Nothing is left out in silence:
+    the warehouse gets the tables ``refused_deliveries``, ``unreadable_files`` and ``ignored_files``. If no delivery is
+    left, the files are named in the log instead, ``LoadAborted`` is raised and the store is not touched.
     """
     scan = scan_files(files)
-    log_unreadable(scan)
+    left_out = {
+        "refused_deliveries": input_guard(scan.files).where("NOT accepted").drop("accepted"),
+        "unreadable_files": scan.unreadable_files,
+        "ignored_files": scan.ignored_files,
+    }
     try:
-        warehouse = build_warehouse(store, scan.accepted())
+        warehouse = build_warehouse(store, scan.accepted(), left_out)
     except LoadAborted as refusal:
+        log_unread(scan)
         raise LoadAborted("no delivery has all three collections, readable and not empty") from refusal
-    return EtlResult(warehouse, run_script(warehouse, business_questions()))
+
+    def warn() -> None:
+        for name in left_out:
+            if count := warehouse.read(name).count():
+                log.warning("Not everything was loaded: see the %d rows of the table %s.", count, name)
+
+    reports, _ = run_together(store.spark, [lambda: run_script(warehouse, business_questions()), warn])
+    return EtlResult(warehouse, reports)
 
 
-def log_unreadable(scan: Scan) -> int:
-    """Warn of the files that could not be read, and return their number."""
-    count = scan.unreadable_files.count()
-    if count:
-        first_few = scan.unreadable_files.orderBy("file_id").take(FILES_NAMED_IN_LOG)
-        named = ", ".join(str(file.file_id) for file in first_few)
-        log.warning("%d files are not one JSON array of objects, starting with: %s", count, named)
-    return count
+def log_unread(scan: Scan) -> int:
+    """Warn of each file that is ignored or unreadable, and return the number of unreadable ones."""
+    for file in scan.ignored_files.toLocalIterator():
+        log.warning("File %s belongs to no collection.", file.file_id)
+    unreadable = 0
+    for file in scan.unreadable_files.toLocalIterator():
+        log.warning("File %s is not one JSON array of objects.", file.file_id)
+        unreadable += 1
+    return unreadable

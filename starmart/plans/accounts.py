@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.json_values import as_number, parse_value
+from starmart.functions.scalars import to_number
 from starmart.operators.constraints import conform
 from starmart.operators.dedup import key_map
 from starmart.operators.joins import lookup, measure_bytes, row_bytes
@@ -14,13 +15,15 @@ from starmart.operators.ordered import number_rows
 from starmart.plans.customers import CustomerSizes
 from starmart.schemas import DIM_ACCOUNTS
 
+_JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+
 
 def limit_budget() -> Column:
     """An account's limit: 0 if the field is absent, null if it is explicitly null or not a number."""
     written = F.col("limit_json")
     return (
         F.when(written.isNull(), 0.0)
-        .when(written.rlike(r"^[1-9]\d{0,17}\z"), written.cast("double"))
+        .when(written.rlike(_JSON_NUMBER), to_number(written))
         .otherwise(as_number(parse_value(written)))
     )
 
@@ -33,9 +36,9 @@ def owned_accounts(documents: DataFrame, owners: DataFrame, sizes: CustomerSizes
     return lookup(typed, owners, ["account_id"], spread_by=["src_ord"], table_bytes=bound)
 
 
-def dim_accounts(owned: DataFrame, at_most: int | None = None) -> DataFrame:
-    """The account dimension: :func:`owned_accounts`, numbered in source order."""
-    numbered = number_rows(owned, ["src_ord"], "id_account_unique", at_most=at_most)
+def dim_accounts(owned: DataFrame, at_most: int | None = None, after: int = 0) -> DataFrame:
+    """The account dimension: :func:`owned_accounts`, numbered in source order from ``after + 1``."""
+    numbered = number_rows(owned, ["src_ord"], "id_account_unique", after=after, at_most=at_most)
     return conform(numbered.withColumnRenamed("account_id", "id_account"), DIM_ACCOUNTS)
 
 

@@ -1,7 +1,7 @@
 """Building the star schema and publishing it only if it is sound."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial, reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,15 +54,17 @@ def no_rows_if_aborted(schema: str) -> Callable:
     return decorate
 
 
-def build_warehouse(store: Store, raw: RawData) -> Snapshot:
+def build_warehouse(store: Store, raw: RawData, notes: Mapping[str, DataFrame] | None = None) -> Snapshot:
     """Replace everything in ``store`` by a star schema built from ``raw``, in one step as readers see it.
 
     Bad documents are skipped and counted. Raises :class:`LoadAborted` for a missing or empty collection and
     ``IntegrityError`` for a broken rule; then, as after any other failure, the store is unchanged.
+    ``notes`` are further tables about the inputs, which are published together with the star.
     """
     require_inputs(store.spark, raw)
     with store.update(start_empty=True) as draft:
-        write_star(draft, raw)
+        further = [partial(draft.replace, name, rows) for name, rows in (notes or {}).items()]
+        run_together(store.spark, [partial(write_star, draft, raw), *further])
     log.info("Published version %d of %s", draft.version, store.root)
     return draft
 

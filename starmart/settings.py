@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.starmart.broadcastBytes"
 MIN_SLICE_ROWS = "spark.starmart.minSliceRows"
+WHOLE_FILE_BYTES = "spark.starmart.wholeFileBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "50000"))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """Largest JSON array that one task parses whole, which takes up to twenty times its size in memory."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 * 1024 * 1024)))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks that share a shuffle, and so the number of ways worth splitting a hot key."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -7,15 +7,22 @@ was cut off is reported whole instead of being loaded in part.
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.json_values import as_boolean, as_integer, as_string, json_type, parse_object_array, read_as
+from starmart.functions.json_values import (
+    JSON_OPTIONS,
+    accept_repeated_names,
+    as_boolean,
+    as_integer,
+    as_string,
+    json_type,
+    parse_object_array,
+    read_as,
+)
 from starmart.functions.scalars import sum_or_zero
 from starmart.operators.joins import lookup
 from starmart.schemas import COLLECTIONS
-from starmart.sources.files import FileSystem
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Collections, use_all_cores
 
@@ -31,9 +38,6 @@ BUCKET_SCHEMA = (
     " amount string, price string, total string, transaction_code variant, symbol variant, quantity string>>>"
 )
 
-_ARRAY_FILES = "*.{json,json.gz}"
-_LINE_FILES = "*.{jsonl,jsonl.gz}"
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -49,7 +53,12 @@ class Scan:
 
     @property
     def unreadable_files(self) -> DataFrame:
-        return self.files.where(F.col("document_count").isNull()).drop("document_count")
+        return self.files.where(_is_known() & F.col("document_count").isNull()).drop("document_count")
+
+    @property
+    def ignored_files(self) -> DataFrame:
+        """The files that belong to none of the three collections."""
+        return self.files.where(~_is_known()).drop("document_count")
 
     def collection(self, name: str) -> DataFrame:
         """One collection in the shape of its raw table; ``src_ord`` is the pair ``file_id``, ``doc_pos``."""
@@ -66,46 +75,15 @@ class Scan:
         return Scan(rows).collections()
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON files under ``folder`` as a table of files that form one delivery, in order of their paths.
-
-    A file belongs to the collection named last in its path below ``folder``, as in ``bank.accounts.json`` or
-    ``transactions/part-7.jsonl.gz``. A ``.json`` file holds one array and is read by one task. Large
-    collections should come as ``.jsonl``, one object per line: those split across tasks, and each line
-    counts as a file.
-    """
-    file_system = FileSystem(spark, folder)
-    if not file_system.exists(folder):
-        raise FileNotFoundError(folder)
-    arrays = spark.read.text(folder, wholetext=True, pathGlobFilter=_ARRAY_FILES, recursiveFileLookup=True)
-    lines = spark.read.text(folder, pathGlobFilter=_LINE_FILES, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path").alias("path")
-
-    # A task reads its block from start to end, so the generated ids rise with the line number on every attempt.
-    objects = lines.where(F.col("value").rlike(r"\S")).select(
-        path,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat(F.lit("["), "value", F.lit("]")).alias("body"),
-    )
-    files = objects.unionByName(arrays.select(path, F.col("value").alias("body")), allowMissingColumns=True)
-    files = files.unionByName(_empty_files(spark, folder), allowMissingColumns=True)
-    return files.withColumn("path", F.substr("path", F.lit(len(file_system.url(folder)) + 2))).select(
-        F.struct("path", "block", "line").alias("file_id"),
-        F.lit(1).cast("bigint").alias("export_id"),
-        F.regexp_extract("path", f".*({'|'.join(COLLECTIONS)})", 1).alias("collection_name"),
-        "body",
-    )
-
-
 def scan_files(files: DataFrame) -> Scan:
     """Parse every file of a known collection once, with its declared schema, into scratch space."""
+    accept_repeated_names(files.sparkSession)
     collection = F.col("collection_name")
-    parsed = files.where(collection.isin(*COLLECTIONS)).select(
+    parsed = files.select(
         "file_id",
         "export_id",
         "collection_name",
-        parse_object_array(F.col("body")).alias("document"),
+        F.when(_is_known(), parse_object_array(F.col("body"))).alias("document"),
         F.when(collection == "customers", _tier_keys(F.col("body"))).alias("tier_keys"),
     )
     documents = parsed.select(
@@ -133,6 +111,7 @@ def scan_files(files: DataFrame) -> Scan:
 
 def count_documents(files: DataFrame) -> DataFrame:
     """Each file with its ``document_count``, which is null if the file is unreadable."""
+    accept_repeated_names(files.sparkSession)
     count = F.array_size(parse_object_array(F.col("body")))
     return files.select("file_id", "export_id", "collection_name", count.alias("document_count"))
 
@@ -143,7 +122,7 @@ def export_status(counted_files: DataFrame) -> DataFrame:
     Being a plain aggregation, this works on a stream of files as well.
     """
     documents = {f"{name.removesuffix('s')}_documents": _documents_of(name) for name in COLLECTIONS}
-    known = counted_files.where(F.col("collection_name").isin(*COLLECTIONS))
+    known = counted_files.where(_is_known())
     counts = known.groupBy("export_id").agg(
         F.count("*").alias("file_count"),
         F.count_if(F.col("document_count").isNull()).alias("unreadable_files"),
@@ -176,6 +155,7 @@ def input_guard(counted_files: DataFrame) -> DataFrame:
 
 def field_profile(files: DataFrame) -> DataFrame:
     """How often each member, of a document or of one of its transactions, occurs with each JSON type."""
+    accept_repeated_names(files.sparkSession)
     members = "map<string, variant>"
     document = F.col("document")
     nested = F.coalesce(F.try_variant_get(document, "$.transactions", f"array<{members}>"), F.array())
@@ -190,12 +170,8 @@ def field_profile(files: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each array file without a single byte. Spark lists these, but silently leaves them unread."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_ARRAY_FILES, recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    read = files.select("_metadata.file_path")
-    return listed.select(F.regexp_replace("path", ":///", ":/").alias("path")).subtract(read)
+def _is_known() -> Column:
+    return F.col("collection_name").isin(*COLLECTIONS)
 
 
 def _documents_of(collection: str) -> Column:
@@ -204,8 +180,8 @@ def _documents_of(collection: str) -> Column:
 
 def _tier_keys(body: Column) -> Column:
     """Each customer's tier entry keys in written order, which decides the tier. A variant would sort them."""
-    texts = F.from_json(body, "array<struct<tier_and_details string>>")["tier_and_details"]
-    return F.transform(texts, lambda text: F.json_object_keys(text))
+    documents = F.from_json(body, "array<struct<tier_and_details map<string, variant>>>", JSON_OPTIONS)
+    return F.transform(documents["tier_and_details"], lambda entries: F.array_distinct(F.map_keys(entries)))
 
 
 def _customer(document: Column, tier_keys: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.reshape import CELL_COLUMNS
 from starmart.plans.mart import open_mart
-from starmart.plans.warehouse import build_warehouse, no_rows_if_aborted
+from starmart.plans.warehouse import build_warehouse, ensure_warehouse, no_rows_if_aborted
 from starmart.reports import business, profile, script
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
@@ -70,6 +70,17 @@ def warehouse_sql(spark: SparkSession, data_dir: str, location: str | None = Non
     return script.run_script(warehouse, sql or script.business_questions()).cells()
 
 
+@no_rows_if_aborted(script.LOG_COLUMNS)
+def sql_script_log(
+    spark: SparkSession, data_dir: str, location: str | None = None, sql: str | None = None
+) -> DataFrame:
+    """Run a SQL script over the warehouse, and store every outcome and every line of every answer as a log."""
+    store = Store(spark, location)
+    warehouse = ensure_warehouse(store, DataFolder(spark, data_dir))
+    result = script.run_script(warehouse, script.largest_trades() if sql is None else sql)
+    return store.replace("script_log", result.log()).drop("error")
+
+
 def raw_tier_benefits(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count the benefits that Gold entries name in the raw customers."""
     return profile.raw_tier_benefits(DataFolder(spark, data_dir).customers, **options)

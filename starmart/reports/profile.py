@@ -55,22 +55,23 @@ def product_catalog(accounts: DataFrame) -> DataFrame:
 
 
 def symbol_buy_sell_average(buckets: DataFrame) -> DataFrame:
-    """Mean shares per buy and per sell of each symbol, 0 for a side without any.
-
-    Older records hold their shares in ``quantity``, which stands in for a missing or zero amount.
-    """
+    """Mean shares per buy and per sell of each symbol, 0 for a side without any."""
     flat = flatten_buckets(buckets, ["symbol", "transaction_code", "amount", "quantity"])
-    sided = flat.where((F.col("symbol") != "") & F.col("transaction_code").isin(BUY, SELL))
-    is_unset = non_empty(F.col("amount")).isNull() | (F.col("shares") == 0)
-    valued = sided.withColumn("shares", to_number(F.col("amount"))).withColumn(
-        "shares", F.when(is_unset, to_number(F.col("quantity"))).otherwise(F.col("shares"))
-    )
+    valued = with_shares(flat.where((F.col("symbol") != "") & F.col("transaction_code").isin(BUY, SELL)))
     means = valued.groupBy("symbol").agg(
         *[F.round(F.avg(F.when(has_code(code), F.col("shares"))), 2).alias(f"{code}_mean") for code in (BUY, SELL)]
     )
     return means.dropna(how="all", subset=["buy_mean", "sell_mean"]).fillna(0.0)
 
 
+def with_shares(flat: DataFrame) -> DataFrame:
+    """Add ``shares`` to raw transactions. The older field ``quantity`` stands in for a missing or zero amount."""
+    is_unset = non_empty(F.col("amount")).isNull() | (F.col("shares") == 0)
+    return flat.withColumn("shares", to_number(F.col("amount"))).withColumn(
+        "shares", F.when(is_unset, to_number(F.col("quantity"))).otherwise(F.col("shares"))
+    )
+
+
 def all_checks(raw: RawData) -> dict[str, DataFrame]:
     """The findings of the nine checks by name."""
     return {

@@ -5,12 +5,15 @@ import re
 from dataclasses import dataclass
 from functools import partial
 from importlib import resources
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.reshape import CELL_COLUMNS, as_cells, by_position, no_rows
+from starmart.operators.ordered import number_rows
+from starmart.operators.reshape import CELL_COLUMNS, as_cells, by_position, no_rows, union_all
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Snapshot
@@ -21,21 +24,68 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"'(?:\\.|[^'\\])*'|\"(?:\\.|[^\"\\])*\"|`[^`]*`"
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)", re.MULTILINE)
+_QUERY_START = re.compile(r"[\s(]*(?:SELECT|WITH|FROM|VALUES|TABLE)\b", re.IGNORECASE)
+_WRITING = re.compile(r"\b(?:INSERT|UPDATE|DELETE|MERGE)\b", re.IGNORECASE)
+
+LOG_COLUMNS = "statement_no int, line_no bigint, outcome string, line string"
+
+
+@dataclass(frozen=True)
+class Answer:
+    """A computed result. ``stored`` has its columns by position, and a ``place`` that rises in the order asked for."""
+
+    columns: list[str]
+    stored: DataFrame
+
+    def rows(self, in_order: bool = True) -> DataFrame:
+        return (self.stored.orderBy("place") if in_order else self.stored).drop("place").toDF(*self.columns)
+
+    def lines(self) -> DataFrame:
+        """Each row as a ``line`` of text, with its ``line_no`` from 1."""
+        values = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in self.stored.columns[:-1]]
+        numbered = number_rows(self.stored, ["place"], "line_no", stored=True)
+        return numbered.select("line_no", F.concat_ws(" | ", *values).alias("line"))
 
 
 @dataclass(frozen=True)
 class ScriptResult:
-    """The computed answer of each query of a script, and the error of each statement that failed, by name."""
+    """By name and in order, each statement's answer, its error, or ``None`` if it has neither."""
 
     spark: SparkSession
-    answers: dict[str, DataFrame]
-    failures: dict[str, Exception]
+    outcomes: dict[str, Answer | Exception | None]
+
+    @property
+    def answers(self) -> dict[str, DataFrame]:
+        return {name: answer.rows() for name, answer in self._only(Answer).items()}
+
+    @property
+    def failures(self) -> dict[str, Exception]:
+        return self._only(Exception)
 
     def cells(self) -> DataFrame:
         """All answers as one table with a row per cell."""
-        if not self.answers:
+        answers = {name: answer.rows(in_order=False) for name, answer in self._only(Answer).items()}
+        if not answers:
             return no_rows(self.spark, f"report string, {CELL_COLUMNS}")
-        return as_cells(self.answers, "report", stored=True)
+        return as_cells(answers, "report", stored=True)
+
+    def log(self) -> DataFrame:
+        """The ``LOG_COLUMNS`` and any ``error``. Line 0 of a statement names its columns, and its rows follow."""
+        parts = [no_rows(self.spark, f"{LOG_COLUMNS}, error string")]
+        for number, outcome in enumerate(self.outcomes.values(), start=1):
+            lines = self.spark.range(0, 1, numPartitions=1).toDF("line_no").withColumn("line", F.lit(None))
+            kind, error = ("failed", str(outcome)) if isinstance(outcome, Exception) else ("no_rows", None)
+            if isinstance(outcome, Answer) and not outcome.stored.isEmpty():
+                kind, lines = "rows", lines.withColumn(
+                    "line", F.lit(" | ".join(outcome.columns))
+                ).union(outcome.lines())
+            parts.append(
+                lines.withColumns({"statement_no": F.lit(number), "outcome": F.lit(kind), "error": F.lit(error)})
+            )
+        return union_all(parts)
+
+    def _only(self, kind: type) -> dict:
+        return {name: outcome for name, outcome in self.outcomes.items() if isinstance(outcome, kind)}
 
     def raise_failures(self) -> None:
         if self.failures:
@@ -47,6 +97,11 @@ def business_questions() -> str:
     return resources.files(__package__).joinpath("business_questions.sql").read_text(encoding="utf-8")
 
 
+def largest_trades() -> str:
+    """A sample script that lists all buys and then all sells, the largest first."""
+    return resources.files(__package__).joinpath("largest_trades.sql").read_text(encoding="utf-8")
+
+
 def register_views(snapshot: Snapshot) -> None:
     """Make every stored table available to ``spark.sql`` under its own name."""
     for table in snapshot.tables:
@@ -54,14 +109,18 @@ def register_views(snapshot: Snapshot) -> None:
 
 
 def split_script(script: str) -> dict[str, str]:
-    """The statements of a script, named by their ``-- name:`` comment or else by their number."""
+    """The statements of a script, named by their ``-- name:`` comment or else by their number.
+
+    A name that is already taken is reported, and gets the statement's number appended.
+    """
     statements: dict[str, str] = {}
     for text in _STATEMENT.findall(script):
         if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip():
-            label = _NAME.search(text)
-            name = label[1] if label else f"statement_{len(statements) + 1}"
-            if name in statements:
-                raise ValueError(f"Two statements are named {name}.")
+            label, number = _NAME.search(text), len(statements) + 1
+            name = label[1] if label else f"statement_{number}"
+            while name in statements:
+                log.warning("Statement %d repeats the name %s, and is called %s_%d.", number, name, name, number)
+                name = f"{name}_{number}"
             statements[name] = text.strip()
     return statements
 
@@ -69,25 +128,34 @@ def split_script(script: str) -> dict[str, str]:
 def run_script(snapshot: Snapshot, script: str) -> ScriptResult:
     """Run every statement; one that fails, when planned or when run, is reported and stops no other.
 
-    Commands such as ``CREATE TEMPORARY VIEW`` take effect in the order written. The queries then run side by side.
+    Each statement sees the effects of exactly those before it. Queries that follow each other run side by side.
     """
     spark = snapshot.spark
     register_views(snapshot)
-    failures: dict[str, Exception] = {}
 
-    def attempt(name: str, step: partial) -> DataFrame | None:
+    def attempt(name: str, text: str) -> Answer | Exception | None:
         try:
-            return step()
+            return _compute(spark.sql(text))
         except (PySparkException, Py4JJavaError) as error:
             log.error("Statement %s failed: %s", name, error)
-            failures[name] = error
-            return None
+            return error
+
+    statements, outcomes = split_script(script), []
+    for only_read, run in groupby(statements.items(), lambda statement: _only_reads(statement[1])):
+        steps = [partial(attempt, *statement) for statement in run]
+        outcomes += run_together(spark, steps) if only_read else [step() for step in steps]
+    return ScriptResult(spark, dict(zip(statements, outcomes)))
+
 
-    planned = {name: attempt(name, partial(spark.sql, text)) for name, text in split_script(script).items()}
-    queries = {name: rows for name, rows in planned.items() if rows is not None and rows.columns}
-    computed = run_together(spark, [partial(attempt, name, partial(_compute, rows)) for name, rows in queries.items()])
-    return ScriptResult(spark, {name: rows for name, rows in zip(queries, computed) if rows is not None}, failures)
+def _only_reads(statement: str) -> bool:
+    """Whether a statement is a query for certain. Any other runs on its own, which is always safe."""
+    bare = re.sub(f"{_COMMENT}|{_QUOTED}", " ", statement, flags=re.DOTALL)
+    return bool(_QUERY_START.match(bare)) and not _WRITING.search(bare)
 
 
-def _compute(query: DataFrame) -> DataFrame:
-    return materialize(by_position(query), "answer").toDF(*query.columns)
+def _compute(result: DataFrame) -> Answer | None:
+    if not result.columns:
+        return None
+    # Sorted rows lie in partitions that follow each other, so the generated ids rise in their order.
+    placed = by_position(result).withColumn("place", F.monotonically_increasing_id())
+    return Answer(result.columns, materialize(placed, "answer"))

@@ -4,20 +4,20 @@ A version is dated by ``changed_at``, then ``update_id``. The version last appli
 stored beside the warehouse, which is how a late delivery of an older one is recognised and ignored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.scalars import sum_or_zero
 from starmart.functions.tiers import current_tier
-from starmart.operators.constraints import conform
+from starmart.operators.constraints import conform, forbid, missing_parents
 from starmart.operators.dedup import keep_last
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, row_bytes
 from starmart.operators.ordered import Span, number_rows, ordered_groups, running_max, running_min, running_sum
-from starmart.operators.reshape import union_all
 from starmart.plans.customers import CUSTOMER_KEY, account_listings, identified, surrogate_ids, with_attributes
 from starmart.plans.mart import StoredMart
 from starmart.plans.transactions import highest_key
-from starmart.plans.warehouse import star_tables, verify_foreign_keys
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, FACTS, Table
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
@@ -35,10 +35,11 @@ def upsert_customers(store: Store, updates: DataFrame) -> DataFrame:
     with store.update() as draft:
         before = draft.read(DIM_CUSTOMERS.name)
         newer = _accept_newer(draft, "customer_versions", _latest_versions(updates), CUSTOMER_KEY)
-        untouched = before.join(newer, CUSTOMER_KEY, "left_anti")
         rewritten = newer.join(before.select(CUSTOMER_KEY, DIM_CUSTOMERS.key), CUSTOMER_KEY)
-        merged = union_all(conform(rows, DIM_CUSTOMERS) for rows in (untouched, rewritten, _newcomers(newer, before)))
-        after = draft.replace(DIM_CUSTOMERS.name, merged)
+        changes = conform(rewritten, DIM_CUSTOMERS).union(_newcomers(newer, before))
+        _upsert(draft, DIM_CUSTOMERS.name, materialize(changes, "customers"), DIM_CUSTOMERS.key)
+        draft.merge_small_folders()
+        after = draft.read(DIM_CUSTOMERS.name)
 
     earlier = F.col("earlier")
     is_same = earlier == F.struct(*ATTRIBUTES)
@@ -87,49 +88,66 @@ def tier_at_trade(history: DataFrame, trades: DataFrame) -> DataFrame:
 def restate_ownership(store: Store, updates: DataFrame) -> DataFrame:
     """Move stored accounts and their facts to the customers whose updates list them last; returns the moves.
 
-    Owners that the warehouse does not know yet are inserted. No row is removed or renumbered.
+    Owners that the warehouse does not know yet are inserted. No row is removed or renumbered, and only the files that
+    hold a moved account are rewritten.
     """
     with store.update() as draft:
-        claims = keep_last(account_listings(updates, *VERSION), ["account_id"], VERSION)
-        claims = _accept_newer(draft, "account_claims", claims, "account_id")
+        claims = _accept_newer(draft, "account_claims", latest_claims(updates), "account_id")
         owners = StoredMart(draft).named_accounts.select("account_id", F.col(CUSTOMER_KEY).alias("old_owner_key"))
         changed = claims.join(owners, "account_id").where(F.col(CUSTOMER_KEY) != F.col("old_owner_key"))
         moves = materialize(changed.select("account_id", "old_owner_key", CUSTOMER_KEY), "moves")
 
-        gaining = _latest_versions(updates).join(moves.select(CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_semi")
-        draft.append(DIM_CUSTOMERS.name, _newcomers(gaining, draft.read(DIM_CUSTOMERS.name)))
-
-        owner_ids = surrogate_ids(draft.read(DIM_CUSTOMERS.name)).withColumnRenamed("customer_id", "new_owner")
+        targets = with_owner_ids(draft, moves, updates)
         rows = draft.read(DIM_ACCOUNTS.name).select(F.col("id_account").alias("account_id"), DIM_ACCOUNTS.key)
-        targets = lookup(moves, owner_ids, [CUSTOMER_KEY], spread_by=["account_id"])
         moved_rows = materialize(lookup(rows, targets, ["account_id"], spread_by=[DIM_ACCOUNTS.key]), "moved-rows")
 
-        new_owners = moved_rows.select(DIM_ACCOUNTS.key, "new_owner")
-        _, facts = run_together(
+        new_owners = moved_rows.select(DIM_ACCOUNTS.key, "customer_id")
+        accounts, facts = run_together(
             draft.spark,
             [
                 lambda: _repoint(draft, DIM_ACCOUNTS, DIM_ACCOUNTS.key, new_owners),
                 lambda: _repoint(draft, FACTS, "account_id", new_owners),
             ],
         )
-        verify_foreign_keys(star_tables(draft))
-
-    fact_counts = facts.groupBy(F.col("account_id").alias(DIM_ACCOUNTS.key)).count()
+        # No other key has changed.
+        known = draft.read(DIM_CUSTOMERS.name).select(DIM_CUSTOMERS.key)
+        rewritten = {"account_customer": accounts, "fact_customer": facts}
+        relations = {name: (child.select("customer_id"), known) for name, child in rewritten.items()}
+        forbid(missing_parents(relations, few_children=True))
+        draft.merge_small_folders()
+
+    holders = facts.select(F.col("account_id").alias(DIM_ACCOUNTS.key), FACTS.key)
+    moved_facts = lookup(holders, new_owners, [DIM_ACCOUNTS.key], "semi", spread_by=[FACTS.key])
     return (
-        moved_rows.join(fact_counts, DIM_ACCOUNTS.key, "left")
+        moved_rows.join(moved_facts.groupBy(DIM_ACCOUNTS.key).count(), DIM_ACCOUNTS.key, "left")
         .groupBy("account_id", "old_owner_key", F.col(CUSTOMER_KEY).alias("new_owner_key"))
         .agg(F.count("*").alias("account_rows"), sum_or_zero("count").alias("fact_rows"))
     )
 
 
+def latest_claims(updates: DataFrame) -> DataFrame:
+    """Each account id that ``updates`` list, with the customer key and the version of the latest to list it."""
+    return keep_last(account_listings(updates, *VERSION), ["account_id"], VERSION)
+
+
+def with_owner_ids(draft: Draft, claims: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add the ``customer_id`` to claims, after inserting the claimants whom the dimension lacks from ``updates``."""
+    claimants = _latest_versions(updates).join(claims.select(CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_semi")
+    draft.append(DIM_CUSTOMERS.name, _newcomers(claimants, draft.read(DIM_CUSTOMERS.name)))
+    return lookup(claims, surrogate_ids(draft.read(DIM_CUSTOMERS.name)), [CUSTOMER_KEY], spread_by=["account_id"])
+
+
 def _repoint(draft: Draft, table: Table, account_column: str, new_owners: DataFrame) -> DataFrame:
-    """Rewrite a table with the ``customer_id`` of each account's new owner."""
-    if new_owners.isEmpty():
-        return draft.read(table.name)
-    changes = new_owners.toDF(account_column, "new_owner")
-    rows = lookup(draft.read(table.name), changes, [account_column], "left", spread_by=[table.key])
-    repointed = rows.withColumn("customer_id", F.coalesce("new_owner", "customer_id"))
-    return draft.replace(table.name, conform(repointed, table))
+    """Give the rows of each moved account the ``customer_id`` of its new owner; returns the rewritten rows."""
+    changes, size = new_owners.toDF(account_column, "new_owner"), new_owners.count() * row_bytes(2)
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, changes, [account_column], how, spread_by=[table.key], table_bytes=size)
+
+    def repointed(rows: DataFrame) -> DataFrame:
+        return conform(matched(rows, "left").withColumn("customer_id", F.coalesce("new_owner", "customer_id")), table)
+
+    return draft.rewrite_files(table.name, lambda rows: matched(rows, "semi"), repointed)
 
 
 def _latest_versions(updates: DataFrame) -> DataFrame:
@@ -146,11 +164,18 @@ def _accept_newer(draft: Draft, ledger: str, offered: DataFrame, key: str) -> Da
     applied = draft.read(ledger) if ledger in draft.tables else versions.limit(0)
     is_newer = F.col("applied").isNull() | (F.struct(*VERSION) > F.col("applied"))
     newer = materialize(offered.join(applied, key, "left").where(is_newer).drop("applied"), "versions")
-    noted = newer.select(key, F.struct(*VERSION).alias("applied"))
-    draft.replace(ledger, applied.join(newer, key, "left_anti").unionByName(noted))
+    _upsert(draft, ledger, newer.select(key, F.struct(*VERSION).alias("applied")), key)
     return newer
 
 
+def _upsert(draft: Draft, table: str, changes: DataFrame, key: str) -> None:
+    """Append stored ``changes``, after taking the rows with their keys out of just the files that hold them."""
+    if table in draft.tables:
+        matched = partial(lookup, table=changes.select(key), keys=[key], spread_by=[key])
+        draft.rewrite_files(table, partial(matched, how="semi"), partial(matched, how="anti"))
+    draft.append(table, changes)
+
+
 def _newcomers(versions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Dimension rows for the customers it lacks, numbered on in order of their first update."""
     unknown = versions.join(dimension, CUSTOMER_KEY, "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.maintenance import append, customers
+from starmart.maintenance import append, customers, diff, replay
 from starmart.maintenance.refresh import refresh_warehouse
 from starmart.operators.joins import lookup
 from starmart.plans.customers import CUSTOMER_KEY, dim_customers, distinct_customers
@@ -11,14 +11,18 @@ from starmart.plans.mart import RawMart
 from starmart.plans.transactions import is_loadable, type_transactions
 from starmart.plans.warehouse import ensure_warehouse, no_rows_if_aborted, table_summary
 from starmart.schemas import DIM_CUSTOMERS
+from starmart.session import run_together
 from starmart.sources.scratch import materialize
-from starmart.sources.store import Store
+from starmart.sources.store import Snapshot, Store
 from starmart.sources.tables import DataFolder
 
 
 @no_rows_if_aborted("table_name string, rows_before bigint, rows_after bigint")
 def warehouse_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Rebuild the warehouse with the customer updates and the trade feed; report each table's size before and after."""
+    """Rebuild the warehouse with the customer updates and the trade feed; report each table's size before and after.
+
+    The old tables are removed if this run of the program wrote them. Otherwise ``starmart obsolete`` lists them.
+    """
     raw, store = DataFolder(spark, data_dir), Store(spark, location)
     before = ensure_warehouse(store, raw)
     after = refresh_warehouse(store, raw, raw.read("customer_updates"), raw.read("trade_feed"))
@@ -26,7 +30,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, location: str | None =
         table_summary(snapshot).select("table_name", F.col("row_count").alias(name))
         for name, snapshot in (("rows_before", before), ("rows_after", after))
     ]
-    both = sizes[0].unionByName(sizes[1], allowMissingColumns=True)
+    both = materialize(sizes[0].unionByName(sizes[1], allowMissingColumns=True), "sizes")
+    store.reclaim()
     return both.groupBy("table_name").agg(*[F.max(name).alias(name) for name in ("rows_before", "rows_after")])
 
 
@@ -79,3 +84,38 @@ def ownership_restatement(spark: SparkSession, data_dir: str, location: str | No
     raw, store = DataFolder(spark, data_dir), Store(spark, location)
     ensure_warehouse(store, raw)
     return customers.restate_ownership(store, raw.read("customer_updates"))
+
+
+@no_rows_if_aborted(
+    "src_ord bigint, txn_pos int, account_id bigint, owner_key string, outcome string, id_transaction bigint,"
+    " amount double, transaction_date timestamp_ntz"
+)
+def quarantine_replay(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the accounts and quarantined transactions whose owner has arrived as an update; report each outcome."""
+    raw, store = DataFolder(spark, data_dir), Store(spark, location)
+    ensure_warehouse(store, raw)
+    replay.replay_quarantine(store, raw, raw.read("customer_updates"))
+    return replay.replay_outcomes(store.snapshot())
+
+
+@no_rows_if_aborted(
+    "table_name string, business_key string, change string, removed_rows bigint, added_rows bigint, kept_rows bigint"
+)
+def warehouse_diff(
+    spark: SparkSession, data_dir: str, location: str | None = None, before: str | None = None, after: str | None = None
+) -> DataFrame:
+    """Show what differs between two warehouses, by default a first build and its refresh.
+
+    ``before`` and ``after`` may name stored warehouses, which are only read. The changed rows go to ``location``.
+    """
+    raw = DataFolder(spark, data_dir)
+
+    def old() -> Snapshot:
+        return Store(spark, before).snapshot() if before else ensure_warehouse(Store(spark), raw)
+
+    def new() -> Snapshot:
+        if after:
+            return Store(spark, after).snapshot()
+        return refresh_warehouse(Store(spark), raw, raw.read("customer_updates"), raw.read("trade_feed"))
+
+    return diff.compare_warehouses(*run_together(spark, [old, new]), Store(spark, location))

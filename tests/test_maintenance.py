@@ -1,6 +1,8 @@
 """Changes to a stored warehouse survive stops, replays and late deliveries."""
 
 import shutil
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 from starmart.maintenance import jobs
 from starmart.maintenance.append import append_messages
 from starmart.maintenance.customers import restate_ownership, upsert_customers
+from starmart.maintenance.diff import compare_warehouses
 from starmart.plans import warehouse
 from starmart.sources.files import FileSystem
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
 from tests.compare import assert_same_table, expected, rows_of
-from tests.samples import awkward_tables, bucket, write_tables
+from tests.samples import awkward_tables, bucket, update, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +107,67 @@ def test_a_stopped_refresh_shows_the_old_tables_and_a_restart_equals_a_fresh_bui
     )
     for table in ("fact_transactions", "dim_symbol", "dim_dates"):
         assert_same_table(store.read(table), expected(table, grown))
+
+
+def test_a_refresh_leaves_only_current_tables_and_touches_nothing_else(spark, awkward_dir, tmp_path):
+    foreign = tmp_path / "fact_transactions" / ("0" * 32)
+    foreign.mkdir(parents=True)
+    jobs.warehouse_refresh(spark, awkward_dir, tmp_path)
+    current = Store(spark, tmp_path).snapshot()
+    in_use = {Path(path) for table in current.tables for path in current.paths(table)}
+    assert set(tmp_path.glob("[a-z]*/*")) == in_use | {foreign}
+
+
+def test_moving_one_account_leaves_the_other_fact_files_in_place(spark, store, tmp_path):
+    store.replace("fact_transactions", store.read("fact_transactions").repartitionByRange(6, "account_id"))
+    [folder], before = store.snapshot().paths("fact_transactions"), rows_of(store.read("fact_transactions"))
+    changes = write_tables(tmp_path / "raw", customer_updates=[update(1, "2025-06-01", "new", "Nia", [2])])
+    [move] = restate_ownership(store, DataFolder(spark, changes).read("customer_updates")).collect()
+
+    facts = store.read("fact_transactions")
+    files = {path for (path,) in facts.select("_metadata.file_path").collect()}
+    assert sum(folder in path for path in files) == len(list(Path(folder).glob("*.parquet"))) - 1 > 2
+    assert facts.count() == len(before) and len(set(rows_of(facts)) - set(before)) == move.fact_rows > 0
+
+
+def test_replaying_the_quarantine_is_exactly_once_and_keeps_existing_rows(spark, store, tmp_path):
+    claims = [update(1, "2025-06-02", "new", "Nia", [99, 555, 1]), update(2, "2025-06-01", "old", "Olga", [99])]
+    data_dir = write_tables(tmp_path / "raw", **awkward_tables() | {"customer_updates": claims})
+    before = contents(store)
+    outcomes = jobs.quarantine_replay(spark, data_dir, store.root)
+    assert_same_table(outcomes, expected("quarantine_replay", data_dir))
+
+    now = {(row.src_ord, row.txn_pos): row.outcome for row in outcomes.collect()}
+    assert {"loaded", "no_owner", "no_account"} <= set(now.values())
+    rejected = [
+        (*row[:3], now.get(row[:2], row[3]), *row[4:]) for row in rows_of(expected("rejected_transactions", data_dir))
+    ]
+    assert rows_of(store.read("rejected_transactions")) == [row for row in rejected if row[3] != "loaded"]
+    after = contents(store)
+    assert all(set(map(repr, before[table])) <= set(map(repr, after[table])) for table in before)
+    warehouse.verify(warehouse.star_tables(store.snapshot()))
+
+    assert rows_of(jobs.quarantine_replay(spark, data_dir, store.root)) == rows_of(outcomes)
+    assert contents(store) == after
+
+
+def test_a_diff_pairs_rows_by_content_and_ignores_renumbering(spark, store, original, tmp_path):
+    facts = rows_of(original.read("fact_transactions").select("id_transaction", "account_id"))
+    business_ids = dict(rows_of(original.read("dim_accounts").select("id_account_unique", "id_account")))
+    renumbered = store.read("fact_transactions").withColumn("symbol_id", -F.col("symbol_id"))
+    tier = F.when(F.col("username") == "young", "Jade").otherwise(F.col("tier"))
+    with store.update() as draft:
+        draft.replace("dim_symbol", draft.read("dim_symbol").withColumn("id_symbol", -F.col("id_symbol")))
+        draft.append("dim_symbol", spark.sql("SELECT 5L AS id_symbol, 'fresh' AS name_symbol"))
+        draft.replace("dim_dates", draft.read("dim_dates").where("id_date != 20010101"))
+        draft.replace("dim_customers", draft.read("dim_customers").withColumn("tier", tier))
+        draft.replace("fact_transactions", renumbered.union(renumbered.where("id_transaction = 1")))
+
+    changes, account = Store(spark, tmp_path / "diff"), dict(facts)[1]
+    assert rows_of(compare_warehouses(original.snapshot(), store.snapshot(), changes)) == [
+        ("dim_customers", "young_Yan", "updated", 1, 1, 0),
+        ("dim_dates", "20010101", "deleted", 1, 0, 0),
+        ("dim_symbol", "fresh", "inserted", 0, 1, 0),
+        ("fact_transactions", str(business_ids[account]), "updated", 0, 1, Counter(key for _, key in facts)[account]),
+    ]
+    assert rows_of(changes.read("dim_customers_changes").select("tier", "added_rows")) == [("Jade", 1), (None, 0)]

@@ -10,6 +10,7 @@ from starmart.operators.reshape import summary_rows
 from starmart.plans.customers import customer_key
 from starmart.plans.transactions import REJECTIONS
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_DATES, FACTS, Table
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Draft
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,10 @@ def fact_outcomes(counts_by_reason: DataFrame) -> DataFrame:
 
 
 def record(draft: Draft, outcomes: DataFrame) -> None:
-    """Store the outcomes beside the tables that they describe, and log them."""
+    """Store the outcomes beside the tables that they describe, and log them. Those of other tables stay."""
+    if AUDIT_TABLE in draft.tables:
+        outcomes = materialize(outcomes, "audit")
+        outcomes = outcomes.unionByName(draft.read(AUDIT_TABLE).join(outcomes, "table_name", "left_anti"))
     for line in draft.replace(AUDIT_TABLE, outcomes).collect():
         log.info("%s: %s %d", *line)
 

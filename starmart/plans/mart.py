@@ -109,20 +109,20 @@ class RawMart(Mart):
     @cached_property
     def resolved_transactions(self) -> DataFrame:
         """Every transaction, fact or not, typed and matched to its account."""
-        return resolve_buckets(self.raw.transactions, self._directory)
+        return resolve_buckets(self.raw.transactions, self.directory)
 
     @cached_property
     def trades(self) -> DataFrame:
         return self.resolved_transactions.where(is_fact()).select(*TRADE_COLUMNS)
 
     def _totals(self, by: Sequence[str], where: Column, symbol: str | None, totals: Mapping[str, Total]) -> DataFrame:
-        if self._directory.max_bytes <= broadcast_bytes(self.raw.transactions.sparkSession):
+        if self.directory.max_bytes <= broadcast_bytes(self.raw.transactions.sparkSession):
             return super()._totals(by, where, symbol, totals)
         # The join needs a shuffle, so send subtotals per account through it. That also levels any hot account.
         candidates = type_buckets(self.raw.transactions).where(is_loadable() & where & _is_symbol(symbol))
         periods = [name for name in by if name not in ("account_id", "customer_id")]
         subtotals = _aggregate(candidates, ["account_id", *periods], totals)
-        of_facts = subtotals.join(self._directory.rows.dropna(subset="account_key"), "account_id")
+        of_facts = subtotals.join(self.directory.rows.dropna(subset="account_key"), "account_id")
         return _group(of_facts, by, {name: total._replace(value=name) for name, total in totals.items()})
 
     @cached_property
@@ -134,7 +134,7 @@ class RawMart(Mart):
         return owner_ids(self.raw.customers, self.customer_keys, self._sizes)
 
     @cached_property
-    def _directory(self) -> AccountDirectory:
+    def directory(self) -> AccountDirectory:
         keys = key_map(self.raw.accounts, "account_id", "src_ord", "account_key")
         return AccountDirectory.of_owners(self._owners, keys, self._sizes)
 

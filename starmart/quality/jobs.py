@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.reshape import no_rows
 from starmart.plans.customers import account_listings
 from starmart.plans.mart import RawMart, open_mart
-from starmart.plans.transactions import quarantine
+from starmart.plans.transactions import QUARANTINE, quarantine
 from starmart.plans.warehouse import LoadAborted, ensure_warehouse, star_tables
-from starmart.quality import deliveries, identity, reconciliation, trades
+from starmart.quality import deliveries, documents, identity, reconciliation, trades
 from starmart.schemas import STAR
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
@@ -40,7 +40,13 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store every transaction that a load drops in a quarantine table, as written and with the reason."""
     rejected = quarantine(RawMart(DataFolder(spark, data_dir)).resolved_transactions)
-    return Store(spark, location).replace("rejected_transactions", rejected)
+    return Store(spark, location).replace(QUARANTINE, rejected)
+
+
+def rejected_documents(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store every customer and account document that a load skips, and every unreadable birthdate, with the reason."""
+    rejected = documents.rejected_documents(DataFolder(spark, data_dir))
+    return Store(spark, location).replace("rejected_documents", rejected)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

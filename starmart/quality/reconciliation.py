@@ -6,15 +6,24 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key
 from starmart.functions.scalars import non_empty, sum_or_zero
 from starmart.functions.totals import count_of
+from starmart.functions.trades import SOURCE_ORDER, moves_shares
 from starmart.operators.cleaning import normalize_dates
 from starmart.operators.constraints import declared_relations, orphan_counts
 from starmart.operators.reshape import union_all
 from starmart.plans import audit
 from starmart.plans.customers import CUSTOMER_KEY, account_listings
 from starmart.plans.mart import RawMart
-from starmart.plans.transactions import bucket_size, count_by_day, distinct_labels, flatten_buckets, rejection_reason
+from starmart.plans.transactions import (
+    bucket_size,
+    count_by_day,
+    flatten_for_parsing,
+    is_fact,
+    rejection_reason,
+    type_transactions,
+)
 from starmart.reports import business, profile
 from starmart.schemas import DIM_ACCOUNTS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FOREIGN_KEYS
+from starmart.session import run_together
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import RawData
 
@@ -54,25 +63,31 @@ def control_totals(raw: RawData) -> DataFrame:
 
 def profile_vs_warehouse(raw: RawData) -> DataFrame:
     """Six figures as the raw checks and as the warehouse have them. A difference is a finding, not a failure."""
-    mart, flat = RawMart(raw), flatten_buckets(raw.transactions)
+    mart = RawMart(raw)
 
-    def rows_of(table: DataFrame) -> DataFrame:
-        return table.agg(F.count("*"))
+    def count_labels() -> DataFrame:
+        """The one pass over the transactions. The figures for facts, codes and symbols all follow from it."""
+        typed = type_transactions(profile.with_shares(flatten_for_parsing(raw.transactions)))
+        sizes = raw.transactions.select("account_id", bucket_size().alias("weight"))
+        alike = mart.directory.resolve(typed, SOURCE_ORDER, sizes).groupBy("symbol", "transaction_code")
+        return materialize(alike.agg(F.count_if(is_fact()).alias("facts"), F.count("shares").alias("valued")), "labels")
 
-    facts = mart.totals(facts=count_of()).select(F.zeroifnull("facts"))
+    labels, holders = run_together(
+        raw.transactions.sparkSession,
+        [count_labels, lambda: materialize(mart.accounts.groupBy("customer_id").count(), "holders")],
+    )
+    codes = labels.agg(F.count_distinct(non_empty(F.col("transaction_code"))))
+    averaged = labels.where(moves_shares() & (F.col("valued") > 0))
     figures = {
-        "transactions": (profile.declared_transactions(raw.transactions), facts),
-        "accounts": (profile.distinct_accounts(raw.accounts), rows_of(mart.accounts)),
-        "multi_account_customers": (profile.raw_multi_account(raw.customers), business.multi_account_customers(mart)),
-        "gold_benefits": (profile.raw_tier_benefits(raw.customers), rows_of(business.tier_benefits(mart))),
-        "codes": (
-            rows_of(profile.transaction_codes(raw.transactions)),
-            rows_of(distinct_labels(flat, "transaction_code")),
-        ),
-        "symbols": (
-            rows_of(profile.symbol_buy_sell_average(raw.transactions)),
-            rows_of(distinct_labels(flat, "symbol")),
+        "transactions": (profile.declared_transactions(raw.transactions), labels.agg(sum_or_zero("facts"))),
+        "accounts": (profile.distinct_accounts(raw.accounts), holders.agg(sum_or_zero("count"))),
+        "multi_account_customers": (
+            profile.raw_multi_account(raw.customers),
+            holders.agg(F.count_if(F.col("count") > 1)),
         ),
+        "gold_benefits": (profile.raw_tier_benefits(raw.customers), business.tier_benefits(mart).agg(F.count("*"))),
+        "codes": (codes, codes),
+        "symbols": (averaged.agg(F.count_distinct("symbol")), labels.agg(F.count_distinct("symbol"))),
     }
     sides = ["raw_value", "warehouse_value"]
     values = union_all(

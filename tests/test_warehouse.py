@@ -158,6 +158,31 @@ def test_failing_statements_are_reported_and_stop_no_other(store):
     ]
 
 
+def test_a_query_sees_exactly_the_commands_before_it_even_if_its_name_repeats(spark, store, tmp_path):
+    spark.range(0).write.parquet(str(tmp_path / "notes"))
+    step = "INSERT INTO notes VALUES (1);\n-- name: counted\nSELECT count(*) FROM notes;"
+    view = f"CREATE OR REPLACE TEMPORARY VIEW notes USING parquet OPTIONS (path '{tmp_path}/notes');"
+    answers = run_script(store.snapshot(), view + step + step).answers
+    assert {name: rows_of(rows) for name, rows in answers.items()} == {"counted": [(1,)], "counted_5": [(2,)]}
+
+
+def test_a_sorted_answer_keeps_its_order_across_files(store, session_conf, cluster_plans):
+    session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    result = run_script(store.snapshot(), "SELECT id, NULL AS place FROM range(20000) ORDER BY id % 7 DESC, id")
+    wanted = sorted(range(20000), key=lambda number: (-(number % 7), number))
+    assert len(result.outcomes["statement_1"].stored.inputFiles()) > 1
+    assert [row.id for row in result.answers["statement_1"].collect()] == wanted
+    assert [row.line for row in sorted(result.log().collect())] == ["id | place", *(f"{n} | NULL" for n in wanted)]
+
+
+def test_skipped_documents_match_the_audit_that_single_steps_add_to(spark, awkward_dir, tmp_path):
+    for step in (jobs.dim_customers, jobs.dim_accounts, jobs.dim_customers):
+        step(spark, awkward_dir, tmp_path)
+    audited = Store(spark, tmp_path).read("load_audit").where("outcome != 'loaded'").drop("table_name")
+    skipped = all_jobs()["rejected_documents"](spark, awkward_dir).where("skipped").groupBy("reason").count()
+    assert rows_of(skipped) == rows_of(audited) == [("duplicate", 31), ("missing_identity", 4), ("no_owner", 2)]
+
+
 @pytest.fixture(scope="module")
 def awkward_warehouse(spark, awkward_dir, tmp_path_factory) -> str:
     location = str(tmp_path_factory.mktemp("stored"))

@@ -12,10 +12,10 @@ from starmart.functions.trades import SOURCE_ORDER
 from starmart.operators import cleaning, constraints
 from starmart.operators.dedup import keep_first
 from starmart.operators.ordered import number_rows
-from starmart.plans import audit, customers, transactions, warehouse
+from starmart.plans import audit, customers, publish, transactions, warehouse
 from starmart.plans.customers import CUSTOMER_KEY
 from starmart.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, DIM_DATES, DIM_SYMBOL, DIM_TYPES, FACTS, TRANSACTION_FIELDS
-from starmart.sources.scratch import materialize, released_afterwards
+from starmart.sources.scratch import materialize, new_folder, released_afterwards
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
 
@@ -161,6 +161,20 @@ def wide_fact_export(spark: SparkSession, data_dir: str, location: str | None =
         return export.replace("wide_transactions", warehouse.wide_facts(star))
 
 
+@warehouse.no_rows_if_aborted(
+    "table_name string, column_name string, column_no int, row_count bigint, null_count bigint, distinct_count bigint"
+)
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish a stored warehouse, or the star of raw tables, as plain Parquet folders; return their data dictionary."""
+    location, star = location or new_folder(spark, "published"), Store(spark, data_dir).snapshot()
+    with released_afterwards(spark):
+        if not star.tables:
+            star = warehouse.build_warehouse(Store(spark), DataFolder(spark, data_dir))
+        return publish.publish_warehouse(star, location, database)
+
+
 def _step_store(spark: SparkSession, location: str | None) -> Store:
     """The store for a single step of the load. Replacing part of a warehouse would break its keys."""
     store = Store(spark, location)

@@ -5,8 +5,9 @@ Except for ``heavy_accounts``, ``data_dir`` may be a stored warehouse instead of
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.analytics import activity, customers, holdings, risk
+from starmart.analytics import activity, customers, holdings, risk, statements
 from starmart.plans.mart import open_mart
+from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder
 
 
@@ -85,6 +86,12 @@ def portfolio_value(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return holdings.portfolio_value(open_mart(spark, data_dir), **options)
 
 
+def account_statements(spark: SparkSession, data_dir: str, location: str | None = None, **options) -> DataFrame:
+    """Store each account's quarterly purchases, sales and closing value, also for quarters without trades."""
+    quarters = statements.account_statements(open_mart(spark, data_dir).trades, **options)
+    return Store(spark, location).replace("account_statements", quarters)
+
+
 def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sale its proceeds and its first-in, first-out cost."""
     return holdings.fifo_realized_gains(open_mart(spark, data_dir).trades)

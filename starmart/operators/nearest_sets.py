@@ -17,6 +17,8 @@ from starmart.sources.scratch import materialize
 
 MIN_TREES = 32
 TREES_PER_DOUBLING = 3
+# Sets are sorted by so many hashes and then by a hash of all, so that a sort key is small however large its set.
+TREE_DEPTH = 16
 
 
 def nearest_sets(rows: DataFrame, key: str, items: str, min_similarity: float, trees: int | None = None) -> DataFrame:
@@ -35,9 +37,10 @@ def nearest_sets(rows: DataFrame, key: str, items: str, min_similarity: float, t
         .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
         .select(key, "tree", signature.alias("signature"))
         .withColumn("branch", F.col("signature")[0])
+        .withColumn("path", F.array_append(F.slice("signature", 1, TREE_DEPTH), F.xxhash64("signature")))
     )
-    branches = ordered_groups(entries, ["tree", "branch"], ["signature", key], stored=True, at_most=count)
-    adjacent = branches.running(previous=running_max(F.struct("signature", key), Span.BEFORE)).rows
+    branches = ordered_groups(entries, ["tree", "branch"], ["path", key], stored=True, at_most=count)
+    adjacent = branches.running(previous=running_max(F.struct("path", key, "signature"), Span.BEFORE)).rows
 
     overlaps = adjacent.select(
         F.array(key, f"previous.{key}").alias("pair"),

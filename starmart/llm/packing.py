@@ -10,21 +10,24 @@ that, and the result does not depend on how the input is partitioned.
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bind
 from starmart.llm.corpus import keyed
-from starmart.llm.tokens import ID_TYPE, id_count, token_ids
-from starmart.llm.workers import offsets_of, ship_library, spread_groups
+from starmart.llm.tokens import CHUNK_BYTES, ID_TYPE, encoder_of
+from starmart.llm.workers import offsets_of, ship_library, spread_groups, text_chunks
 from starmart.operators.joins import broadcast_if_small, row_bytes
 from starmart.operators.ordered import Span, ordered_groups, running_sum
 from starmart.sources.scratch import materialize
 
+_ENCODED = "key long, doc_id long, prompt_tokens long, doc_tokens long, ids binary"
 _PIECE_FIELDS = ("start", "length", "loss_tokens", "sequence", "offset")
 _PLAN = f"pool long, key long, pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>"
 
@@ -60,18 +63,10 @@ def pack_examples(
     A piece has ``doc_id``, ``start`` within its example, ``length``, ``loss_tokens`` (its last so many ids bear loss),
     ``doc_tokens``, a ``sequence_id`` counted from 0 without gaps, its ``offset`` there, and its ``ids``.
     """
-    spark = examples.sparkSession
-    rows = keyed(examples.select("doc_id", "text", *([F.col(prompt).alias("prompt")] if prompt else [])))
-    asked = token_ids(spark, F.col("row.prompt"), tokenizer) if prompt else F.lit(b"")
-    answered = token_ids(spark, F.col("row.text"), tokenizer, end_id)
-    encoded = rows.select("key", "row.doc_id", asked.alias("asked"), answered.alias("answered")).select(
-        "key",
-        "doc_id",
-        id_count("asked").alias("prompt_tokens"),
-        (id_count("asked") + id_count("answered")).alias("doc_tokens"),
-        F.concat("asked", "answered").alias("ids"),
-    )
-    encoded = materialize(encoded, "tokens", "zstd")
+    ship_library(examples.sparkSession)
+    rows = keyed(examples.select("doc_id", "text", (F.col(prompt) if prompt else F.lit("")).alias("prompt")))
+    rows = rows.select("key", F.col("row.doc_id").cast("long").alias("doc_id"), "row.prompt", "row.text")
+    encoded = materialize(rows.mapInArrow(partial(_encode, tokenizer, end_id), _ENCODED), "tokens", "zstd")
 
     count, tokens = encoded.agg(F.count("*"), F.zeroifnull(F.sum("doc_tokens"))).first()
     plan = _plan(encoded, limits, pools=max(1, -(-count // pool_examples)))
@@ -131,6 +126,16 @@ def place_pieces(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -
     return sequences, offsets
 
 
+def _encode(tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = encoder_of(tokenizer.value)
+    for chunk in text_chunks(batches, CHUNK_BYTES, ["prompt", "text"]):
+        asked = encoder.encode(chunk["prompt"])
+        ids = pc.binary_join_element_wise(asked, encoder.encode(chunk["text"], end_id), b"")
+        counts = [pc.binary_length(each).to_numpy().astype(np.int64) // ID_TYPE.itemsize for each in (asked, ids)]
+        names = ["key", "doc_id", "prompt_tokens", "doc_tokens", "ids"]
+        yield pa.record_batch([chunk["key"], chunk["doc_id"], *counts, ids], names)
+
+
 def _plan(sizes: DataFrame, limits: Limits, pools: int) -> DataFrame:
     """For each ``key``, its ``pieces`` and the ``first_sequence`` of its pool."""
     ship_library(sizes.sparkSession)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.words import byte_class, cut_bytes, in_class, joined_bytes
-from starmart.llm.workers import map_texts
 
 # A column of token ids is binary, with this type per id.
 ID_TYPE = np.dtype("<u4")
@@ -55,13 +54,6 @@ def share_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -
     return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
 
-def token_ids(spark: SparkSession, text: Column, tokenizer: Broadcast, end_id: int | None = None) -> Column:
-    """The ids of a text, followed by ``end_id`` if one is given. A null text is empty."""
-    return map_texts(
-        spark, lambda texts: encoder_of(tokenizer.value).encode(texts, end_id), text, "binary", CHUNK_BYTES
-    )
-
-
 def id_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID_TYPE.itemsize).cast("long")
 

@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
@@ -61,10 +61,12 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with at most ``limit`` bytes in the column ``text``. Texts stay whole."""
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with at most ``limit`` bytes in the ``columns``. Texts stay whole."""
     for batch in batches:
-        for rows in bounded_slices(_byte_lengths(batch["text"]), limit):
+        for rows in bounded_slices(sum(_byte_lengths(batch[name]) for name in columns), limit):
             yield batch[rows]
 
 

@@ -73,7 +73,8 @@ def fit_filters(labelled: DataFrame, documents_per_language: int = 5000) -> Lang
     """Learn from the columns ``text`` and ``lang``; rows with a null in either are ignored.
 
     A language with more than ``documents_per_language`` documents is learned from a sample of about that many whole
-    texts. More than ``MAX_LANGUAGES`` labels are refused, which bounds the filters that every executor receives.
+    texts, in which copies count once. More than ``MAX_LANGUAGES`` labels are refused, which bounds the filters that
+    every executor receives.
     """
     ship_library(labelled.sparkSession)
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
@@ -82,7 +83,7 @@ def fit_filters(labelled: DataFrame, documents_per_language: int = 5000) -> Lang
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     slices = {}
     if sizes:
-        sample = labelled.where(lottery("text") * _by_language(sizes) < documents_per_language)
+        sample = labelled.where(lottery("text") * _by_language(sizes) < documents_per_language).distinct()
         counted = sample.mapInArrow(_count_ngrams, "lang string, gram long, uses long")
         counts = materialize(counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "ngrams")
         totals = dict.fromkeys(sizes, 1) | dict(counts.groupBy("lang").agg(F.sum("uses")).collect())

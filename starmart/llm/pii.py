@@ -135,9 +135,8 @@ def voted_spans(text: Column) -> Column:
         )
 
     spans = F.transform(F.flatten(F.transform(_matches(text), _located)), checked)
-    return F.transform(
-        F.filter(spans, lambda span: ~(is_certain[span["kind"]] & span["passes"].eqNullSafe(False))), voted
-    )
+    upheld = F.filter(spans, lambda span: ~(is_certain[span["kind"]] & span["passes"].eqNullSafe(False)))
+    return F.transform(upheld, voted)
 
 
 def _matches(text: Column) -> Column:
@@ -166,9 +165,8 @@ def _located(match: Column) -> Column:
 
     def span(value: Column, place: Column, passed: Column) -> Column:
         start = passed + F.length(gaps[place])
-        before, after = F.substring(
-            gaps[place], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS
-        ), F.substring(gaps[place + 1], 1, 2)
+        before = F.substring(gaps[place], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
+        after = F.substring(gaps[place + 1], 1, 2)
         return _struct(
             kind=match["kind"], start=start, end=start + F.length(value), value=value, before=before, after=after
         )

@@ -97,9 +97,8 @@ def close_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = 1024)
     tiles = materialize(sized.groupBy("counts", part).agg(F.collect_list("fingerprint").alias("tile")), "tiles")
 
     # Each tile visits those whose counts lie a permitted step above its own, so that each pair is formed once.
-    visits = tiles.toDF("from_counts", "from_part", "visitor").withColumn(
-        "step", F.explode(F.lit(_steps(borders, radius)))
-    )
+    every_step = F.explode(F.lit(_steps(borders, radius)))
+    visits = tiles.toDF("from_counts", "from_part", "visitor").withColumn("step", every_step)
     visits = visits.withColumn("counts", F.col("from_counts") + F.col("step"))
     visits = lookup(visits, sizes, ["counts"], spread_by=["from_counts", "from_part"], table_bytes=size)
     first_part = F.when(F.col("step") == 0, F.col("from_part")).otherwise(0)
@@ -110,9 +109,8 @@ def close_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = 1024)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    return pa.array(
-        [fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()], pa.int64()
-    )
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())
 
 
 def _field_borders(count: int, radius: int, tile_rows: int) -> list[int]:

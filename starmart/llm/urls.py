@@ -79,13 +79,13 @@ class UrlModel:
 
     def _with_features(self, urls: DataFrame) -> DataFrame:
         """A URL sees only the counts of other folds than its own, so its own label never leaks into its features."""
+
+        def counts_by(name: str) -> DataFrame:
+            counts = self.suffixes.where(F.col("kind") == name).select("key", "seen", "blocked")
+            return counts.toDF(name, f"{name}_seen", f"{name}_blocked")
+
         keys = _suffix_keys()
-        tables = {
-            name: self.suffixes.where(F.col("kind") == name).select("key", "seen", "blocked").toDF(
-                name, f"{name}_seen", f"{name}_blocked"
-            )
-            for name in keys
-        }
+        tables = {name: counts_by(name) for name in keys}
         counted = lookup_all(urls.withColumns(keys | {"fold": _fold()}), tables, spread_by=urls.columns)
         statistics = []
         for name in keys:
@@ -142,9 +142,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Dat
     """
     guess = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     verdict = F.coalesce("verdict", guess).alias("verdict")
-    return model.score(apply_rules(pages, rules)).select(
-        "page_id", "host", "path", "rule", verdict, "block_probability"
-    )
+    scored = model.score(apply_rules(pages, rules))
+    return scored.select("page_id", "host", "path", "rule", verdict, "block_probability")
 
 
 def lexical_features() -> dict[str, Column]:

@@ -6,14 +6,14 @@ al., 2004). A query also visits the buckets next to its own, those first whose b
 neighbour is likeliest to have fallen there (Lv et al., "Multi-probe LSH", 2007). The candidates of all tables are
 merged, and ranked by their exact cosine.
 
-The slot width and the number of probes are fitted to a recall target. The index is sharded by id and the queries are
-cut into blocks, and a task searches one shard for one block. So a crowded bucket is shared among all shards, and no
-list of candidates ever leaves a task.
+The slot width is fitted to a recall target. The index is sharded by id and the queries are cut into blocks, and a task
+looks up one block's probes in one shard. So a crowded bucket is shared among all shards, and no list of candidates ever
+leaves a task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache
 from heapq import heappop, heappush
 from math import ceil, isqrt
 
@@ -26,12 +26,12 @@ from starmart.llm.corpus import lottery
 from starmart.llm.workers import lists_of, matrix_of, ranges, ship_library, spread_groups
 from starmart.sources.scratch import materialize
 
-# A task holds about this many bytes of a shard, and this many queries.
-SHARD_BYTES = 16 * 1024 * 1024
-BLOCK_QUERIES = 8192
+# A task holds about this many bytes of the index, and as many of queries with their probes.
+TILE_BYTES = 32 * 1024 * 1024
 # A query chooses its probes from so many perturbations of its bucket in each table.
-PERTURBATIONS = 256
+PERTURBATIONS = 128
 
+_HASHED_AT_ONCE = 512
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -47,16 +47,20 @@ class StableHashes:
     probes: int
 
     @classmethod
-    def draw(cls, dimension: int, tables: int, functions: int, width: float, seed: int) -> "StableHashes":
+    def draw(cls, dimension: int, tables: int, functions: int, width: float, probes: int, seed: int) -> "StableHashes":
         random = np.random.default_rng(seed)
         directions, shifts = random.normal(size=(dimension, tables * functions)), random.random((tables, functions))
         multipliers, salts = random.integers(2**62, size=(tables, functions)), random.integers(2**62, size=tables)
-        return cls(directions, shifts, multipliers, salts, width, tables * PERTURBATIONS)
+        return cls(directions, shifts, multipliers, salts, width, probes)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each vector's bucket in each table."""
         return self._keys(self._positions(vectors))
 
+    def probed_buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """The keys of each vector's :meth:`probe_sequence`, sorted so that they are quick to look up."""
+        return np.sort([self.probe_sequence(vector) for vector in vectors])
+
     def probe_sequence(self, vector: np.ndarray) -> np.ndarray:
         """The keys that a query visits, over all tables, from the likeliest to hold a neighbour to the least likely.
 
@@ -97,31 +101,28 @@ class NeighbourIndex:
         recall: float = 0.98,
         *,
         tables: int = 48,
-        functions: int = 10,
+        functions: int = 14,
+        probes: int = 1024,
         sample_size: int = 256,
         seed: int = 0,
     ) -> "NeighbourIndex":
         """Index ``vec_id`` and ``embedding`` so that the share ``recall`` of the ``k`` nearest neighbours is found.
 
-        The hashes are fitted on ``sample_size`` rows, whose true neighbours are found among all rows by brute force.
+        A query makes so many ``probes`` over all ``tables``, each of which has so many hash ``functions``. The slot
+        width is fitted on ``sample_size`` rows, whose true neighbours are found among all rows by brute force.
         A row takes no part if its id or vector is null, if the vector is zero or has a null or non-finite component,
         or if its length is not the most usual one.
         """
+        if not 0 < recall <= 1 or min(k, tables, functions, probes) < 1:
+            raise ValueError("The recall must lie above 0 and up to 1, and all counts must be positive.")
         ship_library(vectors.sparkSession)
         usable = _usable(vectors)
         usual = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
         dimension = usual.length if usual else 1
         usable = _stored(usable, dimension)
-        hashes, reached = _fit(
-            StableHashes.draw(dimension, tables, functions, 1.0, seed), usable, k, recall, sample_size
-        )
-
-        def buckets(batch: pa.Array) -> pa.Array:
-            parts = np.array_split(matrix_of(batch), ceil(len(batch) / 1024))
-            return lists_of(np.concatenate([hashes.buckets(part) for part in parts]))
-
-        rows = usable.withColumn("buckets", F.arrow_udf(buckets, "array<long>")("vector"))
-        return cls(materialize(rows, "index"), hashes, reached)
+        drawn = StableHashes.draw(dimension, tables, functions, 1.0, probes, seed)
+        hashes, reached = _fit(drawn, usable, k, recall, sample_size)
+        return cls(_with_buckets(usable, hashes.buckets), hashes, reached)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """Each usable query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
@@ -130,7 +131,7 @@ class NeighbourIndex:
         best score. A query whose probes meet fewer than ``k`` rows is compared with all rows instead.
         """
         queries = _stored(_usable(queries), self.dimension)
-        found = materialize(_nearest(self.rows, queries, k, partial(_probed_rows, self.hashes)), "neighbours")
+        found = materialize(_nearest(self.rows, _with_buckets(queries, self.hashes.probed_buckets), k), "neighbours")
         served = found.where(F.col("rank") == k).select("query_id")
         starved = materialize(queries.join(served, F.col("id") == F.col("query_id"), "anti"), "queries")
         if starved.isEmpty():
@@ -151,6 +152,16 @@ def _stored(usable: DataFrame, dimension: int) -> DataFrame:
     return materialize(usable.where(F.size("vector") == dimension).distinct(), "vectors")
 
 
+def _with_buckets(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _HASHED_AT_ONCE):
+                part = batch.slice(start, _HASHED_AT_ONCE)
+                yield part.append_column("buckets", lists_of(buckets_of(matrix_of(part["vector"]))))
+
+    return materialize(rows.mapInArrow(add, "id long, vector array<double>, buckets array<long>"), "buckets")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
@@ -160,7 +171,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _fit(hashes: StableHashes, rows: DataFrame, k: int, recall: float, sample_size: int) -> tuple[StableHashes, float]:
-    """The narrowest slots at which the probes can reach ``recall`` on a sample, and the fewest probes that do."""
+    """The hashes with the narrowest slots that reach ``recall`` on a sample, and the recall that they reach."""
     sample = materialize(rows.orderBy(lottery("id", "vector")).limit(sample_size).dropDuplicates(["id"]), "sample")
     truth = _nearest(rows, sample, k).join(sample.toDF("query_id", "query"), "query_id")
     # At most ``sample_size * k`` pairs.
@@ -170,50 +181,50 @@ def _fit(hashes: StableHashes, rows: DataFrame, k: int, recall: float, sample_si
         return hashes, 1.0
 
     queries, query_of = np.unique(matrix_of(pairs["query"]), axis=0, return_inverse=True)
+    neighbours = matrix_of(pairs["vector"])
+
+    @cache
+    def reached(width: float) -> float:
+        trial = replace(hashes, width=width)
+        probed = [set(trial.probe_sequence(query).tolist()) for query in queries]
+        found = [not probed[query].isdisjoint(own) for query, own in zip(query_of, trial.buckets(neighbours).tolist())]
+        return float(np.mean(found))
+
     distances = np.sqrt(np.maximum(2 - 2 * pairs["score"].to_numpy(), 0))
-    hashes = replace(hashes, width=max(float(np.quantile(distances, recall)), 0.01))
-    while True:
-        buckets, needed = hashes.buckets(matrix_of(pairs["vector"])), np.full(len(pairs), np.inf)
-        for place, query in enumerate(queries):
-            sequence = hashes.probe_sequence(query)
-            for pair in np.flatnonzero(query_of == place):
-                hits = np.flatnonzero(np.isin(sequence, buckets[pair]))
-                needed[pair] = hits[0] + 1 if len(hits) else np.inf
-        probes = np.sort(needed)[ceil(recall * len(needed)) - 1]
-        if np.isfinite(probes):
-            probes = max(int(probes), len(hashes.salts))
-            return replace(hashes, probes=probes), float(np.mean(needed <= probes))
-        hashes = replace(hashes, width=1.25 * hashes.width)
-
-
-def _all_rows(shard: pa.Table) -> Callable[[np.ndarray], slice]:
-    return lambda query: slice(len(shard))
-
-
-def _probed_rows(hashes: StableHashes, shard: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from a query to the rows of the shard that lie in any bucket that it probes, each once."""
-    buckets = matrix_of(shard["buckets"])
+    narrow = max(float(np.quantile(distances, recall)), 0.01)
+    wide = 2 * narrow
+    while reached(wide) < recall:
+        narrow, wide = wide, 2 * wide
+    while wide > 1.03 * narrow:
+        middle = (narrow * wide) ** 0.5
+        narrow, wide = (middle, wide) if reached(middle) < recall else (narrow, middle)
+    return replace(hashes, width=wide), reached(wide)
+
+
+def _candidates(shard: pa.Table, block: pa.Table) -> Iterator[tuple[int, np.ndarray | slice]]:
+    """Each query that meets any row, with the rows in its probed buckets, each once. Without buckets it meets all."""
+    if "buckets" not in shard.column_names:
+        yield from ((query, slice(None)) for query in range(len(block)))
+        return
+    buckets, probes = matrix_of(shard["buckets"]), matrix_of(block["buckets"])
     order = np.argsort(buckets, axis=None)
     keys, members = buckets.ravel()[order], order // buckets.shape[1]
-
-    def candidates(query: np.ndarray) -> np.ndarray:
-        probes = np.sort(hashes.probe_sequence(query))
-        firsts = keys.searchsorted(probes)
+    firsts = keys.searchsorted(probes)
+    sizes = keys.searchsorted(probes, "right") - firsts
+    for query in np.flatnonzero(sizes.any(axis=1)):
         met = np.zeros(len(shard), bool)
-        met[members[ranges(firsts, keys.searchsorted(probes, "right") - firsts)]] = True
-        return np.flatnonzero(met)
+        met[members[ranges(firsts[query], sizes[query])]] = True
+        yield query, np.flatnonzero(met)
 
-    return candidates
 
-
-def _nearest(rows: DataFrame, queries: DataFrame, k: int, candidates_in: Callable = _all_rows) -> DataFrame:
+def _nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Search each shard of the stored ``rows`` for each block of the stored ``queries``, and merge the results."""
-    spark = rows.sparkSession
-    numbers = F.size("vector") + (F.size("buckets") if "buckets" in rows.columns else 0)
-    stored_bytes = 8 * rows.agg(F.zeroifnull(F.sum(numbers))).first()[0]
-    least = isqrt(spark.sparkContext.defaultParallelism)
-    shards = max(least, ceil(stored_bytes / SHARD_BYTES))
-    blocks = max(least, ceil(queries.count() / BLOCK_QUERIES))
+
+    def parts(side: DataFrame) -> int:
+        numbers = side.agg(F.zeroifnull(F.sum(sum(map(F.size, side.drop("id").columns))))).first()[0]
+        return max(isqrt(side.sparkSession.sparkContext.defaultParallelism), ceil(8 * numbers / TILE_BYTES))
+
+    shards, blocks = parts(rows), parts(queries)
 
     def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         placed = side.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(own_count)).cast("int"))
@@ -221,21 +232,22 @@ def _nearest(rows: DataFrame, queries: DataFrame, k: int, candidates_in: Callabl
         return spread_groups(repeated, shards * blocks, "shard", "block")
 
     tiles = dealt(rows, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
-    found = tiles.applyInArrow(lambda shard, block: _search_shard(shard, block, k, candidates_in), _FOUND)
+    found = tiles.applyInArrow(lambda shard, block: _search_shard(shard, block, k), _FOUND)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, candidates_in: Callable) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     found = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
     if len(shard) and len(block):
-        candidates, ids = candidates_in(shard), shard["id"].to_numpy()
+        ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
         vectors, lengths = _rescaled(matrix_of(shard["vector"]))
+        queries, query_lengths = _rescaled(matrix_of(block["vector"]))
         # Enough of the best rows to hold k ids besides the query's own, even if ids repeat.
         enough = k + 1 + len(ids) - len(np.unique(ids))
-        for query_id, query, length in zip(block["id"].to_numpy(), *_rescaled(matrix_of(block["vector"]))):
-            chosen = candidates(query)
+        for place, chosen in _candidates(shard, block):
+            query_id, query, length = query_ids[place], queries[place], query_lengths[place]
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             scores = np.einsum("ij,j->i", vectors[chosen], query) / (lengths[chosen] * length)
             bar = np.partition(scores, -enough)[-enough] if len(scores) > enough else -np.inf

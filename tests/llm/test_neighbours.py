@@ -39,6 +39,12 @@ def test_recall_against_brute_force_with_exact_scores(found, vectors):
     assert np.mean([row.vec_id in dict(truth[row.query_id][:5]) for row in found if row.query_id < 1000]) >= 0.9
 
 
+def test_the_exact_search_equals_brute_force(index, queries, vectors):
+    exact = sorted(index.search_exactly(queries).collect())
+    wanted = [vec_id for query in range(0, 1500, 20) for vec_id, _ in brute_force.nearest(vectors, query, 5)]
+    assert [row.vec_id for row in exact] == wanted
+
+
 def test_ties_among_copies_go_to_the_smallest_ids(found):
     assert [row.vec_id for row in found if row.query_id == 1000] == [1001, 1002, 1003, 1004, 1005]
     assert [row.vec_id for row in found if row.query_id == 1480] == [1000, 1001, 1002, 1003, 1004]
@@ -52,19 +58,19 @@ def test_probes_meet_only_a_small_part_of_clustered_vectors(index, vectors):
 
 
 def test_the_result_does_not_depend_on_shards_and_blocks(index, queries, found, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_BYTES", 150_000)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 25)
+    monkeypatch.setattr(neighbours, "TILE_BYTES", 150_000)
     assert sorted(index.search(queries).collect()) == found
 
 
 def test_earlier_probes_succeed_more_often():
-    dice, hashes = np.random.default_rng(2), StableHashes.draw(16, tables=4, functions=8, width=0.8, seed=0)
+    dice = np.random.default_rng(2)
+    hashes = StableHashes.draw(16, tables=8, functions=8, width=0.8, probes=1024, seed=0)
     points = dice.normal(size=(400, 16))
     nearby = hashes.buckets(points + 0.3 * dice.normal(size=points.shape))
     sequences = [hashes.probe_sequence(point) for point in points]
-    assert set(sequences[0][:4]) == set(hashes.buckets(points[:1])[0]) and len(set(sequences[0])) == 1024
+    assert set(sequences[0][:8]) == set(hashes.buckets(points[:1])[0]) and len(set(sequences[0])) == 1024
     successes = np.mean([np.isin(sequence, own) for sequence, own in zip(sequences, nearby)], axis=0)
-    assert (np.diff([part.mean() for part in np.split(successes, [4, 32, 256])]) < 0).all()
+    assert (np.diff([part.mean() for part in np.split(successes, [8, 32, 256])]) < 0).all()
 
 
 def test_unusable_rows_take_no_part_and_starved_queries_meet_all_others(spark):

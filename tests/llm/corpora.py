@@ -1,12 +1,19 @@
 """Builders for small corpora. Every text, person and address here is made up for the tests."""
 
+import json
+import os
 import random
+from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from starmart.llm.tokens import ID_TYPE, Encoder
 
 _ID, _TEXT = pa.int64(), pa.string()
 SCHEMAS = {
@@ -61,3 +68,16 @@ def prose(dice: random.Random, words: int, language: str = "aa") -> str:
 
 def unordered(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+@cache
+def tokenizer_pair(name: str) -> tuple[Encoder, Tokenizer]:
+    """Ours and the library's. A ``prefixed`` one adds a space to each text, so its texts may not be cut."""
+    rules = json.loads(Path(os.environ["TOKENIZER_DIR"], name.removeprefix("prefixed ")).read_text(encoding="utf-8"))
+    if name.startswith("prefixed "):
+        rules["pre_tokenizer"]["add_prefix_space"] = True
+    return Encoder(json.dumps(rules)), Tokenizer.from_str(json.dumps(rules))
+
+
+def ids_of(stored: bytes) -> list[int]:
+    return np.frombuffer(stored, ID_TYPE).tolist()

@@ -61,9 +61,8 @@ def test_contamination_equals_brute_force_however_index_and_items_are_cut(spark,
 def test_a_stored_index_answers_later_searches(spark, tmp_path):
     documents = frame(spark, "documents", [(1, "so the quick and very brown fox"), (2, "fox brown quick the")])
     PositionalIndex.build(documents, str(tmp_path / "index"))
-    index, items = PositionalIndex(spark, str(tmp_path / "index")), frame(
-        spark, "benchmark", [(7, "The quick brown fox")]
-    )
+    index = PositionalIndex(spark, str(tmp_path / "index"))
+    items = frame(spark, "benchmark", [(7, "The quick brown fox")])
     assert index.matches(items, Search(slop=1)).isEmpty()
     assert unordered(index.matches(items, Search(slop=2)).drop("segment", "place")) == [(1, "7", 1, 7)]
 

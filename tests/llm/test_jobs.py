@@ -2,8 +2,11 @@
 
 import random
 import re
+from itertools import accumulate
+from zlib import crc32
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -13,7 +16,7 @@ from starmart.llm import jobs
 from starmart.sources.scratch import materialize
 from tests.compare import assert_same_table, plan_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, frame, prose, unordered, write_folder
+from tests.llm.corpora import ODD_TEXTS, frame, prose, tokenizer_pair, unordered, write_folder
 
 PIECES = "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,sequence_id:bigint,offset:bigint"
 COLUMNS = {
@@ -64,9 +67,8 @@ def test_jobs_equal_their_sql(spark, request, job, folder):
 
 def test_held_out_languages_and_quality_labels_are_predicted(spark, sample_dir):
     def held_out(job, table: str) -> pd.DataFrame:
-        return job(spark, sample_dir).where("held_out").toPandas().merge(
-            pd.read_parquet(f"{sample_dir}/{table}.parquet")
-        )
+        truth = pd.read_parquet(f"{sample_dir}/{table}.parquet")
+        return job(spark, sample_dir).where("held_out").toPandas().merge(truth)
 
     assert held_out(jobs.language_id, "documents").eval("lang_pred == lang").mean() > 0.98
     assert held_out(jobs.quality_scores, "labels").eval("predicted == quality").mean() > 0.97
@@ -82,6 +84,40 @@ def test_personal_data_is_counted_and_digested(spark, sample_dir):
         )
 
 
+def test_most_true_neighbours_of_unclustered_embeddings_are_found(spark, sample_dir):
+    vectors = pd.read_parquet(f"{sample_dir}/embeddings.parquet").set_index("vec_id").embedding.to_dict()
+    queries = [vec_id for vec_id in vectors if vec_id % 50 == 0]
+    truth = {(query, vec_id) for query in queries for vec_id, _ in brute_force.nearest(vectors, query, 5)}
+    found = {(row.query_id, row.vec_id) for row in jobs.nearest_embeddings(spark, sample_dir).collect()}
+    assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
+
+
+def test_trees_block_unruled_urls_that_look_like_the_labelled_spam(spark, tmp_path):
+    # The sites are made up for the test.
+    hosts = [f"{name}{number}.example.org" for name in ("news", "big-casino-") for number in range(100, 140)]
+    hosts.append("big-kasino-888.example.org")
+    pages = [(number, f"https://{host}/{number}") for number, host in enumerate(hosts)]
+    verdicts = jobs.url_verdicts(spark, write_folder(tmp_path, pages=pages)).select("host", "rule", "verdict")
+    assert unordered(verdicts) == unordered((host, None, "block" if "-" in host else "allow") for host in hosts)
+
+
+def test_fingerprints_and_checksums_of_odd_texts(spark, odd_dir):
+    texts = pd.read_parquet(f"{odd_dir}/documents.parquet").text.tolist()
+    prints = [row.fingerprint for row in sorted(jobs.near_duplicates(spark, odd_dir).collect())]
+    assert prints == [f"{brute_force.fingerprint(text):016x}" for text in texts]
+
+    def encoded(tokenizer: str, end_id: int) -> list[np.ndarray]:
+        encodings = tokenizer_pair(tokenizer)[1].encode_batch([text or "" for text in texts], add_special_tokens=False)
+        return [np.array([*encoding.ids, end_id], "<u4") for encoding in encodings]
+
+    ids = encoded("word_bpe_49k.json", 2)
+    wanted = zip(range(len(ids)), accumulate(map(len, ids), initial=0), map(len, ids), map(crc32, ids))
+    assert sorted(map(tuple, jobs.token_file_listing(spark, odd_dir).collect())) == list(wanted)
+    ids, pieces = encoded("byte_bpe_50k.json", 0), jobs.packed_pieces(spark, odd_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids))
+    assert all(piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     dice = random.Random(1)
     clean, question = [prose(dice, 80) for _ in range(12)], prose(dice, 15)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.packing import Limits, assemble_sequences, pack_examples, place_pieces
 from starmart.llm.tokens import share_tokenizer
-from tests.llm.corpora import ODD_TEXTS, frame, prose, unordered
-from tests.llm.test_token_files import ids_of, tokenizer_pair
+from tests.llm.corpora import ODD_TEXTS, frame, ids_of, prose, tokenizer_pair, unordered
 
 TOKENIZER = "byte_bpe_50k.json"
 

@@ -86,9 +86,8 @@ def test_masking_needs_neither_python_nor_a_shuffle(spark, classifier):
 def test_reliabilities_are_recovered_without_true_labels():
     dice, reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6, 0.6])
     truth = np.where(dice.random(30_000) < 0.4, 1, -1)
-    votes = truth[:, None] * np.where(
-        dice.random((30_000, 5)) < reliabilities, 1, -1
-    ) * (dice.random((30_000, 5)) < 0.7)
+    is_right, is_cast = dice.random((30_000, 5)) < reliabilities, dice.random((30_000, 5)) < 0.7
+    votes = truth[:, None] * np.where(is_right, 1, -1) * is_cast
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = estimate_reliabilities(np.ones((len(counts), 1)), patterns, np.zeros(len(counts), bool), counts)
     np.testing.assert_allclose([*model.reliabilities, *model.priors], [*reliabilities, 0.4], atol=0.02)

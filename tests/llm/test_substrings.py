@@ -52,9 +52,8 @@ def test_dense_repeats_over_many_small_shards(spark, cluster_plans, broadcast_sh
 
 def test_spacing_survives_and_equal_or_missing_ids_have_an_order(spark):
     rows = [(None, "a b c"), (2, " x\n\na  b\tc y\n"), (1, "a b c"), (1, "a b c"), (3, None)]
-    assert unordered(
-        remove_repeats(frame(spark, "documents", rows), 3).select("doc_id", "text", "n_removed", "removed.start")
-    ) == [
+    cleaned = remove_repeats(frame(spark, "documents", rows), 3)
+    assert unordered(cleaned.select("doc_id", "text", "n_removed", "removed.start")) == [
         (1, "", 3, [0]),
         (1, "a b c", 0, []),
         (2, " x\n\ny\n", 3, [1]),

@@ -1,42 +1,25 @@
-import json
-import os
 import random
 from contextlib import closing
-from functools import cache
 from itertools import accumulate
 from math import log2
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from starmart.llm import tokens
 from starmart.llm.elias_fano import EliasFano
 from starmart.llm.token_files import Shard, read_token_files, write_token_files
-from starmart.llm.tokens import ID_TYPE, Encoder, share_tokenizer
-from tests.llm.corpora import ODD_TEXTS, frame, prose
+from starmart.llm.tokens import share_tokenizer
+from tests.llm.corpora import ODD_TEXTS, frame, ids_of, prose, tokenizer_pair
 
 _FRAGMENTS = [
     *"aZs1'.,<|> \t\r\n\x0b\x1c\x85\u00a0\u1680\u2003\u3000\u0301\u0338éΣİ😀“語", " ", " ", "'ll", "<|endoftext|>"
 ]
 
 
-@cache
-def tokenizer_pair(name: str) -> tuple[Encoder, Tokenizer]:
-    rules = json.loads(Path(os.environ["TOKENIZER_DIR"], name.removeprefix("prefixed ")).read_text(encoding="utf-8"))
-    if name.startswith("prefixed "):
-        rules["pre_tokenizer"]["add_prefix_space"] = True
-    return Encoder(json.dumps(rules)), Tokenizer.from_str(json.dumps(rules))
-
-
-def ids_of(stored: bytes) -> list[int]:
-    return np.frombuffer(stored, ID_TYPE).tolist()
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "prefixed byte_bpe_50k.json"])
 @settings(deadline=None, max_examples=400, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6))

@@ -3,11 +3,10 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.llm import urls
 from starmart.llm.jobs import URL_RULES
-from tests.llm.corpora import frame, unordered
+from tests.llm.corpora import frame
 
 RULED = {
     "https://A.Example.COM/en/x?q=/#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
@@ -53,9 +52,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_lexical_features_of_one_url(spark):
     parts = urls.apply_rules(frame(spark, "pages", [(1, "a://1-1.a/a/?a&a")]), [])
-    assert parts.select(
-        F.struct(*(value.alias(name) for name, value in urls.lexical_features().items()))
-    ).first()[0].asDict() == {
+    features = parts.select([value.alias(name) for name, value in urls.lexical_features().items()])
+    assert features.first().asDict() == {
         "length": 16,
         "host_length": 5,
         "path_length": 3,
@@ -100,6 +98,5 @@ def test_weak_labels_come_from_rules_first_and_then_from_whole_words(spark):
 @pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([("http://a.net/", True)], "block")])
 def test_labels_without_contrast_give_one_verdict(spark, labels, verdict):
     model = urls.fit_url_model(spark.createDataFrame(labels, "url string, blocked boolean"))
-    assert unordered(
-        urls.filter_urls(frame(spark, "pages", [(1, "http://b.org/")]), [], model).select("verdict")
-    ) == [(verdict,)]
+    [page] = urls.filter_urls(frame(spark, "pages", [(1, "http://b.org/")]), [], model).collect()
+    assert page.verdict == verdict

@@ -71,18 +71,21 @@ class ScriptResult:
 
     def log(self) -> DataFrame:
         """The ``LOG_COLUMNS`` and any ``error``. Line 0 of a statement names its columns, and its rows follow."""
-        parts = [no_rows(self.spark, f"{LOG_COLUMNS}, error string")]
-        for number, outcome in enumerate(self.outcomes.values(), start=1):
-            lines = self.spark.range(0, 1, numPartitions=1).toDF("line_no").withColumn("line", F.lit(None))
-            kind, error = ("failed", str(outcome)) if isinstance(outcome, Exception) else ("no_rows", None)
-            if isinstance(outcome, Answer) and not outcome.stored.isEmpty():
-                kind, lines = "rows", lines.withColumn(
-                    "line", F.lit(" | ".join(outcome.columns))
-                ).union(outcome.lines())
-            parts.append(
-                lines.withColumns({"statement_no": F.lit(number), "outcome": F.lit(kind), "error": F.lit(error)})
-            )
-        return union_all(parts)
+
+        def heading(line: str | None = None) -> DataFrame:
+            return self.spark.range(0, 1, numPartitions=1).toDF("line_no").withColumn("line", F.lit(line))
+
+        def entry(outcome: Answer | Exception | None) -> DataFrame:
+            if isinstance(outcome, Exception):
+                return heading().withColumns({"outcome": F.lit("failed"), "error": F.lit(str(outcome))})
+            if outcome is None or outcome.stored.isEmpty():
+                return heading().withColumns({"outcome": F.lit("no_rows"), "error": F.lit(None)})
+            lines = heading(" | ".join(outcome.columns)).union(outcome.lines())
+            return lines.withColumns({"outcome": F.lit("rows"), "error": F.lit(None)})
+
+        numbered = enumerate(self.outcomes.values(), start=1)
+        entries = [entry(outcome).withColumn("statement_no", F.lit(number)) for number, outcome in numbered]
+        return union_all([no_rows(self.spark, f"{LOG_COLUMNS}, error string"), *entries])
 
     def _only(self, kind: type) -> dict:
         return {name: outcome for name, outcome in self.outcomes.items() if isinstance(outcome, kind)}

@@ -72,20 +72,16 @@ def _split_arrays(pieces: DataFrame) -> DataFrame:
     are running sums. Whatever is not a comma between objects gives an unreadable row, and so does a missing end.
     """
     pieces = materialize(pieces, "pieces")
+    # Of each piece, only the opening braces and the quotes that are not escaped matter.
     marks = F.regexp_replace("value", r'(?s)\\.|[^"{\\]++', "")
-
-    def opened(in_string: str) -> Column:
-        outside = F.regexp_replace(
-            F.concat(F.when(F.col(in_string) % 2 == 1, '"').otherwise(""), "marks"), '"[^"]*+"?', ""
-        )
-        return F.length(outside)
-
     quotes = F.regexp_count("marks", F.lit('"'))
+    reopened = F.concat(F.when(F.col("quotes_before") % 2 == 1, '"').otherwise(""), "marks")
+    opened = F.length(F.regexp_replace(reopened, '"[^"]*+"?', ""))
     is_brace = (F.zeroifnull("quotes_before") + quotes) % 2 == 0
     numbered = (
         ordered_groups(pieces.select(*_PLACE, marks.alias("marks")), ["path"], ["block", "line"], stored=True)
         .running(quotes_before=running_sum(quotes, Span.BEFORE))
-        .running(depth=running_sum(opened("quotes_before") - is_brace.cast("int")))
+        .running(depth=running_sum(opened - is_brace.cast("int")))
         .running(document=running_sum((is_brace & (F.col("depth") == 0)).cast("int"), Span.BEFORE))
         .rows.select(*_PLACE, F.zeroifnull("document").alias("document"))
     )
@@ -121,9 +117,8 @@ def _placed(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def _empty_files(listed: DataFrame) -> DataFrame:
     """The ``path`` of each file without a single byte. Spark lists these, but silently leaves them unread."""
     paths = listed.sparkSession.createDataFrame(pa.table({"path": pa.array(listed.inputFiles(), pa.string())}))
-    return paths.select(
-        F.regexp_replace("path", ":///", ":/").alias("path")
-    ).subtract(listed.select("_metadata.file_path"))
+    as_urls = paths.select(F.regexp_replace("path", ":///", ":/").alias("path"))
+    return as_urls.subtract(listed.select("_metadata.file_path"))
 
 
 def _without_body(paths: DataFrame) -> DataFrame:

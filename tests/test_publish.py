@@ -15,9 +15,8 @@ from tests.compare import assert_same_rows, expected, rows_of
 def test_published_tables_open_elsewhere_and_the_dictionary_describes_them(spark, awkward_dir, tmp_path):
     dictionary, wanted = jobs.warehouse_publish(spark, awkward_dir, tmp_path), []
     for name in [*(table.name for table in STAR), "wide_fact_export"]:
-        opened, table = duckdb.read_parquet(
-            f"{tmp_path}/{name}/*.parquet"
-        ).to_arrow_table(), expected(name, awkward_dir)
+        opened = duckdb.read_parquet(f"{tmp_path}/{name}/*.parquet").to_arrow_table()
+        table = expected(name, awkward_dir)
         assert opened.schema.names == table.schema.names and spark.table(name).count() == len(table)
         assert_same_rows(rows_of(opened), rows_of(table))
         for place, (column, values) in enumerate(table.to_pydict().items(), start=1):

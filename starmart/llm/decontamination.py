@@ -54,7 +54,11 @@ class PositionalIndex:
     def build(
         cls, documents: DataFrame, folder: str | None = None, segment_bytes: int = 4 * 1024 * 1024
     ) -> "PositionalIndex":
-        """Index ``doc_id`` and ``text`` into a new ``folder``, by default in scratch space. Null has no words."""
+        """Index ``doc_id`` and ``text`` into a new ``folder``, by default in scratch space. Null has no words.
+
+        A text longer than ``segment_bytes`` is a segment of its own. Repeated rows are each indexed, other columns are
+        ignored, and an empty table gives an empty index.
+        """
         spark = documents.sparkSession
         ship_library(spark)
         folder = folder or new_folder(spark, "index")
@@ -78,7 +82,8 @@ class PositionalIndex:
     def contamination(self, items: DataFrame, search: Search = Search()) -> DataFrame:
         """For each indexed row: ``doc_id``, ``n_words``, ``n_hit`` (words inside a match) and the sorted ``item_ids``.
 
-        Items that share an id are listed once. An item without an id hits words but is not listed.
+        Items that share an id are listed once. An item without an id hits words but is not listed. Without items
+        nothing is hit.
         """
         hits = self.matches(items, search).groupBy("segment", "place")
         hits = hits.agg(

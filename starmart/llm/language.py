@@ -102,8 +102,9 @@ def fit_filters(labelled: DataFrame, documents_per_language: int = 5000) -> Lang
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """For each row: ``doc_id``, ``lang_pred`` and ``score``, the share of its n-grams that this language contains.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-    Of languages that tie, the first by name wins.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Of
+    languages that tie, the first by name wins. A text of any length is judged whole, and each repeated row gets a
+    result. Other columns are ignored, and an empty table gives no rows.
     """
     verdicts = documents.select("doc_id", _verdict(documents.sparkSession, filters).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")

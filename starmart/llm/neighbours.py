@@ -128,7 +128,8 @@ class NeighbourIndex:
         """Each usable query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
         Ties go to the smaller id, and a query never finds its own id. Rows that share an id count as one, with their
-        best score. A query whose probes meet fewer than ``k`` rows is compared with all rows instead.
+        best score. A query whose probes meet fewer than ``k`` rows is compared with all rows instead. Other columns are
+        ignored. Without queries, or with an empty index, there are no rows.
         """
         queries = _stored(_usable(queries), self.dimension)
         found = materialize(_nearest(self.rows, _with_buckets(queries, self.hashes.probed_buckets), k), "neighbours")

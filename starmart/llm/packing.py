@@ -58,7 +58,8 @@ def pack_examples(
 
     An example is the ids of the column ``prompt``, if one is named, then those of ``text``, then ``end_id``. All but
     the prompt bears loss. An example is cut only if it exceeds a limit on its own, and its pieces are then as long as
-    the limits allow. A null text or prompt is empty. Rows with a null or repeated id are packed like any other.
+    the limits allow. A null text or prompt is empty. Rows with a null or repeated id are packed like any other. Of
+    equal pieces, that of the smaller id is placed first. Other columns are ignored, and an empty table gives no rows.
 
     A piece has ``doc_id``, ``start`` within its example, ``length``, ``loss_tokens`` (its last so many ids bear loss),
     ``doc_tokens``, a ``sequence_id`` counted from 0 without gaps, its ``offset`` there, and its ``ids``.

@@ -78,7 +78,9 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> Data
     """For each row: ``doc_id`` and ``spans``, each with ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
 
     Spans are in the order of ``KINDS`` and then by start, and those of one kind never overlap. An added span needs a
-    vote in its favour, and is left out if it starts inside another span. A null text has no spans.
+    vote in its favour, and is left out if it starts inside another span. A null or empty text has no spans. A text of
+    any length is searched whole, and each repeated row gets a result. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return _with_spans(documents.select("doc_id", "text"), classifier).drop("text")
 
@@ -87,7 +89,8 @@ def mask_personal_data(documents: DataFrame, classifier: SpanClassifier, length_
     """The same rows, with each span of ``text`` replaced by its kind, as in ``<EMAIL>``.
 
     Overlapping spans are replaced together, by the kind of the first. If a ``length_column`` is named, it gets the new
-    length of each masked text. A row whose text is null or has no spans is unchanged.
+    length of each masked text. A row whose text is null or has no spans is unchanged. So are all other columns,
+    whatever their names.
     """
     text, spans = F.col("text"), F.col("spans")
     rows = _with_spans(documents.select("text", F.struct("*").alias("row")), classifier)

@@ -57,7 +57,11 @@ def statistics_of(text: bytes) -> list[float]:
 
 
 def document_statistics(documents: DataFrame) -> DataFrame:
-    """A stored table with the ``doc_id`` and the ``statistics`` of each row, so that texts are read only once."""
+    """A stored table with the ``doc_id`` and the ``statistics`` of each row, so that texts are read only once.
+
+    A null text is empty, and a text of any length is measured whole. Equal texts get equal statistics, and so tie in
+    their scores. Each repeated row gets a result, other columns are ignored, and an empty table gives no rows.
+    """
 
     def describe(texts: pa.Array) -> pa.Array:
         return lists_of(np.array([statistics_of(text) for text in texts.cast(pa.large_binary()).to_pylist()]))

@@ -40,7 +40,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and ``component_id`` is the smallest
     id that links lead to. Texts without words have the fingerprint 0 and are linked like any other. A row with a null
-    id links others too; its ``component_id`` is null only if its whole group has no id.
+    id links others too; its ``component_id`` is null only if its whole group has no id. A text of any length is hashed
+    whole, and each repeated row gets a result. Other columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     hashed = map_texts(spark, partial(_fingerprints, shingle_words), F.col("text"), "long")

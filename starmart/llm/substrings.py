@@ -56,7 +56,8 @@ def remove_repeats(
     A word goes if it lies in ``window_words`` consecutive words that also start earlier in the input: in a document
     with a smaller id, or earlier in the same one. Words lie between ASCII white space and compare exactly. A removed
     span takes the white space after it along; all other spacing stays. A null text stays null. Null ids come last, and
-    of rows with the same id and text all but one are repeats.
+    of rows with the same id and text all but one are repeats. Texts may have any length. Other columns are ignored, and
+    an empty table gives no rows.
 
     The other parameters affect only the work. An automaton covers about ``shard_words`` words and needs some 500 bytes
     for each in a task and 70 in a broadcast. At most ``broadcast_shards`` are broadcast, none of over twice that size.

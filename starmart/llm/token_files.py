@@ -47,7 +47,8 @@ def write_token_files(
     """Encode each ``text``, append ``end_id``, and write the ids to a new ``folder`` in the order of ``doc_id``.
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids last, and equal ids by a hash of
-    their text. A document is never split; a shard is closed once it has ``shard_tokens`` ids.
+    their text. A document is never split; a shard is closed once it has ``shard_tokens`` ids. Other columns are
+    ignored, and an empty table gives a corpus without shards.
     """
     spark = documents.sparkSession
     files = FileSystem(spark, folder)

@@ -138,7 +138,9 @@ def weak_labels(pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[st
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataFrame:
     """For each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_probability``.
 
-    Where no rule fits, a URL is blocked if that probability exceeds one half. A null URL is judged as an empty one.
+    Where no rule fits, a URL is blocked if that probability exceeds one half. A null URL is judged as an empty one. A
+    URL of any length is read whole, and each repeated row gets a verdict. Other columns are ignored, and an empty table
+    gives no rows.
     """
     guess = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     verdict = F.coalesce("verdict", guess).alias("verdict")

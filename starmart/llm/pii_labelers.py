@@ -59,6 +59,11 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
+def _objection_unless(plausible: Column) -> Column:
+    """For a check that most spans pass by chance: failing it counts, and passing it says nothing."""
+    return F.when(~plausible, False)
+
+
 def _is_card_number(value: Column) -> Column:
     """13 to 19 digits that pass the Luhn check."""
 
@@ -150,7 +155,7 @@ KINDS = (
         "telephone",
         hint="[0-9]",
         pattern=r"(?:\([0-9]{2,5}\) ?|(?<![0-9])[0-9]{2,5}+[ ./-])[0-9]{2,8}+(?:[ .-][0-9]{2,4}+){0,3}+(?![0-9])",
-        check=lambda value: F.length(_digits(value)).between(9, 12),
+        check=lambda value: _objection_unless(F.length(_digits(value)).between(9, 12)),
         layout=r"^(?:\([0-9]+\) ?[0-9]{3,4}[ .-]?[0-9]{4}|[2-9][0-9]{2}[.-][0-9]{3}[.-][0-9]{4}|0[1-9].{8,})$",
         cues=_PHONE_CUES,
     ),
@@ -173,7 +178,7 @@ KINDS = (
         "ssn",
         hint="[0-9]",
         pattern=r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-        check=lambda value: value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"),
+        layout="^(?!000|666|9)...-(?!00)..-(?!0000)",
         cues=("social security", "ssn", "taxpayer"),
     ),
     Kind(
@@ -230,7 +235,9 @@ def _follows(span: Column, cues: list[str] | tuple[str, ...]) -> Column:
 
 
 def _has_layout(span: Column) -> Column:
-    return by_kind(span, lambda kind: kind.layout and span["value"].rlike(kind.layout))
+    """Abstains on what is announced as an order number or the like, since those come in every layout."""
+    fits = by_kind(span, lambda kind: kind.layout and span["value"].rlike(kind.layout))
+    return F.when(~_follows(span, IMPERSONAL_CUES), fits)
 
 
 def _passes_check(span: Column) -> Column:

@@ -21,6 +21,8 @@ from starmart.sources.scratch import materialize
 FOLDS = 5
 # A suffix's block rate is drawn towards the overall one as if by so many further URLs.
 SMOOTHING = 5.0
+# No leaf of a tree is smaller, so that a single wrong label is outvoted instead of learned by heart.
+MIN_LEAF_EXAMPLES = 10
 EXAMPLES_PER_TASK = 25_000
 
 # Words of host names that mark gambling, pharmacy spam, pornography and ad tracking.
@@ -121,7 +123,9 @@ def fit_url_model(labelled: DataFrame, trees: int = 20, depth: int = 4, max_exam
     # The sample is bounded. A fixed layout of it makes the trees independent of how the input was partitioned.
     tasks = 1 + min(count, max_examples) // EXAMPLES_PER_TASK
     examples = materialize(sample, "examples").repartition(1).sortWithinPartitions("url", "label").repartition(tasks)
-    booster = GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.2, seed=0)
+    booster = GBTClassifier(
+        weightCol="weight", maxIter=trees, maxDepth=depth, minInstancesPerNode=MIN_LEAF_EXAMPLES, stepSize=0.2, seed=0
+    )
     return UrlModel(model.suffixes, block_rate, booster.fit(examples))
 
 

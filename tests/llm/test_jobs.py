@@ -95,7 +95,7 @@ def test_most_true_neighbours_of_unclustered_embeddings_are_found(spark, sample_
 def test_trees_block_unruled_urls_that_look_like_the_labelled_spam(spark, tmp_path):
     # The sites are made up for the test.
     hosts = [f"{name}{number}.example.org" for name in ("news", "big-casino-") for number in range(100, 140)]
-    hosts.append("big-kasino-888.example.org")
+    hosts.append("big-kasino-123.example.org")
     pages = [(number, f"https://{host}/{number}") for number, host in enumerate(hosts)]
     verdicts = jobs.url_verdicts(spark, write_folder(tmp_path, pages=pages)).select("host", "rule", "verdict")
     assert unordered(verdicts) == unordered((host, None, "block" if "-" in host else "allow") for host in hosts)

@@ -10,6 +10,7 @@ language modelling for statistical machine translation", 2007).
 """
 
 import sys
+import unicodedata
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -104,7 +105,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Of
     languages that tie, the first by name wins. A text of any length is judged whole, and each repeated row gets a
-    result. Other columns are ignored, and an empty table gives no rows.
+    result. Composed and decomposed accents are alike. Other columns are ignored, and an empty table gives no rows.
     """
     verdicts = documents.select("doc_id", _verdict(documents.sparkSession, filters).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
@@ -159,9 +160,10 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In several parts, the text and the hash of every n-gram. Words are lower-case letters between single spaces."""
-    padded = [f" {text.decode(errors='replace')} " for text in texts.cast(pa.large_binary()).to_pylist()]
+    decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
+    padded = [f" {unicodedata.normalize('NFC', text)} " for text in decoded]
     borders = offsets_of([len(text) for text in padded])
-    letters = _folded_letters().take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
+    letters = _word_characters(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
     kept = letters != _SPACE
     kept[1:] |= letters[:-1] != _SPACE
     kept[borders[:-1]] = True
@@ -175,6 +177,24 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[: len(hashes)][in_one_text], hashes[in_one_text]
 
 
+def _word_characters(points: np.ndarray) -> np.ndarray:
+    """Letters in lower case, the marks that sit on them, such as Indic vowel signs, and spaces for all else.
+
+    The first code point must not be a mark.
+    """
+    letters, marks = _folded_letters().take(points), np.flatnonzero(_is_mark().take(points, mode="clip"))
+    bases = np.maximum.accumulate(np.where(np.diff(marks, prepend=-1) > 1, marks - 1, 0))
+    on_letters = marks[letters[bases] != _SPACE]
+    letters[on_letters] = points[on_letters]
+    return letters
+
+
+@cache
+def _is_mark() -> np.ndarray:
+    """For each code point of the first two planes, which hold the marks of all scripts."""
+    return np.array([unicodedata.category(chr(point)).startswith("M") for point in range(0x20000)])
+
+
 @cache
 def _folded_letters() -> np.ndarray:
     """For each code point, its lower case if it is a letter and a space otherwise."""

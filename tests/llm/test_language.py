@@ -1,4 +1,5 @@
 import random
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,19 @@ def test_false_positives_do_not_make_a_crowded_filter_win(filters):
     assert with_noise.identify(pa.array([half_foreign]))[0]["lang_pred"].as_py() == "bb"
 
 
+def test_decomposed_accents_change_nothing(filters):
+    text = prose(random.Random(5), 40, "cc")
+    composed, decomposed = filters.identify(pa.array([text, unicodedata.normalize("NFD", text)])).to_pylist()
+    assert composed == decomposed
+
+
+def test_vowel_signs_tell_languages_apart_but_are_no_letters_on_their_own(spark):
+    # Two languages, made up for the test, with the same consonants and different vowel signs.
+    labelled = frame(spark, "documents", [(1, "किमिं रिति", "aa"), (2, "कुमुं रुतु", "bb")])
+    found = language.fit_filters(labelled).identify(pa.array(["रुतु", "किमिं", "\u093f\u0902", "1\ufe0f\u20e3 ❤\ufe0f"]))
+    assert [tuple(row.values()) for row in found.to_pylist()] == [("bb", 1), ("aa", 1), ("und", 0), ("und", 0)]
+
+
 def test_the_first_name_wins_a_tie(spark):
     rows = frame(spark, "documents", [(1, "same words", "zz"), (2, "same words", "yy")])
     assert unordered(language.identify_languages(rows, language.fit_filters(rows))) == [(1, "yy", 1), (2, "yy", 1)]

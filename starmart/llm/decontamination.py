@@ -35,13 +35,18 @@ class Search:
     """What counts as a match: ``window_words`` consecutive words of an item, in order, or all words of a shorter one.
 
     With a ``slop`` of 0 that is an exact phrase. Otherwise up to so many other words may lie in between.
-    Items are sent to the executors in blocks of ``block_bytes`` of text, plus at most one item; each reads the index.
+    Items are sent to the executors in blocks of ``block_bytes`` of text, plus at most one item. The blocks read the
+    index one after another, so only one is ever held in memory.
     """
 
     window_words: int = 10
     slop: int = 0
     block_bytes: int = 4 * 1024 * 1024
 
+    def __post_init__(self):
+        if min(self.window_words, self.block_bytes) < 1 or self.slop < 0:
+            raise ValueError("A window and a block must not be empty, and the slop must not be negative.")
+
 
 class PositionalIndex:
     """A stored index. Each input row has a ``segment`` and a ``place`` in it, so ids may be null or repeated."""
@@ -76,7 +81,9 @@ class PositionalIndex:
         found = []
         for block in _blocks(items, search.block_bytes):
             phrases = spark.sparkContext.broadcast(Phrases.of(block.toArrow(), search.window_words))
-            found.append(self.segments.mapInArrow(partial(_search_segments, phrases, search.slop), _MATCH))
+            matched = self.segments.mapInArrow(partial(_search_segments, phrases, search.slop), _MATCH)
+            found.append(materialize(matched, "matches"))
+            phrases.destroy()
         return reduce(DataFrame.unionByName, found)
 
     def contamination(self, items: DataFrame, search: Search = Search()) -> DataFrame:

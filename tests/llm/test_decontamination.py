@@ -67,6 +67,12 @@ def test_a_stored_index_answers_later_searches(spark, tmp_path):
     assert unordered(index.matches(items, Search(slop=2)).drop("segment", "place")) == [(1, "7", 1, 7)]
 
 
+@pytest.mark.parametrize("options", [{"window_words": 0}, {"slop": -1}, {"block_bytes": 0}])
+def test_a_search_that_could_find_nothing_is_refused(options):
+    with pytest.raises(ValueError, match="must not"):
+        Search(**options)
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     documents = frame(
         spark, "documents", [(1, "the secret answer"), (1, "clean"), (None, "Secret answer!"), (None, None)]

@@ -128,7 +128,7 @@ def place_pieces(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -
 
 
 def _encode(tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = encoder_of(tokenizer.value)
+    encoder = encoder_of(*tokenizer.value)
     for chunk in text_chunks(batches, CHUNK_BYTES, ["prompt", "text"]):
         asked = encoder.encode(chunk["prompt"])
         ids = pc.binary_join_element_wise(asked, encoder.encode(chunk["text"], end_id), b"")

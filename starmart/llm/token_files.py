@@ -115,7 +115,7 @@ class Shard:
 def _write_shards(
     folder: str, tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = encoder_of(tokenizer.value)
+    encoder = encoder_of(*tokenizer.value)
     id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4")
     files, path = _open(folder)
     files.create_dir(path)

@@ -48,10 +48,16 @@ _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
 _NEWLINE = byte_class(rb"\n")
 
 
-def share_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors. A relative ``name`` lies in ``folder``, by default ``$TOKENIZER_DIR``."""
+def share_tokenizer(
+    spark: SparkSession, name: str, folder: str | None = None, *, special_as_text: bool = False
+) -> Broadcast:
+    """Send a tokenizer file to the executors. A relative ``name`` lies in ``folder``, by default ``$TOKENIZER_DIR``.
+
+    As in the library, a text that spells out a special token, such as ``<|endoftext|>``, gets that token's id. With
+    ``special_as_text`` it is encoded like other characters, so that no document can forge a border between documents.
+    """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", "."), name)
-    return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast((path.read_text(encoding="utf-8"), special_as_text))
 
 
 def id_count(ids: Column | str) -> Column:
@@ -61,12 +67,13 @@ def id_count(ids: Column | str) -> Column:
 class Encoder:
     """Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` gives, without truncation or padding."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = special_as_text
         self.largest_id = max(self._tokenizer.get_vocab().values())
         rules = json.loads(definition)
         self._may_cut = _keeps_borders(rules)
@@ -117,9 +124,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_of(definition: str) -> Encoder:
+def encoder_of(definition: str, special_as_text: bool) -> Encoder:
     """The worker's encoder, which outlives a task. What it remembers only saves time and never changes a result."""
-    return Encoder(definition)
+    return Encoder(definition, special_as_text)
 
 
 def _keeps_borders(rules: dict) -> bool:

@@ -78,6 +78,16 @@ def test_files_read_back_in_order_of_id(spark, session_conf, tmp_path, end_id, i
         assert shard[4].tolist() == ids[4]
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+def test_a_spelled_out_special_token_can_be_kept_from_ending_a_document(spark, tmp_path, as_text):
+    text, end_id = "before <|endoftext|> after", 50256
+    tokenizer = share_tokenizer(spark, "byte_bpe_50k.json", special_as_text=as_text)
+    write_token_files(frame(spark, "documents", [(1, text)]), str(tmp_path), tokenizer, end_id)
+    *ids, last = ids_of(read_token_files(spark, str(tmp_path)).first().ids)
+    assert last == end_id and (end_id not in ids) == as_text
+    assert tokenizer_pair("byte_bpe_50k.json")[1].decode(ids, skip_special_tokens=False) == text
+
+
 def test_a_corpus_is_never_overwritten_and_a_cut_off_shard_is_noticed(spark, tmp_path):
     documents = frame(spark, "documents", [(-(2**63), "some words"), (2**63 - 1, "far away")])
     tokenizer = share_tokenizer(spark, "word_bpe_49k.json")

@@ -6,27 +6,28 @@ al., 2004). A query also visits the buckets next to its own, those first whose b
 neighbour is likeliest to have fallen there (Lv et al., "Multi-probe LSH", 2007). The candidates of all tables are
 merged, and ranked by their exact cosine.
 
-The slot width is fitted to a recall target. The index is sharded by id and the queries are cut into blocks, and a task
-looks up one block's probes in one shard. So a crowded bucket is shared among all shards, and no list of candidates ever
-leaves a task.
+The slot width is fitted to a recall target. The rows are dealt into shards by hash, so a crowded bucket is shared among
+all of them, and a directory lists the shards that hold each bucket. A query is sent only to the shards that hold one of
+its probed buckets, and so never to more shards than it has candidates. No list of candidates ever leaves a task.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 from heapq import heappop, heappush
-from math import ceil, isqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import lottery
 from starmart.llm.workers import lists_of, matrix_of, ranges, ship_library, spread_groups
+from starmart.operators.joins import lookup, row_bytes
 from starmart.sources.scratch import materialize
 
-# A task holds about this many bytes of the index, and as many of queries with their probes.
+# A task holds about this many bytes of the index, and as many of queries.
 TILE_BYTES = 32 * 1024 * 1024
 # A query chooses its probes from so many perturbations of its bucket in each table.
 PERTURBATIONS = 128
@@ -58,8 +59,8 @@ class StableHashes:
         return self._keys(self._positions(vectors))
 
     def probed_buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The keys of each vector's :meth:`probe_sequence`, sorted so that they are quick to look up."""
-        return np.sort([self.probe_sequence(vector) for vector in vectors])
+        """The :meth:`probe_sequence` of each vector."""
+        return np.array([self.probe_sequence(vector) for vector in vectors])
 
     def probe_sequence(self, vector: np.ndarray) -> np.ndarray:
         """The keys that a query visits, over all tables, from the likeliest to hold a neighbour to the least likely.
@@ -87,9 +88,14 @@ class StableHashes:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Every usable vector with its ``buckets``, and the recall that the hashes reached on the fitting sample."""
+    """Every usable vector with its ``buckets`` and ``shard``, and a ``directory`` of each ``bucket``'s ``shards``.
+
+    ``sample_recall`` is what the hashes reached on the fitting sample.
+    """
 
     rows: DataFrame
+    directory: DataFrame
+    shards: int
     hashes: StableHashes
     sample_recall: float
 
@@ -121,8 +127,14 @@ class NeighbourIndex:
         dimension = usual.length if usual else 1
         usable = _stored(usable, dimension)
         drawn = StableHashes.draw(dimension, tables, functions, 1.0, probes, seed)
-        hashes, reached = _fit(drawn, usable, k, recall, sample_size)
-        return cls(_with_buckets(usable, hashes.buckets), hashes, reached)
+        index_bytes = usable.count() * row_bytes(dimension + tables)
+        shards = max(vectors.sparkSession.sparkContext.defaultParallelism, ceil(index_bytes / TILE_BYTES))
+        sharded = usable.withColumn("shard", F.pmod(_row_hash(), F.lit(shards)).cast("int"))
+        hashes, reached = _fit(drawn, sharded, shards, k, recall, sample_size)
+        rows = _with_buckets(sharded, hashes.buckets)
+        entries = rows.select("shard", F.explode("buckets").alias("bucket"))
+        directory = materialize(entries.groupBy("bucket").agg(F.collect_set("shard").alias("shards")), "directory")
+        return cls(rows, directory, shards, hashes, reached)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """Each usable query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
@@ -132,21 +144,39 @@ class NeighbourIndex:
         ignored. Without queries, or with an empty index, there are no rows.
         """
         queries = _stored(_usable(queries), self.dimension)
-        found = materialize(_nearest(self.rows, _with_buckets(queries, self.hashes.probed_buckets), k), "neighbours")
+        found = materialize(_nearest(self.rows, self._visits(queries), k, self.hashes), "neighbours")
         served = found.where(F.col("rank") == k).select("query_id")
         starved = materialize(queries.join(served, F.col("id") == F.col("query_id"), "anti"), "queries")
         if starved.isEmpty():
             return found
-        return found.join(served, "query_id", "semi").unionByName(_nearest(self.rows.drop("buckets"), starved, k))
+        exact = _nearest(self.rows, _to_every_shard(starved, self.shards), k)
+        return found.join(served, "query_id", "semi").unionByName(exact)
 
     def search_exactly(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """As :meth:`search`, by brute force. Use it on a few queries to measure the recall."""
-        return _nearest(self.rows.drop("buckets"), _stored(_usable(queries), self.dimension), k)
+        return _nearest(self.rows, _to_every_shard(_stored(_usable(queries), self.dimension), self.shards), k)
 
     @property
     def dimension(self) -> int:
         return len(self.hashes.directions)
 
+    def _visits(self, queries: DataFrame) -> DataFrame:
+        """Each stored query, once for every ``shard`` that holds one of its probed buckets."""
+        queries = queries.withColumn("query", _row_hash())
+        probed = _with_buckets(queries, self.hashes.probed_buckets)
+        probes = probed.select("query", F.explode("buckets").alias("bucket"))
+        holders = lookup(probes, self.directory, ["bucket"], spread_by=["query"])
+        routes = materialize(holders.select("query", F.explode("shards").alias("shard")).distinct(), "routes")
+        return queries.join(routes, "query").drop("query")
+
+
+def _to_every_shard(queries: DataFrame, shards: int) -> DataFrame:
+    return queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("id", "vector")
+
 
 def _stored(usable: DataFrame, dimension: int) -> DataFrame:
     """Identical rows become one. Any others, even with one id or one vector, spread evenly by their hash."""
@@ -160,7 +190,7 @@ def _with_buckets(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray
                 part = batch.slice(start, _HASHED_AT_ONCE)
                 yield part.append_column("buckets", lists_of(buckets_of(matrix_of(part["vector"]))))
 
-    return materialize(rows.mapInArrow(add, "id long, vector array<double>, buckets array<long>"), "buckets")
+    return materialize(rows.mapInArrow(add, f"{rows.schema.toNullable().toDDL()}, buckets array<long>"), "buckets")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -171,10 +201,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda component: component != 0))
 
 
-def _fit(hashes: StableHashes, rows: DataFrame, k: int, recall: float, sample_size: int) -> tuple[StableHashes, float]:
+def _fit(
+    hashes: StableHashes, rows: DataFrame, shards: int, k: int, recall: float, sample_size: int
+) -> tuple[StableHashes, float]:
     """The hashes with the narrowest slots that reach ``recall`` on a sample, and the recall that they reach."""
-    sample = materialize(rows.orderBy(lottery("id", "vector")).limit(sample_size).dropDuplicates(["id"]), "sample")
-    truth = _nearest(rows, sample, k).join(sample.toDF("query_id", "query"), "query_id")
+    drawn = rows.select("id", "vector").orderBy(lottery("id", "vector")).limit(sample_size)
+    sample = materialize(drawn.dropDuplicates(["id"]), "sample")
+    truth = _nearest(rows, _to_every_shard(sample, shards), k).join(sample.toDF("query_id", "query"), "query_id")
     # At most ``sample_size * k`` pairs.
     pairs = rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).dropDuplicates(["query_id", "vec_id"])
     pairs = pairs.select("query", "vector", "score").toArrow()
@@ -202,44 +235,51 @@ def _fit(hashes: StableHashes, rows: DataFrame, k: int, recall: float, sample_si
     return replace(hashes, width=wide), reached(wide)
 
 
-def _candidates(shard: pa.Table, block: pa.Table) -> Iterator[tuple[int, np.ndarray | slice]]:
-    """Each query that meets any row, with the rows in its probed buckets, each once. Without buckets it meets all."""
-    if "buckets" not in shard.column_names:
-        yield from ((query, slice(None)) for query in range(len(block)))
+def _candidates(
+    shard: pa.Table, queries: np.ndarray, hashes: StableHashes | None
+) -> Iterator[tuple[int, np.ndarray | slice]]:
+    """Each query with the rows in its probed buckets, each once. Without hashes it meets all rows.
+
+    The probes are worked out again here, since they take many times the bytes of the query that they come from.
+    """
+    if hashes is None:
+        yield from ((place, slice(None)) for place in range(len(queries)))
         return
-    buckets, probes = matrix_of(shard["buckets"]), matrix_of(block["buckets"])
+    buckets = matrix_of(shard["buckets"])
     order = np.argsort(buckets, axis=None)
     keys, members = buckets.ravel()[order], order // buckets.shape[1]
-    firsts = keys.searchsorted(probes)
-    sizes = keys.searchsorted(probes, "right") - firsts
-    for query in np.flatnonzero(sizes.any(axis=1)):
+    for place, query in enumerate(queries):
+        probes = np.sort(hashes.probe_sequence(query))
+        firsts = keys.searchsorted(probes)
         met = np.zeros(len(shard), bool)
-        met[members[ranges(firsts[query], sizes[query])]] = True
-        yield query, np.flatnonzero(met)
-
-
-def _nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Search each shard of the stored ``rows`` for each block of the stored ``queries``, and merge the results."""
+        met[members[ranges(firsts, keys.searchsorted(probes, "right") - firsts)]] = True
+        yield place, np.flatnonzero(met)
 
-    def parts(side: DataFrame) -> int:
-        numbers = side.agg(F.zeroifnull(F.sum(sum(map(F.size, side.drop("id").columns))))).first()[0]
-        return max(isqrt(side.sparkSession.sparkContext.defaultParallelism), ceil(8 * numbers / TILE_BYTES))
 
-    shards, blocks = parts(rows), parts(queries)
+def _nearest(rows: DataFrame, visits: DataFrame, k: int, hashes: StableHashes | None = None) -> DataFrame:
+    """Search each ``shard`` of the rows for the queries that visit it, and merge the results.
 
-    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
-        placed = side.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(own_count)).cast("int"))
-        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return spread_groups(repeated, shards * blocks, "shard", "block")
-
-    tiles = dealt(rows, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
-    found = tiles.applyInArrow(lambda shard, block: _search_shard(shard, block, k), _FOUND)
+    The visitors of a busy shard are cut into blocks, and only that shard is repeated for them.
+    """
+    blocks = F.ceil(F.sum(8 * F.size("vector")) / TILE_BYTES).alias("blocks")
+    loads = materialize(visits.groupBy("shard").agg(blocks), "loads")
+    shards, tiles = loads.agg(F.count("*"), F.zeroifnull(F.sum("blocks"))).first()
+
+    def dealt(side: DataFrame, block: Column) -> GroupedData:
+        counted = lookup(side, loads, ["shard"], spread_by=["id", "vector"], table_bytes=shards * row_bytes(2))
+        return spread_groups(counted.withColumn("block", block).drop("blocks"), tiles, "shard", "block")
+
+    every_block = dealt(rows, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    one_block = dealt(visits, F.pmod(_row_hash(), "blocks"))
+    found = every_block.cogroup(one_block).applyInArrow(
+        lambda shard, block: _search_shard(shard, block, k, hashes), _FOUND
+    )
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, hashes: StableHashes | None) -> pa.Table:
     found = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
     if len(shard) and len(block):
         ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
@@ -247,7 +287,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
         queries, query_lengths = _rescaled(matrix_of(block["vector"]))
         # Enough of the best rows to hold k ids besides the query's own, even if ids repeat.
         enough = k + 1 + len(ids) - len(np.unique(ids))
-        for place, chosen in _candidates(shard, block):
+        for place, chosen in _candidates(shard, queries, hashes):
             query_id, query, length = query_ids[place], queries[place], query_lengths[place]
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             scores = np.einsum("ij,j->i", vectors[chosen], query) / (lengths[chosen] * length)

@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from starmart import settings
 from starmart.llm import neighbours
 from starmart.llm.neighbours import NeighbourIndex, StableHashes
 from tests.llm import brute_force
@@ -57,11 +58,33 @@ def test_probes_meet_only_a_small_part_of_clustered_vectors(index, vectors):
     assert np.mean([np.isin(buckets, index.hashes.probe_sequence(query)).any(axis=1) for query in points[::50]]) < 0.05
 
 
-def test_the_result_does_not_depend_on_shards_and_blocks(index, queries, found, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_BYTES", 150_000)
+def test_the_result_does_not_depend_on_blocks(index, queries, found, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_BYTES", 4000)
     assert sorted(index.search(queries).collect()) == found
 
 
+def test_a_query_visits_only_shards_with_candidates_and_finds_the_same(
+    spark, session_conf, vectors, queries, found, monkeypatch
+):
+    session_conf(settings.BROADCAST_BYTES, "10000")
+    monkeypatch.setattr(neighbours, "TILE_BYTES", 10_000)
+    index = NeighbourIndex.build(frame(spark, "embeddings", list(vectors.items())), sample_size=100)
+    sent, nearest = [], neighbours._nearest
+
+    def recording(rows, visits, *more):
+        sent.append(visits.select("id", "shard").collect())
+        return nearest(rows, visits, *more)
+
+    monkeypatch.setattr(neighbours, "_nearest", recording)
+    assert sorted(index.search(queries).collect()) == found
+
+    rows = index.rows.collect()
+    probed = {query: set(index.hashes.probe_sequence(np.array(vectors[query]))) for query in range(0, 1500, 20)}
+    wanted = {(query, row.shard) for query in probed for row in rows if not probed[query].isdisjoint(row.buckets)}
+    assert sorted(map(tuple, sent[0])) == sorted(wanted)
+    assert sum(query < 1000 for query, _ in wanted) < 0.4 * 50 * index.shards
+
+
 def test_earlier_probes_succeed_more_often():
     dice = np.random.default_rng(2)
     hashes = StableHashes.draw(16, tables=8, functions=8, width=0.8, probes=1024, seed=0)

@@ -27,13 +27,9 @@ def run_etl(files: DataFrame, store: Store) -> EtlResult:
     left, the files are named in the log instead, ``LoadAborted`` is raised and the store is not touched.
     """
     scan = scan_files(files)
-    left_out = {
-        "refused_deliveries": input_guard(scan.files).where("NOT accepted").drop("accepted"),
-        "unreadable_files": scan.unreadable_files,
-        "ignored_files": scan.ignored_files,
-    }
+    accepted, left_out = run_together(store.spark, [scan.accepted, lambda: _left_out(scan)])
     try:
-        warehouse = build_warehouse(store, scan.accepted(), left_out)
+        warehouse = build_warehouse(store, accepted, left_out)
     except LoadAborted as refusal:
         log_unread(scan)
         raise LoadAborted("no delivery has all three collections, readable and not empty") from refusal
@@ -56,3 +52,11 @@ def log_unread(scan: Scan) -> int:
         log.warning("File %s is not one JSON array of objects.", file.file_id)
         unreadable += 1
     return unreadable
+
+
+def _left_out(scan: Scan) -> dict[str, DataFrame]:
+    return {
+        "refused_deliveries": input_guard(scan.files).where("NOT accepted").drop("accepted"),
+        "unreadable_files": scan.unreadable_files,
+        "ignored_files": scan.ignored_files,
+    }

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starmart.functions.scalars import length_of, to_number
 from starmart.ingest.etl import run_etl
 from starmart.operators.cleaning import flatten, normalize_dates
-from starmart.operators.reshape import CELL_COLUMNS, as_cells
+from starmart.operators.reshape import CELL_COLUMNS, as_cells, union_all
 from starmart.plans.accounts import limit_budget
 from starmart.plans.customers import with_attributes
 from starmart.plans.warehouse import no_rows_if_aborted, star_tables
+from starmart.session import run_together
 from starmart.sources import exports
 from starmart.sources.store import Store
 from starmart.sources.tables import DataFolder, use_all_cores
@@ -73,8 +74,12 @@ def etl_run(spark: SparkSession, data_dir: str, location: str | None = None) ->
     """Load all complete deliveries into the warehouse; return the business answers and table sizes as cells."""
     warehouse, reports = run_etl(DataFolder(spark, data_dir).read("export_files"), Store(spark, location))
     reports.raise_failures()
-    sizes = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in star_tables(warehouse).items()}
-    return reports.cells().unionByName(as_cells(sizes, "report", at_most=len(sizes)))
+
+    def table_sizes() -> DataFrame:
+        sizes = {name: rows.selectExpr("count(*) AS row_count") for name, rows in star_tables(warehouse).items()}
+        return as_cells(sizes, "report", at_most=len(sizes))
+
+    return union_all(run_together(spark, [reports.cells, table_sizes]))
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Not-null, check, unique and foreign-key rules for tables that have no database to enforce them."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,11 +61,11 @@ def broken_row_rules(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
     """One finding per row with a null in a required column, or an empty string in a non-empty one."""
 
     def findings(table: Table, rows: DataFrame) -> DataFrame:
-        faults = {f"{table.name}.{name} is null": F.col(name).isNull() for name in table.required}
-        faults |= {f"{table.name}.{name} is empty": F.col(name) == "" for name in table.non_empty}
+        faults = {f"{name} is null": f"{name} IS NULL" for name in table.required}
+        faults |= {f"{name} is empty": f"{name} = ''" for name in table.non_empty}
+        first = " ".join(f"WHEN {condition} THEN '{table.name}.{fault}'" for fault, condition in faults.items())
         # As a plain disjunction the filter reaches Parquet, whose null counts answer it without reading any rows.
-        faulty = rows.where(reduce(or_, faults.values()))
-        return faulty.select(first_fault(faults).alias("rule"), F.lit(1).alias("rows"))
+        return rows.where(" OR ".join(faults.values())).selectExpr(f"CASE {first} END AS rule", "1 AS rows")
 
     return union_all(findings(table, rows) for table, rows in tables)
 
@@ -78,7 +76,7 @@ def repeated_primary_keys(tables: Sequence[tuple[Table, DataFrame]]) -> DataFram
     Keys are integers, so they cross the shuffle as bits of 64-bit words instead of as rows.
     """
     keys = union_all(
-        rows.select(F.lit(number).alias("table"), F.col(table.key).cast("bigint").alias("key"))
+        rows.selectExpr(f"{number} AS table", f"CAST({table.key} AS bigint) AS key")
         for number, (table, rows) in enumerate(tables)
     )
     distinct = F.expr("bit_count(bit_or(shiftleft(1L, CAST(key & 63 AS INT))))")
@@ -90,7 +88,7 @@ def repeated_primary_keys(tables: Sequence[tuple[Table, DataFrame]]) -> DataFram
 def repeated_unique_values(tables: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
     """Surplus ``rows`` per ``rule`` that another column is unique."""
     values = union_all(
-        rows.select(F.lit(f"{table.name}.{name} repeats").alias("rule"), F.col(name).cast("string").alias("value"))
+        rows.selectExpr(f"'{table.name}.{name} repeats' AS rule", f"CAST({name} AS string) AS value")
         for table, rows in tables
         for name in table.unique
     )

@@ -52,7 +52,7 @@ def as_cells(
 
     def cells_of(name: str, table: DataFrame) -> DataFrame:
         renamed = by_position(table)
-        cells = [_cell(F.col(column), field) for column, field in zip(renamed.columns, table.schema)]
+        cells = [_cell(column, field) for column, field in zip(renamed.columns, table.schema)]
         return renamed.select(F.lit(name).alias(label), F.array(*cells).alias("cells"))
 
     rows = union_all(cells_of(name, table) for name, table in tables.items())
@@ -60,7 +60,8 @@ def as_cells(
     return ordered.running(row_no=running_sum(F.lit(1))).rows.select(label, "row_no", F.inline("cells"))
 
 
-def _cell(value: Column, field: StructField) -> Column:
+def _cell(column: str, field: StructField) -> Column:
+    """Written as one SQL expression, since building each part from Python costs several calls to the JVM."""
     if isinstance(field.dataType, IntegralType):
         own_type = "bigint"
     elif isinstance(field.dataType, FractionalType):
@@ -68,7 +69,5 @@ def _cell(value: Column, field: StructField) -> Column:
     else:
         own_type = "string"
     slots = {"text_value": "string", "integer_value": "bigint", "float_value": "double"}
-    return F.struct(
-        F.lit(field.name).alias("field"),
-        *[(value if kind == own_type else F.lit(None)).cast(kind).alias(slot) for slot, kind in slots.items()],
-    )
+    values = [f"CAST({column if kind == own_type else 'NULL'} AS {kind}) AS {slot}" for slot, kind in slots.items()]
+    return F.expr(f"struct('' AS field, {', '.join(values)})").withField("field", F.lit(field.name))

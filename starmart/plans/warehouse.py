@@ -92,48 +92,45 @@ def require_inputs(spark: SparkSession, raw: RawData) -> None:
 def write_star(draft: Draft, raw: RawData) -> None:
     """Write the six tables and their audit to ``draft``, and verify them."""
     with released_afterwards(draft.spark):
-        _write_tables(draft, raw)
-    verify(star_tables(draft))
+        directory, typed = run_together(
+            draft.spark, [partial(write_parties, draft, raw), partial(_stage_transactions, draft, raw)]
+        )
+        classified = pages.classify_pages(typed, directory)
 
+        def write_facts() -> None:
+            numbered = pages.number_facts(typed, classified, FACTS.key)
+            symbols, types = draft.read(DIM_SYMBOL.name), draft.read(DIM_TYPES.name)
+            draft.replace(FACTS.name, transactions.fact_rows(numbered, symbols, types))
+            verify(star_tables(draft))
 
-def _write_tables(draft: Draft, raw: RawData) -> None:
-    # The one pass over the nested text. Everything later reads a few typed columns of its result.
-    columns = *SOURCE_ORDER, "account_id", *transactions.TRADE_VALUES, "defect", "is_coded"
-    directory, typed = run_together(
-        draft.spark,
-        [
-            lambda: write_parties(draft, raw),
-            lambda: materialize(transactions.type_buckets(raw.transactions).select(*columns), "transactions"),
-        ],
-    )
+        def write_audit() -> None:
+            outcomes = [
+                audit.customer_outcomes(raw.customers),
+                audit.account_outcomes(raw.accounts, draft.read(DIM_ACCOUNTS.name)),
+                audit.fact_outcomes(pages.count_by_reason(classified)),
+                audit.date_outcomes(transactions.count_by_day(typed)),
+            ]
+            audit.record(draft, union_all(outcomes))
 
-    def classify_and_number() -> tuple[DataFrame, DataFrame]:
-        classified = pages.classify_pages(typed, directory)
-        return pages.count_by_reason(classified), pages.number_facts(typed, classified, FACTS.key)
+        run_together(draft.spark, [write_facts, write_audit])
 
-    (reasons, numbered), symbols, types, _ = run_together(
+
+def _stage_transactions(draft: Draft, raw: RawData) -> DataFrame:
+    """Type the transactions into scratch space, and write the three dimensions that they define.
+
+    This is the one pass over the nested text. Everything later reads a few typed columns of its result.
+    """
+    columns = *SOURCE_ORDER, "account_id", *transactions.TRADE_VALUES, "defect", "is_coded"
+    typed = materialize(transactions.type_buckets(raw.transactions).select(*columns), "transactions")
+    run_together(
         draft.spark,
         [
-            classify_and_number,
             lambda: draft.replace(DIM_SYMBOL.name, transactions.label_dimension(typed, "symbol")),
             lambda: draft.replace(DIM_TYPES.name, transactions.label_dimension(typed, "transaction_code")),
             lambda: draft.replace(DIM_DATES.name, transactions.dim_dates(transactions.count_by_day(typed))),
         ],
     )
-
-    def write_audit() -> None:
-        outcomes = [
-            audit.customer_outcomes(raw.customers),
-            audit.account_outcomes(raw.accounts, draft.read(DIM_ACCOUNTS.name)),
-            audit.fact_outcomes(reasons),
-            audit.date_outcomes(transactions.count_by_day(typed)),
-        ]
-        audit.record(draft, union_all(outcomes))
-
-    def write_facts() -> None:
-        draft.replace(FACTS.name, transactions.fact_rows(numbered, symbols, types))
-
-    run_together(draft.spark, [write_facts, write_audit])
+    return typed
 
 
 def write_parties(draft: Draft, raw: RawData) -> AccountDirectory:

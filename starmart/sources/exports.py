@@ -26,6 +26,9 @@ from starmart.schemas import COLLECTIONS
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Collections, use_all_cores
 
+# Up to so many refused deliveries are left out by a filter, which spares every later pass a join.
+MAX_LISTED_REFUSALS = 256
+
 # The declared schemas. Leaves are variants, so that a wrongly typed field is null rather than fatal and an
 # absent field can be told from an explicit null.
 CUSTOMER_SCHEMA = (
@@ -70,9 +73,13 @@ class Scan:
 
     def accepted(self) -> Collections:
         """The three collections over all deliveries that :func:`input_guard` accepts."""
-        ready = export_status(self.files).where(F.col("status") == "ready").select("export_id")
-        rows = lookup(self.rows, materialize(ready, "ready"), ["export_id"], "semi", spread_by=["file_id", "doc_pos"])
-        return Scan(rows).collections()
+        rows = self.rows.dropna(subset="export_id")
+        refused = export_status(Scan(rows).files).where(F.col("status") != "ready").select("export_id")
+        listed = [export_id for (export_id,) in refused.limit(MAX_LISTED_REFUSALS + 1).collect()]
+        if len(listed) <= MAX_LISTED_REFUSALS:
+            return Scan(rows.where(~F.col("export_id").isin(listed))).collections()
+        refused = materialize(refused, "refused")
+        return Scan(lookup(rows, refused, ["export_id"], "anti", spread_by=["file_id", "doc_pos"])).collections()
 
 
 def scan_files(files: DataFrame) -> Scan:

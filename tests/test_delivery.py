@@ -8,6 +8,7 @@ from pathlib import Path
 
 from starmart import settings
 from starmart.ingest import jobs
+from starmart.sources import exports
 from starmart.sources.delivery import read_delivery
 from starmart.sources.exports import count_documents, scan_files
 from starmart.sources.store import Store
@@ -60,6 +61,19 @@ def test_a_run_stores_all_that_it_left_out(spark, awkward_dir, tmp_path):
     assert (store.read("unreadable_files").count(), store.read("ignored_files").count()) == (13, 2)
 
 
+def test_few_and_many_refused_deliveries_are_left_out_alike(spark, monkeypatch):
+    bodies = {1: "[{}]", 2: "[{}", 3: "[]", 4: "[{}, {}]", None: "[{}"}
+    files = [
+        (10 * number + place, export_id, name, body)
+        for number, (export_id, body) in enumerate(bodies.items())
+        for place, name in enumerate(["customers", "accounts", "transactions"])
+    ]
+    scan = scan_files(spark.createDataFrame(files, "file_id long, export_id long, collection_name string, body string"))
+    for most_listed in (2, 1):
+        monkeypatch.setattr(exports, "MAX_LISTED_REFUSALS", most_listed)
+        assert rows_of(scan.accepted().accounts.select("src_ord.*")) == [(1, 0), (31, 0), (31, 1)]
+
+
 def test_a_split_array_gives_the_same_documents_in_the_same_order(spark, session_conf, cluster_plans, tmp_path):
     names = ['},{"', "\\", '\\"}', "{{{", "}]", "é😀\n"]
     tiers = {key: {"tier": key, "active": True} for key in ("z}", "a{", 'm"')}

@@ -9,6 +9,7 @@ frequency, and a common n-gram counts once for each level that it reaches (after
 language modelling for statistical machine translation", 2007).
 """
 
+import re
 import sys
 import unicodedata
 from collections.abc import Collection, Iterator
@@ -160,8 +161,7 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In several parts, the text and the hash of every n-gram. Words are lower-case letters between single spaces."""
-    decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
-    padded = [f" {unicodedata.normalize('NFC', text)} " for text in decoded]
+    padded = [f" {_composed(text.decode(errors='replace'))} " for text in texts.cast(pa.large_binary()).to_pylist()]
     borders = offsets_of([len(text) for text in padded])
     letters = _word_characters(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
     kept = letters != _SPACE
@@ -177,6 +177,13 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[: len(hashes)][in_one_text], hashes[in_one_text]
 
 
+def _composed(text: str) -> str:
+    """The text in Unicode form NFC. Ordering a run of marks takes quadratic time, so very long words go in parts."""
+    if unicodedata.is_normalized("NFC", text):
+        return text
+    return re.sub(r"\S{1,256}", lambda part: unicodedata.normalize("NFC", part[0]), text)
+
+
 def _word_characters(points: np.ndarray) -> np.ndarray:
     """Letters in lower case, the marks that sit on them, such as Indic vowel signs, and spaces for all else.
 

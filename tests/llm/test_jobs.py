@@ -9,10 +9,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.crosscheck import duckdb_sql
-from starmart.llm import jobs
+from starmart.llm import jobs, stages
 from starmart.sources.scratch import materialize
 from tests.compare import assert_same_table, plan_of
 from tests.llm import brute_force
@@ -140,6 +141,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert unordered(corpus_pipeline.run(spark, data_dir)) == unordered(pieces)
 
 
+def test_filtering_stages_keep_columns_whose_names_need_quoting(spark, odd_dir):
+    extra = [F.lit("extra").alias(name) for name in ("a.b", "back`tick", "with space", "Row", "KEY")]
+    documents = spark.read.parquet(f"{odd_dir}/documents.parquet").select("*", *extra)
+    for stage in (stages.keep_known_languages, stages.drop_near_duplicates, stages.drop_contaminated):
+        kept = stage(spark, documents, odd_dir)
+        assert kept.columns == documents.columns and kept.first()[-len(extra) :] == ("extra",) * len(extra)
+
+
 def test_every_stage_copes_with_odd_rows_of_its_own(spark, odd_dir):
     long_text = prose(random.Random(2), 50_000)
     twice, blank = (5, long_text[:400], "aa"), [(1, None), (2, "")]

@@ -1,4 +1,5 @@
 import random
+import time
 import unicodedata
 
 import numpy as np
@@ -50,6 +51,13 @@ def test_decomposed_accents_change_nothing(filters):
     assert composed == decomposed
 
 
+def test_a_huge_stack_of_marks_does_not_stall_a_task(filters):
+    # Deliberately corrupted text, made up for the test. Normalised in one piece, it would take minutes.
+    started = time.process_time()
+    [found] = filters.identify(pa.array(["kalo" + "\u0301\u0316" * 200_000])).to_pylist()
+    assert found["lang_pred"] in filters.languages and time.process_time() - started < 20
+
+
 def test_vowel_signs_tell_languages_apart_but_are_no_letters_on_their_own(spark):
     # Two languages, made up for the test, with the same consonants and different vowel signs.
     labelled = frame(spark, "documents", [(1, "किमिं रिति", "aa"), (2, "कुमुं रुतु", "bb")])

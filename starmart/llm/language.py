@@ -74,13 +74,13 @@ class LanguageFilters:
 def fit_filters(labelled: DataFrame, documents_per_language: int = 5000) -> LanguageFilters:
     """Learn from the columns ``text`` and ``lang``; rows with a null in either are ignored.
 
-    A language with more than ``documents_per_language`` documents is learned from a sample of about that many whole
-    texts, in which copies count once. More than ``MAX_LANGUAGES`` labels are refused, which bounds the filters that
-    every executor receives.
+    A language with more than ``documents_per_language`` different texts is learned from a sample of about that many,
+    each whole. Copies count once, so no crowd of them thins out the sample. More than ``MAX_LANGUAGES`` labels are
+    refused, which bounds the filters that every executor receives.
     """
     ship_library(labelled.sparkSession)
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     slices = {}

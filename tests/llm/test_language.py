@@ -65,6 +65,16 @@ def test_vowel_signs_tell_languages_apart_but_are_no_letters_on_their_own(spark)
     assert [tuple(row.values()) for row in found.to_pylist()] == [("bb", 1), ("aa", 1), ("und", 0), ("und", 0)]
 
 
+def test_a_crowd_of_copies_does_not_push_its_language_out_of_the_sample(spark):
+    dice = random.Random(6)
+    rows = [(None, prose(dice, 20, name), name) for name in ("aa", "bb") for _ in range(30)]
+    plain, crowded = (
+        language.fit_filters(frame(spark, "documents", rows + rows[-1:] * copies), documents_per_language=20)
+        for copies in (0, 20_000)
+    )
+    assert crowded.languages == ("aa", "bb") and np.array_equal(crowded.masks, plain.masks)
+
+
 def test_the_first_name_wins_a_tie(spark):
     rows = frame(spark, "documents", [(1, "same words", "zz"), (2, "same words", "yy")])
     assert unordered(language.identify_languages(rows, language.fit_filters(rows))) == [(1, "yy", 1), (2, "yy", 1)]

@@ -50,8 +50,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, window_words: in
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal spans as ``kind:start:end``, with counts and a digest of those that are certain."""
-    documents = read_table(spark, data_dir, "documents")
-    found = pii.find_personal_data(documents, pii.fit_span_classifier(documents))
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import bind, in_blocks, running_before
 from starmart.llm.label_model import estimate_reliabilities, fit_logistic
 from starmart.llm.pii_labelers import CONTEXT_CHARACTERS, KINDS, LABELERS, by_kind
+from starmart.sources.scratch import materialize
 
 # What the classifier sees of a span besides its kind and its votes: a field and a pattern for each yes or no.
 TRAITS = {
@@ -53,7 +54,10 @@ class SpanClassifier:
 
 def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     """Learn from the votes on all spans in the column ``text``. With few spans, every labeler is fairly trusted."""
-    spans = documents.select(F.inline(voted_spans(F.col("text"))))
+    return _fit_to_votes(documents.select(F.inline(voted_spans(F.col("text")))))
+
+
+def _fit_to_votes(spans: DataFrame) -> SpanClassifier:
     # Votes and traits have few values, so there are some ten thousand patterns at most.
     patterns = sorted(spans.groupBy("kind", "votes", "traits", "certain").count().collect())
     kinds = np.eye(len(KINDS))[[pattern.kind for pattern in patterns]]
@@ -74,15 +78,22 @@ def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     return SpanClassifier(dict(zip(LABELERS, model.reliabilities.tolist())), tuple(weights.tolist()))
 
 
-def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
+def find_personal_data(documents: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """For each row: ``doc_id`` and ``spans``, each with ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
 
     Spans are in the order of ``KINDS`` and then by start, and those of one kind never overlap. An added span needs a
     vote in its favour, and is left out if it starts inside another span. A null or empty text has no spans. A text of
     any length is searched whole, and each repeated row gets a result. Other columns are ignored, and an empty table
     gives no rows.
+
+    Without a ``classifier``, one is learned from these documents. Their votes are then stored, without any text, and
+    serve both to learn and to decide, so the texts are searched only once.
     """
-    return _with_spans(documents.select("doc_id", "text"), classifier).drop("text")
+    voted = documents.select("doc_id", voted_spans(F.col("text")).alias("spans"))
+    if classifier is None:
+        voted = materialize(voted, "votes", "zstd")
+        classifier = _fit_to_votes(voted.select(F.inline("spans")))
+    return _decided(voted, classifier)
 
 
 def mask_personal_data(documents: DataFrame, classifier: SpanClassifier, length_column: str | None = None) -> DataFrame:
@@ -93,7 +104,7 @@ def mask_personal_data(documents: DataFrame, classifier: SpanClassifier, length_
     whatever their names.
     """
     text, spans = F.col("text"), F.col("spans")
-    rows = _with_spans(documents.select("text", F.struct("*").alias("row")), classifier)
+    rows = _decided(documents.select("text", F.struct("*").alias("row"), voted_spans(text).alias("spans")), classifier)
     rows = rows.withColumn("masked", F.when(F.size(spans) > 0, _masked(text, spans)))
     changes = {"text": F.col("masked"), length_column: F.length("masked")}
     originals = {name: F.col("row")[name] for name in documents.columns}
@@ -101,7 +112,8 @@ def mask_personal_data(documents: DataFrame, classifier: SpanClassifier, length_
     return rows.select([value.alias(name) for name, value in (originals | updated).items()])
 
 
-def _with_spans(rows: DataFrame, classifier: SpanClassifier) -> DataFrame:
+def _decided(voted: DataFrame, classifier: SpanClassifier) -> DataFrame:
+    """The same rows, with the :func:`voted_spans` in their column ``spans`` narrowed to the personal ones."""
     names = F.lit([kind.name for kind in KINDS])
 
     def outermost(spans: Column) -> Column:
@@ -115,8 +127,7 @@ def _with_spans(rows: DataFrame, classifier: SpanClassifier) -> DataFrame:
 
     # Spark resolves nested lambdas one level at a time and gives up on a deep nest, so each step is its own projection.
     return (
-        rows.withColumn("spans", voted_spans(F.col("text")))
-        .withColumn("spans", classifier.accept(F.col("spans")))
+        voted.withColumn("spans", classifier.accept(F.col("spans")))
         .withColumn("spans", F.sort_array(F.transform(bind(F.col("spans"), outermost), reported)))
         .withColumn("spans", F.transform("spans", lambda span: span.withField("kind", names[span["kind"]])))
     )

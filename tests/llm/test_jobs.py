@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.crosscheck import duckdb_sql
-from starmart.llm import jobs, stages
+from starmart.llm import jobs, pii, stages
 from starmart.sources.scratch import materialize
 from tests.compare import assert_same_table, plan_of
 from tests.llm import brute_force
@@ -85,6 +85,15 @@ def test_personal_data_is_counted_and_digested(spark, sample_dir):
         )
 
 
+def test_stored_votes_give_the_same_spans_without_a_second_search(spark, sample_dir):
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text")
+    odd = frame(spark, "documents", [(None, text) for text in ODD_TEXTS * 2])
+    documents = documents.union(odd.select("doc_id", "text"))
+    found = pii.find_personal_data(documents)
+    assert not set(found.inputFiles()) & set(documents.inputFiles())
+    assert unordered(found) == unordered(pii.find_personal_data(documents, pii.fit_span_classifier(documents)))
+
+
 def test_most_true_neighbours_of_unclustered_embeddings_are_found(spark, sample_dir):
     vectors = pd.read_parquet(f"{sample_dir}/embeddings.parquet").set_index("vec_id").embedding.to_dict()
     queries = [vec_id for vec_id in vectors if vec_id % 50 == 0]

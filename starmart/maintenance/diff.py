@@ -1,11 +1,15 @@
 """Comparing two stored warehouses by content, whatever happened to their surrogate keys."""
 
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup_all
+from starmart import settings
+from starmart.functions.scalars import sum_or_zero
+from starmart.operators.joins import lookup_all, row_bytes, salted_join
 from starmart.operators.reshape import union_all
 from starmart.schemas import (
     DIM_ACCOUNTS,
@@ -41,37 +45,140 @@ def compare_warehouses(before: Snapshot, after: Snapshot, store: Store) -> DataF
     with store.update() as draft:
 
         def compare(table: Table) -> DataFrame:
-            paired = materialize(_paired(_content(before, table), _content(after, table)), "paired")
-            draft.replace(f"{table.name}_changes", paired.where("removed_rows + added_rows > 0").drop("kept_rows"))
+            changes = draft.replace(f"{table.name}_changes", _changes(before, after, table))
+            counted = changes.unionByName(_rows_by_business_key(after, table), allowMissingColumns=True)
             key = F.col(BUSINESS_KEYS[table.name]).cast("string").alias("business_key")
-            return paired.select(F.lit(table.name).alias("table_name"), key, "removed_rows", "added_rows", "kept_rows")
+            return counted.select(F.lit(table.name).alias("table_name"), key, "removed_rows", "added_rows", "count")
 
         rows = union_all(run_together(store.spark, [partial(compare, table) for table in STAR]))
 
-    counts = {name: F.sum(name) for name in ("removed_rows", "added_rows", "kept_rows")}
-    removed, added, kept = counts.values()
-    change = F.when(removed + kept == 0, "inserted").when(added + kept == 0, "deleted").otherwise("updated")
-    totals = [change.alias("change"), *(count.alias(name) for name, count in counts.items())]
+    removed, added, present = map(sum_or_zero, ("removed_rows", "added_rows", "count"))
+    kept = present - added
+    change = F.when(removed + kept == 0, "inserted").when(present == 0, "deleted").otherwise("updated")
+    totals = change.alias("change"), removed.alias("removed_rows"), added.alias("added_rows"), kept.alias("kept_rows")
     return rows.groupBy("table_name", "business_key").agg(*totals).where("removed_rows + added_rows > 0")
 
 
-def _content(snapshot: Snapshot, table: Table) -> DataFrame:
-    """A table without its surrogate key, and with each parent's business key in place of its surrogate key."""
+def _changes(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """Each content that one side has more often. A row's ``gain`` is -1 before and 1 after, so pairs cancel out."""
+    columns = _compared_columns(table)
+    if table is FACTS:
+        sides = _unpaired_facts(before, after)
+    else:
+        sides = [side.read(table.name).withColumn("gain", F.lit(gain)) for side, gain in ((before, -1), (after, 1))]
+    contents = union_all(
+        _with_business_keys(rows.select(*columns, "gain"), snapshot, table, columns)
+        for rows, snapshot in zip(sides, (before, after))
+    )
+    tasks = settings.tasks_for(after.spark, union_all(sides).count())
+    gain = F.col("gain")
+    counts = F.greatest(-gain, F.lit(0)).alias("removed_rows"), F.greatest(gain, F.lit(0)).alias("added_rows")
+    dealt = contents.withColumn("part", F.pmod(F.xxhash64(*columns), F.lit(16 * tasks))).repartition(tasks, "part")
+    return _net_gains(dealt).select(*columns, *counts)
+
+
+def _unpaired_facts(before: Snapshot, after: Snapshot) -> list[DataFrame]:
+    """Cancel out equal facts while they are still narrow. Returns the rest in the keys of ``before`` and of ``after``.
+
+    Facts that are equal in the keys of one warehouse are equal in content. Any other pairs are left in the rest.
+    """
+    spark, columns = after.spark, _compared_columns(FACTS)
+    old, new = before.read(FACTS.name), after.read(FACTS.name)
+    parents = _parents(FACTS)
+    maps = run_together(spark, [partial(_key_map, before, after, *link) for link in parents.items()])
+    key_maps = dict(zip(parents, maps))
+    sides = _renumbered(old, key_maps).select(*columns, "has_new_keys", F.lit(-1).alias("gain"))
+    sides = sides.union(new.select(*columns, F.lit(True), F.lit(1)))
+
+    # Facts compress much better in a shuffle if those of an account stay together. So only large accounts are split.
+    old_sizes = old.groupBy("account_id").count().join(key_maps["account_id"], "account_id")
+    sizes = new.groupBy("account_id").count().union(old_sizes.select("new_account_id", "count"))
+    total = old.count() + new.count()
+    tasks = settings.tasks_for(spark, total)
+    parts = F.ceil(F.sum("count") / max(1, total / (4 * tasks)))
+    large = sizes.groupBy("account_id").agg(parts.alias("parts")).where("parts > 1")
+    ways = F.when(F.col("has_new_keys"), F.coalesce("parts", F.lit(1))).otherwise(tasks)
+    dealt = sides.join(F.broadcast(large), "account_id", "left").withColumn("part", F.pmod(F.xxhash64(*columns), ways))
+
+    rest = materialize(_net_gains(dealt.drop("parts").repartition(tasks, "account_id", "part")), "unpaired", "zstd")
+    return [rest.where("NOT has_new_keys"), rest.where("has_new_keys")]
+
+
+def _key_map(before: Snapshot, after: Snapshot, column: str, parent: Table) -> DataFrame:
+    """For each old key of a parent that is still there, as ``new_<column>``, the last key with its business key."""
+    name = BUSINESS_KEYS[parent.name]
+    new = after.read(parent.name).groupBy(name).agg(F.max(parent.key).alias(f"new_{column}"))
+    old = before.read(parent.name).select(name, F.col(parent.key).alias(column))
+    return materialize(old.join(new, name).drop(name), "keys", "zstd")
+
+
+def _renumbered(facts: DataFrame, key_maps: Mapping[str, DataFrame]) -> DataFrame:
+    """Give each fact the new keys of all its parents, or else of none; ``has_new_keys`` tells which."""
+    spark, joined = facts.sparkSession, facts
+    packed = dict(zip(key_maps, run_together(spark, [partial(_packed_if_small, *each) for each in key_maps.items()])))
+    if large := [column for column, blocks in packed.items() if blocks is None]:
+        # Looking up the combinations of keys that occur takes the facts through one shuffle for all large parents.
+        used = materialize(facts.groupBy(large).agg(F.count("*").alias("weight")), "keys", "zstd")
+        combined = lookup_all(used.drop("weight"), {column: key_maps[column] for column in large}, spread_by=large)
+        joined = salted_join(facts, combined, large, "left", spread_by=[FACTS.key], used=used)
+    for column, blocks in packed.items():
+        if blocks is not None:
+            block, place = _block_and_place(column)
+            met = joined.join(F.broadcast(blocks), block == F.col("block"), "left")
+            new_key = F.col(column) + F.try_element_at("shifts", place)
+            joined = met.withColumn(f"new_{column}", new_key).drop(*blocks.columns)
+    found = reduce(and_, (F.isnull(column) | F.isnotnull(f"new_{column}") for column in key_maps))
+    keys = {column: F.when(found, F.col(f"new_{column}")).otherwise(F.col(column)) for column in key_maps}
+    return joined.withColumns(keys | {"has_new_keys": found})
+
+
+def _packed_if_small(column: str, key_map: DataFrame) -> DataFrame | None:
+    """The ``shifts`` of the keys in each ``block``, if they can be broadcast. They take a fifth of the map's bytes.
+
+    A shift that does not fit 32 bits is null, which leaves the facts of that key to be paired by content.
+    """
+    block, place = _block_and_place(column)
+    shift = F.try_subtract(f"new_{column}", column).try_cast("int")
+    shifts = F.map_from_entries(F.collect_list(F.struct(place, shift))).alias("shifts")
+    blocks = materialize(key_map.groupBy(block.alias("block")).agg(shifts), "shifts")
+    size = blocks.agg(sum_or_zero(row_bytes(8) + 5 * F.size("shifts"))).first()[0]
+    return blocks if size <= settings.broadcast_bytes(key_map.sparkSession) else None
+
+
+def _block_and_place(key: str) -> tuple[Column, Column]:
+    return F.shiftright(key, 6), F.col(key).bitwiseAND(63).cast("tinyint")
+
+
+def _net_gains(rows: DataFrame) -> DataFrame:
+    """Add up the ``gain`` of equal rows. They come dealt out, since a sum before the shuffle would only fill memory."""
+    content = [name for name in rows.columns if name != "gain"]
+    return rows.groupBy(content).agg(F.sum("gain").alias("gain")).where("gain != 0")
+
+
+def _rows_by_business_key(snapshot: Snapshot, table: Table) -> DataFrame:
+    """Each business key with one or more ``count`` that add up to its rows."""
+    key = BUSINESS_KEYS[table.name]
+    counts = snapshot.read(table.name).groupBy(key).count()
+    return _with_business_keys(counts, snapshot, table, [key])
+
+
+def _with_business_keys(rows: DataFrame, snapshot: Snapshot, table: Table, spread_by: list[str]) -> DataFrame:
+    """``rows`` with each parent's business key in place of its surrogate key."""
     parents = {
-        link.column: snapshot.read(link.parent.name)
-        .select(link.parent.key, BUSINESS_KEYS[link.parent.name])
-        .toDF(link.column, f"{link.column}_resolved")
-        for link in FOREIGN_KEYS
-        if link.child is table and link.parent is not DIM_DATES
+        column: snapshot.read(parent.name)
+        .select(parent.key, BUSINESS_KEYS[parent.name])
+        .toDF(column, f"{column}_resolved")
+        for column, parent in _parents(table).items()
+        if column in rows.columns
     }
-    rows = lookup_all(snapshot.read(table.name), parents, spread_by=[table.key])
-    compared = [name for name in table.columns if name != table.key or table is DIM_DATES]
-    return rows.select([F.col(f"{name}_resolved" if name in parents else name).alias(name) for name in compared])
+    resolved = [F.col(f"{name}_resolved" if name in parents else name).alias(name) for name in rows.columns]
+    return lookup_all(rows, parents, spread_by).select(resolved)
+
+
+def _parents(table: Table) -> dict[str, Table]:
+    """The parents that have a surrogate key, by the column that points at them."""
+    return {link.column: link.parent for link in FOREIGN_KEYS if link.child is table and link.parent is not DIM_DATES}
 
 
-def _paired(before: DataFrame, after: DataFrame) -> DataFrame:
-    sides = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
-    old, new = F.count_if(~F.col("is_after")), F.count_if("is_after")
-    kept = F.least(old, new)
-    counts = (old - kept).alias("removed_rows"), (new - kept).alias("added_rows"), kept.alias("kept_rows")
-    return sides.groupBy(before.columns).agg(*counts)
+def _compared_columns(table: Table) -> list[str]:
+    return [name for name in table.columns if name != table.key or table is DIM_DATES]

@@ -2,25 +2,39 @@
 
 Transactions are handled in pages of up to 64 neighbours in a bucket, with one bit for each. Finding the account,
 which may be hot, and adding up the facts in source order both happen on the much smaller table of pages. The
-transactions themselves are joined once, on a key that no more than 64 of them share.
+transactions themselves are joined once, on a key that no more than 64 of them share. Many transactions are stored
+bucketed by that key, so that the pages come to them and they cross no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart import settings
 from starmart.operators.joins import broadcast_if_small, measure_bytes
 from starmart.operators.ordered import Span, ordered_groups, running_sum
 from starmart.plans.accounts import AccountDirectory
 from starmart.plans.transactions import is_loadable, rejection_reason
 from starmart.session import run_together
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, materialize_bucketed
 
 PAGE_KEY = ["src_ord", "page"]
+# Every task writes a file for each hash bucket. With more of those, the files are too small to be worth a shuffle.
+MAX_HASH_BUCKETS = 256
+
+
+def store_by_page(typed: DataFrame, count: int) -> DataFrame:
+    """Write about ``count`` typed transactions to scratch space, each with its ``page``, for the functions below."""
+    spark, paged = typed.sparkSession, typed.withColumn("page", F.expr("txn_pos DIV 64"))
+    # A task only sorts its bucket, which takes about half the memory of aggregating it.
+    buckets = settings.tasks_for(spark, count // 2)
+    if count > settings.task_rows(spark) and buckets <= MAX_HASH_BUCKETS:
+        return materialize_bucketed(paged, "transactions", buckets, PAGE_KEY)
+    return materialize(paged, "transactions", "zstd")
 
 
 def classify_pages(typed: DataFrame, directory: AccountDirectory) -> DataFrame:
     """The ``members`` of each page by rejection ``reason``, which is null for the facts, with the account's keys."""
-    alike = typed.groupBy("src_ord", _page(), "account_id", "defect", "is_coded")
+    alike = typed.groupBy(*PAGE_KEY, "account_id", "defect", "is_coded")
     pages = alike.agg(F.expr("bit_or(shiftleft(1L, txn_pos % 64))").alias("members"))
     first_of_page = typed.where("txn_pos % 64 = 0").select("account_id", F.lit(1).alias("weight"))
     resolved = directory.resolve(pages, PAGE_KEY, first_of_page)
@@ -44,12 +58,8 @@ def number_facts(typed: DataFrame, pages: DataFrame, name: str) -> DataFrame:
     )
     counted = in_order.running(earlier_facts=running_sum(F.bit_count("members"), Span.BEFORE)).rows
 
-    candidates = typed.where(is_loadable()).select("*", _page())
+    candidates = typed.where(is_loadable())
     # Shifting a fact's own bit to the top pushes out those of its successors.
     place_in_page = F.expr("bit_count(shiftleft(members, 63 - txn_pos % 64))")
     facts = candidates.join(broadcast_if_small(counted, size), PAGE_KEY)
     return facts.withColumn(name, F.zeroifnull("earlier_facts") + place_in_page)
-
-
-def _page() -> Column:
-    return F.expr("txn_pos DIV 64").alias("page")

@@ -7,6 +7,7 @@ from functools import partial, reduce, wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.scalars import sum_or_zero
 from starmart.functions.trades import SOURCE_ORDER
 from starmart.operators import constraints
 from starmart.operators.joins import lookup, lookup_all
@@ -118,10 +119,11 @@ def write_star(draft: Draft, raw: RawData) -> None:
 def _stage_transactions(draft: Draft, raw: RawData) -> DataFrame:
     """Type the transactions into scratch space, and write the three dimensions that they define.
 
-    This is the one pass over the nested text. Everything later reads a few typed columns of its result.
+    This is the one pass that parses the nested text. Everything later reads a few typed columns of its result.
     """
     columns = *SOURCE_ORDER, "account_id", *transactions.TRADE_VALUES, "defect", "is_coded"
-    typed = materialize(transactions.type_buckets(raw.transactions).select(*columns), "transactions")
+    count = raw.transactions.agg(sum_or_zero(transactions.bucket_size())).first()[0]
+    typed = pages.store_by_page(transactions.type_buckets(raw.transactions).select(*columns), count)
     run_together(
         draft.spark,
         [

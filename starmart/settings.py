@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.starmart.broadcastBytes"
 MIN_SLICE_ROWS = "spark.starmart.minSliceRows"
+TASK_ROWS = "spark.starmart.taskRows"
 WHOLE_FILE_BYTES = "spark.starmart.wholeFileBytes"
 
 
@@ -27,3 +28,13 @@ def whole_file_bytes(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks that share a shuffle, and so the number of ways worth splitting a hot key."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def task_rows(spark: SparkSession) -> int:
+    """Number of rows that one task should have to hold in memory to aggregate them."""
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Number of tasks that fills the cluster and leaves none with more than its :func:`task_rows` of ``rows``."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // task_rows(spark)))

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmart.sources.files import FileSystem
 
@@ -40,10 +40,29 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     """Compute ``rows`` once, into scratch space, and return the written table."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
+    _writer(rows).parquet(folder, compression=compression)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_bucketed(rows: DataFrame, label: str, buckets: int, keys: list[str]) -> DataFrame:
+    """:func:`materialize` in ``buckets``, so that joins and groupings on ``keys`` leave these rows where they are.
+
+    Spark keeps track of buckets only for a table in its catalog, so the folder has a name there until it is opened.
+    """
+    spark, name = rows.sparkSession, f"starmart_{label}_{uuid.uuid4().hex}"
+    folder = new_folder(spark, label)
+    path = FileSystem(spark, folder).qualified(folder)
+    _writer(rows).bucketBy(buckets, keys).saveAsTable(name, "parquet", path=path, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
     # Building dictionaries for ids, times and measures takes a fifth of the write, and they are seldom of use.
     for_text = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    rows.write.option("parquet.enable.dictionary", False).options(**for_text).parquet(folder, compression=compression)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.write.option("parquet.enable.dictionary", False).options(**for_text)
 
 
 @contextmanager

@@ -116,7 +116,7 @@ class Draft(Snapshot):
         """Drop the ``replaced`` partitions, then :meth:`append_partitions`."""
         parent, prefix = self._new_path(table), f"{_PARTITION}="
         arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        arranged.write.partitionBy(_PARTITION).parquet(f"{self._root}/{parent}")
+        arranged.write.partitionBy(_PARTITION).parquet(f"{self._root}/{parent}", compression="zstd")
         added = {
             f"{parent}/{name}": _Folder(int(name.removeprefix(prefix)))
             for name in self._files.names_in(f"{self._root}/{parent}")
@@ -167,7 +167,7 @@ class Draft(Snapshot):
 
     def _add(self, table: str, rows: DataFrame, folder: _Folder, kept: dict[str, _Folder]) -> DataFrame:
         path = self._new_path(table)
-        rows.write.parquet(f"{self._root}/{path}")
+        rows.write.parquet(f"{self._root}/{path}", compression="zstd")
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept | {path: folder}}
         return self._read_paths(table, [f"{self._root}/{path}"])
 

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart import settings
 from starmart.functions.dates import REPORT_DATE
 from starmart.functions.scalars import sum_or_zero
 from starmart.functions.trades import BUY, SELL, TIME_ORDER, has_code, is_priced_trade, signed_amount
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, measure_bytes
 from starmart.sources.scratch import materialize
 
 _ACTIVITY = ("trade_count", "bought_value", "sold_value")
@@ -18,7 +19,8 @@ def account_statements(trades: DataFrame, as_of: date = REPORT_DATE) -> DataFram
     """One row per account and quarter, from that of its first priced trade through that of ``as_of``.
 
     A holding is valued at its symbol's last traded price in any account. Trades are first reduced to one row per
-    holding and quarter, so every window below sees only a few rows, however busy an account or a symbol is.
+    holding and quarter, so every window below sees only a few rows, however busy an account or a symbol is. These
+    rows multiply when they are carried through the quarters, so the number of tasks follows the statements to be made.
     """
     value = F.col("amount") * F.col("price")
     counted = trades.where(is_priced_trade() & (F.to_date("transaction_date") <= as_of))
@@ -30,29 +32,42 @@ def account_statements(trades: DataFrame, as_of: date = REPORT_DATE) -> DataFram
         F.max(F.struct(*TIME_ORDER, "price")).alias("quote"),
     )
     moves = materialize(moves, "quarters")
+    end = _quarter(F.lit(as_of)) + 1
 
     def until_next(window: WindowSpec) -> Column:
-        following = F.coalesce(F.lead("traded_in").over(window), _quarter(F.lit(as_of)) + 1)
+        following = F.coalesce(F.lead("traded_in").over(window), end)
         return F.sequence("traded_in", following - 1)
 
     closing = moves.groupBy("symbol", "traded_in").agg(F.max("quote")["price"].alias("price"))
     quoted = closing.withColumn("quarters", until_next(Window.partitionBy("symbol").orderBy("traded_in")))
     prices = materialize(quoted.select("symbol", F.explode("quarters").alias("quarter"), "price"), "prices")
 
+    per_account = moves.groupBy("account_id").agg((F.count("*") + end - F.min("traded_in")).alias("rows"))
+    tasks = settings.tasks_for(trades.sparkSession, per_account.agg(sum_or_zero("rows")).first()[0])
+    # An account has no more holdings over all quarters than there are prices. If those fit a task, so does any account.
+    price_bytes = measure_bytes(prices)
+    whole_accounts = price_bytes <= settings.broadcast_bytes(trades.sparkSession)
+    dealt = moves.repartition(tasks, *(["account_id"] if whole_accounts else ["account_id", "symbol"]))
+
     holding = Window.partitionBy("account_id", "symbol").orderBy("traded_in")
-    held = moves.withColumns({"shares": F.sum("change").over(holding), "quarters": until_next(holding)})
+    held = dealt.withColumns({"shares": F.sum("change").over(holding), "quarters": until_next(holding)})
     held = held.select(
         "account_id", "symbol", "traded_in", *_ACTIVITY, "shares", F.explode("quarters").alias("quarter")
     )
-    valued = lookup(held, prices, ["symbol", "quarter"], spread_by=["account_id"])
+    valued = lookup(held, prices, ["symbol", "quarter"], spread_by=["account_id"], table_bytes=price_bytes)
+    quarter, worth = F.col("quarter"), F.col("worth")
+    activity = [F.when(quarter == F.col("traded_in"), F.col(name)).alias(name) for name in _ACTIVITY]
+    valued = valued.select("account_id", "quarter", *activity, (F.col("shares") * F.col("price")).alias("worth"))
+    if not whole_accounts:
+        valued = valued.repartition(tasks, "account_id", "quarter")
 
-    quarter, worth = F.col("quarter"), F.col("shares") * F.col("price")
     start = F.make_date(F.floor(quarter / 4), quarter % 4 * 3 + 1, F.lit(1)).alias("quarter_start")
-    return valued.groupBy("account_id", start).agg(
-        *(sum_or_zero(F.when(quarter == F.col("traded_in"), F.col(name))).alias(name) for name in _ACTIVITY),
+    totals = valued.groupBy("account_id", "quarter").agg(
+        *(sum_or_zero(name).alias(name) for name in _ACTIVITY),
         sum_or_zero(F.when(worth > 0, worth)).alias("long_value"),
         sum_or_zero(F.when(worth < 0, -worth)).alias("short_value"),
     )
+    return totals.select("account_id", start, *_ACTIVITY, "long_value", "short_value")
 
 
 def _quarter(instant: Column) -> Column:

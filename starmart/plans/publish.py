@@ -1,12 +1,14 @@
 """The warehouse for outside readers: the star, its flat table and a data dictionary, under stable names."""
 
+from collections import defaultdict
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from starmart.functions.scalars import sum_or_zero
-from starmart.operators.reshape import union_all
+from starmart.operators.reshape import summary_rows, union_all
 from starmart.plans.warehouse import star_tables, wide_facts
 from starmart.sources.publication import name_tables, publish_tables
 from starmart.sources.store import Snapshot
@@ -30,27 +32,32 @@ def publish_warehouse(snapshot: Snapshot, location: str, database: str | None =
 
 
 def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For every column, its place and its exact numbers of rows, nulls and different values."""
-
-    def described(name: str, rows: DataFrame) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0, so that equal numbers have the same text.
-        texts = [
-            (F.col(column) + 0.0 if kind == "double" else F.col(column)).cast("string") for column, kind in rows.dtypes
-        ]
-        values = rows.select(F.posexplode(F.array(*texts)).alias("place", "value")).groupBy("place", "value").count()
-        # One row without a count per column gives an empty table its lines.
-        places = rows.sparkSession.range(0, len(texts), numPartitions=1).select(F.col("id").cast("int").alias("place"))
-        counts = {
-            "row_count": sum_or_zero("count"),
-            "null_count": sum_or_zero(F.when(F.col("value").isNull(), F.col("count"))),
-            "distinct_count": F.count("value"),
-        }
-        columns = values.unionByName(places, allowMissingColumns=True).groupBy("place")
-        return columns.agg(*(count.alias(label) for label, count in counts.items())).select(
-            F.lit(name).alias("table_name"),
-            F.lit(rows.columns)[F.col("place")].alias("column_name"),
-            (F.col("place") + 1).alias("column_no"),
-            *counts,
-        )
-
-    return union_all(described(name, rows) for name, rows in tables.items())
+    """For every column, its place and its exact numbers of rows, nulls and different values.
+
+    Each column is scanned on its own and keeps its type, so a task holds and sends only bare values of one column.
+    """
+    numbers, described, by_type = count(), [], defaultdict(list)
+    for name, rows in tables.items():
+        lines = []
+        for place, (column, kind) in enumerate(rows.dtypes, start=1):
+            number = F.lit(next(numbers))
+            by_type[kind].append(rows.select(number.alias("number"), F.col(column).alias("value")))
+            labels = {"number": number, "table_name": name, "column_name": column, "column_no": F.lit(place)}
+            lines.append(labels | {"row_count": F.count("*"), "null_count": F.count("*") - F.count(column)})
+        described.append(summary_rows(rows, lines))
+    found = union_all(_different_values(union_all(columns)) for columns in by_type.values())
+    distinct = found.groupBy("number").agg(F.sum("values").alias("distinct_count"))
+    dictionary = union_all(described).join(F.broadcast(distinct), "number", "left").drop("number")
+    return dictionary.fillna(0, ["distinct_count"])
+
+
+def _different_values(cells: DataFrame) -> DataFrame:
+    """Counts of ``values`` that add up to the different ones of each column ``number``.
+
+    Integers, which are mostly keys, cross the shuffle as bits of 64-bit words instead of as rows.
+    """
+    cells = cells.where(F.col("value").isNotNull())
+    if not isinstance(cells.schema["value"].dataType, IntegralType):
+        return cells.distinct().select("number", F.lit(1).alias("values"))
+    in_word = F.expr("bit_count(bit_or(shiftleft(1L, CAST(value & 63 AS INT))))")
+    return cells.groupBy("number", F.shiftright("value", 6)).agg(in_word.alias("values")).select("number", "values")

@@ -33,7 +33,7 @@ def publish_tables(spark: SparkSession, location: str, tables: Mapping[str, Data
     staging, set_aside = files.own_path(f"{location}/_staging-"), f"{location}/_replaced/{uuid.uuid4().hex}"
 
     def write(name: str) -> None:
-        tables[name].write.parquet(f"{staging}/new/{name}")
+        tables[name].write.parquet(f"{staging}/new/{name}", compression="zstd")
         files.create_text(f"{staging}/new/{name}/{_MARKER}", "")
 
     renames, done = [], []

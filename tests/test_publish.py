@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import jobs
+from starmart.plans.publish import data_dictionary
 from starmart.schemas import STAR
 from starmart.sources import publication
 from starmart.sources.files import FileSystem
 from starmart.sources.publication import publish_tables
 from tests.compare import assert_same_rows, expected, rows_of
+from tests.stages import stages_of
 
 
 def test_published_tables_open_elsewhere_and_the_dictionary_describes_them(spark, awkward_dir, tmp_path):
@@ -54,3 +56,21 @@ def test_a_failed_write_or_rename_leaves_the_earlier_tables(spark, tmp_path, mon
     with pytest.raises(OSError, match="stopped"):
         publish_tables(spark, str(tmp_path), {"left": spark.range(5), "right": spark.range(5)})
     assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_the_dictionary_counts_exactly_without_shuffling_a_row_per_key(spark):
+    rows = spark.range(-32_000, 32_000).selectExpr(
+        "id",
+        "CASE id % 4 WHEN 0 THEN 0D WHEN 1 THEN double('-0.0') WHEN 2 THEN double('NaN') END AS measure",
+        "int(id % 100) AS small",
+        "string(NULL) AS nothing",
+    )
+    lines = []
+    stages = stages_of(spark, lambda: lines.extend(rows_of(data_dictionary({"numbers": rows}))))
+    assert lines == [
+        ("numbers", "id", 1, 64_000, 0, 64_000),
+        ("numbers", "measure", 2, 64_000, 32_000, 2),
+        ("numbers", "nothing", 4, 64_000, 64_000, 0),
+        ("numbers", "small", 3, 64_000, 0, 199),
+    ]
+    assert 0 < sum(stage.shuffled_rows for stage in stages) < 6400

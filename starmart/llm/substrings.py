@@ -15,32 +15,50 @@ word sequence in it with the lowest hash; equal windows have equal anchors. One
    whole window is the anchor. That leaves nothing, unless two hashes collide; then passes go on with new hashes.
 
 Hashes only route. Words are removed only on an exact match.
+
+Boilerplate and patchwork break a document into many short stretches of windows, in every copy of it anew. So a
+document's stretches travel together: in one row for each shard that they go to, with each of their words once.
 """
 
 import pickle
-from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
 from starmart.llm.corpus import keyed
 from starmart.llm.suffix_automaton import SuffixAutomaton
 from starmart.llm.words import NOT_SPACE, Words, gram_hashes, in_class
-from starmart.llm.workers import or_empty, ranges, ship_library, spread_groups, text_chunks
+from starmart.llm.workers import CHUNK_BYTES, bounded_slices, or_empty, ranges, ship_library, spread_groups, text_chunks
 from starmart.operators.joins import broadcast_if_small, lookup, row_bytes, salted_join
 from starmart.sources.scratch import materialize
 
 # Windows are named by their first word. A stretch is the windows from ``start`` to before ``stop`` of document ``key``.
+# A passage is a part of its text that begins with word ``origin``.
+_STRETCHES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+_PASSAGES = pa.list_(pa.struct({"origin": pa.int32(), "text": pa.binary()}))
 _ANCHORED = "anchor long, key long, origin int, start int, windows int"
-_ROUTED = "key long, start int, stop int, home long, is_reference boolean, text binary"
-_JUDGED = pa.schema({"key": pa.int64(), "start": pa.int32(), "stop": pa.int32(), "unmatched_text": pa.binary()})
-_JUDGED_COLUMNS = "key long, start int, stop int, unmatched_text binary"
+_ROUTED = pa.schema(
+    {
+        "key": pa.int64(),
+        "shard": pa.int64(),
+        "is_reference": pa.bool_(),
+        "words": pa.int64(),
+        "stretches": _STRETCHES,
+        "text": pa.binary(),
+    }
+)
+_JUDGED = pa.schema({"key": pa.int64(), "stretches": _STRETCHES, "passages": _PASSAGES})
 
 
 def remove_repeats(
@@ -64,27 +82,29 @@ def remove_repeats(
     """
     ship_library(documents.sparkSession)
     rows = keyed(documents.select("doc_id", "text")).select("key", "row.*")
-    passages = rows.select("key", F.lit(0).alias("origin"), or_empty("text").cast("binary").alias("text"))
+    whole = F.struct(F.lit(0).alias("origin"), or_empty("text").cast("binary").alias("text"))
+    undecided = rows.select("key", F.array(whole).alias("passages"))
     repeats = []
     for seed in count():
         anchor = min(anchor_words, window_words) if seed == 0 else window_words
-        anchored = passages.mapInArrow(partial(_find_anchors, window_words, anchor, seed), _ANCHORED)
-        stretches = _route(materialize(anchored, "anchors", "zstd"), home_words=max(1, shard_words // 8))
-        routed = _attach(passages, stretches, ["key", "origin"], "inner")
-        routed = materialize(routed.mapInArrow(partial(_cut_stretches, window_words), _ROUTED), "routed", "zstd")
-        judged = _match(routed, window_words, shard_words, broadcast_shards)
-        repeats.append(judged.where("unmatched_text IS NULL").drop("unmatched_text"))
-        passages = judged.where("unmatched_text IS NOT NULL").drop("stop").toDF("key", "origin", "text")
-        if passages.isEmpty():
+        anchored = undecided.mapInArrow(partial(_find_anchors, window_words, anchor, seed), _ANCHORED)
+        routes = _route(materialize(anchored, "anchors", "zstd"), home_words=max(1, shard_words // 8))
+        shards = 1 + _reference_words(routes, window_words) // shard_words
+        cut = partial(_cut_stretches, window_words, shards)
+        routed = _attach(undecided, routes, "inner").mapInArrow(cut, from_arrow_schema(_ROUTED))
+        judged = _match(materialize(routed, "routed", "zstd"), window_words, shards, shard_words, broadcast_shards)
+        repeats.append(judged)
+        if judged.where(F.size("passages") > 0).isEmpty():
             break
-    marked = _attach(rows, reduce(DataFrame.unionByName, repeats), ["key"], "left")
+        undecided = _by_document(judged, "passages")
+    marked = _attach(rows, _by_document(reduce(DataFrame.unionByName, repeats), "stretches"), "left")
     result = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
     marked = marked.select(F.col("doc_id").cast("long"), "text", "stretches")
     return marked.mapInArrow(partial(_remove_spans, window_words), result)
 
 
 def _route(anchored: DataFrame, home_words: int) -> DataFrame:
-    """The stretches whose anchors repeat, each with its ``home``: the part of a document where they first occur."""
+    """Each document's ``stretches`` whose anchors repeat. A ``home`` is the part of a text where they first occur."""
     place = F.struct("key", "start")
     firsts = anchored.groupBy("anchor").agg(F.min(place).alias("first"), F.count("*").alias("weight"))
     firsts = materialize(firsts.where("weight > 1"), "anchors")
@@ -101,50 +121,59 @@ def _route(anchored: DataFrame, home_words: int) -> DataFrame:
     destination = ["key", "origin", "home", "is_reference"]
     earlier = F.sum(F.col("stop") - F.col("start")).over(Window.partitionBy(destination).orderBy("start"))
     adjoining = pieces.withColumn("skipped", F.col("stop") - earlier).groupBy(*destination, "skipped")
-    return adjoining.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("skipped")
+    merged = adjoining.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    stretches = F.collect_list(F.struct("start", "stop", "home", "is_reference"))
+    return materialize(merged.groupBy("key").agg(stretches.alias("stretches")), "stretches")
+
+
+def _reference_words(routes: DataFrame, window: int) -> int:
+    references = F.filter("stretches", lambda each: each.is_reference)
+    words = F.aggregate(references, F.lit(0).cast("long"), lambda n, each: n + each.stop - each.start + window - 1)
+    return routes.agg(F.zeroifnull(F.sum(words))).first()[0]
+
 
+def _by_document(judged: DataFrame, column: str) -> DataFrame:
+    """One row for each document that has any entries in the lists ``column``, with all of them."""
+    filled = judged.where(F.size(column) > 0).groupBy("key")
+    return materialize(filled.agg(F.flatten(F.collect_list(column)).alias(column)), column, "zstd")
 
-def _attach(texts: DataFrame, stretches: DataFrame, keys: list[str], how: str) -> DataFrame:
+
+def _attach(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     """Give each text the list of its ``stretches``. The texts stay in place if the lists are small enough."""
-    fields = [name for name in stretches.columns if name not in keys]
-    lists = materialize(stretches.groupBy(keys).agg(F.collect_list(F.struct(*fields)).alias("stretches")), "stretches")
+    fields = len(lists.schema["stretches"].dataType.elementType)
     entries = lists.agg(F.zeroifnull(F.sum(F.size("stretches") + 1))).first()[0]
-    return texts.join(broadcast_if_small(lists, entries * row_bytes(len(fields))), keys, how)
+    return texts.join(broadcast_if_small(lists, entries * row_bytes(fields)), "key", how)
 
 
-def _match(routed: DataFrame, window: int, shard_words: int, broadcast_shards: int) -> DataFrame:
-    """Split the stretches outside the reference into those that repeat it and those, with their text, that do not."""
-    spark = routed.sparkSession
-    words = F.col("stop") - F.col("start") + (window - 1)
-    reference_words = routed.where("is_reference").agg(F.zeroifnull(F.sum(words))).first()[0]
-    shards = 1 + reference_words // shard_words
-    sharded = routed.withColumn("shard", F.pmod("home", F.lit(shards)))
-    reference = sharded.where("is_reference").select("shard", "text")
-    streamed = sharded.where("NOT is_reference").select("shard", "key", "start", "stop", "text")
-    size, weight = (F.sum(F.when(side, words)) for side in (F.col("is_reference"), ~F.col("is_reference")))
-    loads = materialize(sharded.groupBy("shard").agg(size.alias("size"), weight.alias("weight")), "loads")
+def _match(routed: DataFrame, window: int, shards: int, shard_words: int, broadcast_shards: int) -> DataFrame:
+    """Split the windows outside the reference into ``stretches`` that repeat it and ``passages`` that do not."""
+    spark, columns = routed.sparkSession, from_arrow_schema(_JUDGED)
+    reference = routed.where("is_reference").select("shard", "key", "stretches", "text")
+    streamed = routed.where("NOT is_reference").select("shard", "key", "stretches", "text")
+    size, weight = (F.sum(F.when(side, F.col("words"))) for side in (F.col("is_reference"), ~F.col("is_reference")))
+    loads = materialize(routed.groupBy("shard").agg(size.alias("size"), weight.alias("weight")), "loads")
 
     small_enough = loads.where(F.col("size") <= 2 * shard_words)
     busiest = [row.shard for row in small_enough.orderBy(F.desc("weight"), "shard").limit(broadcast_shards).collect()]
     is_broadcast = F.col("shard").isin(busiest)
     built = spread_groups(reference.where(is_broadcast), len(busiest), "shard")
-    automata = spark.sparkContext.broadcast(dict(built.applyInArrow(_build, "shard long, automaton binary").collect()))
-    in_place = streamed.where(is_broadcast).sortWithinPartitions("shard")
-    judged = in_place.mapInArrow(partial(_stream_in_place, automata, window), _JUDGED_COLUMNS)
+    packed = built.applyInArrow(lambda shard: _build(shard, window), "shard long, automaton binary")
+    automata = spark.sparkContext.broadcast(dict(packed.collect()))
+    judged = streamed.where(is_broadcast).mapInArrow(partial(_stream_in_place, automata, window), columns)
 
     if shards > len(busiest):
         # A shard with much text to stream is repeated, so that no group exceeds a few times the size of a shard.
         copies = loads.select("shard", F.ceil(F.col("weight") / (10 * shard_words)).alias("copies"))
 
-        def grouped(side: DataFrame, copy: Column, spread_by: list[str]) -> GroupedData:
+        def grouped(side: DataFrame, copy: Column) -> GroupedData:
             size = shards * row_bytes(2)
-            counted = lookup(side.where(~is_broadcast), copies, ["shard"], spread_by=spread_by, table_bytes=size)
+            counted = lookup(side.where(~is_broadcast), copies, ["shard"], spread_by=["key"], table_bytes=size)
             return spread_groups(counted.withColumn("copy", copy), shards, "shard", "copy")
 
-        every_copy = grouped(reference, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)), ["text"])
-        one_copy = grouped(streamed, F.pmod(F.xxhash64("key", "start"), "copies"), ["key", "start"])
+        every_copy = grouped(reference, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        one_copy = grouped(streamed, F.pmod(F.xxhash64("key"), "copies"))
         joined = every_copy.cogroup(one_copy).applyInArrow(
-            lambda shard, texts: _stream(_automaton_of(shard), texts, window), _JUDGED_COLUMNS
+            lambda shard, texts: _stream([(_automaton_of(shard, window), texts)], window), columns
         )
         judged = judged.unionByName(joined)
     judged = materialize(judged, "matches")
@@ -154,7 +183,7 @@ def _match(routed: DataFrame, window: int, shard_words: int, broadcast_shards: i
 
 def _find_anchors(window: int, anchor: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each run of windows that share an occurrence of their anchor. Such windows all differ."""
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(map(_single_passages, batches)):
         words = Words.of(chunk["text"], NOT_SPACE)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         word_hashes = np.array([xxh64_intdigest(word, seed) for word in vocabulary], np.uint64)
@@ -183,6 +212,11 @@ def _find_anchors(window: int, anchor: int, seed: int, batches: Iterator[pa.Reco
         )
 
 
+def _single_passages(documents: pa.RecordBatch) -> pa.RecordBatch:
+    passages = pa.RecordBatch.from_struct_array(documents["passages"].flatten())
+    return passages.append_column("key", documents["key"].take(documents["passages"].value_parent_indices()))
+
+
 def _lowest_in_each(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the place of the first whose upper half is lowest."""
     lower_half = np.uint64(2**32 - 1)
@@ -193,47 +227,78 @@ def _lowest_in_each(hashes: np.ndarray, width: int) -> np.ndarray:
     return (lowest & lower_half).astype(np.int64)
 
 
-def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        texts = []
-        for origin, text, stretches in zip(*(chunk[name].to_pylist() for name in ("origin", "text", "stretches"))):
-            places = _word_places(text)
-            for stretch in stretches:
-                texts.append(text[places[stretch["start"] - origin] : places[stretch["stop"] - origin + window - 1]])
-        stretches = chunk["stretches"].flatten()
-        yield pa.record_batch(
-            {"key": chunk["key"].take(chunk["stretches"].value_parent_indices())}
-            | {name: stretches.field(name) for name in ("start", "stop", "home", "is_reference")}
-            | {"text": pa.array(texts, pa.binary())}
-        )
+def _cut_stretches(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        passages = batch["passages"]
+        lengths = pc.binary_length(passages.flatten().field("text"))
+        sizes = np.bincount(passages.value_parent_indices(), lengths, len(batch)).astype(np.int64)
+        for rows in bounded_slices(sizes, CHUNK_BYTES):
+            routed = [row for document in batch[rows].to_pylist() for row in _excerpts(document, window, shards)]
+            yield pa.RecordBatch.from_pylist(routed, _ROUTED)
+
 
+def _excerpts(document: dict, window: int, shards: int) -> Iterator[dict]:
+    """A row for each shard and side, with its stretches in order and the words that they cover."""
+    passages = {each["origin"]: (each["text"], _word_places(each["text"])) for each in document["passages"]}
+    origins, excerpts = sorted(passages), defaultdict(lambda: ([], []))
+    for stretch in sorted(document["stretches"], key=lambda each: each["start"]):
+        start, stop = stretch["start"], stretch["stop"]
+        stretches, pieces = excerpts[stretch["home"] % shards, stretch["is_reference"]]
+        origin = origins[bisect_right(origins, start) - 1]
+        text, places = passages[origin]
+        first_new = max(start, stretches[-1][1] + window - 1) if stretches else start
+        pieces.append(text[places[first_new - origin] : places[stop - origin + window - 1]])
+        if stretches and stretches[-1][1] == start:
+            start = stretches.pop()[0]
+        stretches.append((start, stop))
+    for (shard, is_reference), (stretches, pieces) in excerpts.items():
+        words = sum(stop - start + window - 1 for start, stop in stretches)
+        yield dict(zip(_ROUTED.names, (document["key"], shard, is_reference, words, stretches, b" ".join(pieces))))
 
-def _automaton_of(shard: pa.Table) -> SuffixAutomaton:
-    return SuffixAutomaton(text.split() for text in shard["text"].to_pylist())
 
+def _located(stretches: list[dict], window: int) -> Iterator[tuple[int, slice]]:
+    """The start of each stretch of an excerpt, and where its words are among those of the excerpt."""
+    covered = skipped = 0
+    for stretch in stretches:
+        skipped += max(0, stretch["start"] - covered)
+        covered = stretch["stop"] + window - 1
+        yield stretch["start"], slice(stretch["start"] - skipped, covered - skipped)
 
-def _build(shard: pa.Table) -> pa.Table:
-    return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(_automaton_of(shard))]})
+
+def _automaton_of(shard: pa.Table, window: int) -> SuffixAutomaton:
+    """The stretches go in one by one, since a window between two of them need not be a first occurrence."""
+    excerpts = zip(shard["stretches"].to_pylist(), map(bytes.split, shard["text"].to_pylist()))
+    return SuffixAutomaton(words[place] for stretches, words in excerpts for _, place in _located(stretches, window))
+
+
+def _build(shard: pa.Table, window: int) -> pa.Table:
+    return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(_automaton_of(shard, window))]})
 
 
 def _stream_in_place(automata: Broadcast, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows are sorted by shard, so only one automaton is unpacked at a time."""
-    unpacked = lru_cache(maxsize=1)(lambda shard: pickle.loads(automata.value[shard]))
-    for chunk in text_chunks(batches):
-        for shard, first, rows in zip(*np.unique(chunk["shard"], return_index=True, return_counts=True)):
-            yield from _stream(unpacked(shard), chunk.slice(first, rows), window).to_batches()
-
-
-def _stream(automaton: SuffixAutomaton, stretches: pa.Table | pa.RecordBatch, window: int) -> pa.Table:
-    judged = []
-    for key, start, text in zip(*(stretches[name].to_pylist() for name in ("key", "start", "text"))):
-        words = text.split()
-        repeats = np.array(automaton.matching_statistics(words)[window - 1 :]) >= window
-        changes = (np.flatnonzero(np.diff(repeats)) + 1).tolist()
-        for first, stop in zip([0, *changes], [*changes, len(repeats)]):
-            unmatched = None if repeats[first] else b" ".join(words[first : stop + window - 1])
-            judged.append({"key": key, "start": start + first, "stop": start + stop, "unmatched_text": unmatched})
-    return pa.Table.from_pylist(judged, _JUDGED)
+    """The automata are unpacked one after the other for each chunk, which is large enough to be worth that."""
+    for chunk in text_chunks(batches, 16 * CHUNK_BYTES):
+        shards = chunk["shard"].to_numpy()
+        work = ((pickle.loads(automata.value[shard]), chunk.filter(shards == shard)) for shard in np.unique(shards))
+        yield from _stream(work, window).to_batches()
+
+
+def _stream(work: Iterable[tuple[SuffixAutomaton, pa.Table | pa.RecordBatch]], window: int) -> pa.Table:
+    """Stream each table of excerpts through its automaton. Gives one row for each document among them."""
+    judged = defaultdict(lambda: {"stretches": [], "passages": []})
+    for automaton, excerpts in work:
+        for key, stretches, text in zip(*(excerpts[name].to_pylist() for name in ("key", "stretches", "text"))):
+            words = text.split()
+            ends_repeat = np.array(automaton.matching_statistics(words)) >= window
+            for start, place in _located(stretches, window):
+                own_words, repeats = words[place], ends_repeat[place][window - 1 :]
+                changes = (np.flatnonzero(np.diff(repeats)) + 1).tolist()
+                for first, stop in zip([0, *changes], [*changes, len(repeats)]):
+                    if repeats[first]:
+                        judged[key]["stretches"].append((start + first, start + stop))
+                    else:
+                        judged[key]["passages"].append((start + first, b" ".join(own_words[first : stop + window - 1])))
+    return pa.Table.from_pylist([{"key": key} | found for key, found in judged.items()], _JUDGED)
 
 
 def _remove_spans(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,14 @@
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmart.llm import substrings
 from starmart.llm.substrings import remove_repeats
 from starmart.llm.suffix_automaton import SuffixAutomaton
+from starmart.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, frame, prose, unordered
 
@@ -60,3 +63,19 @@ def test_spacing_survives_and_equal_or_missing_ids_have_an_order(spark):
         (3, None, 0, []),
         (None, "", 3, [0]),
     ]
+
+
+@pytest.mark.parametrize("broadcast_shards", [0, 8])
+def test_copies_of_a_patchwork_take_no_row_per_patch(spark, monkeypatch, broadcast_shards):
+    dice, stored = random.Random(2), Counter()
+
+    def counted(rows, label, *options):
+        table = materialize(rows, label, *options)
+        stored[label] += table.count()
+        return table
+
+    monkeypatch.setattr(substrings, "materialize", counted)
+    patches = [prose(dice, 25) for _ in range(40)]
+    texts = [*patches, *[" ".join(patches)] * 60]
+    assert_equals_brute_force(spark, texts, 20, broadcast_shards=broadcast_shards)
+    assert 0 < stored["matches"] <= 2 * len(texts) and 0 < stored["routed"] <= 3 * len(texts)

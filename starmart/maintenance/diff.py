@@ -116,7 +116,7 @@ def _renumbered(facts: DataFrame, key_maps: Mapping[str, DataFrame]) -> DataFram
     """Give each fact the new keys of all its parents, or else of none; ``has_new_keys`` tells which."""
     spark, joined = facts.sparkSession, facts
     packed = dict(zip(key_maps, run_together(spark, [partial(_packed_if_small, *each) for each in key_maps.items()])))
-    if large := [column for column, blocks in packed.items() if blocks is None]:
+    if large := [column for column, blocks in packed.items() if blocks is None and column not in FACTS.nullable]:
         # Looking up the combinations of keys that occur takes the facts through one shuffle for all large parents.
         used = materialize(facts.groupBy(large).agg(F.count("*").alias("weight")), "keys", "zstd")
         combined = lookup_all(used.drop("weight"), {column: key_maps[column] for column in large}, spread_by=large)
@@ -127,18 +127,20 @@ def _renumbered(facts: DataFrame, key_maps: Mapping[str, DataFrame]) -> DataFram
             met = joined.join(F.broadcast(blocks), block == F.col("block"), "left")
             new_key = F.col(column) + F.try_element_at("shifts", place)
             joined = met.withColumn(f"new_{column}", new_key).drop(*blocks.columns)
+        elif column not in large:
+            # A combination with a null in it would find none of its keys.
+            joined = lookup_all(joined, {column: key_maps[column]}, spread_by=[FACTS.key])
     found = reduce(and_, (F.isnull(column) | F.isnotnull(f"new_{column}") for column in key_maps))
     keys = {column: F.when(found, F.col(f"new_{column}")).otherwise(F.col(column)) for column in key_maps}
     return joined.withColumns(keys | {"has_new_keys": found})
 
 
 def _packed_if_small(column: str, key_map: DataFrame) -> DataFrame | None:
-    """The ``shifts`` of the keys in each ``block``, if they can be broadcast. They take a fifth of the map's bytes.
-
-    A shift that does not fit 32 bits is null, which leaves the facts of that key to be paired by content.
-    """
+    """The 32-bit ``shifts`` of the keys in each ``block``, a fifth of the map's bytes, if they can be broadcast."""
     block, place = _block_and_place(column)
     shift = F.try_subtract(f"new_{column}", column).try_cast("int")
+    if not key_map.where(shift.isNull()).isEmpty():
+        return None
     shifts = F.map_from_entries(F.collect_list(F.struct(place, shift))).alias("shifts")
     blocks = materialize(key_map.groupBy(block.alias("block")).agg(shifts), "shifts")
     size = blocks.agg(sum_or_zero(row_bytes(8) + 5 * F.size("shifts"))).first()[0]
